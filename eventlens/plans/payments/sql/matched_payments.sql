@@ -1,0 +1,6 @@
+-- Payments with each receipt from three seconds before to five after them.
+SELECT 'matched' AS status, tx_id, pay.seq AS pay_seq, order_id, pay.event_time AS pay_time,
+       receipt.seq AS receipt_seq, pay_channel, receipt.event_time AS receipt_time
+FROM order_log AS pay
+JOIN receipt_log AS receipt USING (tx_id)
+WHERE tx_id <> '' AND receipt.event_time - pay.event_time BETWEEN -3 AND 5

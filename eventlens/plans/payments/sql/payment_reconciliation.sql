@@ -1,0 +1,9 @@
+-- Matched pairs, and the payments and receipts that are in none.
+SELECT CASE WHEN receipt.seq IS NULL THEN 'unmatched_payment'
+            WHEN pay.seq IS NULL THEN 'unmatched_receipt'
+            ELSE 'matched' END AS status,
+       coalesce(pay.tx_id, receipt.tx_id) AS tx_id, pay.seq AS pay_seq, order_id, pay.event_time AS pay_time,
+       receipt.seq AS receipt_seq, pay_channel, receipt.event_time AS receipt_time
+FROM (SELECT * FROM order_log WHERE tx_id <> '' AND event_time IS NOT NULL) AS pay
+FULL JOIN (SELECT * FROM receipt_log WHERE event_time IS NOT NULL) AS receipt
+    ON receipt.tx_id = pay.tx_id AND receipt.event_time >= pay.event_time - 3 AND receipt.event_time <= pay.event_time + 5

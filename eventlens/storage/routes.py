@@ -1,0 +1,29 @@
+"""Labelled and routed outputs."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventlens.storage.tables import Table
+
+
+def publish(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Make ``rows`` the content of the table at ``path`` and return what the table then holds."""
+    table = Table(rows.sparkSession, path, partition_by)
+    table.replace(rows)
+    return table.read()
+
+
+def publish_routes(routes: Mapping[str, DataFrame], folder: str, label: str = "route") -> DataFrame:
+    """Publish each result as ``folder/<name>``, labelled with its name, and return all stored rows."""
+    stored = [
+        publish(rows.select(F.lit(name).alias(label), "*"), f"{folder}/{name}") for name, rows in routes.items()
+    ]
+    return union_all(*stored)
+
+
+def union_all(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, with nulls in the columns that a part lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
