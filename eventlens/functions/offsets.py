@@ -1,5 +1,8 @@
 """The position of a user in the visitor bitmap."""
 
+from collections.abc import Iterable
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,21 +12,25 @@ from eventlens.functions import as_column
 OFFSET_BASE = 61
 BITMAP_SIZE_LOG2 = 30
 
-_LONGEST_ID = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 
 
 def bitmap_offset(user_id: Column | str, size_log2: int = BITMAP_SIZE_LOG2, base: int = OFFSET_BASE) -> Column:
     """Read the character codes of the id's decimal text as digits in ``base``, modulo ``2 ** size_log2``.
 
-    The polynomial is spelled out with reduced weights, so it cannot overflow and compiles to
-    straight-line code. Places beyond the text's length have code 0 and add nothing.
+    That is the offset of as many zeros, plus each character's distance from ``0`` times the weight of its
+    place. With the weights reduced beforehand, this is integer arithmetic that cannot overflow.
     """
     if not 0 < size_log2 <= 48:
         raise ValueError("size_log2 must be between 1 and 48")
-    size = 2**size_log2
-    backwards = F.reverse(as_column(user_id).cast("string"))
-    terms = (
-        F.ascii(F.substring(backwards, place + 1, 1)).cast("long") * pow(base, place, size)
-        for place in range(_LONGEST_ID)
-    )
-    return sum(terms).bitwiseAND(size - 1)
+    number, size = as_column(user_id), 2**size_log2
+    weights = [pow(base, place, size) for place in range(_MOST_DIGITS + 1)]
+    leftmost = F.octet_length(number.cast("string")) - 1
+
+    def at_leftmost(values: Iterable[int]) -> Column:
+        return F.get(F.lit(list(values)), leftmost).cast("long")
+
+    zeros = at_leftmost(accumulate(weights)) * ord("0")
+    sign = F.when(number < 0, at_leftmost(weights) * (ord("-") - ord("0"))).otherwise(0)
+    digits = sum(F.call_function("div", number, F.lit(10**place)) % 10 * weights[place] for place in range(_MOST_DIGITS))
+    return (zeros + sign + F.abs(digits)).bitwiseAND(size - 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.functions.epoch import floor_div
-from eventlens.operators.scan import OrderedScan, nearest
+from eventlens.operators.scan import OrderedScan, greatest, nearest
 
 
 def next_match(left: DataFrame, right: DataFrame, keys: Sequence[str], gap: tuple[int, int]) -> DataFrame:
@@ -26,6 +26,17 @@ def last_match(left: DataFrame, right: DataFrame, keys: Sequence[str], gap: tupl
     return _left_rows(scan, left, gap)
 
 
+def surrounding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the closest right row ``before`` each left row and the closest one ``after`` it or in the same second.
+
+    There is no limit to the distance. Of several right rows in one second, the smallest seq is taken.
+    """
+    other = F.col("_right")
+    ranked = F.when(other.isNotNull(), F.struct("_time", F.bitwise_not("seq"), other))
+    scan = _merged(left, right, keys, 0, right_first=False).around({"before": greatest(ranked)}, {"after": nearest(other)})
+    return scan.rows.where(other.isNull()).select(*left.columns, F.col("before._right").alias("before"), "after")
+
+
 def all_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], gap: tuple[int, int]) -> DataFrame:
     """One row per left row and right row ``match`` that is ``gap[0]`` to ``gap[1]`` seconds later.
 

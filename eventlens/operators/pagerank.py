@@ -4,28 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.salting import with_group_totals
-from eventlens.storage.scratch import materialize, materialize_measured
+from eventlens.storage.scratch import checkpoint_measured, materialize, materialize_measured
 
+BROADCAST_NODES = 1_000_000
 
-def pagerank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
+
+def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
     """``node``, ``weight_in`` and ``score`` for distinct edges ``(source, target, weight)``.
 
     A score is what flowed in along edges plus a base that is equal for all nodes. The base holds the
     random jumps and whatever nodes without edges give away, which is exactly what did not flow. Each
-    iteration is thus one join and one aggregate, written to shared storage to keep the lineage short.
+    iteration is thus one join and one aggregate, checkpointed to keep the lineage short.
+
+    With at most ``broadcast_nodes`` nodes the scores travel to the edges, which are laid out by target
+    once, and the iterations shuffle nothing. Otherwise both sides are shuffled and Spark splits hubs.
     """
-    links = with_group_totals(edges, ["source"], weight_out=F.sum("weight"))
-    links = materialize(links.select("source", "target", "weight", (F.col("weight") / F.col("weight_out")).alias("share")))
+    links = with_group_totals(materialize(edges), ["source"], weight_out=F.sum("weight"))
+    links = materialize(links.withColumn("share", F.col("weight") / F.col("weight_out")).drop("weight_out"))
     ends = links.select(F.stack(F.lit(2), "source", F.lit(0).cast("long"), "target", "weight").alias("node", "weight"))
     nodes, node_count = materialize_measured(ends.groupBy("node").agg(F.sum("weight").alias("weight_in")), F.count("*"))
+    few_nodes = node_count <= broadcast_nodes
+    if few_nodes:
+        links = links.repartition("target").persist()
 
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     base = 1 / max(node_count, 1)
-    for _ in range(iterations if node_count else 0):
-        score = F.coalesce("inflow", F.lit(0.0)) + base
-        flows = links.join(inflow.withColumnRenamed("node", "source"), "source", "left")
-        received = flows.groupBy(F.col("target").alias("node")).agg((F.sum(score * F.col("share")) * damping).alias("inflow"))
-        inflow, flowed = materialize_measured(received, F.sum("inflow"))
-        base = (1 - flowed) / node_count
+    try:
+        for _ in range(iterations if node_count else 0):
+            senders = inflow.toDF("source", "inflow").hint("broadcast" if few_nodes else "merge")
+            flow = damping * F.sum((F.coalesce("inflow", F.lit(0.0)) + base) * F.col("share"))
+            received = links.join(senders, "source", "left").groupBy("target").agg(flow).toDF("node", "inflow")
+            inflow, flowed = checkpoint_measured(received, F.sum("inflow"))
+            base = (1 - flowed) / node_count
+    finally:
+        links.unpersist()
     score = F.coalesce("inflow", F.lit(0.0)) + base
     return nodes.join(inflow, "node", "left").select("node", "weight_in", score.alias("score"))

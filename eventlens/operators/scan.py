@@ -11,17 +11,17 @@ from __future__ import annotations
 import copy
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from eventlens.functions import as_column
 from eventlens.session import shuffle_width
 
-SLICES_PER_TASK = 8
 MAX_SLICES = 32_768
+_SLICES_PER_TASK = 8
 _PROBES_PER_SLICE = 16
 _HEAVY_KEY_SLICES = 4
 _SLICE = "_slice"
@@ -35,6 +35,19 @@ class Running:
     fold: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     positional: bool = False
+    looks_ahead: bool = False
+
+    def along(self, value: Column, keys: list[str], order: list[str]) -> Column:
+        """Fold ``value`` over the rows on one side of each row."""
+        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
+        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def of_slice(self, order: list[str]) -> Column:
+        """The fold of a whole slice, as an aggregate that does not need its rows in order."""
+        if not self.positional:
+            return self.fold(self.value)
+        closest = F.min_by if self.looks_ahead else F.max_by
+        return closest(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
 
 def total(value: Column | str) -> Running:
@@ -47,6 +60,11 @@ def greatest(value: Column | str) -> Running:
     return Running(as_column(value), F.max, F.greatest)
 
 
+def least(value: Column | str) -> Running:
+    """The least value, null over no rows."""
+    return Running(as_column(value), F.min, F.least)
+
+
 def nearest(value: Column | str) -> Running:
     """The value on the closest row where it is not null."""
     return Running(as_column(value), lambda column: F.last(column, ignorenulls=True), F.coalesce, positional=True)
@@ -55,15 +73,20 @@ def nearest(value: Column | str) -> Running:
 class OrderedScan:
     """Rows grouped by ``keys`` and sorted by the ``order`` columns, which should tell them apart.
 
-    Building one runs two small jobs to place the cuts. Results do not depend on where they fall.
+    Building one counts the rows and probes a bounded number of them to place the cuts. Results do not
+    depend on where the cuts fall.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._position_type = rows.select(*keys, *order).schema
-        self._cuts = _choose_cuts(rows, self._keys, self._order)
-        self._rows = self._with_slice(rows)
+        self._rows = rows
+        self._heavy: Column | None = None
+        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+        position = F.struct(key_hash.alias("key_hash"), *order)
+        if cuts := _choose_cuts(rows, position):
+            self._heavy = key_hash.isin({cut["key_hash"] for cut in cuts})
+            self._rows = _with_slice(rows, F.when(self._heavy, position), cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -72,82 +95,59 @@ class OrderedScan:
 
     def preceding(self, **columns: Running) -> OrderedScan:
         """Add columns folded over the key's rows strictly before each row."""
-        return self._extend(columns, forward=True)
+        return self.around(columns, {})
 
     def following(self, **columns: Running) -> OrderedScan:
         """Add columns folded over the key's rows strictly after each row."""
-        return self._extend(columns, forward=False)
-
-    def _extend(self, columns: dict[str, Running], forward: bool) -> OrderedScan:
-        frame = _rows_behind([*self._keys, _SLICE], self._order, forward)
-        rows = self._rows.withColumns({name: run.fold(run.value).over(frame) for name, run in columns.items()})
-        far = {name: F.lit(None) for name in columns}
-        if self._cuts:
+        return self.around({}, columns)
+
+    def around(self, preceding: dict[str, Running], following: dict[str, Running]) -> OrderedScan:
+        """Add columns of both kinds, sharing one summary of the slices."""
+        columns = preceding | {name: replace(run, looks_ahead=True) for name, run in following.items()}
+        groups = self._keys if self._heavy is None else [*self._keys, _SLICE]
+        near = {name: run.along(run.value, groups, self._order) for name, run in columns.items()}
+        rows, far = self._rows.withColumns(near), dict.fromkeys(columns, F.lit(None))
+        if self._heavy is not None:
             # Each cut has one slice of its key on either side, so this has at most 2 * MAX_SLICES rows.
-            summary = F.broadcast(self._from_other_slices(columns, forward))
-            rows = rows.join(summary, F.struct(*self._keys, _SLICE) == F.col("_target"), "left")
+            summary = F.broadcast(self._from_other_slices(columns))
+            rows = rows.join(summary, F.struct(*groups) == F.col("_target"), "left")
             far = {name: F.col("_far")[name] for name in columns}
-        extended = copy.copy(self)
         merged = {name: run.merge(F.col(name), far[name]) for name, run in columns.items()}
+        extended = copy.copy(self)
         extended._rows = rows.withColumns(merged).drop("_target", "_far")
         return extended
 
-    def _from_other_slices(self, columns: dict[str, Running], forward: bool) -> DataFrame:
-        def over_slice(run: Running) -> Column:
-            if not run.positional:
-                return run.fold(run.value)
-            position = F.when(run.value.isNotNull(), F.struct(*self._order))
-            return (F.max_by if forward else F.min_by)(run.value, position)
-
-        cuts = _literal(self._cuts, self._position_type)
-        own = F.struct(*self._keys, *self._order)
-        below, above = (_same_key(own, F.get(cuts, F.col(_SLICE) + shift), self._keys) for shift in (-1, 0))
+    def _from_other_slices(self, columns: dict[str, Running]) -> DataFrame:
         slices = (
-            self._rows.where(below | above)
+            self._rows.where(self._heavy)
             .groupBy(*self._keys, _SLICE)
-            .agg(*(over_slice(run).alias(name) for name, run in columns.items()))
+            .agg(*(run.of_slice(self._order).alias(name) for name, run in columns.items()))
         )
-        frame = _rows_behind(self._keys, [_SLICE], forward)
-        far = F.struct(*(run.fold(F.col(name)).over(frame).alias(name) for name, run in columns.items()))
+        far = F.struct(*(run.along(F.col(name), self._keys, [_SLICE]).alias(name) for name, run in columns.items()))
         return slices.select(F.struct(*self._keys, _SLICE).alias("_target"), far.alias("_far"))
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row by binary search, one projection per level."""
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for level in reversed(range(len(self._cuts).bit_length())):
-            pivots = _literal(self._cuts[2**level - 1 :: 2 ** (level + 1)], self._position_type)
-            passed = F.get(pivots, F.col(_SLICE)) <= F.struct(*self._keys, *self._order)
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(passed, 1).otherwise(0))
-        return rows
 
-
-def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> list[dict]:
-    """Evenly spaced positions inside the heavy keys, in ascending order, from a probe of bounded size."""
-    slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
+def _choose_cuts(rows: DataFrame, position: Column) -> list[dict]:
+    """At most `MAX_SLICES` evenly spaced positions inside the heavy keys, in ascending order."""
+    slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
     share = min(1.0, slices * _PROBES_PER_SLICE / max(rows.count(), 1))
-    probes = rows.select(*keys, *order).sample(share, seed=0)
-    ordered = probes.agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("probes"))
+    probes = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(position)).alias("probes"))
     reach = _HEAVY_KEY_SLICES * _PROBES_PER_SLICE
 
     def is_cut(probe: Column, place: Column) -> Column:
-        behind, ahead = (_same_key(probe, F.get("probes", place + shift), keys) for shift in (-reach, reach))
-        return ((place + 1) % _PROBES_PER_SLICE == 0) & (behind | ahead)
-
-    cuts = F.slice(F.filter("probes", is_cut), 1, MAX_SLICES)
-    return json.loads(ordered.select(F.to_json(cuts)).first()[0])
-
-
-def _same_key(position: Column, other: Column, keys: list[str]) -> Column:
-    same = other.isNotNull()
-    for key in keys:
-        same = same & position[key].eqNullSafe(other[key])
-    return same
-
-
-def _literal(positions: list[dict], position_type: StructType) -> Column:
-    return F.from_json(F.lit(json.dumps(positions)), ArrayType(position_type))
-
-
-def _rows_behind(keys: list[str], order: list[str], forward: bool) -> WindowSpec:
-    direction = F.asc if forward else F.desc
-    return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        around = (F.get("probes", place + shift).key_hash for shift in (-reach, reach))
+        return ((place + 1) % _PROBES_PER_SLICE == 0) & probe.key_hash.isin(*around)
+
+    return json.loads(probes.select(F.to_json(F.slice(F.filter("probes", is_cut), 1, MAX_SLICES))).first()[0])
+
+
+def _with_slice(rows: DataFrame, position: Column, cuts: list[dict]) -> DataFrame:
+    """Number each row by the cuts at or before its position: a binary search with one projection per level."""
+    search = rows.select("*", position.alias("_position"), F.lit(0).alias("_passed"))
+    cut_list = ArrayType(search.schema["_position"].dataType)
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), cut_list)
+        beyond = F.when(F.get(pivots, F.col("_passed")) <= F.col("_position"), 1).otherwise(0)
+        search = search.withColumn("_passed", F.col("_passed") * 2 + beyond)
+    # Behind a generator, the optimizer cannot inline the levels into one expression of exponential size.
+    return search.select(*rows.columns, F.explode(F.array("_passed")).alias(_SLICE))

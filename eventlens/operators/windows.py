@@ -1,9 +1,9 @@
 """Counts over event-time windows ``[start, end)`` that start at multiples of their slide.
 
 ``F.window`` copies a row into every window that holds it: 720 times for an hour sliding by five
-seconds. On tables these operators instead note where each group of rows enters and leaves the
-windows and take a running sum, so the cost is that of the input plus that of the output.
-Windows are numbered by ``start / slide``.
+seconds. On tables these operators instead describe a row by its *stay*, the numbers
+(``start / slide``) of the ``first`` and ``last`` window that hold it, and add up stays block by block.
+A block is as many windows as the longest stay, so a row is copied twice at most.
 """
 
 import math
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.epoch import epoch_seconds, floor_div, floor_to
 from eventlens.session import shuffle_width
 
+_MOST_COLUMNS = 24
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -81,23 +83,20 @@ def sliding_counts(
     """Like `tumbling_counts`, for windows that overlap. The slide need not divide the size."""
     if events.isStreaming:
         return _stream_sliding_counts(with_event_timestamp(events, time, lateness), windows, keys, lateness is not None)
-    return expand_levels(count_levels(events, windows, keys, time=time), windows, keys, "event_count")
+    return window_totals(stays_of(events, windows, keys, time=time), windows, keys, "event_count")
 
 
-def count_levels(
+def stays_of(
     events: DataFrame, windows: Sliding, keys: Sequence[str], *, time: str = "event_time", weight: str | None = None
 ) -> DataFrame:
-    """Sliding counts in compact form: windows ``first`` to ``last`` of a key all have the count ``level``.
-
-    ``weight`` names a column that says how many events a row stands for.
-    """
+    """The stay of every timed row. ``weight`` names a column that says how many events a row stands for."""
     seconds = epoch_seconds(events, time)
-    stays = (
-        events.where(F.col(time).isNotNull())
-        .groupBy(*keys, windows.first_holding(seconds).alias("first"), windows.last_holding(seconds).alias("last"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
+    return events.where(F.col(time).isNotNull()).select(
+        *keys,
+        windows.first_holding(seconds).alias("first"),
+        windows.last_holding(seconds).alias("last"),
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
     )
-    return _levels(stays, windows, keys)
 
 
 def sliding_distinct(
@@ -128,20 +127,24 @@ def sliding_distinct(
         F.struct(F.col("block").alias("first"), F.least("until", F.col("since") - 1).alias("last")),
         F.struct(F.col("since").alias("first"), (F.col("block") + length - 1).alias("last")),
     )
-    stays = per_member.select(*keys, F.inline(stretches)).groupBy(*keys, "first", "last").agg(F.count("*").alias("weight"))
-    return expand_levels(_levels(stays, windows, keys), windows, keys, "members")
+    return window_totals(per_member.select(*keys, F.inline(stretches), F.lit(1).alias("weight")), windows, keys, "members")
 
 
-def expand_levels(
-    levels: DataFrame, windows: Sliding, keys: Sequence[str], name: str, ending: tuple[int, int] | None = None
+def window_totals(
+    stays: DataFrame, windows: Sliding, keys: Sequence[str], name: str, ending: tuple[int, int] | None = None
 ) -> DataFrame:
-    """One row per window and key, optionally only for windows with ``ending[0] < end <= ending[1]``."""
-    first, last = F.col("first"), F.col("last")
+    """The total ``weight`` of the stays in each window, per key, as column ``name``.
+
+    With ``ending``, only windows with ``ending[0] < end <= ending[1]`` are computed.
+    """
     if ending:
-        first = F.greatest(first, F.lit(windows.last_ended_by(ending[0]) + 1))
-        last = F.least(last, F.lit(windows.last_ended_by(ending[1])))
-    numbered = levels.where(first <= last).select(*keys, "level", F.explode(F.sequence(first, last)).alias("number"))
-    return numbered.select(
+        before, last = map(windows.last_ended_by, ending)
+        stays = stays.withColumns({"first": F.greatest("first", F.lit(before + 1)), "last": F.least("last", F.lit(last))})
+    if windows.overlap <= _MOST_COLUMNS:
+        totals = _totals_in_columns(stays, windows, keys)
+    else:
+        totals = levels(stays, windows, keys).withColumn("number", F.explode(F.sequence("first", "last")))
+    return totals.select(
         (F.col("number") * windows.slide).alias("window_start"),
         windows.end_of(F.col("number")).alias("window_end"),
         *keys,
@@ -149,11 +152,11 @@ def expand_levels(
     )
 
 
-def _levels(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
-    """Add up weighted ranges of window numbers.
+def levels(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
+    """Window totals in compact form: windows ``first`` to ``last`` of a key all have the total ``level``.
 
-    The running sum restarts with every block of windows, and a range that crosses into the next block
-    enters again there. A sort therefore sees a few rows per window of one block, whatever the input.
+    This is a running sum over the points where stays begin and end. It restarts with every block, and a
+    stay that crosses into the next block begins again there, so a sort never sees more than one block.
     """
     length = windows.overlap
     first, last, weight = F.col("first"), F.col("last"), F.col("weight")
@@ -170,6 +173,8 @@ def _levels(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFram
     along = Window.partitionBy(*keys, "block").orderBy("at")
     return (
         stays.where(first <= last)
+        .groupBy(*keys, first, last)
+        .agg(F.sum(weight).alias("weight"))
         .select(*keys, F.inline(steps))
         .where(F.col("change").isNotNull())
         .withColumn("block", floor_to("at", length))
@@ -185,6 +190,24 @@ def _levels(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFram
     )
 
 
+def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
+    """For short blocks: one row per key and block with a sum for each window, in one shuffle and without a sort."""
+    length, block = windows.overlap, F.col("block")
+    own_block = floor_to("first", length)
+    sums = {f"_{place}": F.expr(f"sum(if({place} BETWEEN first AND last, weight, 0))") for place in range(length)}
+    return (
+        stays.where(F.col("first") <= F.col("last"))
+        .withColumn("block", F.explode(F.array(own_block, own_block + length)))
+        .where(block <= F.col("last"))
+        .withColumns({bound: F.col(bound) - block for bound in ("first", "last")})
+        .groupBy(*keys, block)
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .select(*keys, block, F.posexplode(F.array(*sums)).alias("place", "level"))
+        .where(F.col("level") > 0)
+        .withColumn("number", block + F.col("place"))
+    )
+
+
 def _stream_sliding_counts(stamped: DataFrame, windows: Sliding, keys: Sequence[str], watermarked: bool) -> DataFrame:
     """With a watermark, count panes first and slide over those. Spark chains aggregates in append mode only."""
     size, slide = f"{windows.size} seconds", f"{windows.slide} seconds"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.functions.epoch import HOUR, floor_div
-from eventlens.operators.windows import Sliding, count_levels
+from eventlens.operators.windows import Sliding, levels, stays_of
 
 
 def peak_click_hour_by_ad(ad_click_log: DataFrame, *, size: int = HOUR, slide: int = 5) -> DataFrame:
@@ -17,7 +17,7 @@ def peak_click_hour_by_ad(ad_click_log: DataFrame, *, size: int = HOUR, slide: i
     windows = Sliding(size, slide)
     end = F.col("peak_window_end")
     peaks = (
-        count_levels(clicks, windows, ["ad_id"])
+        levels(stays_of(clicks, windows, ["ad_id"]), windows, ["ad_id"])
         .groupBy("ad_id")
         .agg(
             F.max("level").alias("peak_clicks"),

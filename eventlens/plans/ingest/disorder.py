@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.arrival import with_arrival_clock
-from eventlens.sources.logs import Log
+from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS, Log
 from eventlens.storage.routes import union_all
 from eventlens.storage.scratch import materialize
 
@@ -32,6 +32,28 @@ def late_row_audit(logs: Mapping[Log, DataFrame], limits: tuple[int, ...] = (3,
     )
 
 
+def audit_all_logs(
+    behavior_log: DataFrame,
+    marketing_log: DataFrame,
+    ad_click_log: DataFrame,
+    login_log: DataFrame,
+    order_log: DataFrame,
+    receipt_log: DataFrame,
+    *,
+    limits: tuple[int, ...] = (3, 60),
+) -> DataFrame:
+    """Measure how far out of order each of the shop's six logs arrives."""
+    logs = {
+        BEHAVIOR: behavior_log,
+        MARKETING: marketing_log,
+        AD_CLICKS: ad_click_log,
+        LOGINS: login_log,
+        ORDERS: order_log,
+        RECEIPTS: receipt_log,
+    }
+    return late_row_audit(logs, limits)
+
+
 def _arrivals(log: Log, rows: DataFrame) -> DataFrame:
     """One row per ``seq``. Redeliveries share theirs, so they are counted rather than sorted."""
     timed = rows.select(F.lit(log.name).alias("log_name"), "seq", log.time_ms().alias("time_ms"))

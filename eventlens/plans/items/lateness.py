@@ -8,38 +8,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import HOUR, MINUTE
-from eventlens.operators.arrival import with_arrival_clock
-from eventlens.operators.windows import Sliding
+from eventlens.operators.arrival import clock_of, mark_overdue
+from eventlens.operators.windows import Sliding, stays_of, window_totals
 from eventlens.plans.activity import views
-from eventlens.plans.items.rankings import SLIDE, TOP, rank_items
+from eventlens.plans.items.rankings import SLIDE, TOP, as_view_counts, rank_items
 from eventlens.storage.scratch import materialize
 from eventlens.storage.tables import Table
 
-_ON_TIME = -1
+_AT_CLOSE = -1
 _KEY = ["window_end_ms", "item_id"]
 
 
-def late_item_view_counts(
-    behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE, allowed_lateness: int = MINUTE
-) -> DataFrame:
-    """Accepted ``views`` per window and item, and how many of them came after the window had closed."""
-    late = F.when(F.col("delay") != _ON_TIME, F.col("views")).otherwise(0)
-    accepted = _accepted_views(behavior_log, Sliding(size, slide), allowed_lateness)
-    return accepted.groupBy(*_KEY).agg(F.sum("views").alias("views"), F.sum(late).alias("late_views"))
-
-
 def publish_corrected_counts(
     behavior_log: DataFrame, output: str, *, size: int = HOUR, slide: int = SLIDE, allowed_lateness: int = MINUTE
 ) -> DataFrame:
-    """Publish the counts as they stood when each window closed, then upsert the corrected ones."""
-    counts = late_item_view_counts(behavior_log, size=size, slide=slide, allowed_lateness=allowed_lateness).persist()
-    at_close = counts.withColumns({"views": F.col("views") - F.col("late_views"), "late_views": F.lit(0).cast("long")})
+    """Publish the view counts as they stood when each window closed, then upsert the corrected ones.
+
+    Returns the table: accepted ``views`` per window and item, and the ``late_views`` among them.
+    """
+    on_time, late = _split_by_arrival(behavior_log, Sliding(size, slide), allowed_lateness)
     table = Table(behavior_log.sparkSession, output)
-    try:
-        table.replace(at_close.where(F.col("views") > 0))
-        table.upsert(counts.where(F.col("late_views") > 0), _KEY)
-    finally:
-        counts.unpersist()
+    table.replace(on_time.withColumn("late_views", F.lit(0).cast("long")))
+    corrected = (
+        table.read()
+        .join(late, _KEY, "left_semi")
+        .unionByName(late.select(*_KEY, "views", F.col("views").alias("late_views")))
+        .groupBy(*_KEY)
+        .agg(F.sum("views").alias("views"), F.sum("late_views").alias("late_views"))
+    )
+    table.upsert(corrected, _KEY)
     return table.read()
 
 
@@ -51,21 +48,18 @@ def ranking_revisions(
     The first revision appears when the window closes. Another follows for each second of the
     lateness period in which stragglers change the ranked items, their order or their counts.
     """
-    accepted = _accepted_views(behavior_log, Sliding(size, slide), allowed_lateness)
-    gains = materialize(accepted.groupBy(*_KEY, "delay").agg(F.sum("views").alias("views")))
-    late = gains.where(F.col("delay") != _ON_TIME)
-
+    on_time, late = _split_by_arrival(behavior_log, Sliding(size, slide), allowed_lateness)
     # Counts only grow, so an item that neither led at the close nor gained afterwards is never ranked.
-    leaders = rank_items(gains.where(F.col("delay") == _ON_TIME), top, within=("delay",)).drop("item_rank")
-    contenders = leaders.unionByName(late)
+    contenders = rank_items(on_time, top).drop("item_rank").unionByName(on_time.join(late, _KEY, "left_semi"))
+    gains = materialize(contenders.distinct().withColumn("delay", F.lit(_AT_CLOSE)).unionByName(late))
+
     history = Window.partitionBy(*_KEY).orderBy("delay")
-    standings = contenders.select(
+    standings = gains.select(
         *_KEY,
         F.sum("views").over(history).alias("views"),
         F.sequence("delay", F.lead("delay", default=allowed_lateness).over(history) - 1).alias("delays"),
     ).select(*_KEY, "views", F.explode("delays").alias("delay"))
-    moments = gains.select("window_end_ms", "delay").distinct()
-    rankings = rank_items(standings.join(moments, moments.columns, "left_semi"), top, within=("delay",))
+    rankings = rank_items(standings.join(gains, ["window_end_ms", "delay"], "left_semi"), top, within=("delay",))
 
     entries = F.sort_array(F.collect_list(F.struct("item_rank", "item_id", "views")))
     versions = Window.partitionBy("window_end_ms").orderBy("delay")
@@ -84,17 +78,23 @@ def ranking_revisions(
     )
 
 
-def _accepted_views(behavior_log: DataFrame, windows: Sliding, allowed_lateness: int) -> DataFrame:
-    """Groups of ``views`` per window and item, with the seconds by which they missed its close as ``delay``."""
-    clocked = views(with_arrival_clock(behavior_log.select("seq", "item_id", "behavior", "event_time")), "item_id")
-    time, clock = F.col("event_time"), F.col("clock")
-    first = windows.first_holding(F.greatest(time, clock - allowed_lateness))
-    late_clock = F.when(clock >= windows.end_of(first), clock)
-    end = windows.end_of(F.col("number"))
-    return (
-        clocked.groupBy("item_id", first.alias("first"), windows.last_holding(time).alias("last"), late_clock.alias("clock"))
+def _split_by_arrival(behavior_log: DataFrame, windows: Sliding, allowed_lateness: int) -> tuple[DataFrame, DataFrame]:
+    """The ``views`` per window and item at its close, and those accepted ``delay`` seconds after it."""
+    marked = views(mark_overdue(behavior_log, windows.pane), "item_id")
+    stragglers = materialize(clock_of(marked.where("overdue").select("seq", "item_id", "event_time"), behavior_log))
+    stragglers = stays_of(stragglers, windows, ["item_id", "clock"])
+    clock, end = F.col("clock"), windows.end_of(F.col("number"))
+    first_open = windows.first_holding(clock)
+
+    punctual = stays_of(marked.where(~F.col("overdue")), windows, ["item_id"])
+    stays = punctual.unionByName(stragglers.withColumn("first", first_open).drop("clock"))
+    on_time = as_view_counts(window_totals(stays, windows, ["item_id"], "event_count"))
+
+    first, last = F.greatest("first", windows.first_holding(clock - allowed_lateness)), F.least("last", first_open - 1)
+    late = (
+        stragglers.where(first <= last)
+        .withColumn("number", F.explode(F.sequence(first, last)))
+        .groupBy((end * 1000).alias("window_end_ms"), "item_id", (clock - end).alias("delay"))
         .agg(F.count("*").alias("views"))
-        .where(F.col("first") <= F.col("last"))
-        .withColumn("number", F.explode(F.sequence("first", "last")))
-        .select((end * 1000).alias("window_end_ms"), "item_id", F.greatest(clock - end, F.lit(_ON_TIME)).alias("delay"), "views")
     )
+    return on_time, materialize(late)

@@ -39,7 +39,10 @@ class ReconciliationJob(SequenceJob):
         return matching.both_sides(order_log, receipt_log)
 
     def watermarked(self, events: DataFrame) -> DataFrame:
-        """Each side gets its own watermark, so the slower one decides and its rows are not dropped as late."""
+        """Each side gets its own watermark, so the slower one decides and its rows are not dropped as late.
+
+        After a restart, results therefore resume once both inputs have delivered a row.
+        """
         is_receipt = F.col("is_receipt")
         return super().watermarked(events.where(~is_receipt)).unionByName(super().watermarked(events.where(is_receipt)))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.functions.epoch import utc_date
-from eventlens.operators.asof import all_matches
-from eventlens.operators.scan import OrderedScan, greatest, nearest
+from eventlens.operators.asof import all_matches, surrounding
+from eventlens.operators.scan import OrderedScan, greatest, least, nearest
 from eventlens.storage.routes import union_all
 
 EARLY, LATE = 3, 5
@@ -36,30 +36,23 @@ def both_sides(order_log: DataFrame, receipt_log: DataFrame) -> DataFrame:
     )
 
 
-def with_counterparts(sides: DataFrame, early: int, late: int) -> DataFrame:
-    """Add each row's closest ``counterpart`` (the smaller seq on ties) and whether any is ``in_time``.
+def with_timeliness(sides: DataFrame, early: int, late: int) -> DataFrame:
+    """Add whether a row ``has_counterpart`` on the other side at all, and whether any is ``in_time``.
 
     Only the counterparts directly before and after a row can matter, so one shuffle settles both sides.
     """
     is_receipt, time = F.col("is_receipt"), F.col("event_time")
-    entry = F.struct("event_time", F.bitwise_not("seq").alias("smaller_seq_wins"), "seq", "order_id")
-    receipt, payment = F.when(is_receipt, entry), F.when(~is_receipt, entry)
-    scan = (
-        OrderedScan(sides, ["tx_id"], _ORDER)
-        .preceding(receipt_before=greatest(receipt), payment_before=greatest(payment))
-        .following(receipt_after=nearest(receipt), payment_after=nearest(payment))
-    )
-
-    def candidate(where: str) -> Column:
-        other = F.when(is_receipt, F.col(f"payment_{where}")).otherwise(F.col(f"receipt_{where}"))
-        gap = F.when(is_receipt, time - other.event_time).otherwise(other.event_time - time)
-        fields = F.abs(gap).alias("distance"), other.seq.alias("seq"), other.order_id.alias("order_id"), gap.alias("gap")
-        return F.when(other.isNotNull(), F.struct(*fields))
-
-    in_time = F.col("before.gap").between(-early, late) | F.col("after.gap").between(-early, late)
-    return scan.rows.withColumns({where: candidate(where) for where in ("before", "after")}).select(
-        *sides.columns, F.least("before", "after").alias("counterpart"), in_time.eqNullSafe(True).alias("in_time")
+    received, paid = F.when(is_receipt, time), F.when(~is_receipt, time)
+    scan = OrderedScan(sides, ["tx_id"], _ORDER).around(
+        {"received_before": greatest(received), "paid_before": greatest(paid)},
+        {"received_after": least(received), "paid_after": least(paid)},
     )
+    gaps = [
+        F.when(is_receipt, time - F.col(f"paid_{where}")).otherwise(F.col(f"received_{where}") - time)
+        for where in ("before", "after")
+    ]
+    has_counterpart = F.coalesce(*gaps).isNotNull().alias("has_counterpart")
+    return scan.rows.select(*sides.columns, has_counterpart, _any_in_time(gaps, early, late).alias("in_time"))
 
 
 def matched_pairs(sides: DataFrame, early: int, late: int) -> DataFrame:
@@ -71,7 +64,7 @@ def matched_pairs(sides: DataFrame, early: int, late: int) -> DataFrame:
 def reconcile(sides: DataFrame, early: int, late: int) -> DataFrame:
     """The matched pairs, and each payment and receipt that is in none of them."""
     is_receipt, own = F.col("is_receipt"), F.struct(*sides.columns)
-    alone = with_counterparts(sides, early, late).where(~F.col("in_time"))
+    alone = with_timeliness(sides, early, late).where(~F.col("in_time"))
     status = F.when(is_receipt, UNMATCHED_RECEIPT).otherwise(UNMATCHED_PAYMENT)
     unmatched = _side_by_side(alone, status, F.when(~is_receipt, own), F.when(is_receipt, own))
     return matched_pairs(sides, early, late).unionByName(unmatched)
@@ -79,27 +72,27 @@ def reconcile(sides: DataFrame, early: int, late: int) -> DataFrame:
 
 def unmatched_payments(order_log: DataFrame, receipt_log: DataFrame, *, early: int = EARLY, late: int = LATE) -> DataFrame:
     """Payments without a receipt in time, each with the closest receipt of its transaction."""
-    rows = with_counterparts(both_sides(order_log, receipt_log), early, late)
-    return rows.where(~F.col("is_receipt") & ~F.col("in_time")).select(
+    receipts = receipt_log.select("seq", "tx_id", "event_time")
+    return _out_of_time(payments(order_log), receipts, 1, early, late).select(
         F.col("seq").alias("pay_seq"),
         "order_id",
         "tx_id",
         F.col("event_time").alias("pay_time"),
-        F.col("counterpart.seq").alias("nearest_receipt_seq"),
+        F.col("closest.row.seq").alias("nearest_receipt_seq"),
         *_gap_and_reason("no_receipt"),
     )
 
 
 def unmatched_receipts(order_log: DataFrame, receipt_log: DataFrame, *, early: int = EARLY, late: int = LATE) -> DataFrame:
     """Receipts without a payment in time, each with the closest payment of its transaction."""
-    rows = with_counterparts(both_sides(order_log, receipt_log), early, late)
-    return rows.where(F.col("is_receipt") & ~F.col("in_time")).select(
+    pays = payments(order_log).select("seq", "tx_id", "event_time", "order_id")
+    return _out_of_time(receipt_log.where(filled("event_time")), pays, -1, early, late).select(
         F.col("seq").alias("receipt_seq"),
         "tx_id",
         "pay_channel",
         F.col("event_time").alias("receipt_time"),
-        F.col("counterpart.seq").alias("nearest_pay_seq"),
-        F.col("counterpart.order_id").alias("order_id"),
+        F.col("closest.row.seq").alias("nearest_pay_seq"),
+        F.col("closest.row.order_id").alias("order_id"),
         *_gap_and_reason("no_payment"),
     )
 
@@ -108,10 +101,10 @@ def daily_reconciliation_summary(
     order_log: DataFrame, receipt_log: DataFrame, *, early: int = EARLY, late: int = LATE
 ) -> DataFrame:
     """Control totals per day, side and payment channel. Every row counts once."""
-    in_time, alone = F.col("in_time"), F.col("counterpart").isNull()
+    in_time, alone = F.col("in_time"), ~F.col("has_counterpart")
     side = F.when(F.col("is_receipt"), "receipt").otherwise("payment")
     return (
-        with_counterparts(both_sides(order_log, receipt_log), early, late)
+        with_timeliness(both_sides(order_log, receipt_log), early, late)
         .groupBy(utc_date("event_time").alias("event_day"), side.alias("side"), "pay_channel")
         .agg(
             F.count("*").alias("row_count"),
@@ -135,14 +128,14 @@ def pair_one_to_one(order_log: DataFrame, receipt_log: DataFrame) -> DataFrame:
     waiting = (
         OrderedScan(both_sides(order_log, receipt_log), ["tx_id"], _ORDER)
         .preceding(previous_side=nearest(is_receipt))
-        .preceding(stretch_side=nearest(begins_stretch))
-        .following(following=nearest(own))
+        .around({"stretch_side": nearest(begins_stretch)}, {"following": nearest(own)})
         .rows.where(F.coalesce(begins_stretch, "stretch_side") == is_receipt)
     )
     partner = F.when(following.is_receipt != is_receipt, following)
     payment, receipt = F.when(is_receipt, partner).otherwise(own), F.when(is_receipt, own).otherwise(partner)
+    waits_for_ever = following.isNull() | ~has_transaction().eqNullSafe(True)
     return waiting.select(
-        F.when(following.isNull(), "unmatched").when(partner.isNull(), "replaced").otherwise(MATCHED).alias("status"),
+        F.when(waits_for_ever, "unmatched").when(partner.isNull(), "replaced").otherwise(MATCHED).alias("status"),
         "tx_id",
         payment.seq.alias("pay_seq"),
         receipt.seq.alias("receipt_seq"),
@@ -150,6 +143,22 @@ def pair_one_to_one(order_log: DataFrame, receipt_log: DataFrame) -> DataFrame:
     )
 
 
+def _any_in_time(gaps: list[Column], early: int, late: int) -> Column:
+    return F.greatest(F.lit(False), *(gap.between(-early, late) for gap in gaps))
+
+
+def _out_of_time(own: DataFrame, others: DataFrame, sign: int, early: int, late: int) -> DataFrame:
+    """The rows of one side without a counterpart in time, with the ``closest`` one. ``sign`` is 1 for payments."""
+    neighbours = [F.col("before"), F.col("after")]
+    gaps = [(row.event_time - F.col("event_time")) * sign for row in neighbours]
+    candidates = (
+        F.when(row.isNotNull(), F.struct(F.abs(gap), row.seq.alias("seq"), gap.alias("gap"), row.alias("row")))
+        for row, gap in zip(neighbours, gaps)
+    )
+    alone = surrounding(own, others, ["tx_id"]).where(~_any_in_time(gaps, early, late))
+    return alone.withColumn("closest", F.least(*candidates))
+
+
 def _side_by_side(rows: DataFrame, status: Column, payment: Column, receipt: Column) -> DataFrame:
     return rows.select(
         status.alias("status"),
@@ -164,6 +173,6 @@ def _side_by_side(rows: DataFrame, status: Column, payment: Column, receipt: Col
 
 
 def _gap_and_reason(missing: str) -> tuple[Column, Column]:
-    gap = F.col("counterpart.gap")
+    gap = F.col("closest.gap")
     reason = F.when(gap.isNull(), missing).when(gap < 0, "receipt_early").otherwise("receipt_late")
     return gap.alias("gap_seconds"), reason.alias("reason")

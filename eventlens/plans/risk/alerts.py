@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans.ads.screening import DAILY_LIMIT, click_warnings
 from eventlens.plans.orders.status import TIMEOUT, creates_with_pay
-from eventlens.plans.payments.matching import EARLY, LATE, both_sides, with_counterparts
+from eventlens.plans.payments.matching import EARLY, LATE, both_sides, with_timeliness
 from eventlens.storage.routes import publish_routes
 from eventlens.storage.scratch import materialize
 
@@ -27,7 +27,7 @@ def publish_alerts(
     """
     unpaid = creates_with_pay(order_log, timeout=timeout).where(F.col("pay_time").isNull())
     unpaid = unpaid.withColumnsRenamed({"create_seq": "seq", "create_time": "event_time"})
-    alone = with_counterparts(both_sides(order_log, receipt_log), early, late).where(~F.col("in_time"))
+    alone = with_timeliness(both_sides(order_log, receipt_log), early, late).where(~F.col("in_time"))
     alone = materialize(alone.select("seq", "tx_id", "event_time", "is_receipt"))
     # The route names that consumers subscribe to.
     routes = {

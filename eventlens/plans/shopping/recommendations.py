@@ -39,7 +39,7 @@ def train(history: DataFrame, folder: str) -> TasteModel:
     items, all_viewers = materialize_measured(items, F.sum("viewers"))
     placed = items.withColumns({"shelf": F.explode(F.array("home", F.lit(_ALL_ITEMS))), "fewer": -F.col("viewers")})
     scan = OrderedScan(placed, ["shelf"], ["fewer", "item_id"])
-    scan = scan.preceding(place=total(F.lit(1)), above=total("viewers")).following(below=total("viewers"))
+    scan = scan.around({"place": total(F.lit(1)), "above": total("viewers")}, {"below": total("viewers")})
     viewers = F.col("viewers")
     shelves = scan.rows.select(
         "shelf",

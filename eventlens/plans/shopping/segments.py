@@ -27,12 +27,11 @@ def learn_centres(users: DataFrame, segments: int) -> DataFrame:
     """
     points, point_count = materialize_measured(users.groupBy(*_COUNTS).count(), F.count("*"))
     points = points.select(array_to_vector(F.array(*map(F.log1p, _COUNTS))).alias("features"), "count")
-    centres = []
-    for seed in _SEEDS if point_count else ():
-        model = KMeans(k=segments, weightCol="count", maxIter=100, tol=2e-3, seed=seed).fit(points)
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= min(segments, point_count):
-            break
+    if point_count <= segments:
+        found = [row.features for row in points.collect()]
+    else:
+        found = _k_means(points, point_count, segments)
+    centres = sorted((list(map(float, centre)) for centre in found), key=sum)
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre")
     return users.sparkSession.range(1, numPartitions=1).select(listed)
 
@@ -51,3 +50,13 @@ def segment_visitors(behavior_log: DataFrame, output: str, *, segments: int = 5)
     users = materialize(activity_counts(behavior_log))
     centres = publish(learn_centres(users, segments), f"{output}/centres")
     return publish(assign_segments(users, centres), f"{output}/segments")
+
+
+def _k_means(points: DataFrame, point_count: int, segments: int) -> list:
+    # The parallel seeding can pick too few starting points out of a handful.
+    seeding = "k-means||" if point_count > 20 * segments else "random"
+    for seed in _SEEDS:
+        model = KMeans(k=segments, initMode=seeding, weightCol="count", maxIter=100, tol=2e-3, seed=seed).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model.clusterCenters()

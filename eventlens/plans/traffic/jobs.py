@@ -75,9 +75,9 @@ class BitmapVisitorsJob(_HourlyJob):
 
     def summarise(self, events: DataFrame) -> DataFrame:
         # On a stream this is the micro-batch's recorded start time, the same again if the batch is repeated.
-        batch_time = F.current_timestamp()
-        bits = events.groupBy(self.window(), bitmap_offset("user_id", self.size_log2, self.base).alias("offset"))
-        touched = bits.agg((F.min(batch_time) == F.max(batch_time)).alias("newly_set"))
+        stamped = events.withColumn("batch_time", F.current_timestamp())
+        bits = stamped.groupBy(self.window(), bitmap_offset("user_id", self.size_log2, self.base).alias("offset"))
+        touched = bits.agg((F.min("batch_time") == F.max("batch_time")).alias("newly_set"))
         return touched.select(self.window_end_ms(), "newly_set")
 
     def results(self, summary: DataFrame) -> Outputs:

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import DAY, HOUR, MINUTE, floor_to, utc_date, window_end_ms
 from eventlens.functions.offsets import BITMAP_SIZE_LOG2, bitmap_offset
-from eventlens.operators.arrival import with_arrival_clock
+from eventlens.operators.arrival import mark_overdue
 from eventlens.operators.scan import OrderedScan, total
-from eventlens.operators.windows import Sliding, sliding_distinct
+from eventlens.operators.windows import Sliding, sliding_counts, sliding_distinct
 from eventlens.plans.activity import views
 from eventlens.storage.scratch import materialize
 
 
+def window_counts(
+    events: DataFrame, *, size: int = HOUR, slide: int | None = None, keys: tuple[str, ...] = (), time: str = "event_time"
+) -> DataFrame:
+    """Rows of any table per window and key. Without a slide the windows are back to back."""
+    return sliding_counts(events, Sliding(size, slide or size), keys, time=time)
+
+
 def running_unique_visitors(behavior_log: DataFrame, *, size: int = HOUR, size_log2: int = BITMAP_SIZE_LOG2) -> DataFrame:
     """For every view, how many bits of its hour's visitor bitmap are set once it has arrived."""
     arrivals = views(behavior_log, "user_id").select("seq", window_end_ms("event_time", size), "user_id")
@@ -31,9 +38,8 @@ def sliding_unique_visitors(behavior_log: DataFrame, *, size: int = DAY, slide:
 
 def page_views_dropping_late_rows(behavior_log: DataFrame, *, size: int = HOUR, lateness: int = 0) -> DataFrame:
     """Hourly figures if an hour closes ``lateness`` seconds of arrival clock after its end, and what that loses."""
-    clocked = views(with_arrival_clock(behavior_log.select("seq", "user_id", "behavior", "event_time")))
-    dropped = (F.col("clock") >= floor_to("event_time", size) + size + lateness).eqNullSafe(True)
-    return clocked.groupBy(window_end_ms("event_time", size)).agg(
+    dropped = F.col("overdue")
+    return views(mark_overdue(behavior_log, size, lateness)).groupBy(window_end_ms("event_time", size)).agg(
         F.count_if(~dropped).alias("views"),
         F.count_distinct(F.when(~dropped, F.col("user_id"))).alias("visitors"),
         F.count_if(dropped).alias("dropped_views"),

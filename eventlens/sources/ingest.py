@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventlens.sources.lines import OK, number_lines, parse_lines
-from eventlens.sources.logs import Log
+from eventlens.sources.lines import OK, number_lines, parse_lines, read_lines, stream_lines
+from eventlens.sources.logs import LOGS, Log
 from eventlens.storage.scratch import scratch_scope
 from eventlens.storage.tables import Table
+from eventlens.streaming.engine import launch, pacing
 
 
 class LineIngest:
@@ -50,3 +51,21 @@ class LineIngest:
         valid = F.col("status") == OK
         rejected = parsed.where(~valid).select("seq", "file_name", "line_text", F.col("status").alias("reason"))
         return parsed.where(valid).select(*self.log.columns), rejected, next_seq
+
+
+def ingest_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    log: str,
+    strict: bool = False,
+    interval: int | None = None,
+    files_per_batch: int | None = None,
+) -> LineIngest:
+    """Take the text files of a log that are new since the last run into a typed table and a quarantine."""
+    if log not in LOGS:
+        raise ValueError(f"log must be one of {list(LOGS)}")
+    ingest = LineIngest(spark, LOGS[log], output, strict=strict)
+    launch(spark, ingest.follow(stream_lines(spark, source, **pacing(files_per_batch))), interval)
+    return ingest

@@ -31,6 +31,12 @@ def stream_lines(spark: SparkSession, path: str, **options: object) -> DataFrame
     return _with_origin(spark.readStream.options(**options).text(watchable(spark, path), recursiveFileLookup=True))
 
 
+def read_log_files(spark: SparkSession, log: Log, path: str) -> DataFrame:
+    """The typed, numbered records in a file or folder. A malformed line fails the query that reads it."""
+    lines, _ = number_lines(read_lines(spark, path))
+    return parse_lines(lines, log, strict=True).select(*log.columns)
+
+
 def number_lines(lines: DataFrame, first_seq: int = 0) -> tuple[DataFrame, int]:
     """Give scanned lines their arrival order ``seq`` and return them with the next free number.
 

@@ -38,14 +38,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage and tells Spark the real size, from which it decides whether to broadcast.
     """
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -55,6 +55,16 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, o
     return stored, observation.get["measure"]
 
 
+def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """Like `materialize_measured` with a Spark checkpoint, which is quicker to take but does not tell the size."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    observation = Observation()
+    stored = rows.observe(observation, measure.alias("measure")).checkpoint()
+    return stored, observation.get["measure"]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

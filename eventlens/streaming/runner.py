@@ -13,7 +13,7 @@ from eventlens.sources.ingest import LineIngest
 from eventlens.sources.lines import parse_lines, read_lines, stream_lines
 from eventlens.sources.logs import RAW_LINES, Log
 from eventlens.storage.files import Location
-from eventlens.storage.scratch import scratch_folder, scratch_scope
+from eventlens.storage.scratch import materialize, scratch_folder, scratch_scope
 from eventlens.streaming.engine import launch, pacing
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.outputs import JobFolder, MicroBatch, Outputs
@@ -90,19 +90,16 @@ class JobRun:
 
     def _handle(self, summary: DataFrame, batch_id: int) -> None:
         batch = MicroBatch(self.folder, batch_id)
-        summary.persist()
-        try:
-            # Counting first runs the stateful step exactly once, also if the outputs are already written.
-            row_count = summary.count()
-            with scratch_scope():
-                if self._output_mode == "complete":
-                    batch.replace(self.job.results(summary))
-                elif row_count:
-                    self.job.publish(summary, batch)
-                elif batch_id == 0:
-                    batch.append(self.job.results(summary))
-        finally:
-            summary.unpersist()
+        with scratch_scope():
+            # Storing the rows runs the stateful step exactly once, however often the job reads them. It reads
+            # them in the caller's session, since the stream's own has adaptive execution switched off.
+            summary = materialize(summary, session=self.spark)
+            if self._output_mode == "complete":
+                batch.replace(self.job.results(summary))
+            elif not summary.isEmpty():
+                self.job.publish(summary, batch)
+            elif batch_id == 0:
+                batch.append(self.job.results(summary))
 
     def _open(self, log: Log, path: str) -> DataFrame:
         streaming = self.options.mode != "batch"

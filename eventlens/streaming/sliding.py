@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import HOUR, floor_to
-from eventlens.operators.windows import Sliding, count_levels, expand_levels, with_event_timestamp
+from eventlens.operators.windows import Sliding, stays_of, window_totals, with_event_timestamp
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.outputs import MicroBatch, Outputs
 
@@ -17,7 +17,7 @@ def counts_from_panes(
     panes: DataFrame, windows: Sliding, keys: tuple[str, ...], ending: tuple[int, int] | None = None
 ) -> DataFrame:
     """Window counts from rows that each stand for ``event_count`` events in the pane of ``event_time``."""
-    return expand_levels(count_levels(panes, windows, keys, weight="event_count"), windows, keys, "event_count", ending)
+    return window_totals(stays_of(panes, windows, keys, weight="event_count"), windows, keys, "event_count", ending)
 
 
 def latest_time(rows: DataFrame) -> int:
