@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from eventlens.plans.ads import blacklist, fraud_model, peaks, screening
 from eventlens.plans.ads import jobs as ad_jobs
 from eventlens.plans.ingest import disorder, file_load
-from eventlens.plans.items import jobs as item_jobs
 from eventlens.plans.items import lateness, navigation, rankings
+from eventlens.plans.items import jobs as item_jobs
 from eventlens.plans.logins import anomalies, patterns
 from eventlens.plans.logins import jobs as login_jobs
 from eventlens.plans.marketing import channels
 from eventlens.plans.marketing import jobs as marketing_jobs
-from eventlens.plans.orders import jobs as order_jobs
 from eventlens.plans.orders import reports, status
+from eventlens.plans.orders import jobs as order_jobs
 from eventlens.plans.payments import audit, matching
 from eventlens.plans.payments import jobs as payment_jobs
 from eventlens.plans.risk import accounts, alerts
@@ -39,6 +39,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "marketing_total_job": marketing_jobs.MarketingTotalJob,
     "ad_clicks_by_province_job": ad_jobs.ClicksByProvinceJob,
     "screened_ad_clicks_job": ad_jobs.ScreenedClicksJob,
+    "clean_clicks_job": ad_jobs.CleanClicksJob,
     "click_fraud_warnings": ad_jobs.ClickWarningsJob,
     "click_blacklist_wall_clock_reset": ad_jobs.WallClockLimitJob,
     "login_failure_bursts_job": login_jobs.FailureBurstsJob,

@@ -15,7 +15,7 @@ from eventlens.session import build_session
 from eventlens.sources.ingest import ingest_files
 from eventlens.sources.lines import read_log_files
 from eventlens.sources.logs import DATASETS, Log
-from eventlens.storage.routes import publish
+from eventlens.storage.sinks import SinkFormat, publish, write_results
 from eventlens.storage.tables import Table
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.runner import JobRun, RunOptions
@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         command.set_defaults(handler=partial(handler, target))
         for path in paths:
-            only_input = len(paths) == 2 and path == paths[0]
+            only_input = len(paths) <= 2 and path == paths[0]
             command.add_argument("--input" if only_input else _flag(path), dest=path, required=True, metavar="PATH")
         _add_options(command, target)
         return command
@@ -49,7 +49,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in BATCH_JOBS.items():
         command = add(name, function, _run_batch_job, list(dict.fromkeys([*_positional(function), "output"])))
         command.add_argument("--input-format", choices=["parquet", "csv"], default="parquet", help="of the event logs")
-    tools = {"ingest": ingest_files, "marketing_stream_archive": archive_marketing_stream, "show": show, "compact": compact}
+    tools = {
+        "ingest": ingest_files,
+        "marketing_stream_archive": archive_marketing_stream,
+        "show": show,
+        "export": export,
+        "compact": compact,
+    }
     for name, function in tools.items():
         add(name, function, _run_tool, _positional(function)[1:])
     return parser
@@ -60,6 +66,11 @@ def show(spark: SparkSession, table: str, *, rows: int = 20) -> None:
     Table(spark, table).read().show(rows, truncate=False)
 
 
+def export(spark: SparkSession, table: str, output: str, *, sink: SinkFormat = "csv", label: str | None = None) -> None:
+    """Copy the current rows of a result table to plain files for other tools."""
+    write_results(Table(spark, table).read(), output, sink, label)
+
+
 def compact(spark: SparkSession, table: str) -> None:
     """Fold a result table's commits into one, and print the folders that are no longer needed."""
     target = Table(spark, table)

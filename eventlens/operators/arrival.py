@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import filled
 from eventlens.functions.epoch import floor_div
 from eventlens.operators.scan import OrderedScan, greatest, least
+from eventlens.operators.union import union_all
 from eventlens.storage.scratch import materialize
 
 
@@ -21,26 +22,31 @@ def with_arrival_clock(log: DataFrame, time: str = "event_time", per: Sequence[s
     return OrderedScan(log, per, ["seq"]).preceding(clock=greatest(time)).rows
 
 
-def mark_overdue(log: DataFrame, period: int, grace: int = 0) -> DataFrame:
-    """The timed rows with ``overdue``: whether their clock was ``grace`` seconds or more past their period's end.
+class ArrivalIndex:
+    """The ``seq`` with which each second first appears in a log, which is all that its clock depends on.
 
-    The clock never goes back, so each period closes at one ``seq``. Those come from an aggregate with a
-    row per period, which Spark broadcasts if its stored size allows. The log is then not shuffled at all.
+    It has at most one row per second of the log's time range and answers for the clock without a
+    shuffle of the log itself.
     """
-    timed = log.where(filled("event_time")).withColumn("_period", floor_div("event_time", period))
-    firsts = timed.groupBy("_period", floor_div(F.col("event_time") - grace, period).alias("_open_from")).agg(
-        F.min("seq").alias("seq")
-    )
-    points = firsts.select(F.stack(F.lit(2), "_open_from", "seq", "_period", F.lit(None)).alias("_period", "seq"))
-    points = materialize(points.groupBy("_period").agg(F.min("seq").alias("seq")))
-    closings = materialize(OrderedScan(points, [], ["_period"]).following(_closed_by=least("seq")).rows.drop("seq"))
-    overdue = (F.col("_closed_by") < F.col("seq")).eqNullSafe(True)
-    return timed.join(closings, "_period").select(*log.columns, overdue.alias("overdue"))
-
-
-def clock_of(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """`with_arrival_clock` for a few ``rows`` of a large log, of which only each second's first arrival matters."""
-    ticks = log.groupBy("event_time").agg(F.min("seq").alias("seq"), F.lit(True).alias("_tick"))
-    merged = materialize(rows.unionByName(ticks, allowMissingColumns=True))
-    clocked = OrderedScan(merged, [], ["seq", "_tick"]).preceding(clock=greatest("event_time")).rows
-    return clocked.where(F.col("_tick").isNull()).drop("_tick")
+
+    def __init__(self, log: DataFrame):
+        self._firsts = materialize(log.where(filled("event_time")).groupBy("event_time").agg(F.min("seq").alias("seq")))
+
+    def mark_overdue(self, rows: DataFrame, period: int, grace: int = 0) -> DataFrame:
+        """Timed rows of the log with ``overdue``: whether their clock was ``grace`` seconds past their period's end.
+
+        The clock never goes back, so each period closes at one ``seq``. Spark broadcasts the table of
+        those if its stored size allows.
+        """
+        own_period, oldest_open = floor_div("event_time", period), floor_div(F.col("event_time") - grace, period)
+        points = self._firsts.select(F.stack(F.lit(2), oldest_open, "seq", own_period, F.lit(None)).alias("_period", "seq"))
+        points = materialize(points.groupBy("_period").agg(F.min("seq").alias("seq")))
+        closings = materialize(OrderedScan(points, [], ["_period"]).following(_closed_by=least("seq")).rows.drop("seq"))
+        overdue = (F.col("_closed_by") < F.col("seq")).eqNullSafe(True).alias("overdue")
+        return rows.withColumn("_period", own_period).join(closings, "_period").select(*rows.columns, overdue)
+
+    def with_clock(self, rows: DataFrame) -> DataFrame:
+        """`with_arrival_clock` for a small part of the log."""
+        merged = materialize(union_all(rows, self._firsts.withColumn("_tick", F.lit(True))))
+        clocked = OrderedScan(merged, [], ["seq", "_tick"]).preceding(clock=greatest("event_time")).rows
+        return clocked.where(F.col("_tick").isNull()).drop("_tick")

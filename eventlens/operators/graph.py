@@ -25,15 +25,12 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     stars = with_group_totals(memberships, ["group"], low=F.min("member"))
     links = stars.where(F.col("member") != F.col("low")).select(F.col("member").alias("high"), "low")
-    # Every change to the links lowers one of their ends or removes a link.
-    weight = F.sum(F.col("high").cast("decimal(28)") + F.col("low") + F.lit(str(2**65)).cast("decimal(28)"))
-    previous = None
     while True:
         contracted = links.hint("rebalance", "high").mapInArrow(graph_steps.contract_links, "high long, low long")
-        links, current = materialize_measured(contracted.distinct(), weight)
-        if current == previous:
+        links = materialize(contracted.distinct())
+        if _only_stars(links):
             break
-        links, previous = _small_star(_large_star(links)), current
+        links = _small_star(_large_star(links))
     members = links.select(F.explode(F.array("high", "low")).alias("member"), F.col("low").alias("component"))
     return members.distinct()
 
@@ -66,10 +63,19 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         labels = materialize(best.select("member", "label.*"))
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other neighbour."""
+    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
+    return nodes.where((F.col("degree") > 1) & (F.col("smallest") < F.col("node"))).isEmpty()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    around = links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
-    around = with_group_totals(around, ["node"], low=F.min(F.least("node", "neighbour")))
+    around = with_group_totals(_both_ways(links), ["node"], low=F.min(F.least("node", "neighbour")))
     return around.where(F.col("neighbour") > F.col("node")).withColumnRenamed("neighbour", "high")
 
 

@@ -7,6 +7,7 @@ from eventlens.operators.salting import with_group_totals
 from eventlens.storage.scratch import checkpoint_measured, materialize, materialize_measured
 
 BROADCAST_NODES = 1_000_000
+_LINKS_PER_TASK = 250_000
 
 
 def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
@@ -20,12 +21,13 @@ def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes:
     once, and the iterations shuffle nothing. Otherwise both sides are shuffled and Spark splits hubs.
     """
     links = with_group_totals(materialize(edges), ["source"], weight_out=F.sum("weight"))
-    links = materialize(links.withColumn("share", F.col("weight") / F.col("weight_out")).drop("weight_out"))
+    links = links.withColumn("share", F.col("weight") / F.col("weight_out")).drop("weight_out")
+    links, link_count = materialize_measured(links, F.count("*"))
     ends = links.select(F.stack(F.lit(2), "source", F.lit(0).cast("long"), "target", "weight").alias("node", "weight"))
     nodes, node_count = materialize_measured(ends.groupBy("node").agg(F.sum("weight").alias("weight_in")), F.count("*"))
     few_nodes = node_count <= broadcast_nodes
     if few_nodes:
-        links = links.repartition("target").persist()
+        links = links.drop("weight").repartition(link_count // _LINKS_PER_TASK + 1, "target").persist()
 
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     base = 1 / max(node_count, 1)

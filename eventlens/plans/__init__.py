@@ -4,7 +4,12 @@ In each package, ``jobs`` holds the streaming jobs and ``queries`` binds every a
 stored tables. ``sql`` restates results in plain DuckDB SQL, as definitions for readers and tests.
 """
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Streaming jobs and what they compute, which names the definition that they share with a batch query.
 _RESULT_OF_JOB = {
@@ -23,6 +28,17 @@ _RESULT_OF_JOB = {
 }
 
 
+def query_functions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every analysis that runs on a folder of stored tables, by name."""
+    packages = (package.name for package in pkgutil.iter_modules(__path__) if package.ispkg)
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{package}.queries") for package in packages)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def sql_definitions() -> dict[str, str]:
     """The SQL definitions, by the name of what they compute and by the names of the jobs that compute it."""
     folders = (package / "sql" for package in resources.files(__name__).iterdir() if package.is_dir())

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from eventlens.functions import filled
 from eventlens.functions.epoch import DAY, HOUR, floor_div
 from eventlens.operators import logistic
-from eventlens.storage.routes import publish
 from eventlens.storage.scratch import materialize, materialize_measured
+from eventlens.storage.sinks import publish
 
 FRAUD, GENUINE = "fraud", "genuine"
 FEATURES = ["log_clicks", "log_ads", "log_places", "log_hours", "night_share"]

@@ -77,17 +77,45 @@ class ClickWarningsJob(SettledEventsJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ScreenedClicksJob(ClickWarningsJob):
-    """Warn about users over the daily click limit and count the remaining clicks per province.
+class CleanClicksJob(ClickWarningsJob):
+    """Warn about users over the daily click limit and pass on the click log without their excess clicks.
 
-    With ``block`` off, the job only warns and all clicks are counted.
+    With ``block`` off, the job only warns and all clicks pass.
     """
 
+    outputs = ("clicks", "blacklist")
+
+    block: bool = True
+
+    def events(self, ad_click_log: DataFrame) -> DataFrame:
+        return ad_click_log.select(*AD_CLICKS.columns)
+
+    def results(self, summary: DataFrame) -> Outputs:
+        passed = within_quota(summary, self.keys, self.limit) if self.block else summary
+        return self.from_passed(passed) | super().results(summary)
+
+    def advance(self, settled: DataFrame, horizon: int, batch: MicroBatch) -> None:
+        allowed = self._tally_and_warn(settled, horizon, batch).where(F.col("place") <= self.limit)
+        passed = allowed.select(*settled.columns).union(unlimited(settled, self.keys)) if self.block else settled
+        self.publish_passed(passed, horizon, batch)
+
+    def from_passed(self, passed: DataFrame) -> Outputs:
+        """The outputs for all clicks that passed."""
+        return {"clicks": passed}
+
+    def publish_passed(self, passed: DataFrame, horizon: int, batch: MicroBatch) -> None:
+        """Write what follows from the clicks that passed in one micro-batch."""
+        batch.append(self.from_passed(passed))
+
+
+@dataclass(frozen=True, kw_only=True)
+class ScreenedClicksJob(CleanClicksJob):
+    """Warn about users over the daily click limit and count the remaining clicks per province."""
+
     outputs = ("counts", "blacklist")
 
     size: int = HOUR
     slide: int = 5
-    block: bool = True
 
     @property
     def wait(self) -> int:
@@ -96,14 +124,10 @@ class ScreenedClicksJob(ClickWarningsJob):
     def events(self, ad_click_log: DataFrame) -> DataFrame:
         return ad_click_log.select(*dict.fromkeys(["seq", *PER_AD, *self.keys, "province", "event_time"]))
 
-    def results(self, summary: DataFrame) -> Outputs:
-        passed = within_quota(summary, self.keys, self.limit) if self.block else summary
-        counts = sliding_counts(passed, Sliding(self.size, self.slide), ["province"])
-        return _province_counts(counts) | super().results(summary)
+    def from_passed(self, passed: DataFrame) -> Outputs:
+        return _province_counts(sliding_counts(passed, Sliding(self.size, self.slide), ["province"]))
 
-    def advance(self, settled: DataFrame, horizon: int, batch: MicroBatch) -> None:
-        allowed = self._tally_and_warn(settled, horizon, batch).where(F.col("place") <= self.limit)
-        passed = allowed.select(*settled.columns).union(unlimited(settled, self.keys)) if self.block else settled
+    def publish_passed(self, passed: DataFrame, horizon: int, batch: MicroBatch) -> None:
         windows, carry = Sliding(self.size, self.slide), batch.carry("panes")
         panes = passed.groupBy("province", floor_to("event_time", windows.pane).alias("event_time"))
         panes = panes.agg(F.count("*").alias("event_count"))

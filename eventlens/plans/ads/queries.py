@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.epoch import DAY, floor_to
 from eventlens.plans.ads import blacklist, fraud_model, jobs, peaks, screening
 from eventlens.sources.logs import AD_CLICKS, VERDICTS
-from eventlens.storage.routes import publish
 from eventlens.storage.scratch import scratch_folder
+from eventlens.storage.sinks import publish
 from eventlens.streaming.runner import replay
 
 

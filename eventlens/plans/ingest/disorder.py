@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.arrival import with_arrival_clock
+from eventlens.operators.union import union_all
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS, Log
-from eventlens.storage.routes import union_all
 from eventlens.storage.scratch import materialize
 
 

@@ -1,10 +1,13 @@
 """Loading log files all or nothing: one malformed line rejects its file."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import side_by_side
 from eventlens.sources.lines import is_valid_line, parse_lines
-from eventlens.sources.logs import LOGS
+from eventlens.sources.logs import LOGS, Log
 from eventlens.storage.scratch import materialize
 from eventlens.storage.tables import Table
 
@@ -36,9 +39,12 @@ class FileLoad:
         number, decisions = self.manifest.next_number(), self.decisions.read()
         accepted = lines.join(decisions.where(F.col("status") == "loaded"), _FILE, "left_semi")
         accepted = materialize(accepted.drop("file_name"), partition_by=["log_name"])
-        for label, log in LOGS.items():
-            records = parse_lines(accepted.where(F.col("log_name") == label), log, strict=True)
-            self.records[label].append(records.select(*log.columns), number)
+
+        def store(log: Log) -> None:
+            records = parse_lines(accepted.where(F.col("log_name") == log.label), log, strict=True)
+            self.records[log.label].append(records.select(*log.columns), number)
+
+        side_by_side(lines.sparkSession, (partial(store, log) for log in LOGS.values()))
         self.manifest.append(decisions, number)
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.union import union_all
 from eventlens.plans.ingest import disorder, file_load
 from eventlens.sources import logs
 from eventlens.sources.ingest import LineIngest
 from eventlens.sources.lines import OK
-from eventlens.storage.routes import union_all
 from eventlens.storage.scratch import scratch_folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import HOUR, MINUTE
-from eventlens.operators.arrival import clock_of, mark_overdue
+from eventlens.operators.arrival import ArrivalIndex
 from eventlens.operators.windows import Sliding, stays_of, window_totals
 from eventlens.plans.activity import views
 from eventlens.plans.items.rankings import SLIDE, TOP, as_view_counts, rank_items
@@ -80,8 +80,9 @@ def ranking_revisions(
 
 def _split_by_arrival(behavior_log: DataFrame, windows: Sliding, allowed_lateness: int) -> tuple[DataFrame, DataFrame]:
     """The ``views`` per window and item at its close, and those accepted ``delay`` seconds after it."""
-    marked = views(mark_overdue(behavior_log, windows.pane), "item_id")
-    stragglers = materialize(clock_of(marked.where("overdue").select("seq", "item_id", "event_time"), behavior_log))
+    arrivals = ArrivalIndex(behavior_log)
+    marked = arrivals.mark_overdue(views(behavior_log, "item_id").select("seq", "item_id", "event_time"), windows.pane)
+    stragglers = materialize(arrivals.with_clock(marked.where("overdue")))
     stragglers = stays_of(stragglers, windows, ["item_id", "clock"])
     clock, end = F.col("clock"), windows.end_of(F.col("number"))
     first_open = windows.first_holding(clock)

@@ -1,10 +1,13 @@
 """Order analyses over a folder of stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlens.operators.union import union_all
 from eventlens.plans.orders import jobs, reports, status
 from eventlens.sources.logs import ORDERS
-from eventlens.storage.routes import union_all
+from eventlens.storage.scratch import scratch_folder
+from eventlens.storage.sinks import publish_routes, split_routes
 from eventlens.streaming.runner import replay
 
 
@@ -33,6 +36,13 @@ def order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.with_status(status.order_times(ORDERS.load(spark, data_dir)), status.TIMEOUT)
 
 
+def route_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final statuses read back from a main output and the side output for orders not paid in time."""
+    orders = order_payment_status(spark, data_dir)
+    routes = split_routes(orders, "main", {"orderTimeOut": F.col("status") != status.PAID})
+    return publish_routes(routes, scratch_folder(spark, "routes"))
+
+
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order log and return the history of notices, corrected timeouts included."""
     return replay(spark, jobs.OrderNoticesJob(), data_dir)["history"]

@@ -10,7 +10,7 @@ from eventlens.functions import filled
 from eventlens.functions.epoch import utc_date
 from eventlens.operators.asof import all_matches, surrounding
 from eventlens.operators.scan import OrderedScan, greatest, least, nearest
-from eventlens.storage.routes import union_all
+from eventlens.operators.union import union_all
 
 EARLY, LATE = 3, 5
 MATCHED, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT = "matched", "unmatched_payment", "unmatched_receipt"

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.operators.union import union_all
 from eventlens.plans.payments import audit, matching
 from eventlens.plans.payments.jobs import ReconciliationJob
 from eventlens.sources.logs import ORDERS, RECEIPTS
-from eventlens.storage.routes import union_all
 from eventlens.storage.scratch import scratch_folder
 from eventlens.streaming.runner import replay
 

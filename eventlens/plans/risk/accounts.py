@@ -7,10 +7,10 @@ from eventlens.functions import filled
 from eventlens.operators.graph import connected_components, nearest_sources
 from eventlens.operators.ranking import top_n
 from eventlens.operators.salting import with_group_totals
+from eventlens.operators.union import union_all
 from eventlens.plans.activity import BUY, VIEW, did
 from eventlens.plans.ads.screening import DAILY_LIMIT, offences
 from eventlens.plans.logins.patterns import FAIL, SUCCESS, failure_pairs, outcome_is
-from eventlens.storage.routes import union_all
 from eventlens.storage.scratch import materialize
 
 GATEWAY_USERS = 20

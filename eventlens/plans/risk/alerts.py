@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from eventlens.plans.ads.screening import DAILY_LIMIT, click_warnings
 from eventlens.plans.orders.status import TIMEOUT, creates_with_pay
 from eventlens.plans.payments.matching import EARLY, LATE, both_sides, with_timeliness
-from eventlens.storage.routes import publish_routes
 from eventlens.storage.scratch import materialize
+from eventlens.storage.sinks import publish_routes
 
 
 def publish_alerts(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.epoch import DAY, HOUR, floor_to
 from eventlens.operators import logistic
 from eventlens.plans.shopping.journeys import carts_with_outcome
-from eventlens.storage.routes import publish
 from eventlens.storage.scratch import materialize, materialize_measured
+from eventlens.storage.sinks import publish
 
 # How many average carts a record is blended with. Users differ far more than items or categories do.
 _SMOOTHING = {"user_id": 4.0, "item_id": 30.0, "category_id": 100.0}

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.epoch import DAY, floor_to
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import OrderedScan, total
+from eventlens.operators.union import union_all
 from eventlens.plans.activity import views
-from eventlens.storage.routes import publish, union_all
 from eventlens.storage.scratch import materialize, materialize_measured
+from eventlens.storage.sinks import publish, publish_all
 
 # Shelves are categories, plus one for items without a category and one that holds all items.
 _NO_CATEGORY, _ALL_ITEMS = 2**32, 2**32 + 1
@@ -49,7 +50,7 @@ def train(history: DataFrame, folder: str) -> TasteModel:
         (viewers / F.lit(all_viewers)).alias("overall_share"),
     )
     tastes = history.join(placed, "item_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
-    return TasteModel(publish(shelves, f"{folder}/shelves"), publish(tastes, f"{folder}/tastes"))
+    return TasteModel(**publish_all({"shelves": shelves, "tastes": tastes}, folder))
 
 
 def contenders(model: TasteModel, history: DataFrame, count: int, blend: float) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.plans.activity import BUY, CART, FAVOUR, VIEW, did
-from eventlens.storage.routes import publish
 from eventlens.storage.scratch import materialize, materialize_measured
+from eventlens.storage.sinks import publish
 
 _COUNTS = {"views": VIEW, "carts": CART, "favs": FAVOUR, "buys": BUY}
 _SEEDS = range(5)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import DAY, HOUR, floor_div, floor_to
 from eventlens.plans.activity import views
-from eventlens.storage.routes import publish
 from eventlens.storage.scratch import materialize_measured
+from eventlens.storage.sinks import publish
 
 _HOURS = range(DAY // HOUR)
 

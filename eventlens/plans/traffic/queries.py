@@ -7,6 +7,7 @@ from eventlens.operators import windows
 from eventlens.plans.activity import views
 from eventlens.plans.traffic import count_table, forecast, jobs, sketches, visitors
 from eventlens.sources.logs import BEHAVIOR, RAW_LINES
+from eventlens.storage import sinks
 from eventlens.storage.scratch import scratch_folder
 from eventlens.streaming.runner import replay, run
 
@@ -26,6 +27,13 @@ def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.PageViewsJob().backfill(BEHAVIOR.load(spark, data_dir))["counts"]
 
 
+def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per hour, exported as labelled CSV files and read back."""
+    path = f"{scratch_folder(spark, 'export')}/csv"
+    sinks.write_results(page_views(spark, data_dir), path, "csv", label="page views")
+    return spark.read.csv(path, "label string, window_end_ms bigint, views bigint", header=True)
+
+
 def unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity log and return the exact visitors of each hour."""
     return replay(spark, jobs.UniqueVisitorsJob(), data_dir)["counts"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import DAY, HOUR, MINUTE, floor_to, utc_date, window_end_ms
 from eventlens.functions.offsets import BITMAP_SIZE_LOG2, bitmap_offset
-from eventlens.operators.arrival import mark_overdue
+from eventlens.operators.arrival import ArrivalIndex
 from eventlens.operators.scan import OrderedScan, total
 from eventlens.operators.windows import Sliding, sliding_counts, sliding_distinct
 from eventlens.plans.activity import views
@@ -38,8 +38,8 @@ def sliding_unique_visitors(behavior_log: DataFrame, *, size: int = DAY, slide:
 
 def page_views_dropping_late_rows(behavior_log: DataFrame, *, size: int = HOUR, lateness: int = 0) -> DataFrame:
     """Hourly figures if an hour closes ``lateness`` seconds of arrival clock after its end, and what that loses."""
-    dropped = F.col("overdue")
-    return views(mark_overdue(behavior_log, size, lateness)).groupBy(window_end_ms("event_time", size)).agg(
+    marked, dropped = ArrivalIndex(behavior_log).mark_overdue(views(behavior_log), size, lateness), F.col("overdue")
+    return marked.groupBy(window_end_ms("event_time", size)).agg(
         F.count_if(~dropped).alias("views"),
         F.count_distinct(F.when(~dropped, F.col("user_id"))).alias("visitors"),
         F.count_if(dropped).alias("dropped_views"),

@@ -1,7 +1,15 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark session: starting one, asking how wide it is and keeping it busy."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 def build_session(name: str = "eventlens", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the active session or start one. Master, memory and cores come from ``spark-submit``."""
@@ -25,3 +33,10 @@ def shuffle_width(spark: SparkSession) -> int:
 def is_local(spark: SparkSession) -> bool:
     """Whether every task of this session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions together. All of them end before the first failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

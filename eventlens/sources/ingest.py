@@ -1,10 +1,14 @@
 """From text lines to a typed table and a quarantine, in one load or as files arrive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventlens.sources.lines import OK, number_lines, parse_lines, read_lines, stream_lines
+from eventlens.session import side_by_side
+from eventlens.sources.lines import OK, number_lines, parse_lines, stream_lines
 from eventlens.sources.logs import LOGS, Log
 from eventlens.storage.scratch import scratch_scope
 from eventlens.storage.tables import Table
@@ -27,30 +31,27 @@ class LineIngest:
 
     def load(self, lines: DataFrame) -> None:
         """Make a finished set of lines the content of both tables."""
-        with scratch_scope():
-            records, rejected, _ = self._sort_out(lines, first_seq=0)
-            self.records.replace(records)
-            if not self.strict:
-                self.quarantine.replace(rejected)
+        self._write(lines, first_seq=0, commit=Table.replace)
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of lines to both tables, each line exactly once."""
         return lines.writeStream.foreachBatch(self._append).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     def _append(self, lines: DataFrame, batch_id: int) -> None:
+        first_seq = self.records.note(before=batch_id).get("next_seq", 0)
+        self._write(lines, first_seq, commit=partial(Table.append, number=batch_id))
+
+    def _write(self, lines: DataFrame, first_seq: int, commit: Callable[..., None]) -> None:
         with scratch_scope():
-            first_seq = self.records.note(before=batch_id).get("next_seq", 0)
-            records, rejected, next_seq = self._sort_out(lines, first_seq)
-            self.records.append(records, batch_id, note={"next_seq": next_seq})
+            lines, next_seq = (lines, first_seq) if "seq" in lines.columns else number_lines(lines, first_seq)
+            parsed = parse_lines(lines, self.log, check_time=self.check_time, strict=self.strict)
+            valid, reason = F.col("status") == OK, F.col("status").alias("reason")
+            records = parsed.where(valid).select(*self.log.columns)
+            writes = [partial(commit, self.records, records, note={"next_seq": next_seq})]
             if not self.strict:
-                self.quarantine.append(rejected, batch_id)
-
-    def _sort_out(self, lines: DataFrame, first_seq: int) -> tuple[DataFrame, DataFrame, int]:
-        lines, next_seq = (lines, first_seq) if "seq" in lines.columns else number_lines(lines, first_seq)
-        parsed = parse_lines(lines, self.log, check_time=self.check_time, strict=self.strict)
-        valid = F.col("status") == OK
-        rejected = parsed.where(~valid).select("seq", "file_name", "line_text", F.col("status").alias("reason"))
-        return parsed.where(valid).select(*self.log.columns), rejected, next_seq
+                rejected = parsed.where(~valid).select("seq", "file_name", "line_text", reason)
+                writes.append(partial(commit, self.quarantine, rejected))
+            side_by_side(lines.sparkSession, writes)
 
 
 def ingest_files(

@@ -27,7 +27,10 @@ class Location:
         """The entries of this folder; none if it is missing."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # Joined on the JVM side, since a call per entry is slow in a folder with thousands of commits.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -81,9 +81,12 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self._commit("snapshot", rows, number, (), note)
 
-    def compact(self) -> None:
-        """Fold the commits so far into one snapshot, which speeds up reading and changes no row."""
-        newest = self._visible()[-1]
+    def compact(self, above: int = 1) -> None:
+        """If readers need more than ``above`` commits, fold them into one snapshot. This changes no row."""
+        commits = self._visible()
+        if len(commits) <= above:
+            return
+        newest = commits[-1]
         description = self._describe(newest)
         self.partition_by = description["partition_by"]
         rows = self.read(before=newest[0] + 1)

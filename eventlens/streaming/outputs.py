@@ -1,14 +1,18 @@
 """What a job can read and write while it handles one micro-batch."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.session import side_by_side
 from eventlens.storage.tables import Table
 
 Outputs = dict[str, DataFrame]
 
 BEFORE_ALL_EVENTS = -(2**62)
+COMMITS_BEFORE_COMPACTION = 256
 
 
 @dataclass
@@ -28,6 +32,10 @@ class JobFolder:
             self._tables[name] = Table(self.spark, f"{self.path}/{name}")
         return self._tables[name]
 
+    def write(self, outputs: Outputs, commit: Callable[[Table, DataFrame], None]) -> None:
+        """Commit each output to its table."""
+        side_by_side(self.spark, (partial(commit, self.table(name), rows) for name, rows in outputs.items()))
+
 
 @dataclass(frozen=True)
 class Carry:
@@ -58,20 +66,19 @@ class MicroBatch:
     number: int
 
     def append(self, outputs: Outputs) -> None:
-        for name, rows in outputs.items():
-            self.folder.table(name).append(rows, self.number)
+        self.folder.write(outputs, partial(Table.append, number=self.number))
 
     def upsert(self, outputs: Outputs, keys: list[str]) -> None:
-        for name, rows in outputs.items():
-            self.folder.table(name).upsert(rows, keys, self.number)
+        self.folder.write(outputs, partial(Table.upsert, keys=keys, number=self.number))
 
     def replace(self, outputs: Outputs) -> None:
-        for name, rows in outputs.items():
-            self.folder.table(name).replace(rows, self.number)
+        self.folder.write(outputs, partial(Table.replace, number=self.number))
 
     def published(self, name: str, like: DataFrame) -> DataFrame:
-        """An output as the earlier micro-batches left it."""
-        return self.folder.table(name).read(before=self.number, empty_like=like)
+        """An output as the earlier micro-batches left it, compacted now and then so that it stays quick to read."""
+        table = self.folder.table(name)
+        table.compact(above=COMMITS_BEFORE_COMPACTION)
+        return table.read(before=self.number, empty_like=like)
 
     def carry(self, name: str) -> Carry:
         return Carry(self.folder.table(f"checkpoint/carried/{name}"), self.number)

@@ -14,6 +14,7 @@ from eventlens.sources.lines import parse_lines, read_lines, stream_lines
 from eventlens.sources.logs import RAW_LINES, Log
 from eventlens.storage.files import Location
 from eventlens.storage.scratch import materialize, scratch_folder, scratch_scope
+from eventlens.storage.tables import Table
 from eventlens.streaming.engine import launch, pacing
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.outputs import JobFolder, MicroBatch, Outputs
@@ -65,8 +66,7 @@ class JobRun:
         logs = [self._open(log, path) for log, path in self.inputs.items()]
         if self.options.mode == "batch":
             with scratch_scope():
-                for name, rows in self.job.backfill(*logs).items():
-                    self.folder.table(name).replace(rows)
+                self.folder.write(self.job.backfill(*logs), Table.replace)
             return self
         events = self.job.events(*logs)
         timed = self.job.watermarked(events) if self.options.mode == "live" else self.job.timed(events)

@@ -7,6 +7,19 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.support import write_tables
 
+# The tests run thousands of tiny jobs, so starting one matters more than its throughput.
+QUICK_START = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,10 +28,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving and a half-hour offset, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

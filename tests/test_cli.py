@@ -22,7 +22,7 @@ def test_a_stream_job_with_two_inputs_and_parameters(tmp_path, capsys):
     deliver_lines(tmp_path / "receipts", "abc123,card,130")
     inputs = f"--order-log {tmp_path}/orders --receipt-log {tmp_path}/receipts/part-000.csv --input-format csv"
     main(f"payment_reconciliation_job {inputs} --output {tmp_path}/out --late 30".split())
-    main(f"show --table {tmp_path}/out/matched".split())
+    main(f"show --input {tmp_path}/out/matched".split())
     assert "abc123" in capsys.readouterr().out
 
 
@@ -35,5 +35,5 @@ def test_a_batch_result_is_published_as_a_table(spark, tmp_path):
 def test_a_batch_job_reads_csv_and_writes_its_own_tables(spark, tmp_path):
     deliver_lines(tmp_path / "in", *["1,7,north,port,5"] * 3)
     main(f"blacklist_table_merge --input {tmp_path}/in --input-format csv --output {tmp_path}/out --limit 1".split())
-    main(f"compact --table {tmp_path}/out/blacklist".split())
+    main(f"compact --input {tmp_path}/out/blacklist".split())
     assert bag(read_table(spark, f"{tmp_path}/out/blacklist").select("user_id", "excess_clicks")) == bag([(1, 2)])

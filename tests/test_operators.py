@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens.operators import asof, graph, graph_steps, quota
-from eventlens.operators.arrival import clock_of, mark_overdue, with_arrival_clock
+from eventlens.operators.arrival import ArrivalIndex, with_arrival_clock
 from eventlens.operators.pagerank import pagerank
 from eventlens.operators.ranking import top_n
 from eventlens.operators.salting import with_group_totals
@@ -145,9 +145,9 @@ def test_arrival_clock(spark, grace):
     log = frame(spark, "seq bigint, event_time bigint", enumerate(times))
     expected = list(zip(range(300), times, clocks))
     assert bag(with_arrival_clock(log)) == bag(expected)
-    assert bag(clock_of(log.where("seq >= 200"), log)) == bag(expected[200:])
+    assert bag(ArrivalIndex(log).with_clock(log.where("seq >= 200"))) == bag(expected[200:])
     overdue = [(s, t, c is not None and c >= t // 10 * 10 + 10 + grace) for s, t, c in expected if t is not None]
-    assert bag(mark_overdue(log, 10, grace)) == bag(overdue)
+    assert bag(ArrivalIndex(log).mark_overdue(log, 10, grace)) == bag(overdue)
 
 
 def test_graphs_that_no_task_sees_whole(spark, configure):

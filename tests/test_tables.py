@@ -5,9 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from eventlens.storage.routes import publish_routes
 from eventlens.storage.scratch import materialize, scratch_scope
+from eventlens.storage.sinks import publish_routes, results_writer, split_routes, write_results
 from eventlens.storage.tables import Table, read_table
+from eventlens.streaming.engine import launch
 from tests.support import bag, frame
 
 
@@ -91,3 +92,25 @@ def test_scratch_data_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spar
         file = Path(urlparse(materialize(rows(("a", 1))).inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(urlparse(root).path)
     assert not file.exists()
+
+
+def test_every_row_takes_exactly_one_route(rows):
+    sides = {"big": F.col("value") > 5, "positive": F.col("value") > 0}
+    routes = split_routes(rows(("a", 9), ("b", 1), ("c", None)), "main", sides)
+    assert {name: list(bag(part)) for name, part in routes.items()} == {
+        "main": [("c", None)],
+        "big": [("a", 9)],
+        "positive": [("b", 1)],
+    }
+
+
+@pytest.mark.parametrize("sink", ["parquet", "csv", "json"])
+def test_labelled_results_can_be_read_back_from_a_table_and_a_stream(spark, rows, tmp_path, sink):
+    results = rows((" a,b ", 1), (None, 2))
+    write_results(results, f"{tmp_path}/source")
+    write_results(results, f"{tmp_path}/batch", sink, label="test")
+    stream = spark.readStream.schema(results.schema).parquet(f"{tmp_path}/source")
+    launch(spark, results_writer(stream, f"{tmp_path}/stream", sink, label="test"))
+    for folder in ("batch", "stream"):
+        stored = spark.read.load(f"{tmp_path}/{folder}", sink, "label string, key string, value bigint", header=True)
+        assert bag(stored) == bag([("test", " a,b ", 1), ("test", None, 2)])
