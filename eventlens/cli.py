@@ -36,7 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(name: str, target: Callable, handler: Callable, paths: Sequence[str]) -> argparse.ArgumentParser:
         description = inspect.getdoc(target)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(handler=partial(handler, target))
         for path in paths:
             only_input = len(paths) <= 2 and path == paths[0]

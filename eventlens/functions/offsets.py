@@ -32,5 +32,6 @@ def bitmap_offset(user_id: Column | str, size_log2: int = BITMAP_SIZE_LOG2, base
 
     zeros = at_leftmost(accumulate(weights)) * ord("0")
     sign = F.when(number < 0, at_leftmost(weights) * (ord("-") - ord("0"))).otherwise(0)
-    digits = sum(F.call_function("div", number, F.lit(10**place)) % 10 * weights[place] for place in range(_MOST_DIGITS))
+    shifted = (F.call_function("div", number, F.lit(10**place)) for place in range(_MOST_DIGITS))
+    digits = sum(rest % 10 * weight for rest, weight in zip(shifted, weights))
     return (zeros + sign + F.abs(digits)).bitwiseAND(size - 1)

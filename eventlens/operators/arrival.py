@@ -39,7 +39,8 @@ class ArrivalIndex:
         those if its stored size allows.
         """
         own_period, oldest_open = floor_div("event_time", period), floor_div(F.col("event_time") - grace, period)
-        points = self._firsts.select(F.stack(F.lit(2), oldest_open, "seq", own_period, F.lit(None)).alias("_period", "seq"))
+        roles = F.stack(F.lit(2), oldest_open, "seq", own_period, F.lit(None))
+        points = self._firsts.select(roles.alias("_period", "seq"))
         points = materialize(points.groupBy("_period").agg(F.min("seq").alias("seq")))
         closings = materialize(OrderedScan(points, [], ["_period"]).following(_closed_by=least("seq")).rows.drop("seq"))
         overdue = (F.col("_closed_by") < F.col("seq")).eqNullSafe(True).alias("overdue")

@@ -33,7 +33,8 @@ def surrounding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """
     other = F.col("_right")
     ranked = F.when(other.isNotNull(), F.struct("_time", F.bitwise_not("seq"), other))
-    scan = _merged(left, right, keys, 0, right_first=False).around({"before": greatest(ranked)}, {"after": nearest(other)})
+    scan = _merged(left, right, keys, 0, right_first=False)
+    scan = scan.around({"before": greatest(ranked)}, {"after": nearest(other)})
     return scan.rows.where(other.isNull()).select(*left.columns, F.col("before._right").alias("before"), "after")
 
 
@@ -55,11 +56,15 @@ def all_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], gap: tup
 
 def _merged(left: DataFrame, right: DataFrame, keys: Sequence[str], shift: int, right_first: bool) -> OrderedScan:
     payload = F.struct(*(name for name in right.columns if name not in keys))
-    probes = left.withColumns({"_time": F.col("event_time") + shift, "_second": F.lit(right_first)})
+    probes = left.withColumns({"_time": F.col("event_time") + shift, "_goes_last": F.lit(right_first)})
     targets = right.where(filled(*keys, "event_time")).select(
-        *keys, "seq", F.col("event_time").alias("_time"), F.lit(not right_first).alias("_second"), payload.alias("_right")
+        *keys,
+        "seq",
+        F.col("event_time").alias("_time"),
+        F.lit(not right_first).alias("_goes_last"),
+        payload.alias("_right"),
     )
-    return OrderedScan(probes.unionByName(targets, allowMissingColumns=True), keys, ["_time", "_second", "seq"])
+    return OrderedScan(probes.unionByName(targets, allowMissingColumns=True), keys, ["_time", "_goes_last", "seq"])
 
 
 def _left_rows(scan: OrderedScan, left: DataFrame, gap: tuple[int, int]) -> DataFrame:

@@ -29,11 +29,11 @@ def span_starts(events: DataFrame, keys: Sequence[str], length: int, block: int
 
     # A start this early reaches no second of the block, so it also stands for "nothing inherited".
     expired = F.col("block") - length - 1
-    outcomes = F.transform(F.sequence(expired, F.col("block") - 1), lambda start: F.aggregate("seconds", start, advance))
+    inheritable = F.sequence(expired, F.col("block") - 1)
+    outcomes = F.transform(inheritable, lambda start: F.aggregate("seconds", start, advance))
+    link = F.struct("block", expired.alias("expired"), outcomes.alias("outcomes"))
     reaching_on = blocks.where(F.element_at("seconds", -1) + length >= F.col("block") + block)
-    chains = reaching_on.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("block", expired.alias("expired"), outcomes.alias("outcomes")))).alias("chain")
-    )
+    chains = reaching_on.groupBy(*keys).agg(F.sort_array(F.collect_list(link)).alias("chain"))
 
     def hand_on(start: Column, link: Column) -> Column:
         return F.get(link["outcomes"], F.greatest(start - link["expired"], F.lit(0)).cast("int"))

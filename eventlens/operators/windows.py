@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions import filled
 from eventlens.functions.epoch import epoch_seconds, floor_div, floor_to
 from eventlens.session import shuffle_width
 
@@ -55,7 +56,7 @@ class Sliding:
 
 def with_event_timestamp(events: DataFrame, time: str = "event_time", lateness: int | None = None) -> DataFrame:
     """Keep rows that have a time and add it as timestamp ``ts``, watermarked if ``lateness`` is given."""
-    stamped = events.where(F.col(time).isNotNull()).withColumn("ts", F.timestamp_seconds(epoch_seconds(events, time)))
+    stamped = events.where(filled(time)).withColumn("ts", F.timestamp_seconds(epoch_seconds(events, time)))
     return stamped if lateness is None else stamped.withWatermark("ts", f"{lateness} seconds")
 
 
@@ -83,7 +84,9 @@ def sliding_counts(
     """Like `tumbling_counts`, for windows that overlap. The slide need not divide the size."""
     if events.isStreaming:
         return _stream_sliding_counts(with_event_timestamp(events, time, lateness), windows, keys, lateness is not None)
-    return window_totals(stays_of(events, windows, keys, time=time), windows, keys, "event_count")
+    events, aliases = _with_key_aliases(events, keys)
+    totals = window_totals(stays_of(events, windows, aliases, time=time), windows, aliases, "event_count")
+    return totals.withColumnsRenamed(dict(zip(aliases, keys)))
 
 
 def stays_of(
@@ -91,7 +94,7 @@ def stays_of(
 ) -> DataFrame:
     """The stay of every timed row. ``weight`` names a column that says how many events a row stands for."""
     seconds = epoch_seconds(events, time)
-    return events.where(F.col(time).isNotNull()).select(
+    return events.where(filled(time)).select(
         *keys,
         windows.first_holding(seconds).alias("first"),
         windows.last_holding(seconds).alias("last"),
@@ -113,21 +116,24 @@ def sliding_distinct(
     length = windows.overlap
     first = windows.first_holding(epoch_seconds(events, time))
     block = floor_to(first, length)
+    next_block = block + length
     presence = F.array(
         F.struct(block.alias("block"), (block - 1).alias("until"), first.alias("since")),
-        F.struct((block + length).alias("block"), (first + length - 1).alias("until"), (block + 2 * length).alias("since")),
+        F.struct(next_block.alias("block"), (first + length - 1).alias("until"), (next_block + length).alias("since")),
     )
+    events, aliases = _with_key_aliases(events, keys)
     per_member = (
-        events.where(F.col(time).isNotNull() & F.col(member).isNotNull())
-        .select(*keys, member, F.inline(presence))
-        .groupBy(*keys, member, "block")
+        events.where(filled(time, member))
+        .select(*aliases, F.col(member).alias("member"), F.inline(presence))
+        .groupBy(*aliases, "member", "block")
         .agg(F.max("until").alias("until"), F.min("since").alias("since"))
     )
     stretches = F.array(
         F.struct(F.col("block").alias("first"), F.least("until", F.col("since") - 1).alias("last")),
         F.struct(F.col("since").alias("first"), (F.col("block") + length - 1).alias("last")),
     )
-    return window_totals(per_member.select(*keys, F.inline(stretches), F.lit(1).alias("weight")), windows, keys, "members")
+    stays = per_member.select(*aliases, F.inline(stretches), F.lit(1).alias("weight"))
+    return window_totals(stays, windows, aliases, "members").withColumnsRenamed(dict(zip(aliases, keys)))
 
 
 def window_totals(
@@ -139,7 +145,8 @@ def window_totals(
     """
     if ending:
         before, last = map(windows.last_ended_by, ending)
-        stays = stays.withColumns({"first": F.greatest("first", F.lit(before + 1)), "last": F.least("last", F.lit(last))})
+        stays = stays.withColumn("first", F.greatest("first", F.lit(before + 1)))
+        stays = stays.withColumn("last", F.least("last", F.lit(last)))
     if windows.overlap <= _MOST_COLUMNS:
         totals = _totals_in_columns(stays, windows, keys)
     else:
@@ -190,6 +197,12 @@ def levels(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame
     )
 
 
+def _with_key_aliases(events: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Give the caller's keys names that cannot clash with the working columns."""
+    aliases = {f"_key_{place}": F.col(key) for place, key in enumerate(keys)}
+    return events.withColumns(aliases), list(aliases)
+
+
 def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
     """For short blocks: one row per key and block with a sum for each window, in one shuffle and without a sort."""
     length, block = windows.overlap, F.col("block")

@@ -41,7 +41,8 @@ def labelled_users(clicker_reviews: DataFrame) -> DataFrame:
         )
     )
     latest, last_day = materialize_measured(latest, F.max("day"))
-    return latest.select("user_id", "label", F.when(F.col("day") == last_day, "test").otherwise("train").alias("data_split"))
+    split = F.when(F.col("day") == last_day, "test").otherwise("train")
+    return latest.select("user_id", "label", split.alias("data_split"))
 
 
 def score_clickers(ad_click_log: DataFrame, clicker_reviews: DataFrame, output: str) -> DataFrame:
@@ -51,7 +52,8 @@ def score_clickers(ad_click_log: DataFrame, clicker_reviews: DataFrame, output:
     """
     users = click_features(ad_click_log).join(labelled_users(clicker_reviews), "user_id", "left")
     users = materialize(users.fillna({"data_split": "unlabelled"}))
-    model = logistic.train(users.where(F.col("data_split") == "train"), FEATURES, F.col("label") == FRAUD, f"{output}/model")
+    examples = users.where(F.col("data_split") == "train")
+    model = logistic.train(examples, FEATURES, F.col("label") == FRAUD, f"{output}/model")
     scored = logistic.score(users, FEATURES, model, "fraud_score")
     scores = publish(scored.select("user_id", "click_count", "label", "data_split", "fraud_score"), f"{output}/scores")
     publish(quality_report(scores), f"{output}/quality")

@@ -63,16 +63,21 @@ class ClickWarningsJob(SettledEventsJob):
         warn_at = self.limit + self.grace + 1
         group = [*self.keys, "day"]
         carry = batch.carry("tallies")
-        fresh = first_of_day(clicks, self.keys, warn_at)
-        tallies = carry.rows(like=fresh.select(*group, F.col("place").alias("tally")))
+
+        def newest(tallies: DataFrame) -> DataFrame:
+            return tallies.groupBy(*group).agg(F.max("tally").alias("tally"))
+
+        fresh = materialize(first_of_day(clicks, self.keys, warn_at))
+        as_tally = [*group, F.col("place").alias("tally")]
+        carried = carry.rows(like=fresh.select(as_tally))
         numbered = materialize(
-            fresh.join(tallies, group, "left")
+            fresh.join(newest(carried.join(fresh, group, "left_semi")), group, "left")
             .withColumn("place", F.col("place") + F.coalesce("tally", F.lit(0)))
             .where(F.col("place") <= warn_at)
         )
         batch.append({"blacklist": as_warnings(numbered.where(F.col("place") == warn_at), self.keys, self.limit)})
-        today = tallies.union(numbered.select(*group, "place")).where(F.col("day") >= (horizon + 1) // DAY)
-        carry.save(today.groupBy(*group).agg(F.max("tally").alias("tally")), horizon)
+        raised, today = newest(numbered.select(as_tally)), F.col("day") >= (horizon + 1) // DAY
+        carry.save(newest(carried.union(raised).where(today)), horizon, additions=raised.where(today))
         return numbered
 
 

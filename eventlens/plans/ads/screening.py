@@ -46,7 +46,9 @@ def offences(ad_click_log: DataFrame, *, limit: int = DAILY_LIMIT) -> DataFrame:
     )
 
 
-def top_ads_by_province(ad_click_log: DataFrame, *, size: int = HOUR, top: int = 3, limit: int = DAILY_LIMIT) -> DataFrame:
+def top_ads_by_province(
+    ad_click_log: DataFrame, *, size: int = HOUR, top: int = 3, limit: int = DAILY_LIMIT
+) -> DataFrame:
     """The most clicked ads per hour and province, counting only clicks within the limit."""
     groups = ["window_end", "province"]
     counts = (

@@ -21,14 +21,15 @@ def late_row_audit(logs: Mapping[Log, DataFrame], limits: tuple[int, ...] = (3,
         "out_of_order_rows": lag > 0,
         **{f"late_{limit}s_rows": lag >= limit * 1000 for limit in limits},
     }
-    names = arrivals.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([log.name for log in logs])).alias("log_name"))
+    counts = (F.sum(F.when(condition, copies).otherwise(0)).alias(name) for name, condition in conditions.items())
+    # A row that stands for no arrivals keeps an empty log in the report.
+    blanks = arrivals.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([log.name for log in logs])).alias("log_name"), F.lit(0).alias("copies")
+    )
     return (
-        union_all(with_arrival_clock(arrivals, "time_ms", per=["log_name"]), names)
+        union_all(with_arrival_clock(arrivals, "time_ms", per=["log_name"]), blanks)
         .groupBy("log_name")
-        .agg(
-            *(F.coalesce(F.sum(F.when(condition, copies)), F.lit(0)).alias(name) for name, condition in conditions.items()),
-            F.max(lag).alias("max_lag_ms"),
-        )
+        .agg(*counts, F.max(lag).alias("max_lag_ms"))
     )
 
 

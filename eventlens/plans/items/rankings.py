@@ -35,14 +35,18 @@ def hot_items(behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE,
     return rank_items(item_view_counts(behavior_log, size=size, slide=slide), top)
 
 
-def hot_items_by_category(behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE, top: int = TOP) -> DataFrame:
+def hot_items_by_category(
+    behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE, top: int = TOP
+) -> DataFrame:
     """The most viewed items per window and category. A view counts in the category on its own row."""
     keys = ["category_id", "item_id"]
     counts = sliding_counts(views(behavior_log, *keys), Sliding(size, slide), keys)
     return rank_items(as_view_counts(counts), top, within=("category_id",))
 
 
-def hot_items_by_visitors(behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE, top: int = TOP) -> DataFrame:
+def hot_items_by_visitors(
+    behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE, top: int = TOP
+) -> DataFrame:
     """The items with most distinct viewers per window, which reloading a page cannot inflate."""
     viewers = sliding_distinct(views(behavior_log, "item_id"), "user_id", Sliding(size, slide), ["item_id"])
     return rank_items(viewers.select(_end_ms(), "item_id", F.col("members").alias("visitors")), top, by="visitors")

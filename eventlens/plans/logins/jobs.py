@@ -9,7 +9,7 @@ from eventlens.functions.epoch import MINUTE
 from eventlens.plans.logins import patterns
 from eventlens.sources.logs import LOGINS
 from eventlens.streaming.job import StreamJob
-from eventlens.streaming.outputs import Outputs
+from eventlens.streaming.outputs import Carry, Outputs
 from eventlens.streaming.sequences import DECIDED_AT, SequenceJob
 
 
@@ -38,10 +38,10 @@ class FailureBurstsJob(_LoginPatternJob):
         bursts = patterns.failure_bursts(events, self.span, self.min_failures)
         return bursts.withColumns({"warning_msg": text, DECIDED_AT: F.col("first_fail_time") + self.span})
 
-    def still_needed(self, events: DataFrame, horizon: int) -> DataFrame:
+    def remember(self, events: DataFrame, settled: DataFrame, horizon: int, carry: Carry) -> None:
         """Exactly the open bursts: a leftover failure of a closed one would open a burst of its own."""
         failures = patterns.failures_in_bursts(events, self.span)
-        return failures.where(F.col("first_fail_time") + self.span > horizon).select(*events.columns)
+        carry.save(failures.where(F.col("first_fail_time") + self.span > horizon).select(*events.columns), horizon)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -64,9 +64,11 @@ def failures_in_bursts(login_log: DataFrame, span: int) -> DataFrame:
     Any other outcome within that time cancels it.
     """
     failures = _failures_with_ending(login_log, "event_time")
-    failures = materialize(failures.withColumn("run_end", F.coalesce("ending.event_time", F.lit(_NEVER))).drop("ending"))
+    run_end = F.coalesce("ending.event_time", F.lit(_NEVER))
+    failures = materialize(failures.select(*login_log.columns, run_end.alias("run_end")))
     spans = span_starts(failures, _RUN, span).where(F.col("span_start") + span < F.col("run_end"))
-    return failures.join(spans, [*_RUN, "event_time"]).select(*login_log.columns, F.col("span_start").alias("first_fail_time"))
+    opened = F.col("span_start").alias("first_fail_time")
+    return failures.join(spans, [*_RUN, "event_time"]).select(*login_log.columns, opened)
 
 
 def failure_bursts(login_log: DataFrame, span: int, min_failures: int, *extras: Column) -> DataFrame:
@@ -85,7 +87,8 @@ def backfill_bursts(login_log: DataFrame, output: str, *, span: int = MINUTE, mi
     Every day on which the log has a row is replaced, even if it now has no burst. Other days are kept.
     """
     addresses = F.count_distinct(F.nullif("ip", F.lit(""))).alias("address_count")
-    bursts = failure_bursts(login_log, span, min_failures, addresses).withColumn("burst_day", utc_date("first_fail_time"))
+    bursts = failure_bursts(login_log, span, min_failures, addresses)
+    bursts = bursts.withColumn("burst_day", utc_date("first_fail_time"))
     table = Table(login_log.sparkSession, output, partition_by=["burst_day"])
     covered = login_log.select(utc_date("event_time").alias("burst_day")).distinct()
     table.replace(bursts.unionByName(table.read(empty_like=bursts).join(covered, "burst_day", "left_anti")))

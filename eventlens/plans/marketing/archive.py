@@ -8,7 +8,7 @@ from eventlens.functions.epoch import floor_div, utc_date
 from eventlens.sources.logs import MARKETING
 from eventlens.storage.scratch import materialize_measured, scratch_scope
 from eventlens.storage.tables import Table
-from eventlens.streaming.engine import launch, pacing
+from eventlens.streaming.engine import launch, file_options
 
 
 def archive_marketing_stream(
@@ -29,12 +29,13 @@ def archive_marketing_stream(
                 messages = _not_in(archive.read(before=batch_id), messages)
             archive.append(messages, batch_id)
 
-    writer = MARKETING.stream(spark, source, **pacing(files_per_batch)).writeStream.foreachBatch(store)
+    writer = MARKETING.stream(spark, source, **file_options(files_per_batch)).writeStream.foreachBatch(store)
     return launch(spark, writer.option("checkpointLocation", f"{output}/checkpoint"), interval)
 
 
 def _not_in(archived: DataFrame, messages: DataFrame) -> DataFrame:
     day = F.unix_date("event_date")
-    messages, (first, last, days) = materialize_measured(messages, F.struct(F.min("seq"), F.max("seq"), F.collect_set(day)))
+    extent = F.struct(F.min("seq"), F.max("seq"), F.collect_set(day))
+    messages, (first, last, days) = materialize_measured(messages, extent)
     nearby = archived.where((day.isin(days) | day.isNull()) & F.col("seq").between(first, last))
     return messages.join(nearby, "seq", "left_anti")

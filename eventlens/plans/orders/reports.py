@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.functions.epoch import HOUR, MINUTE, floor_to
-from eventlens.plans.orders.status import PAID, PAID_LATE, PAY_WITHOUT_CREATE, TIMED_OUT, TIMEOUT, final_status, order_times
+from eventlens.plans.orders import status
 
 
-def order_outcomes_by_hour(order_log: DataFrame, *, timeout: int = TIMEOUT) -> DataFrame:
+def order_outcomes_by_hour(order_log: DataFrame, *, timeout: int = status.TIMEOUT) -> DataFrame:
     """Per hour of creation: orders by outcome, and the exact median and 90th percentile of time to pay.
 
     The percentiles come from a histogram with one row per hour and second of delay.
@@ -17,10 +17,11 @@ def order_outcomes_by_hour(order_log: DataFrame, *, timeout: int = TIMEOUT) -> D
     hour = Window.partitionBy("hour_start")
     with_pay = F.sum(F.when(delay.isNotNull(), orders))
     histogram = (
-        order_times(order_log)
-        .withColumn("status", final_status(timeout))
-        .where(F.col("status") != PAY_WITHOUT_CREATE)
-        .groupBy(floor_to("create_time", HOUR).alias("hour_start"), "status", (F.col("pay_time") - F.col("create_time")).alias("delay"))
+        status.order_times(order_log)
+        .withColumn("status", status.final_status(timeout))
+        .where(F.col("status") != status.PAY_WITHOUT_CREATE)
+        .withColumn("delay", F.col("pay_time") - F.col("create_time"))
+        .groupBy(floor_to("create_time", HOUR).alias("hour_start"), "status", delay)
         .agg(F.count("*").alias("orders"))
         .withColumns({"up_to_here": with_pay.over(hour.orderBy(delay)), "in_hour": with_pay.over(hour)})
     )
@@ -28,20 +29,23 @@ def order_outcomes_by_hour(order_log: DataFrame, *, timeout: int = TIMEOUT) -> D
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("up_to_here") * 100 >= F.col("in_hour") * percent, delay))
 
+    def orders_that_are(outcome: str) -> Column:
+        return F.sum(F.when(F.col("status") == outcome, orders).otherwise(0)).alias(outcome)
+
     return histogram.groupBy("hour_start").agg(
         F.sum(orders).alias("order_count"),
-        *(F.sum(F.when(F.col("status") == name, orders).otherwise(0)).alias(name) for name in (PAID, PAID_LATE, TIMED_OUT)),
+        *map(orders_that_are, (status.PAID, status.PAID_LATE, status.TIMED_OUT)),
         percentile(50).alias("median_seconds"),
         percentile(90).alias("p90_seconds"),
     )
 
 
-def open_order_backlog(order_log: DataFrame, *, timeout: int = TIMEOUT, step: int = MINUTE) -> DataFrame:
+def open_order_backlog(order_log: DataFrame, *, timeout: int = status.TIMEOUT, step: int = MINUTE) -> DataFrame:
     """At every multiple of ``step`` seconds, how many orders await payment and how long the oldest has."""
     created = F.col("create_time")
     closed = F.least("pay_time", created + timeout)
     return (
-        order_times(order_log)
+        status.order_times(order_log)
         .where(filled("create_time"))
         .groupBy(floor_to(created + step - 1, step).alias("first"), floor_to(closed - 1, step).alias("last"))
         .agg(F.count("*").alias("orders"), F.min(created).alias("oldest"))

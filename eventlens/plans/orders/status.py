@@ -71,7 +71,8 @@ def notices(times: DataFrame, timeout: int) -> DataFrame:
     return (
         times.withColumn("status", final_status(timeout))
         .withColumn("revision", F.explode(F.sequence(F.lit(1), revisions)))
-        .select("order_id", "revision", announced.alias("status"), notice_time.alias("notice_time"), latest.alias("latest"))
+        .withColumns({"status": announced, "notice_time": notice_time, "latest": latest})
+        .select("order_id", "revision", "status", "notice_time", "latest")
     )
 
 
@@ -94,17 +95,20 @@ def timeouts_dropping_late_rows(order_log: DataFrame, *, timeout: int = TIMEOUT,
     """
     clocked = with_arrival_clock(order_log.select("seq", "order_id", "event_type", "event_time"))
     dropped = (F.col("clock") >= F.col("event_time") + lateness).eqNullSafe(True)
-    events = materialize(
-        creates_and_pays(clocked).select("seq", "order_id", "event_time", type_is(PAY).alias("is_pay"), dropped.alias("dropped"))
-    )
+    events = creates_and_pays(clocked).withColumns({"is_pay": type_is(PAY), "dropped": dropped})
+    events = materialize(events.drop("event_type", "clock"))
     is_pay, kept, deadline = F.col("is_pay"), ~F.col("dropped"), F.col("event_time") + timeout
     scan = OrderedScan(events, ["order_id"], ["event_time", "is_pay", "seq"]).following(
-        any_pay=nearest(F.when(is_pay, F.col("event_time"))), kept_pay=nearest(F.when(is_pay & kept, F.col("event_time")))
+        any_pay=nearest(F.when(is_pay, F.col("event_time"))),
+        kept_pay=nearest(F.when(is_pay & kept, F.col("event_time"))),
     )
 
     def in_time(pay: str) -> Column:
         return (F.col(pay) < deadline).eqNullSafe(True)
 
     return scan.rows.where(~is_pay & kept & ~in_time("kept_pay")).select(
-        F.col("seq").alias("create_seq"), "order_id", deadline.alias("deadline"), in_time("any_pay").alias("false_alarm")
+        F.col("seq").alias("create_seq"),
+        "order_id",
+        deadline.alias("deadline"),
+        in_time("any_pay").alias("false_alarm"),
     )

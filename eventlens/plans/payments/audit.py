@@ -29,7 +29,13 @@ def settlement_ledger(
 
 
 def update_ledger(
-    order_log: DataFrame, receipt_log: DataFrame, output: str, *, timeout: int = TIMEOUT, early: int = EARLY, late: int = LATE
+    order_log: DataFrame,
+    receipt_log: DataFrame,
+    output: str,
+    *,
+    timeout: int = TIMEOUT,
+    early: int = EARLY,
+    late: int = LATE,
 ) -> DataFrame:
     """Upsert orders into the stored ledger and return it. The logs must hold all rows of the orders they mention."""
     ledger = Table(order_log.sparkSession, output)

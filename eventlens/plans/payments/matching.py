@@ -70,7 +70,9 @@ def reconcile(sides: DataFrame, early: int, late: int) -> DataFrame:
     return matched_pairs(sides, early, late).unionByName(unmatched)
 
 
-def unmatched_payments(order_log: DataFrame, receipt_log: DataFrame, *, early: int = EARLY, late: int = LATE) -> DataFrame:
+def unmatched_payments(
+    order_log: DataFrame, receipt_log: DataFrame, *, early: int = EARLY, late: int = LATE
+) -> DataFrame:
     """Payments without a receipt in time, each with the closest receipt of its transaction."""
     receipts = receipt_log.select("seq", "tx_id", "event_time")
     return _out_of_time(payments(order_log), receipts, 1, early, late).select(
@@ -83,7 +85,9 @@ def unmatched_payments(order_log: DataFrame, receipt_log: DataFrame, *, early: i
     )
 
 
-def unmatched_receipts(order_log: DataFrame, receipt_log: DataFrame, *, early: int = EARLY, late: int = LATE) -> DataFrame:
+def unmatched_receipts(
+    order_log: DataFrame, receipt_log: DataFrame, *, early: int = EARLY, late: int = LATE
+) -> DataFrame:
     """Receipts without a payment in time, each with the closest payment of its transaction."""
     pays = payments(order_log).select("seq", "tx_id", "event_time", "order_id")
     return _out_of_time(receipt_log.where(filled("event_time")), pays, -1, early, late).select(

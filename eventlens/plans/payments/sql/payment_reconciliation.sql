@@ -6,4 +6,5 @@ SELECT CASE WHEN receipt.seq IS NULL THEN 'unmatched_payment'
        receipt.seq AS receipt_seq, pay_channel, receipt.event_time AS receipt_time
 FROM (SELECT * FROM order_log WHERE tx_id <> '' AND event_time IS NOT NULL) AS pay
 FULL JOIN (SELECT * FROM receipt_log WHERE event_time IS NOT NULL) AS receipt
-    ON receipt.tx_id = pay.tx_id AND receipt.event_time >= pay.event_time - 3 AND receipt.event_time <= pay.event_time + 5
+    ON receipt.tx_id = pay.tx_id
+   AND receipt.event_time >= pay.event_time - 3 AND receipt.event_time <= pay.event_time + 5

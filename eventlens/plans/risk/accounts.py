@@ -35,7 +35,8 @@ def user_risk_profile(
         facts(login_log.where(known), login_failures=outcome_is(FAIL)),
         facts(failure_pairs(login_log), failure_pairs=F.lit(1)),
     )
-    return merged.groupBy("user_id").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in merged.columns[1:]))
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in merged.drop("user_id").columns)
+    return merged.groupBy("user_id").agg(*totals)
 
 
 def shared_addresses(login_log: DataFrame, gateway_users: int) -> DataFrame:
@@ -62,4 +63,5 @@ def blacklist_proximity(
 ) -> DataFrame:
     """For offenders and all accounts linked to one, the fewest shared addresses between them."""
     offenders = offences(ad_click_log, limit=limit).select(F.col("user_id").alias("member")).distinct()
-    return nearest_sources(shared_addresses(login_log, gateway_users), offenders).toDF("user_id", "hops", "nearest_offender")
+    distances = nearest_sources(shared_addresses(login_log, gateway_users), offenders)
+    return distances.toDF("user_id", "hops", "nearest_offender")

@@ -50,7 +50,8 @@ def with_track_records(carts: DataFrame, base_rate: float) -> DataFrame:
     per_day = mentions.groupBy("kind", "subject", "day").agg(
         F.count_if("known").alias("carts"), F.count_if(F.col("known") & F.col("bought")).alias("buys")
     )
-    other_carts, other_buys = (F.sum(n).over(Window.partitionBy("kind", "subject")) - F.col(n) for n in ("carts", "buys"))
+    all_days = Window.partitionBy("kind", "subject")
+    other_carts, other_buys = (F.sum(name).over(all_days) - F.col(name) for name in ("carts", "buys"))
     smoothing = F.get(F.lit(list(_SMOOTHING.values())), F.col("kind"))
     rate = (other_buys + smoothing * base_rate) / (other_carts + smoothing)
     lifts = per_day.select("kind", "subject", "day", (_log_odds(rate) - _log_odds(F.lit(base_rate))).alias("lift"))

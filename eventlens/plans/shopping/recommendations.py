@@ -35,7 +35,8 @@ class TasteModel:
 def train(history: DataFrame, folder: str) -> TasteModel:
     """Learn from distinct ``(user_id, item_id)`` rows with a ``category_id``, and save the model as two tables."""
     items = history.groupBy("item_id").agg(
-        F.coalesce(F.mode("category_id", deterministic=True), F.lit(_NO_CATEGORY)).alias("home"), F.count("*").alias("viewers")
+        F.coalesce(F.mode("category_id", deterministic=True), F.lit(_NO_CATEGORY)).alias("home"),
+        F.count("*").alias("viewers"),
     )
     items, all_viewers = materialize_measured(items, F.sum("viewers"))
     placed = items.withColumns({"shelf": F.explode(F.array("home", F.lit(_ALL_ITEMS))), "fewer": -F.col("viewers")})
@@ -91,7 +92,9 @@ def recommend_items(behavior_log: DataFrame, output: str, *, count: int = 10, bl
         return top_n(candidates, ["user_id"], [F.desc(measure), "item_id"], count, "item_rank")
 
     chosen = publish(best_by("score").select("user_id", "item_rank", "item_id", "score"), f"{output}/recommendations")
-    lists = union_all(chosen.withColumn("personal", F.lit(True)), best_by("overall_share").withColumn("personal", F.lit(False)))
+    lists = union_all(chosen.withColumn("personal", F.lit(True)), best_by("overall_share"))
     hits = lists.join(viewed.where(held_out).select(*_PAIR).distinct(), _PAIR, "left_semi")
-    publish(hits.agg(F.count_if("personal").alias("hits"), F.count_if(~F.col("personal")).alias("baseline_hits")), f"{output}/quality")
+    personal = F.col("personal").isNotNull()
+    quality = hits.agg(F.count_if(personal).alias("hits"), F.count_if(~personal).alias("baseline_hits"))
+    publish(quality, f"{output}/quality")
     return chosen

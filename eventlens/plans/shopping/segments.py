@@ -42,7 +42,8 @@ def assign_segments(users: DataFrame, centres: DataFrame) -> DataFrame:
         F.struct(sum((F.log1p(name) - at) ** 2 for name, at in zip(_COUNTS, centre)), F.lit(segment).alias("segment"))
         for segment, centre in centres.collect()
     ]
-    return users.withColumn("segment", F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int"))
+    closest = F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int")
+    return users.withColumn("segment", closest)
 
 
 def segment_visitors(behavior_log: DataFrame, output: str, *, segments: int = 5) -> DataFrame:

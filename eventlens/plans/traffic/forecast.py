@@ -51,7 +51,8 @@ def forecast_category_traffic(behavior_log: DataFrame, output: str, *, days: int
     compared = (
         forecast_day(hourly, last_day or 0, days, decay)
         .join(hourly, ["category_id", "hour_start"], "left")
-        .select("category_id", "hour_start", F.coalesce("views", F.lit(0)).alias("actual_views"), "forecast_views", "flat_views")
+        .withColumn("actual_views", F.coalesce("views", F.lit(0)))
+        .select("category_id", "hour_start", "actual_views", "forecast_views", "flat_views")
     )
     forecasts = publish(compared, f"{output}/forecasts")
 

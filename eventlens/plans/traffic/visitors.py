@@ -13,13 +13,20 @@ from eventlens.storage.scratch import materialize
 
 
 def window_counts(
-    events: DataFrame, *, size: int = HOUR, slide: int | None = None, keys: tuple[str, ...] = (), time: str = "event_time"
+    events: DataFrame,
+    *,
+    size: int = HOUR,
+    slide: int | None = None,
+    keys: tuple[str, ...] = (),
+    time: str = "event_time",
 ) -> DataFrame:
     """Rows of any table per window and key. Without a slide the windows are back to back."""
     return sliding_counts(events, Sliding(size, slide or size), keys, time=time)
 
 
-def running_unique_visitors(behavior_log: DataFrame, *, size: int = HOUR, size_log2: int = BITMAP_SIZE_LOG2) -> DataFrame:
+def running_unique_visitors(
+    behavior_log: DataFrame, *, size: int = HOUR, size_log2: int = BITMAP_SIZE_LOG2
+) -> DataFrame:
     """For every view, how many bits of its hour's visitor bitmap are set once it has arrived."""
     arrivals = views(behavior_log, "user_id").select("seq", window_end_ms("event_time", size), "user_id")
     bits = arrivals.groupBy("window_end_ms", bitmap_offset("user_id", size_log2)).agg(F.min("seq").alias("seq"))

@@ -23,11 +23,9 @@ def build_session(name: str = "eventlens", settings: dict[str, str] | None = Non
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks share a shuffle: the configured number, or one per core if none is set."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    if configured is None and is_local(spark):
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks share a shuffle: the configured number, but on one machine no more than it has cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
 def is_local(spark: SparkSession) -> bool:

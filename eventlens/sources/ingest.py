@@ -12,7 +12,7 @@ from eventlens.sources.lines import OK, number_lines, parse_lines, stream_lines
 from eventlens.sources.logs import LOGS, Log
 from eventlens.storage.scratch import scratch_scope
 from eventlens.storage.tables import Table
-from eventlens.streaming.engine import launch, pacing
+from eventlens.streaming.engine import launch, file_options
 
 
 class LineIngest:
@@ -68,5 +68,5 @@ def ingest_files(
     if log not in LOGS:
         raise ValueError(f"log must be one of {list(LOGS)}")
     ingest = LineIngest(spark, LOGS[log], output, strict=strict)
-    launch(spark, ingest.follow(stream_lines(spark, source, **pacing(files_per_batch))), interval)
+    launch(spark, ingest.follow(stream_lines(spark, source, **file_options(files_per_batch))), interval)
     return ingest

@@ -28,7 +28,8 @@ class Location:
         if not self.exists():
             return []
         # Joined on the JVM side, since a call per entry is slow in a folder with thousands of commits.
-        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 

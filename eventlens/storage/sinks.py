@@ -54,7 +54,9 @@ def write_results(rows: DataFrame, path: str, sink: SinkFormat = "parquet", labe
         rows.write.format(sink).options(**_OPTIONS.get(sink, {})).save(path)
 
 
-def results_writer(stream: DataFrame, path: str, sink: SinkFormat = "parquet", label: str | None = None) -> DataStreamWriter:
+def results_writer(
+    stream: DataFrame, path: str, sink: SinkFormat = "parquet", label: str | None = None
+) -> DataStreamWriter:
     """`write_results` for a stream in append mode. The checkpoint is kept inside ``path``."""
     writer = _labelled(stream, "label", label).writeStream.format(sink)
     return writer.options(path=path, checkpointLocation=f"{path}/_checkpoint", **_OPTIONS.get(sink, {}))

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ _COMMIT_NAME = re.compile(r"(batch|snapshot)=(\d+)")
 _DESCRIPTION = "_commit.json"
 
 
+class Commit(NamedTuple):
+    """Commits sort by number, a snapshot after the batch that it includes."""
+
+    number: int
+    kind: str
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table written by any job of this library."""
     return Table(spark, path).read()
@@ -34,11 +42,15 @@ class Table:
         self.spark = spark
         self.folder = Location(spark, path)
         self.partition_by = list(partition_by)
-        self._own_snapshots: list[Location] = []
+        self._written: set[Commit] = set()
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._visible(before))
 
+    def depth(self, before: int | None = None) -> int:
+        """How many commits a reader has to open."""
+        return len(self._visible(before))
+
     def read(self, before: int | None = None, *, empty_like: DataFrame | None = None) -> DataFrame:
         """The rows as of the newest commit, or of the newest one numbered below ``before``.
 
@@ -81,29 +93,29 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self._commit("snapshot", rows, number, (), note)
 
-    def compact(self, above: int = 1) -> None:
-        """If readers need more than ``above`` commits, fold them into one snapshot. This changes no row."""
-        commits = self._visible()
-        if len(commits) <= above:
-            return
-        newest = commits[-1]
+    def compact(self) -> None:
+        """Fold the commits so far into one snapshot, which speeds up reading and changes no row."""
+        newest = self._visible()[-1]
         description = self._describe(newest)
         self.partition_by = description["partition_by"]
-        rows = self.read(before=newest[0] + 1)
-        self._commit("snapshot", rows, newest[0], description["keys"], description["note"])
+        rows = self.read(before=newest.number + 1)
+        self._commit("snapshot", rows, newest.number, description["keys"], description["note"])
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs; a retention policy may delete them."""
         visible = set(self._visible())
         return [self._path(commit) for commit in self._commits() if commit not in visible]
 
-    def drop_own_old_snapshots(self, keep: int) -> None:
-        """Delete the snapshots written through this object, except for the last ``keep``."""
-        while len(self._own_snapshots) > keep:
-            self._own_snapshots.pop(0).remove()
+    def drop_own_superseded(self, before: int) -> None:
+        """Delete those commits written through this object that not even a reader as of ``before`` needs."""
+        needed = self._visible(before)
+        for commit in [commit for commit in self._written if needed and commit < needed[0]]:
+            Location(self.spark, self._path(commit)).remove()
+            self._written.remove(commit)
 
     def _commit(self, kind: str, rows: DataFrame, number: int | None, keys: Sequence[str], note: dict | None) -> None:
-        target = Location(self.spark, self._path((self.next_number() if number is None else number, kind)))
+        commit = Commit(self.next_number() if number is None else number, kind)
+        target = Location(self.spark, self._path(commit))
         if target.exists():
             return
         staging = self.folder / f".writing-{uuid.uuid4().hex}"
@@ -117,26 +129,26 @@ class Table:
         }
         (staging / _DESCRIPTION).create_text(json.dumps(description))
         staging.move_to(target)
-        if kind == "snapshot":
-            self._own_snapshots.append(target)
+        self._written.add(commit)
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def _commits(self) -> list[Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return sorted((int(match[2]), match[1]) for match in matches)
+        return sorted(Commit(int(match[2]), match[1]) for match in matches)
 
-    def _visible(self, before: int | None = None) -> list[tuple[int, str]]:
-        commits = [commit for commit in self._commits() if before is None or commit[0] < before]
-        start = max((place for place, (_, kind) in enumerate(commits) if kind == "snapshot"), default=0)
+    def _visible(self, before: int | None = None) -> list[Commit]:
+        """The newest snapshot and the batches after it."""
+        commits = [commit for commit in self._commits() if before is None or commit.number < before]
+        start = max((place for place, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
         return commits[start:]
 
-    def _path(self, commit: tuple[int, str]) -> str:
-        return f"{self.folder.path}/{commit[1]}={commit[0]}"
+    def _path(self, commit: Commit) -> str:
+        return f"{self.folder.path}/{commit.kind}={commit.number}"
 
-    def _describe(self, commit: tuple[int, str]) -> dict:
+    def _describe(self, commit: Commit) -> dict:
         return json.loads(Location(self.spark, f"{self._path(commit)}/{_DESCRIPTION}").read_text())
 
-    def _scan(self, commits: list[tuple[int, str]], kind: str, schema: StructType) -> DataFrame | None:
-        paths = [self._path(commit) for commit in commits if commit[1] == kind]
+    def _scan(self, commits: list[Commit], kind: str, schema: StructType) -> DataFrame | None:
+        paths = [self._path(commit) for commit in commits if commit.kind == kind]
         if not paths:
             return None
         numbered = StructType(list(schema.fields)).add(kind, "long")

@@ -1,5 +1,9 @@
 """Starting streaming queries with settings that suit large state."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,28 +17,41 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_starting = threading.Lock()
 
 
 def launch(spark: SparkSession, writer: DataStreamWriter, interval: int | None = None) -> StreamingQuery:
     """Start a query that runs every ``interval`` seconds or, without one, run it until it has caught up.
 
-    State goes to RocksDB, off the heap. Whatever the session sets itself takes precedence.
+    State goes to RocksDB, off the heap, unless the session says otherwise.
     """
-    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-    added = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
-    for key, value in added.items():
-        spark.conf.set(key, value)
-    try:
+    with _starting, _stream_settings(spark):
         query = writer.trigger(**trigger).start()
-    finally:
-        for key in added:
-            spark.conf.unset(key)
     if interval is None:
         query.awaitTermination()
     return query
 
 
-def pacing(files_per_batch: int | None) -> dict[str, int]:
-    """File source options that limit the size of a micro-batch."""
-    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+def file_options(files_per_batch: int | None) -> dict[str, object]:
+    """File source options that take every file, however old, and may limit the size of a micro-batch."""
+    options = {"maxFileAge": "36500d"}
+    return options if files_per_batch is None else options | {"maxFilesPerTrigger": files_per_batch}
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they are needed for that moment only."""
+    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -12,7 +12,8 @@ from eventlens.storage.tables import Table
 Outputs = dict[str, DataFrame]
 
 BEFORE_ALL_EVENTS = -(2**62)
-COMMITS_BEFORE_COMPACTION = 256
+MAX_OUTPUT_DEPTH = 256
+MAX_CARRY_DEPTH = 30
 
 
 @dataclass
@@ -53,9 +54,18 @@ class Carry:
     def horizon(self) -> int:
         return self.table.note(before=self.number).get("horizon", BEFORE_ALL_EVENTS)
 
-    def save(self, rows: DataFrame, horizon: int) -> None:
-        self.table.replace(rows, self.number, note={"horizon": horizon})
-        self.table.drop_own_old_snapshots(keep=2)
+    def save(self, rows: DataFrame, horizon: int, additions: DataFrame | None = None) -> None:
+        """Leave ``rows`` for the next micro-batch.
+
+        A job that can itself skip outdated rows also passes its ``additions``. Usually only those are
+        written then, so the cost follows the size of the micro-batch instead of that of the carry.
+        """
+        note = {"horizon": horizon}
+        if additions is not None and self.table.depth(self.number) < MAX_CARRY_DEPTH:
+            self.table.append(additions, self.number, note)
+        else:
+            self.table.replace(rows, self.number, note)
+        self.table.drop_own_superseded(before=self.number)
 
 
 @dataclass(frozen=True)
@@ -77,7 +87,8 @@ class MicroBatch:
     def published(self, name: str, like: DataFrame) -> DataFrame:
         """An output as the earlier micro-batches left it, compacted now and then so that it stays quick to read."""
         table = self.folder.table(name)
-        table.compact(above=COMMITS_BEFORE_COMPACTION)
+        if table.depth() > MAX_OUTPUT_DEPTH:
+            table.compact()
         return table.read(before=self.number, empty_like=like)
 
     def carry(self, name: str) -> Carry:

@@ -15,7 +15,7 @@ from eventlens.sources.logs import RAW_LINES, Log
 from eventlens.storage.files import Location
 from eventlens.storage.scratch import materialize, scratch_folder, scratch_scope
 from eventlens.storage.tables import Table
-from eventlens.streaming.engine import launch, pacing
+from eventlens.streaming.engine import launch, file_options
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.outputs import JobFolder, MicroBatch, Outputs
 
@@ -49,7 +49,12 @@ class JobRun:
     """A job bound to its paths. Running it again with the same output folder resumes where it stopped."""
 
     def __init__(
-        self, spark: SparkSession, job: StreamJob, inputs: Sequence[str], output: str, options: RunOptions = RunOptions()
+        self,
+        spark: SparkSession,
+        job: StreamJob,
+        inputs: Sequence[str],
+        output: str,
+        options: RunOptions = RunOptions(),
     ):
         if len(inputs) != len(job.logs):
             raise ValueError(f"expected one input for each of {[log.name for log in job.logs]}")
@@ -103,13 +108,13 @@ class JobRun:
 
     def _open(self, log: Log, path: str) -> DataFrame:
         streaming = self.options.mode != "batch"
-        limit = pacing(self.options.files_per_batch)
+        files = file_options(self.options.files_per_batch)
         if self.options.input_format == "parquet":
-            return log.stream(self.spark, path, **limit) if streaming else log.read(self.spark, path)
+            return log.stream(self.spark, path, **files) if streaming else log.read(self.spark, path)
         if self.options.input_format == "csv":
-            lines = stream_lines(self.spark, path, **limit) if streaming else read_lines(self.spark, path)
+            lines = stream_lines(self.spark, path, **files) if streaming else read_lines(self.spark, path)
         else:
-            lines = RAW_LINES.stream(self.spark, path, **limit) if streaming else RAW_LINES.read(self.spark, path)
+            lines = RAW_LINES.stream(self.spark, path, **files) if streaming else RAW_LINES.read(self.spark, path)
             lines = lines.where(F.col("log_name") == log.label)
         return self._parse(log, lines)
 
@@ -134,6 +139,8 @@ class JobRun:
         text = json.dumps(settings, sort_keys=True)
         record = Location(self.spark, f"{self.folder.checkpoint}/settings.json")
         if not record.exists():
+            if self.tables():
+                raise ValueError(f"{self.folder.path} holds results but no checkpoint; use a new folder")
             record.create_text(text)
         elif record.read_text() != text:
             raise ValueError(f"{self.folder.path} was written with {record.read_text()}; use a new folder for {text}")

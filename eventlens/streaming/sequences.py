@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.windows import with_event_timestamp
 from eventlens.storage.scratch import materialize
 from eventlens.streaming.job import StreamJob
-from eventlens.streaming.outputs import MicroBatch, Outputs
+from eventlens.streaming.outputs import Carry, MicroBatch, Outputs
 from eventlens.streaming.sliding import latest_time
 
 DECIDED_AT = "decided_at"
@@ -61,8 +62,13 @@ class SequenceJob(SettledEventsJob):
 
     The rule stamps each finding with the second at which it became certain. A micro-batch publishes
     the findings stamped since the previous one, so each appears exactly once.
+
+    If findings fall due only at an event or exactly `wait` after it, ``subject`` can name the key
+    that they are about. The rule then runs only for the keys for which one of the two is the case.
     """
 
+    subject: ClassVar[tuple[str, ...]] = ()
+
     @property
     def memory(self) -> int:
         """How many seconds before a finding's stamp its oldest evidence can lie."""
@@ -76,18 +82,28 @@ class SequenceJob(SettledEventsJob):
         """Divide findings among the outputs."""
         return {self.outputs[0]: findings}
 
-    def still_needed(self, events: DataFrame, horizon: int) -> DataFrame:
-        """The events that findings stamped after ``horizon`` can depend on."""
-        return events.where(F.col("event_time") > horizon - self.memory)
+    def remember(self, events: DataFrame, settled: DataFrame, horizon: int, carry: Carry) -> None:
+        """Carry the events that findings stamped after ``horizon`` can depend on."""
+        carry.save(self._recent(events, horizon), horizon, additions=self._recent(settled, horizon))
 
     def results(self, summary: DataFrame) -> Outputs:
         return self._routed(self.decide(summary))
 
     def advance(self, settled: DataFrame, horizon: int, batch: MicroBatch) -> None:
         carry = batch.carry("events")
-        events = settled.unionByName(carry.rows(like=settled))
-        batch.append(self._routed(self.decide(events).where(F.col(DECIDED_AT).between(carry.horizon() + 1, horizon))))
-        carry.save(self.still_needed(events, horizon), horizon)
+        published_to = carry.horizon()
+        carried = self._recent(carry.rows(like=settled), published_to)
+        events = concerned = settled.unionByName(carried)
+        if self.subject:
+            waited = carried.where(F.col("event_time").between(published_to - self.wait + 1, horizon - self.wait))
+            active = materialize(settled.unionByName(waited).select(*self.subject).distinct())
+            concerned = events.join(active, active.columns, "left_semi")
+        findings = self.decide(concerned).where(F.col(DECIDED_AT).between(published_to + 1, horizon))
+        batch.append(self._routed(findings))
+        self.remember(events, settled, horizon, carry)
+
+    def _recent(self, events: DataFrame, horizon: int) -> DataFrame:
+        return events.where(F.col("event_time") > horizon - self.memory)
 
     def _routed(self, findings: DataFrame) -> Outputs:
         findings = findings.drop(DECIDED_AT)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import HOUR, floor_to
-from eventlens.operators.windows import Sliding, stays_of, window_totals, with_event_timestamp
+from eventlens.operators.windows import Sliding, sliding_counts, stays_of, window_totals, with_event_timestamp
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.outputs import MicroBatch, Outputs
 
@@ -62,18 +62,24 @@ class SlidingCountJob(StreamJob):
     def results(self, summary: DataFrame) -> Outputs:
         return self.present(counts_from_panes(summary, self.windows, self.keys))
 
+    def backfill(self, *logs: DataFrame) -> Outputs:
+        return self.present(sliding_counts(self.events(*logs), self.windows, self.keys))
+
     def publish(self, summary: DataFrame, batch: MicroBatch) -> None:
         carry = batch.carry("panes")
         published_to = carry.horizon()
         horizon = max(published_to, latest_time(summary) - self.lateness)
+        reach = self.size + self.correction_period
         panes = (
             summary.unionByName(carry.rows(like=summary))
+            .where(F.col("event_time") >= published_to - reach)
             .groupBy(*self.keys, floor_to("event_time", self.windows.pane).alias("event_time"))
             .agg(F.max("event_count").alias("event_count"))
         )
         ending = (published_to - self.correction_period, horizon)
-        self.write(self.present(counts_from_panes(panes, self.windows, self.keys, ending)), batch)
-        carry.save(panes.where(F.col("event_time") + self.size + self.correction_period > horizon), horizon)
+        if self.windows.last_ended_by(ending[0]) < self.windows.last_ended_by(horizon):
+            self.write(self.present(counts_from_panes(panes, self.windows, self.keys, ending)), batch)
+        carry.save(panes.where(F.col("event_time") > horizon - reach), horizon, additions=summary)
 
     def write(self, outputs: Outputs, batch: MicroBatch) -> None:
         batch.append(outputs)

@@ -4,13 +4,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from eventlens.plans import query_functions
 from tests import awkward
-from tests.support import write_tables
+from tests.support import worked_ahead, write_tables
 
 # The tests run thousands of tiny jobs, so starting one matters more than its throughput.
 QUICK_START = {
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+    ),
     "spark.buffer.pageSize": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -24,7 +27,7 @@ QUICK_START = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving and a half-hour offset, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -69,6 +72,14 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1))
 
 
-@pytest.fixture(scope="session", params=["shop_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["shop_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def rows_of(request, spark, data_dir):
+    """The rows of any of the queries that the test module lists in ``QUERIES``."""
+    queries = query_functions()
+    with worked_ahead(lambda name: queries[name](spark, data_dir).collect(), request.module.QUERIES) as result:
+        yield result

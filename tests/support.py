@@ -4,6 +4,7 @@ import itertools
 import os
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -81,6 +82,20 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows))
 
 
+@contextmanager
+def worked_ahead(work, cases):
+    """Yield a function that gives ``work(case)``, while a few threads prepare the cases to come.
+
+    Small Spark jobs leave most cores idle, so this shortens a long list of independent cases a lot.
+    """
+    pool = ThreadPoolExecutor(4)
+    futures = {case: pool.submit(work, case) for case in cases}
+    try:
+        yield lambda case: work(case) if futures[case].cancel() else futures[case].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def interrupted_before(table_name: str):
     """Expect the block to fail, by losing power just before a commit to that table becomes visible."""

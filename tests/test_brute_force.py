@@ -5,66 +5,73 @@ from datetime import date, timedelta
 
 import pytest
 
-from eventlens.plans.items import queries as items
-from eventlens.plans.logins import queries as logins
-from eventlens.plans.payments import queries as payments
-from eventlens.plans.risk import queries as risk
 from tests import brute_force
 from tests.support import bag, stored
 
+QUERIES = [
+    "login_failure_bursts",
+    "login_failure_bursts_job",
+    "login_bursts_backfill",
+    "reconciliation_replay",
+    "shared_ip_account_rings",
+    "blacklist_proximity",
+    "item_navigation_rank",
+    "login_anomaly_scores",
+]
+
 
 def outline(burst):
     return burst[0]["user_id"], burst[0]["event_time"], burst[-1]["event_time"], len(burst)
 
 
-@pytest.mark.parametrize("query", [logins.login_failure_bursts, logins.login_failure_bursts_job])
-def test_failure_bursts(spark, data_dir, query):
+@pytest.mark.parametrize("query", ["login_failure_bursts", "login_failure_bursts_job"])
+def test_failure_bursts(rows_of, data_dir, query):
     bursts = brute_force.bursts(stored(data_dir, "login_log"), span=2, min_failures=2)
     assert bursts
-    assert bag(query(spark, data_dir)) == bag((*outline(b), f"login fail in 2s for {len(b)} times") for b in bursts)
+    assert bag(rows_of(query)) == bag((*outline(b), f"login fail in 2s for {len(b)} times") for b in bursts)
 
 
-def test_slow_bursts(spark, data_dir):
+def test_slow_bursts(rows_of, data_dir):
     def row(burst):
         day = date(1970, 1, 1) + timedelta(days=burst[0]["event_time"] // 86_400)
         return *outline(burst), len({failure["ip"] for failure in burst} - {None, ""}), day
 
     bursts = brute_force.bursts(stored(data_dir, "login_log"), span=60, min_failures=5)
     assert bursts
-    assert bag(logins.login_bursts_backfill(spark, data_dir)) == bag(map(row, bursts))
+    assert bag(rows_of("login_bursts_backfill")) == bag(map(row, bursts))
 
 
-def test_one_to_one_reconciliation(spark, data_dir):
+def test_one_to_one_reconciliation(rows_of, data_dir):
     expected = brute_force.one_to_one(stored(data_dir, "order_log"), stored(data_dir, "receipt_log"))
     assert {row[0] for row in expected} == {"matched", "replaced", "unmatched"}
-    assert bag(payments.reconciliation_replay(spark, data_dir)) == bag(expected)
+    assert bag(rows_of("reconciliation_replay")) == bag(expected)
 
 
-def test_account_rings(spark, data_dir):
+def test_account_rings(rows_of, data_dir):
     ring_of = brute_force.components(brute_force.linked_accounts(stored(data_dir, "login_log")))
     sizes = Counter(ring_of.values())
     expected = [(user, ring, sizes[ring]) for user, ring in ring_of.items()]
-    assert bag(risk.shared_ip_account_rings(spark, data_dir)) == bag(expected)
+    assert bag(rows_of("shared_ip_account_rings")) == bag(expected)
 
 
-def test_blacklist_proximity(spark, data_dir):
+def test_blacklist_proximity(rows_of, data_dir):
     keys = ((row["user_id"], row["ad_id"], row["event_time"]) for row in stored(data_dir, "ad_click_log"))
     clicks = Counter((user, ad, time // 86_400) for user, ad, time in keys if None not in (user, ad, time))
     offenders = {key[0] for key, count in clicks.items() if count > 100}
     labels = brute_force.nearest_sources(brute_force.linked_accounts(stored(data_dir, "login_log")), offenders)
     assert max(labels.values())[0] > 10
-    assert bag(risk.blacklist_proximity(spark, data_dir)) == bag((user, *label) for user, label in labels.items())
+    assert bag(rows_of("blacklist_proximity")) == bag((user, *label) for user, label in labels.items())
 
 
-def test_navigation_rank(spark, data_dir):
+def test_navigation_rank(rows_of, data_dir):
     expected = brute_force.navigation_rank(stored(data_dir, "behavior_log"))
-    rows = items.item_navigation_rank(spark, data_dir).collect()
+    rows = rows_of("item_navigation_rank")
     assert bag(row[:2] for row in rows) == bag((item, moves) for item, (moves, _) in expected.items())
     assert [row.score for row in rows] == pytest.approx([expected[row.item_id][1] for row in rows], rel=1e-9)
 
 
-def test_login_anomaly_scores(spark, data_dir):
+def test_login_anomaly_scores(rows_of, data_dir):
     expected = brute_force.anomaly_scores(stored(data_dir, "login_log"))
-    rows = logins.login_anomaly_scores(spark, data_dir).collect()
+    rows = rows_of("login_anomaly_scores")
     assert len(rows) == len(expected)
     assert {row.seq: row.anomaly_score for row in rows} == pytest.approx(expected)

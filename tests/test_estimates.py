@@ -8,16 +8,22 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from eventlens.plans.marketing import channels
-from eventlens.plans.marketing import queries as marketing
-from eventlens.plans.payments import queries as payments
 from eventlens.plans.traffic import sketches
-from eventlens.plans.traffic import queries as traffic
 from eventlens.plans.traffic.jobs import EstimatedVisitorsJob
 from eventlens.sources.logs import BEHAVIOR
 from eventlens.storage.tables import read_table
 from tests import brute_force
 from tests.support import bag, log_frame, stored
 
+QUERIES = [
+    "approx_unique_visitors",
+    "visitor_sketch_rollup",
+    "returning_visitor_filter",
+    "approx_hot_items",
+    "approx_payment_delay_quantiles",
+    "approx_channel_overlap",
+]
+
 
 def page_views(data_dir, *required):
     rows = (row for row in stored(data_dir, "behavior_log") if row["behavior"] == "pv")
@@ -38,11 +44,11 @@ def assert_visitor_estimates(rows, users_of):
         assert abs(row.visitors_estimate - exact) <= max(3, 0.05 * exact)
 
 
-def test_hourly_visitor_estimates(spark, data_dir):
+def test_hourly_visitor_estimates(rows_of, data_dir):
     users_of = defaultdict(list)
     for view in page_views(data_dir, "user_id"):
         users_of[((view["event_time"] // 3600 + 1) * 3_600_000,)].append(view["user_id"])
-    assert_visitor_estimates(traffic.approx_unique_visitors(spark, data_dir).collect(), users_of)
+    assert_visitor_estimates(rows_of("approx_unique_visitors"), users_of)
 
 
 def test_visitor_estimate_of_a_crowded_hour(spark):
@@ -50,14 +56,14 @@ def test_visitor_estimate_of_a_crowded_hour(spark):
     assert abs(hour.visitors_estimate - 1_000_000) <= 50_000
 
 
-def test_sketch_rollup(spark, data_dir):
+def test_sketch_rollup(rows_of, data_dir):
     users_of = defaultdict(list)
     for view in page_views(data_dir, "user_id", "category_id"):
         category, day = view["category_id"], view["day"]
-        groups = ("category_day", category, day), ("category", category, None), ("day", None, day), ("total", None, None)
-        for group in groups:
+        by_day = [("category_day", category, day), ("day", None, day)]
+        for group in [*by_day, ("category", category, None), ("total", None, None)]:
             users_of[group].append(view["user_id"])
-    assert_visitor_estimates(traffic.visitor_sketch_rollup(spark, data_dir).collect(), users_of)
+    assert_visitor_estimates(rows_of("visitor_sketch_rollup"), users_of)
 
 
 def test_sketches_of_separate_loads_combine(spark, tmp_path):
@@ -67,10 +73,10 @@ def test_sketches_of_separate_loads_combine(spark, tmp_path):
     assert bag(rollup.where("grain = 'total'")) == bag([("total", None, None, 4, 3)])
 
 
-def test_returning_visitors(spark, data_dir):
+def test_returning_visitors(rows_of, data_dir):
     visits = {(view["day"], view["user_id"]) for view in page_views(data_dir, "user_id")}
     first_day = {user: day for day, user in sorted(visits, reverse=True)}
-    rows = traffic.returning_visitor_filter(spark, data_dir).collect()
+    rows = rows_of("returning_visitor_filter")
     assert bag(row[:2] for row in rows) == bag(visits)
     assert all(row.seen_before for row in rows if row.view_day > first_day[row.user_id])
     assert not any(row.seen_before for row in rows if row.view_day == min(first_day.values()))
@@ -86,10 +92,10 @@ def test_a_full_filter_judges_a_later_load(spark, tmp_path):
     assert "user_id" not in read_table(spark, str(tmp_path)).columns
 
 
-def test_heavily_viewed_items(spark, data_dir):
+def test_heavily_viewed_items(rows_of, data_dir):
     viewed = page_views(data_dir, "item_id")
     per_day, per_item = Counter(v["day"] for v in viewed), Counter((v["day"], v["item_id"]) for v in viewed)
-    rows = {row[:2]: row for row in traffic.approx_hot_items(spark, data_dir).collect()}
+    rows = {row[:2]: row for row in rows_of("approx_hot_items")}
     assert rows.keys() >= {key for key, count in per_item.items() if count >= 0.005 * per_day[key[0]]}
     for key, row in rows.items():
         assert row.day_views == per_day[row.view_day]
@@ -105,13 +111,13 @@ def test_heavy_items_among_more_items_than_the_sketch_tracks(spark):
     assert abs(found.views_estimate - 5_000) <= 1_000
 
 
-def test_payment_delay_quantiles(spark, data_dir):
+def test_payment_delay_quantiles(rows_of, data_dir):
     orders, receipts = (brute_force.histories(stored(data_dir, name), "tx_id") for name in ("order_log", "receipt_log"))
     delays = defaultdict(list)
     for transaction in (orders.keys() & receipts.keys()) - {""}:
         receipt = receipts[transaction][0]
         delays[receipt["pay_channel"]].append(receipt["event_time"] - orders[transaction][0]["event_time"])
-    rows = payments.approx_payment_delay_quantiles(spark, data_dir).collect()
+    rows = rows_of("approx_payment_delay_quantiles")
     assert bag(row[:3] for row in rows) == bag((c, pct, len(d)) for c, d in delays.items() for pct in (50, 90, 99))
     for channel, pct, count, delay in rows:
         ordered = sorted(delays[channel])
@@ -120,14 +126,14 @@ def test_payment_delay_quantiles(spark, data_dir):
         assert bisect_right(ordered, delay) >= (pct / 100 - 0.005) * count
 
 
-def test_channel_overlap(spark, data_dir):
+def test_channel_overlap(rows_of, data_dir):
     audience = defaultdict(set)
     for row in stored(data_dir, "marketing_log"):
         if row["channel"] is not None and row["user_id"] and row["behavior"] != "UNINSTALL":
             audience[row["channel"]].add(row["user_id"])
     pairs = combinations(sorted(audience), 2)
     expected = [(a, b, len(audience[a] | audience[b]), len(audience[a] & audience[b])) for a, b in pairs]
-    assert bag(marketing.approx_channel_overlap(spark, data_dir)) == bag(expected)
+    assert bag(rows_of("approx_channel_overlap")) == bag(expected)
 
 
 def test_channel_overlap_of_audiences_larger_than_the_sketch(spark):

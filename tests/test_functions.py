@@ -17,7 +17,8 @@ def test_known_bitmap_offsets(spark):
 @pytest.mark.parametrize(("size_log2", "base"), [(4, 61), (30, 61), (48, 131)])
 def test_offsets_follow_the_text_of_the_id(spark, size_log2, base):
     dice = random.Random(0)
-    ids = [0, -1, 10, -10, 10**18, -(2**63), *(dice.randint(-(10**size), 10**size) for size in range(19) for _ in range(5))]
+    ids = [0, -1, 10, -10, 10**18, -(2**63)]
+    ids += [dice.randint(-(10**size), 10**size) for size in range(19) for _ in range(5)]
     expected = [(n, sum(ord(c) * base**p for p, c in enumerate(reversed(str(n)))) % 2**size_log2) for n in ids]
     assert bag(frame(spark, "id bigint", zip(ids)).select("id", bitmap_offset("id", size_log2, base))) == bag(expected)
 
@@ -37,7 +38,8 @@ def test_dates_and_texts_are_utc_in_any_session_zone(spark):
 
 
 def test_timestamps_with_and_without_zone_give_the_same_seconds(spark):
-    rows = [(datetime(2025, 3, 9, 2, 30, 0, 999_999), 1_741_487_400_999_999), (datetime(1969, 12, 31, 23, 59, 59, 1), -999_999)]
-    times = spark.createDataFrame(rows, "plain timestamp_ntz, micros long").withColumn("zoned", F.timestamp_micros("micros"))
+    plain = [datetime(2025, 3, 9, 2, 30, 0, 999_999), datetime(1969, 12, 31, 23, 59, 59, 1)]
+    times = spark.createDataFrame(zip(plain, [1_741_487_400_999_999, -999_999]), "plain timestamp_ntz, micros long")
+    times = times.withColumn("zoned", F.timestamp_micros("micros"))
     seconds = times.select(epoch_seconds(times, "plain"), epoch_seconds(times, "zoned"))
     assert bag(seconds) == bag([(1_741_487_400, 1_741_487_400), (-1, -1)])

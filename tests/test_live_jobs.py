@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
@@ -10,9 +11,7 @@ from eventlens.plans.ads.jobs import ScreenedClicksJob, WallClockLimitJob
 from eventlens.plans.ads.screening import PER_USER
 from eventlens.streaming.runner import run
 from tests import awkward
-from tests.support import bag, deliver, frame
-
-pytestmark = pytest.mark.usefixtures("few_partitions")
+from tests.support import bag, deliver, frame, worked_ahead
 
 LATENESS = 3
 LONG_AFTER = 2_000_000_000
@@ -41,22 +40,39 @@ def in_batches(log, rows):
     return batches
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_live_run_ends_with_the_batch_result(spark, tmp_path, name):
+def live_and_batch_outputs(spark, folder, name):
     job = replace(JOBS[name], lateness=LATENESS)
     tables = awkward.tables(seed=2)
     closed = {log: tables[log.name] + CLOSING_ROWS[log.name] for log in job.logs}
     for part in (slice(0, 2), slice(2, None)):
         for log, rows in closed.items():
             for batch in in_batches(log, rows)[part]:
-                deliver(tmp_path / log.name, log, batch)
-        inputs = [tmp_path / log.name for log in job.logs]
-        outputs = run(spark, job, inputs, tmp_path / "out", mode="live", files_per_batch=1)
+                deliver(folder / log.name, log, batch)
+        inputs = [folder / log.name for log in job.logs]
+        outputs = run(spark, job, inputs, folder / "out", mode="live", files_per_batch=1)
 
     counts_open_windows = job.replay_output_mode == "update"
     logs = (frame(spark, log.schema, closed[log] if counts_open_windows else tables[log.name]) for log in job.logs)
-    expected = job.backfill(*logs)
-    assert outputs.keys() == expected.keys() == set(job.outputs)
-    for output, rows in expected.items():
-        assert outputs[output].dtypes == rows.dtypes
-        assert bag(outputs[output]) == bag(rows) != bag([])
+    return contents(outputs), contents(job.backfill(*logs))
+
+
+def contents(outputs):
+    return {name: (rows.dtypes, bag(rows)) for name, rows in outputs.items()}
+
+
+@pytest.fixture(scope="module")
+def outputs_of(spark, tmp_path_factory):
+    session, root = spark.newSession(), tmp_path_factory.mktemp("live")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    with (
+        mock.patch.multiple("eventlens.streaming.outputs", MAX_CARRY_DEPTH=2, MAX_OUTPUT_DEPTH=2),
+        worked_ahead(lambda name: live_and_batch_outputs(session, root / name, name), JOBS) as result,
+    ):
+        yield result
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_live_run_ends_with_the_batch_result(outputs_of, name):
+    live, batch = outputs_of(name)
+    assert live == batch
+    assert {output for output, (_, rows) in live.items() if rows} == set(JOBS[name].outputs)

@@ -45,7 +45,8 @@ def test_fraud_labels_and_splits(spark, data_dir, tmp_path):
         WITH clear AS (SELECT * FROM clicker_reviews WHERE verdict IN ('fraud', 'genuine') AND review_time IS NOT NULL),
         latest AS (SELECT DISTINCT ON (user_id) * FROM clear ORDER BY review_time DESC, verdict)
         SELECT user_id, count(*), verdict,
-               CASE WHEN verdict IS NULL THEN 'unlabelled' WHEN review_time // 86400 = last_day THEN 'test' ELSE 'train' END
+               CASE WHEN review_time // 86400 = last_day THEN 'test' WHEN verdict IS NOT NULL THEN 'train'
+                    ELSE 'unlabelled' END
         FROM ad_click_log LEFT JOIN latest USING (user_id), (SELECT max(review_time) // 86400 AS last_day FROM clear)
         WHERE user_id IS NOT NULL GROUP BY ALL
         """,
@@ -158,7 +159,8 @@ def test_recommendations_are_the_exact_best_unseen_items(spark, data_dir, tmp_pa
     assert lists.keys() <= seen.keys()
     for user, items in seen.items():
         taste = Counter(home[item] for item in items)
-        scores = {i: viewers[i] * (taste[home[i]] / shelf_viewers[home[i]] + 3 / all_viewers) for i in viewers.keys() - items}
+        weights = {shelf: taste[shelf] / total + 3 / all_viewers for shelf, total in shelf_viewers.items()}
+        scores = {item: viewers[item] * weights[home[item]] for item in viewers.keys() - items}
         best = sorted(scores.values(), reverse=True)[:10]
         assert [row.item_rank for row in lists[user]] == list(range(1, len(best) + 1))
         assert [row.score for row in lists[user]] == pytest.approx(best)
@@ -187,7 +189,8 @@ def test_segments_are_a_stable_clustering(spark, data_dir, tmp_path):
     assert set(assigned) == set(range(5))
     means = np.array([points[assigned == segment].mean(axis=0) for segment in range(5)])
     assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == assigned).mean() >= 0.95
-    assert bag(segments.assign_segments(segments.activity_counts(log), read_table(spark, f"{tmp_path}/centres"))) == bag(rows)
+    saved_centres = read_table(spark, f"{tmp_path}/centres")
+    assert bag(segments.assign_segments(segments.activity_counts(log), saved_centres)) == bag(rows)
 
 
 def test_fewer_kinds_of_user_than_segments(spark, tmp_path):

@@ -27,11 +27,12 @@ def some_rows(count, seed=0, times=range(-40, 200)):
     dice = random.Random(seed)
     keys = ["heavy"] * 6 + [None] * 3 + ["a", "b", "c"]
     values = [None] * 20 + list(range(-3, 4))
-    return [(seq, dice.choice(keys), dice.choice(values), dice.choice(times)) for seq in dice.sample(range(10**6), count)]
+    arrivals = dice.sample(range(10**6), count)
+    return [(seq, dice.choice(keys), dice.choice(values), dice.choice(times)) for seq in arrivals]
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.select("*", F.spark_partition_id().alias("task")).checkpoint().groupBy("task").count().collect()]
+    sizes = bag(rows.checkpoint().select(F.spark_partition_id())).values()
     return max(sizes) / sum(sizes)
 
 
@@ -47,7 +48,8 @@ def test_scan_sees_all_rows_on_either_side(spark, keys, times):
     def columns(prefix):
         return {f"{prefix}_{kind.__name__}": kind("value") for kind in (total, greatest, least, nearest)}
 
-    scan = OrderedScan(frame(spark, SCHEMA, rows), keys, ["event_time", "seq"]).around(columns("before"), columns("after"))
+    scan = OrderedScan(frame(spark, SCHEMA, rows), keys, ["event_time", "seq"])
+    scan = scan.around(columns("before"), columns("after"))
     expected = [(*row, *folded(row, reversed(rows[:at])), *folded(row, rows[at + 1 :])) for at, row in enumerate(rows)]
     assert bag(scan.rows) == bag(expected)
 
@@ -55,7 +57,8 @@ def test_scan_sees_all_rows_on_either_side(spark, keys, times):
 def test_scan_spreads_a_key_whose_rows_share_one_second(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(200_000).select("id", F.when(F.col("id") < 150_000, 0).otherwise(F.col("id")).alias("key"))
-    scanned = OrderedScan(rows.withColumn("time", F.lit(5)), ["key"], ["time", "id"]).preceding(place=total(F.lit(1))).rows
+    scan = OrderedScan(rows.withColumn("time", F.lit(5)), ["key"], ["time", "id"])
+    scanned = scan.preceding(place=total(F.lit(1))).rows
     assert largest_task_share(scanned) < 0.3
     assert scanned.where("place <> if(key = 0, id, 0)").isEmpty()
 
@@ -84,12 +87,20 @@ def test_sliding_counts(spark, size, slide):
 @pytest.mark.parametrize(("size", "slide"), [(10, 10), (30, 5), (60, 2)])
 def test_sliding_distinct(spark, size, slide):
     rows = some_rows(400)
-    present = {(*w, key, value) for _, key, value, time in rows for w in windows_holding(time, size, slide) if value is not None}
+    known = [row for row in rows if row[2] is not None]
+    present = {(*window, key, value) for _, key, value, time in known for window in windows_holding(time, size, slide)}
     counts = Counter(entry[:3] for entry in present)
     actual = sliding_distinct(frame(spark, SCHEMA, rows), "value", Sliding(size, slide), ["key"])
     assert bag(actual) == bag((*group, count) for group, count in counts.items())
 
 
+def test_keys_may_have_any_name(spark):
+    events = frame(spark, "level string, first int, block int, at bigint", [("warn", 1, 2, 5)])
+    expected = bag([(0, 10, "warn", 1, 1)])
+    assert bag(sliding_counts(events, Sliding(10, 10), ["level", "first"], time="at")) == expected
+    assert bag(sliding_distinct(events, "block", Sliding(10, 10), ["level", "first"], time="at")) == expected
+
+
 def test_counts_without_keys_are_overall_counts(spark):
     events = frame(spark, "event_time bigint", [(0,), (3599,), (3600,), (None,)])
     expected = bag([(0, 3600, 2), (3600, 7200, 1)])
@@ -119,7 +130,8 @@ def test_joins_in_time(spark, gap):
     close = {a[0]: [b[0] for b in right if a[1] and a[1] == b[1] and gap[0] <= b[3] - a[3] <= gap[1]] for a in left}
 
     def matches(join):
-        return bag(join(frame(spark, SCHEMA, left), frame(spark, SCHEMA, right), ["key"], gap).select("seq", "match.seq"))
+        joined = join(frame(spark, SCHEMA, left), frame(spark, SCHEMA, right), ["key"], gap)
+        return bag(joined.select("seq", "match.seq"))
 
     assert matches(asof.next_match) == bag((seq, others[0] if others else None) for seq, others in close.items())
     assert matches(asof.last_match) == bag((seq, others[-1] if others else None) for seq, others in close.items())
@@ -162,7 +174,8 @@ def test_graphs_that_no_task_sees_whole(spark, configure):
 
     sources = [chain[0], chain[20], 3_000]
     labels = graph.nearest_sources(memberships, frame(spark, "member bigint", zip(sources)))
-    assert bag(labels) == bag((member, *label) for member, label in brute_force.nearest_sources(linked, sources).items())
+    expected = brute_force.nearest_sources(linked, sources)
+    assert bag(labels) == bag((member, *label) for member, label in expected.items())
 
 
 NODES = st.integers(-10, 30)
@@ -193,4 +206,5 @@ def test_spread_labels_are_the_shortest(groups, sources):
 def test_pagerank_with_and_without_broadcast(spark, broadcast_nodes):
     edges = frame(spark, "source bigint, target bigint, weight bigint", [(1, 2, 3), (1, 3, 1), (2, 3, 1)])
     ranks = sorted(pagerank(edges, damping=0.5, iterations=2, broadcast_nodes=broadcast_nodes).collect())
-    assert ranks == [(1, 0, pytest.approx(103 / 432)), (2, 3, pytest.approx(139 / 432)), (3, 2, pytest.approx(190 / 432))]
+    assert [row[:2] for row in ranks] == [(1, 0), (2, 3), (3, 2)]
+    assert [row.score * 432 for row in ranks] == pytest.approx([103, 139, 190])

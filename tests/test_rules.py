@@ -102,13 +102,15 @@ def test_failure_pairs(spark, story, pairs):
 
 @pytest.mark.parametrize(("story", "alerts"), [("f0 f1 f2 f3 s61", [(3, 1)]), ("f1 f2 n3 f4 s5", [])])
 def test_success_after_failures(spark, story, alerts):
-    assert bag(patterns.successes_after_failures(logins(spark, story)).select("failures", "first_fail_time")) == bag(alerts)
+    found = patterns.successes_after_failures(logins(spark, story))
+    assert bag(found.select("failures", "first_fail_time")) == bag(alerts)
 
 
 def test_the_deadline_itself_is_too_late(spark):
     pays = [(1, "pay", "t", 0), (2, "pay", "t", 899), (3, "pay", "t", 900), (5, "pay", "t", 7)]
     log = log_frame(spark, ORDERS, pays + [(order, "create", "", 0) for order in (1, 2, 3, 4)])
-    assert bag(status.creates_with_pay(log).select("order_id", "pay_time")) == bag([(1, 0), (2, 899), (3, None), (4, None)])
+    creates = status.creates_with_pay(log).select("order_id", "pay_time")
+    assert bag(creates) == bag([(1, 0), (2, 899), (3, None), (4, None)])
     assert bag(status.with_status(status.order_times(log), 900).select("order_id", "status")) == bag(
         [(1, "paid"), (2, "paid"), (3, "paid_late"), (4, "timed_out"), (5, "pay_without_create")]
     )

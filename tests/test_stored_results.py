@@ -18,7 +18,8 @@ pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
 def test_count_table_takes_loads_in_any_order_and_twice(spark, tmp_path):
-    log = log_frame(spark, BEHAVIOR, [(user, 5, 1, "pv", time) for user, time in [(1, 0), (2, 0), (None, 90_000), (1, 9)]])
+    visits = [(1, 0), (2, 0), (None, 90_000), (1, 9)]
+    log = log_frame(spark, BEHAVIOR, [(user, 5, 1, "pv", time) for user, time in visits])
     upsert_window_counts(log.where("seq >= 2"), str(tmp_path))
     with interrupted_before("counts"):
         upsert_window_counts(log.where("seq < 2"), str(tmp_path))
@@ -71,7 +72,8 @@ def test_files_load_whole_and_once_even_if_more_arrive_during_an_interruption(sp
 
 
 def test_the_archive_holds_redelivered_messages_once(spark, tmp_path):
-    old, untimed, twin, new = (1, "u", "CLICK", "c", 0), (2, None, None, None, None), (3, "u", "CLICK", "c", 0), (4, "u", "CLICK", "c", 10**12)
+    old, twin, new = (1, "u", "CLICK", "c", 0), (3, "u", "CLICK", "c", 0), (4, "u", "CLICK", "c", 10**12)
+    untimed = (2, None, None, None, None)
     for deliveries in ([old, old, untimed, new], [twin, old, untimed], []):
         deliver(tmp_path / "in", MARKETING, deliveries)
         archive_marketing_stream(spark, str(tmp_path / "in"), str(tmp_path))

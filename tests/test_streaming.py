@@ -107,7 +107,8 @@ def test_a_stop_between_two_writes_neither_loses_nor_doubles(feed, mode, table):
 
 def test_reconciliation_waits_for_the_slower_stream(spark, tmp_path):
     def step():
-        return run(spark, ReconciliationJob(), [tmp_path / "orders", tmp_path / "receipts"], tmp_path / "out", mode="live")
+        inputs = [tmp_path / "orders", tmp_path / "receipts"]
+        return run(spark, ReconciliationJob(), inputs, tmp_path / "out", mode="live")
 
     deliver(tmp_path / "orders", ORDERS, numbered([(1, "pay", "a", 100), (2, "pay", "b", 100), (3, "pay", "c", 9_000)]))
     deliver(tmp_path / "receipts", RECEIPTS, [(0, "x", "card", 50)])
@@ -149,7 +150,8 @@ def test_a_wall_clock_replay_counts_all_history_as_one_day(spark, data_dir):
 def test_line_order_breaks_ties_in_csv_input(spark, tmp_path, mode):
     for lines in (["1,a,fail,5", "1,a,success,5"], ["1,a,fail,5", "1,a,fail,6", "2,a,fail,99"]):
         deliver_lines(tmp_path / "in", *lines)
-        outputs = run(spark, ConsecutiveFailuresJob(), [tmp_path / "in"], tmp_path / "out", mode=mode, input_format="csv")
+        options = {"mode": mode, "input_format": "csv"}
+        outputs = run(spark, ConsecutiveFailuresJob(), [tmp_path / "in"], tmp_path / "out", **options)
     assert bag(outputs["warnings"]) == bag([(2, 1, 5, 6, "login fail")])
 
 

@@ -67,7 +67,7 @@ def test_only_own_snapshots_are_dropped(spark, table, rows, tmp_path):
     Table(spark, str(tmp_path)).replace(rows(("earlier run", 0)))
     for number in range(1, 4):
         table.replace(rows(("a", number)))
-        table.drop_own_old_snapshots(keep=2)
+        table.drop_own_superseded(before=number)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["snapshot=0", "snapshot=2", "snapshot=3"]
 
 
