@@ -20,6 +20,32 @@ from eventlens.storage.tables import Table
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.runner import JobRun, RunOptions
 
+# Options that several commands share. A command's own are explained in its description.
+_OPTION_HELP = {
+    "mode": "replay streams stored logs and drops nothing, live applies the lateness limit, batch does not stream",
+    "input_format": "typed Parquet, headerless CSV files, or a Parquet table of raw lines",
+    "quarantine": "set malformed lines aside instead of failing",
+    "files_per_batch": "the most files in one micro-batch",
+    "interval": "keep running, with this many seconds between micro-batches",
+    "drain": "the live input is finished: close all windows and waits, for good",
+    "lateness": "seconds to wait for stragglers",
+    "allowed_lateness": "seconds for which stragglers still correct a closed window",
+    "size": "window length in seconds",
+    "slide": "seconds between window starts",
+    "top": "places in a ranking",
+    "keys": "columns to count by",
+    "limit": "clicks allowed per day",
+    "grace": "clicks beyond the limit that do not yet cause a warning",
+    "span": "seconds that a burst lasts after its first failure",
+    "within": "the time limit in seconds",
+    "timeout": "seconds in which an order must be paid",
+    "early": "seconds that a receipt may precede its payment",
+    "late": "seconds that a receipt may follow its payment",
+    "gateway_users": "addresses with more accounts than this are public and ignored",
+    "precision": "base-2 logarithm of the sketch size",
+    "size_log2": "base-2 logarithm of the bitmap size",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Streams started with ``--interval`` run until they fail or are stopped."""
@@ -117,7 +143,8 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         if parameter.default is parameter.empty:
             details["required"] = True
         else:
-            details |= {"default": parameter.default, "help": "default: %(default)s"}
+            explanation = f"{_OPTION_HELP.get(parameter.name, '')} (default: %(default)s)"
+            details |= {"default": parameter.default, "help": explanation}
         command.add_argument(_flag(parameter.name), **details)
 
 

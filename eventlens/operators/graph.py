@@ -26,8 +26,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     stars = with_group_totals(memberships, ["group"], low=F.min("member"))
     links = stars.where(F.col("member") != F.col("low")).select(F.col("member").alias("high"), "low")
     while True:
-        contracted = links.hint("rebalance", "high").mapInArrow(graph_steps.contract_links, "high long, low long")
-        links = materialize(contracted.distinct())
+        # Sorted, so that a repeated task contracts the same portions as the attempt that it replaces.
+        shares = links.hint("rebalance", "high").sortWithinPartitions("high", "low")
+        links = materialize(shares.mapInArrow(graph_steps.contract_links, "high long, low long").distinct())
         if _only_stars(links):
             break
         links = _small_star(_large_star(links))

@@ -2,20 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlens.session import shuffle_width
 
 _SALTS_PER_TASK = 4
+_MOST_SALTS = 1024
 
 
 def salt(rows: DataFrame) -> Column:
     """A bucket number from the row's content, so a retried task gives every row the same one again."""
-    buckets = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    buckets = min(_SALTS_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SALTS)
     return F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)).cast("int")
 
 
+def group_in_parts(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by ``keys`` and by a share of the input tasks, for aggregates that are merged again per key.
+
+    Every task ships one sketch per key. With few keys and large sketches, merging them in a single step
+    would send the sketches of all tasks to one.
+    """
+    return rows.withColumn("_part", F.spark_partition_id() % _MOST_SALTS).groupBy(*keys, "_part")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` without one task per group.
 

@@ -12,7 +12,7 @@ from eventlens.operators.windows import Sliding, sliding_counts
 from eventlens.plans.ads.screening import DAILY_LIMIT, PER_AD, as_warnings, click_warnings, warning_text
 from eventlens.sources.logs import AD_CLICKS
 from eventlens.storage.scratch import materialize
-from eventlens.streaming.job import StreamJob
+from eventlens.streaming.job import RunningTotalJob
 from eventlens.streaming.outputs import MicroBatch, Outputs
 from eventlens.streaming.sequences import SettledEventsJob
 from eventlens.streaming.sliding import SlidingCountJob, counts_from_panes
@@ -143,7 +143,7 @@ class ScreenedClicksJob(CleanClicksJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class WallClockLimitJob(StreamJob):
+class WallClockLimitJob(RunningTotalJob):
     """Warn about users who pass the click limit within one wall-clock UTC day, whatever their clicks' times.
 
     A script cannot dodge this check by forging times, but a replay counts all history as today's.
@@ -152,8 +152,6 @@ class WallClockLimitJob(StreamJob):
 
     logs = (AD_CLICKS,)
     outputs = ("blacklist",)
-    live_output_mode = "update"
-    replay_output_mode = "update"
 
     keys: tuple[str, ...] = PER_AD
     limit: int = DAILY_LIMIT

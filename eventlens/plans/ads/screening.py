@@ -12,9 +12,12 @@ DAILY_LIMIT = 100
 PER_AD = ("user_id", "ad_id")
 PER_USER = ("user_id",)
 
+# The warning text that consumers expect.
+LIMIT_MESSAGE = "Click over %d times today."
+
 
 def warning_text(limit: int) -> Column:
-    return F.lit(f"Click over {limit} times today.").alias("msg")
+    return F.lit(LIMIT_MESSAGE % limit).alias("msg")
 
 
 def as_warnings(clicks: DataFrame, keys: tuple[str, ...], limit: int) -> DataFrame:

@@ -12,6 +12,10 @@ from eventlens.streaming.job import StreamJob
 from eventlens.streaming.outputs import Carry, Outputs
 from eventlens.streaming.sequences import DECIDED_AT, SequenceJob
 
+# The warning texts that consumers expect.
+BURST_MESSAGE = "login fail in %ds for %d times"
+PAIR_MESSAGE = "login fail"
+
 
 @dataclass(frozen=True, kw_only=True)
 class _LoginPatternJob(SequenceJob):
@@ -34,7 +38,7 @@ class FailureBurstsJob(_LoginPatternJob):
         return self.span
 
     def decide(self, events: DataFrame) -> DataFrame:
-        text = F.format_string(f"login fail in {self.span}s for %d times", "failures")
+        text = F.format_string(BURST_MESSAGE, F.lit(self.span), "failures")
         bursts = patterns.failure_bursts(events, self.span, self.min_failures)
         return bursts.withColumns({"warning_msg": text, DECIDED_AT: F.col("first_fail_time") + self.span})
 
@@ -60,13 +64,15 @@ class ConsecutiveFailuresJob(_LoginPatternJob):
 
     def decide(self, events: DataFrame) -> DataFrame:
         pairs = patterns.failure_pairs(events, within=self.within)
-        return pairs.withColumns({"warning_msg": F.lit("login fail"), DECIDED_AT: F.col("last_fail_time")})
+        return pairs.withColumns({"warning_msg": F.lit(PAIR_MESSAGE), DECIDED_AT: F.col("last_fail_time")})
 
 
 @dataclass(frozen=True, kw_only=True)
 class SuccessAfterFailuresJob(_LoginPatternJob):
     """Warn when a run of failed logins ends in a success, a sign that the password was guessed."""
 
+    subject = ("user_id",)
+
     within: int = MINUTE
     min_failures: int = 3
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.functions.epoch import HOUR, floor_div, window_end_ms
-from eventlens.operators.salting import with_group_totals
+from eventlens.operators.salting import group_in_parts, with_group_totals
 from eventlens.operators.scan import OrderedScan, total
 from eventlens.storage.scratch import materialize
 
@@ -59,11 +59,9 @@ def approx_channel_overlap(marketing_log: DataFrame, *, precision: int = 15) ->
     A sketch keeps ``2 ** precision`` hashes; by default the standard error is 0.6% of the combined
     audience. Only sketches meet, once for each row of the result; users are never paired.
     """
-    audiences = materialize(
-        marketing_log.where(filled("channel") & (F.col("user_id") != "") & ~_did(UNINSTALL))
-        .groupBy("channel")
-        .agg(F.theta_sketch_agg("user_id", precision).alias("audience"))
-    )
+    reached = marketing_log.where(filled("channel") & (F.col("user_id") != "") & ~_did(UNINSTALL))
+    parts = group_in_parts(reached, "channel").agg(F.theta_sketch_agg("user_id", precision).alias("audience"))
+    audiences = materialize(parts.groupBy("channel").agg(F.theta_union_agg("audience", precision).alias("audience")))
     numbered = OrderedScan(audiences, [], ["channel"]).preceding(place=total(F.lit(1))).rows
     earlier = numbered.toDF("channel_a", "audience_a", "place")
     later = (

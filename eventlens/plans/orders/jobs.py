@@ -12,6 +12,10 @@ from eventlens.storage.scratch import materialize
 from eventlens.streaming.outputs import MicroBatch, Outputs
 from eventlens.streaming.sequences import DECIDED_AT, SequenceJob, SettledEventsJob
 
+# The messages that consumers expect, spelling included. A timeout names its deadline in epoch milliseconds.
+PAID_MESSAGE = "payed success"
+TIMEOUT_MESSAGE = "time out %d"
+
 _ANNOUNCED = "checkpoint/announced"
 
 
@@ -21,6 +25,7 @@ class OrderTimeoutJob(SequenceJob):
 
     logs = (ORDERS,)
     outputs = ("paid", "timed_out")
+    subject = ("order_id",)
 
     timeout: int = status.TIMEOUT
 
@@ -33,10 +38,10 @@ class OrderTimeoutJob(SequenceJob):
 
     def decide(self, events: DataFrame) -> DataFrame:
         created, paid = F.col("create_time"), F.col("pay_time")
-        timed_out = F.format_string("time out %d", (created + self.timeout) * 1000)
+        timed_out = F.format_string(TIMEOUT_MESSAGE, (created + self.timeout) * 1000)
         return status.creates_with_pay(events, timeout=self.timeout).withColumns(
             {
-                "result_msg": F.when(paid.isNotNull(), "payed success").otherwise(timed_out),
+                "result_msg": F.when(paid.isNotNull(), PAID_MESSAGE).otherwise(timed_out),
                 DECIDED_AT: F.coalesce(paid, created + self.wait),
             }
         )

@@ -46,6 +46,9 @@ class ReconciliationJob(SequenceJob):
         is_receipt = F.col("is_receipt")
         return super().watermarked(events.where(~is_receipt)).unionByName(super().watermarked(events.where(is_receipt)))
 
+    def closing_events(self, blank: DataFrame) -> DataFrame:
+        return blank.withColumn("is_receipt", F.explode(F.lit([False, True])))
+
     def decide(self, events: DataFrame) -> DataFrame:
         paid, received = F.col("pay_time"), F.col("receipt_time")
         certain = (

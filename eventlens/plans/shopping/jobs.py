@@ -46,6 +46,7 @@ class AbandonedCartsJob(SequenceJob):
 
     logs = (BEHAVIOR,)
     outputs = ("abandoned",)
+    subject = ("user_id", "item_id")
 
     lateness: int = MINUTE
     within: int = HOUR

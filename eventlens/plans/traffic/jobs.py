@@ -9,7 +9,7 @@ from eventlens.functions.epoch import HOUR
 from eventlens.functions.offsets import BITMAP_SIZE_LOG2, OFFSET_BASE, bitmap_offset
 from eventlens.plans.activity import views
 from eventlens.sources.logs import BEHAVIOR
-from eventlens.streaming.job import StreamJob
+from eventlens.streaming.job import RunningTotalJob, StreamJob
 from eventlens.streaming.outputs import MicroBatch, Outputs
 
 
@@ -60,16 +60,13 @@ class UniqueVisitorsJob(_HourlyJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class BitmapVisitorsJob(_HourlyJob):
+class BitmapVisitorsJob(_HourlyJob, RunningTotalJob):
     """Keep a table of hourly visitor counts current while the hours are still open.
 
     Users are counted by their offset in a bitmap, so the state holds no ids and cannot outgrow the
     bitmap. Only the set bits are stored. Users who share an offset count once.
     """
 
-    live_output_mode = "update"
-    replay_output_mode = "update"
-
     size_log2: int = BITMAP_SIZE_LOG2
     base: int = OFFSET_BASE
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import HOUR, floor_to, utc_date
 from eventlens.operators.bloom import WORDS, BloomLayout
+from eventlens.operators.salting import group_in_parts
 from eventlens.plans.activity import views
 from eventlens.storage.scratch import materialize_measured
 from eventlens.storage.tables import Table
@@ -77,11 +78,14 @@ def approx_hot_items(behavior_log: DataFrame, *, share: float = 0.005, tolerance
     # A sketch that tracks m items errs by less than 3.5 / m of its input.
     tracked = math.ceil(7 / tolerance)
     most_possible = min(math.ceil(1 / (share - tolerance)), tracked)
-    frequent = F.call_function("approx_top_k", F.col("item_id"), F.lit(most_possible), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("item_id"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most_possible))
     return (
-        views(behavior_log, "item_id")
-        .groupBy(utc_date("event_time").alias("view_day"))
-        .agg(F.count("*").alias("day_views"), frequent.alias("frequent"))
+        group_in_parts(views(behavior_log, "item_id"), utc_date("event_time").alias("view_day"))
+        .agg(F.count("*").alias("views"), sketch.alias("sketch"))
+        .groupBy("view_day")
+        .agg(F.sum("views").alias("day_views"), frequent.alias("frequent"))
         .select("view_day", "day_views", F.inline("frequent").alias("item_id", "views_estimate"))
         .where(F.col("views_estimate") >= F.col("day_views") * (share - tolerance / 2))
         .select("view_day", "item_id", "day_views", "views_estimate")

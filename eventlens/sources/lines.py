@@ -40,11 +40,11 @@ def read_log_files(spark: SparkSession, log: Log, path: str) -> DataFrame:
 def number_lines(lines: DataFrame, first_seq: int = 0) -> tuple[DataFrame, int]:
     """Give scanned lines their arrival order ``seq`` and return them with the next free number.
 
-    Files count in order of modification time, then name. Only the line counts of the file pieces
-    are shuffled; a line's number is its piece's offset plus its place in the scan of that piece.
+    Files count in order of modification time, then name. A line's number is the line count of all
+    earlier file pieces plus its place in its own piece, so the lines are not sorted. The places are
+    stored first, because Spark may cut the files differently when it scans them again.
     """
-    place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    placed = lines.withColumn("_place", place_in_task)
+    placed = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
     pieces = placed.groupBy(*_PIECE).agg(F.count("*").alias("_lines"), F.min("_place").alias("_first_place"))
     pieces, line_count = materialize_measured(pieces, F.sum("_lines"))
     offsets = materialize(OrderedScan(pieces, [], _PIECE).preceding(_offset=total("_lines")).rows)

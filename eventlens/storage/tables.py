@@ -72,6 +72,10 @@ class Table:
         parts = [part.select(*schema.names) for part in (snapshot, batches) if part is not None]
         return reduce(DataFrame.unionByName, parts)
 
+    def stream(self, schema: StructType | str) -> DataFrame:
+        """The rows that are appended to the table, as a stream. The table need not exist yet."""
+        return self.spark.readStream.schema(schema).parquet(f"{self.folder.path}/batch=*", recursiveFileLookup=True)
+
     def note(self, before: int | None = None) -> dict:
         """What the writer noted with the newest commit."""
         commits = self._visible(before)
@@ -120,15 +124,19 @@ class Table:
             return
         staging = self.folder / f".writing-{uuid.uuid4().hex}"
         clustered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        clustered.write.partitionBy(*self.partition_by).parquet(staging.path)
         description = {
             "schema": rows.schema.toNullable().jsonValue(),
             "keys": list(keys),
             "partition_by": self.partition_by,
             "note": note or {},
         }
-        (staging / _DESCRIPTION).create_text(json.dumps(description))
-        staging.move_to(target)
+        try:
+            clustered.write.partitionBy(*self.partition_by).parquet(staging.path)
+            (staging / _DESCRIPTION).create_text(json.dumps(description))
+            staging.move_to(target)
+        except Exception:
+            staging.remove()
+            raise
         self._written.add(commit)
 
     def _commits(self) -> list[Commit]:

@@ -1,7 +1,7 @@
 """The shape that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,11 @@ class StreamJob(ABC):
 
     lateness: int = 0
 
+    def __post_init__(self) -> None:
+        for name, value in asdict(self).items():
+            if isinstance(value, int) and value < 0:
+                raise ValueError(f"{name} must not be negative")
+
     @abstractmethod
     def events(self, *logs: DataFrame) -> DataFrame:
         """The rows and columns that matter, with ``event_time`` in epoch seconds."""
@@ -52,6 +57,10 @@ class StreamJob(ABC):
         """Live events with their timestamp and watermark."""
         return with_event_timestamp(events, lateness=self.lateness)
 
+    def closing_events(self, blank: DataFrame) -> DataFrame:
+        """What ends live input, given one ``blank`` event that is later than any real one."""
+        return blank
+
     def publish(self, summary: DataFrame, batch: MicroBatch) -> None:
         """Write what follows from the summary rows that one micro-batch closed or changed."""
         batch.append(self.results(summary))
@@ -59,3 +68,14 @@ class StreamJob(ABC):
     def backfill(self, *logs: DataFrame) -> Outputs:
         """The outputs of a replay, computed from stored logs without a state store."""
         return self.results(self.summarise(self.timed(self.events(*logs))))
+
+
+@dataclass(frozen=True, kw_only=True)
+class RunningTotalJob(StreamJob):
+    """Publishes totals as they change instead of when they are final, in a replay just as on live input."""
+
+    live_output_mode = "update"
+    replay_output_mode = "update"
+
+    def closing_events(self, blank: DataFrame) -> DataFrame:
+        return blank.limit(0)

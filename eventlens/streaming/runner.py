@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.epoch import END_OF_YEAR_9999
 from eventlens.sources.ingest import LineIngest
 from eventlens.sources.lines import parse_lines, read_lines, stream_lines
 from eventlens.sources.logs import RAW_LINES, Log
@@ -32,6 +33,7 @@ class RunOptions:
     ``input_format``: typed ``parquet``, headerless ``csv`` files, or a Parquet table of raw ``lines``.
     ``quarantine``: set malformed lines aside instead of failing the run.
     ``interval``: seconds between micro-batches; without it the job stops once it has caught up.
+    ``drain``: live input is finished, so close all windows and waits after catching up. This is final.
     """
 
     mode: Mode = "replay"
@@ -39,10 +41,13 @@ class RunOptions:
     quarantine: bool = False
     files_per_batch: int | None = None
     interval: int | None = None
+    drain: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in get_args(Mode) or self.input_format not in get_args(InputFormat):
             raise ValueError(f"unknown mode or input format: {self.mode}, {self.input_format}")
+        if self.drain and (self.mode != "live" or self.interval is not None):
+            raise ValueError("only a live job without an interval can be drained")
 
 
 class JobRun:
@@ -72,12 +77,10 @@ class JobRun:
         if self.options.mode == "batch":
             with scratch_scope():
                 self.folder.write(self.job.backfill(*logs), Table.replace)
-            return self
-        events = self.job.events(*logs)
-        timed = self.job.watermarked(events) if self.options.mode == "live" else self.job.timed(events)
-        writer = self.job.summarise(timed).writeStream.outputMode(self._output_mode).foreachBatch(self._handle)
-        writer = writer.option("checkpointLocation", f"{self.folder.checkpoint}/query")
-        self.queries.append(launch(self.spark, writer, self.options.interval))
+        elif self.options.mode == "replay":
+            self._stream(self.job.timed(self.job.events(*logs)))
+        else:
+            self._follow(self.job.events(*logs))
         return self
 
     def stop(self) -> None:
@@ -93,6 +96,23 @@ class JobRun:
     def _output_mode(self) -> str:
         return self.job.live_output_mode if self.options.mode == "live" else self.job.replay_output_mode
 
+    def _follow(self, events: DataFrame) -> None:
+        """Spark has no end of input for watermarks, so the job also watches a table in which draining puts one."""
+        end = self.folder.table("checkpoint/end")
+        if end.exists() and not self.options.drain:
+            raise ValueError(f"{self.folder.path} was drained and would drop all further input; use a new folder")
+        timed = self.job.watermarked(events.unionByName(end.stream(events.schema)))
+        self._stream(timed)
+        if self.options.drain:
+            far_future = self.spark.range(1).select(F.lit(2 * END_OF_YEAR_9999).alias("event_time"))
+            end.append(self.job.closing_events(far_future.to(events.schema.toNullable())), number=0)
+            self._stream(timed)
+
+    def _stream(self, timed: DataFrame) -> None:
+        writer = self.job.summarise(timed).writeStream.outputMode(self._output_mode).foreachBatch(self._handle)
+        writer = writer.option("checkpointLocation", f"{self.folder.checkpoint}/query")
+        self.queries.append(launch(self.spark, writer, self.options.interval))
+
     def _handle(self, summary: DataFrame, batch_id: int) -> None:
         batch = MicroBatch(self.folder, batch_id)
         with scratch_scope():
@@ -128,7 +148,7 @@ class JobRun:
             ingest.load(lines)
             return ingest.records.read()
         self.queries.append(launch(self.spark, ingest.follow(lines), self.options.interval))
-        return log.stream(self.spark, f"{ingest.records.folder.path}/batch=*", recursiveFileLookup=True)
+        return ingest.records.stream(log.schema)
 
     def _check_settings(self) -> None:
         """Stored state means something only under the settings it was built with."""

@@ -18,12 +18,12 @@ _DAMAGE = [
     lambda line: line.rpartition(",")[0] + ",-7",
     lambda line: line.rpartition(",")[0] + ",9223372036854775807",
     lambda line: line.rpartition(",")[0] + ",9223372036854775808",
-    lambda line: line.rpartition(",")[0] + ",٣",
+    lambda line: line.rpartition(",")[0] + ",\u0663",
     lambda line: line + ".0",
     lambda line: line + " ",
     lambda line: line + "\n",
     lambda line: line + ",extra,é",
-    lambda line: "﻿" + line,
+    lambda line: "\ufeff" + line,
     lambda line: "+" + "0" * 30 + line,
 ]
 
@@ -71,7 +71,7 @@ def _activity(dice: _Dice) -> list[tuple]:
 def _marketing(dice: _Dice) -> list[tuple]:
     users = [None, "", *(f"device-{number}" for number in range(40))]
     times = (time and time * 1_000 + dice.choice([0, 1, 999]) for time in (dice.time() for _ in range(150)))
-    behaviors, channels = ("BROWSE", "CLICK", "PURCHASE", "UNINSTALL"), ("store", "feed", "\U0001f6d2", "～")
+    behaviors, channels = ("BROWSE", "CLICK", "PURCHASE", "UNINSTALL"), ("store", "feed", "\U0001f6d2", "\uff5e")
     return [(dice.key(users, "hidden"), dice.word(*behaviors), dice.word(*channels), time) for time in times]
 
 

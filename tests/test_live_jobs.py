@@ -1,5 +1,6 @@
 """On live input that is late only within the limit, every job ends with its batch result, across a restart."""
 
+import math
 import random
 from dataclasses import replace
 from unittest import mock
@@ -14,17 +15,8 @@ from tests import awkward
 from tests.support import bag, deliver, frame, worked_ahead
 
 LATENESS = 3
-LONG_AFTER = 2_000_000_000
 # Micro-batches end in the middle of busy stretches: an hour's end, an attack and a night of scripted clicks.
-BATCH_ENDS = [3_599, 10_801, 86_396, LONG_AFTER + LATENESS]
-CLOSING_ROWS = {
-    "behavior_log": [(-9_001, 1, 1, 1, "pv", LONG_AFTER), (-9_002, 1, 1, 1, "buy", LONG_AFTER)],
-    "marketing_log": [(-9_001, "device", "CLICK", "store", LONG_AFTER * 1_000)],
-    "ad_click_log": [(-9_001, 1, 1, "north", "port", LONG_AFTER)],
-    "login_log": [(-9_001, 1, "a", "fail", LONG_AFTER)],
-    "order_log": [(-9_001, 1, "pay", "closing", LONG_AFTER)],
-    "receipt_log": [(-9_001, "closing", "card", LONG_AFTER)],
-}
+BATCH_ENDS = [3_599, 10_801, 86_396, math.inf]
 JOBS = {name: job() for name, job in STREAM_JOBS.items() if job is not WallClockLimitJob}
 JOBS["warning_only_screening"] = ScreenedClicksJob(keys=PER_USER, grace=1, block=False, slide=600)
 
@@ -43,16 +35,13 @@ def in_batches(log, rows):
 def live_and_batch_outputs(spark, folder, name):
     job = replace(JOBS[name], lateness=LATENESS)
     tables = awkward.tables(seed=2)
-    closed = {log: tables[log.name] + CLOSING_ROWS[log.name] for log in job.logs}
-    for part in (slice(0, 2), slice(2, None)):
-        for log, rows in closed.items():
-            for batch in in_batches(log, rows)[part]:
+    for part, drain in [(slice(0, 2), False), (slice(2, None), True)]:
+        for log in job.logs:
+            for batch in in_batches(log, tables[log.name])[part]:
                 deliver(folder / log.name, log, batch)
         inputs = [folder / log.name for log in job.logs]
-        outputs = run(spark, job, inputs, folder / "out", mode="live", files_per_batch=1)
-
-    counts_open_windows = job.replay_output_mode == "update"
-    logs = (frame(spark, log.schema, closed[log] if counts_open_windows else tables[log.name]) for log in job.logs)
+        outputs = run(spark, job, inputs, folder / "out", mode="live", files_per_batch=1, drain=drain)
+    logs = (frame(spark, log.schema, tables[log.name]) for log in job.logs)
     return contents(outputs), contents(job.backfill(*logs))
 
 

@@ -28,11 +28,11 @@ def feed(spark, tmp_path):
     """Deliver rows to a job with one input, start it, and stop it again when it has caught up."""
     delivered = []
 
-    def step(job, *rows, mode="live"):
+    def step(job, *rows, mode="live", drain=False):
         if rows:
             deliver(tmp_path / "in", job.logs[0], numbered(rows, len(delivered)))
             delivered.extend(rows)
-        return run(spark, job, [tmp_path / "in"], tmp_path / "out", mode=mode)
+        return run(spark, job, [tmp_path / "in"], tmp_path / "out", mode=mode, drain=drain)
 
     return step
 
@@ -47,6 +47,12 @@ def test_a_live_hour_closes_and_then_drops_stragglers(feed):
     assert bag(feed(PageViewsJob(), view(6), view(7200))["counts"]) == bag([(3_600_000, 3), (7_200_000, 1)])
 
 
+def test_draining_closes_open_windows_for_good(feed):
+    assert bag(feed(PageViewsJob(), view(0), drain=True)["counts"]) == bag([(3_600_000, 1)])
+    with pytest.raises(ValueError, match="was drained"):
+        feed(PageViewsJob(), view(3600))
+
+
 def test_a_replay_drops_nothing_and_revises_its_result(feed):
     job = OrderTimeoutJob()
     assert feed(job, (1, "create", "", 0), (2, "create", "", 90_000), mode="replay")["timed_out"].count() == 2
