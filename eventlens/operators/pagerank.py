@@ -31,14 +31,17 @@ def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes:
 
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     base = 1 / max(node_count, 1)
+    # The base is applied after the aggregate, so that all iterations run the same generated code on the edges.
+    own_inflow = F.coalesce("inflow", F.lit(0.0))
+    parts = F.sum(own_inflow * F.col("share")).alias("from_inflow"), F.sum("share").alias("per_base")
     try:
         for _ in range(iterations if node_count else 0):
             senders = inflow.toDF("source", "inflow").hint("broadcast" if few_nodes else "merge")
-            flow = damping * F.sum((F.coalesce("inflow", F.lit(0.0)) + base) * F.col("share"))
-            received = links.join(senders, "source", "left").groupBy("target").agg(flow).toDF("node", "inflow")
-            inflow, flowed = checkpoint_measured(received, F.sum("inflow"))
+            received = links.join(senders, "source", "left").groupBy("target").agg(*parts)
+            flow = damping * (F.col("from_inflow") + base * F.col("per_base"))
+            received, flowed = checkpoint_measured(received, F.sum(flow))
+            inflow = received.select(F.col("target").alias("node"), flow.alias("inflow"))
             base = (1 - flowed) / node_count
     finally:
         links.unpersist()
-    score = F.coalesce("inflow", F.lit(0.0)) + base
-    return nodes.join(inflow, "node", "left").select("node", "weight_in", score.alias("score"))
+    return nodes.join(inflow, "node", "left").select("node", "weight_in", (own_inflow + base).alias("score"))

@@ -13,7 +13,7 @@ from eventlens.storage.scratch import materialize
 
 def late_row_audit(logs: Mapping[Log, DataFrame], limits: tuple[int, ...] = (3, 60)) -> DataFrame:
     """Per log: rows without a time, rows behind the arrival clock, and those behind by each of ``limits`` seconds."""
-    arrivals = union_all(*(_arrivals(log, rows) for log, rows in logs.items()))
+    arrivals = materialize(union_all(*(_arrivals(log, rows) for log, rows in logs.items())))
     lag, copies = F.greatest(F.col("clock") - F.col("time_ms"), F.lit(0)), F.col("copies")
     conditions = {
         "row_count": F.lit(True),
@@ -60,4 +60,4 @@ def _arrivals(log: Log, rows: DataFrame) -> DataFrame:
     timed = rows.select(F.lit(log.name).alias("log_name"), "seq", log.time_ms().alias("time_ms"))
     if not log.redelivers:
         return timed.withColumn("copies", F.lit(1))
-    return materialize(timed.groupBy(*timed.columns).agg(F.count("*").alias("copies")))
+    return timed.groupBy(*timed.columns).agg(F.count("*").alias("copies"))

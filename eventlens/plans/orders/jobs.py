@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans.orders import status
 from eventlens.sources.logs import ORDERS
-from eventlens.storage.scratch import materialize
+from eventlens.storage.scratch import materialize, materialize_measured
 from eventlens.streaming.outputs import MicroBatch, Outputs
 from eventlens.streaming.sequences import DECIDED_AT, SequenceJob, SettledEventsJob
 
@@ -78,8 +78,11 @@ class _OrderLifecycleJob(SettledEventsJob):
     def advance(self, settled: DataFrame, horizon: int, batch: MicroBatch) -> None:
         carry = batch.carry("waiting")
         active = status.order_times(settled)
-        active = active.unionByName(carry.rows(like=active))
-        before = materialize(_earliest(batch.published(_ANNOUNCED, like=active).join(active, "order_id", "left_semi")))
+        id_range = F.struct(F.min("order_id"), F.max("order_id"))
+        active, (lowest, highest) = materialize_measured(active.unionByName(carry.rows(like=active)), id_range)
+        # Where ids rise with time, the range lets the scan skip most of the history.
+        announced = batch.published(_ANNOUNCED, like=active).where(F.col("order_id").between(lowest, highest))
+        before = materialize(_earliest(announced.join(active, "order_id", "left_semi")))
         times = materialize(_earliest(active.unionByName(before)))
         due = F.col("pay_time").isNotNull() | (F.col("create_time") + self.wait <= horizon)
         changed = materialize(times.where(due).subtract(before))
