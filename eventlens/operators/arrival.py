@@ -39,6 +39,7 @@ class ArrivalIndex:
         those if its stored size allows.
         """
         own_period, oldest_open = floor_div("event_time", period), floor_div(F.col("event_time") - grace, period)
+        # An arrival closes all periods before ``oldest_open``. Its own period is listed too, so that it gets a row.
         roles = F.stack(F.lit(2), oldest_open, "seq", own_period, F.lit(None))
         points = self._firsts.select(roles.alias("_period", "seq"))
         points = materialize(points.groupBy("_period").agg(F.min("seq").alias("seq")))

@@ -1,9 +1,14 @@
 """PageRank by power iteration."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.epoch import floor_div
 from eventlens.operators.salting import with_group_totals
+from eventlens.session import shuffle_width
 from eventlens.storage.scratch import checkpoint_measured, materialize, materialize_measured
 
 BROADCAST_NODES = 1_000_000
@@ -16,32 +21,50 @@ def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes:
     A score is what flowed in along edges plus a base that is equal for all nodes. The base holds the
     random jumps and whatever nodes without edges give away, which is exactly what did not flow. Each
     iteration is thus one join and one aggregate, checkpointed to keep the lineage short.
-
-    With at most ``broadcast_nodes`` nodes the scores travel to the edges, which are laid out by target
-    once, and the iterations shuffle nothing. Otherwise both sides are shuffled and Spark splits hubs.
     """
-    links = with_group_totals(materialize(edges), ["source"], weight_out=F.sum("weight"))
-    links = links.withColumn("share", F.col("weight") / F.col("weight_out")).drop("weight_out")
+    links = with_group_totals(materialize(edges), ["source"], weight_out=F.sum("weight"), links_out=F.count("*"))
     links, link_count = materialize_measured(links, F.count("*"))
     ends = links.select(F.stack(F.lit(2), "source", F.lit(0).cast("long"), "target", "weight").alias("node", "weight"))
     nodes, node_count = materialize_measured(ends.groupBy("node").agg(F.sum("weight").alias("weight_in")), F.count("*"))
-    few_nodes = node_count <= broadcast_nodes
-    if few_nodes:
-        links = links.drop("weight").repartition(link_count // _LINKS_PER_TASK + 1, "target").persist()
 
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     base = 1 / max(node_count, 1)
+    own_inflow, share = F.coalesce("inflow", F.lit(0.0)), F.col("weight") / F.col("weight_out")
     # The base is applied after the aggregate, so that all iterations run the same generated code on the edges.
-    own_inflow = F.coalesce("inflow", F.lit(0.0))
-    parts = F.sum(own_inflow * F.col("share")).alias("from_inflow"), F.sum("share").alias("per_base")
-    try:
+    parts = F.sum(own_inflow * share).alias("from_inflow"), F.sum(share).alias("per_base")
+    with _laid_out(links, link_count, few_nodes=node_count <= broadcast_nodes) as links_with:
         for _ in range(iterations if node_count else 0):
-            senders = inflow.toDF("source", "inflow").hint("broadcast" if few_nodes else "merge")
-            received = links.join(senders, "source", "left").groupBy("target").agg(*parts)
+            received = links_with(inflow.withColumnRenamed("node", "source")).groupBy("target").agg(*parts)
             flow = damping * (F.col("from_inflow") + base * F.col("per_base"))
             received, flowed = checkpoint_measured(received, F.sum(flow))
             inflow = received.select(F.col("target").alias("node"), flow.alias("inflow"))
             base = (1 - flowed) / node_count
-    finally:
-        links.unpersist()
     return nodes.join(inflow, "node", "left").select("node", "weight_in", (own_inflow + base).alias("score"))
+
+
+@contextmanager
+def _laid_out(links: DataFrame, link_count: int, few_nodes: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle and cache the links once, and yield a function that joins one row per ``source`` to them.
+
+    Few nodes are broadcast to links laid out by target, so the iterations shuffle nothing. Otherwise the
+    links are laid out by source, those of a hub in several pieces that each get a copy of its row.
+    """
+    width = shuffle_width(links.sparkSession)
+    if few_nodes:
+        placed = links.repartition(min(link_count // _LINKS_PER_TASK + 1, width), "target").persist()
+
+        def join(senders: DataFrame) -> DataFrame:
+            return placed.join(F.broadcast(senders), "source", "left")
+
+    else:
+        cut = links.withColumn("piece", F.pmod(F.xxhash64("target"), floor_div("links_out", _LINKS_PER_TASK) + 1))
+        pieces = materialize(cut.select("source", "piece").distinct())
+        placed = cut.repartition(width, *pieces.columns).persist()
+
+        def join(senders: DataFrame) -> DataFrame:
+            return placed.join(pieces.join(senders, "source").hint("shuffle_hash"), pieces.columns, "left")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()

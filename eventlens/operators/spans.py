@@ -1,55 +1,78 @@
-"""Spans that an event opens and that last a fixed time, whatever joins them."""
+"""Spans that an event opens and that last a fixed time, whatever joins them.
+
+A key's first event opens a span lasting ``length`` more seconds, inclusive, and the first event after
+that span opens the next. Unlike a session, every start thus depends on the one before it.
+
+To follow that chain in parallel, time is cut into blocks. A block first works out which span it would
+leave open for each span that it could inherit. A short pass over a key's blocks picks the real cases,
+and then all blocks find their starts at once. No list is longer than the seconds in a block or the
+blocks in the log's time range, however many events a key has.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.epoch import HOUR, floor_to
+from eventlens.functions.epoch import HOUR, floor_div, floor_to
 
 
-def span_starts(events: DataFrame, keys: Sequence[str], length: int, block: int = HOUR) -> DataFrame:
-    """For each key and distinct ``event_time``, the ``span_start`` of the span that holds it.
-
-    A key's first event opens a span lasting ``length`` more seconds, inclusive, and the first event
-    after that span opens the next. Unlike a session, every start thus depends on the one before it.
-    To follow that chain in parallel, time is cut into blocks. A block first works out which span
-    it leaves open for each span it could inherit; a short pass over a key's blocks picks the real
-    case; then all blocks label their seconds at once. No list is longer than the seconds in a block
-    or the blocks in the log's time range, however many events a key has. Keys must not be null.
-    """
+def with_span_start(events: DataFrame, keys: Sequence[str], length: int, block: int = HOUR) -> DataFrame:
+    """Add the ``span_start`` of the span that holds each event. Keys and ``event_time`` must not be null."""
     if length < 0:
         raise ValueError("the span length must not be negative")
-    block = max(block, length + 1)
+    width = length + 1
+    block = max(block, width)
     seconds = F.sort_array(F.collect_set("event_time")).alias("seconds")
     blocks = events.groupBy(*keys, floor_to("event_time", block).alias("block")).agg(seconds)
 
-    def advance(start: Column, second: Column) -> Column:
-        return F.when(second <= start + length, start).otherwise(second)
+    def note_start(starts: Column, second: Column) -> Column:
+        return F.when(second < F.element_at(starts, -1) + width, starts).otherwise(F.array_append(starts, second))
+
+    start = F.col("span_start")
+    spans = (
+        blocks.join(_inherited_starts(blocks, keys, width, block), [*keys, "block"], "left")
+        .withColumn("span_start", F.explode(F.aggregate("seconds", F.array("inherited"), note_start)))
+        .where(start >= F.col("block"))
+        .withColumn("_bucket", F.explode(F.sequence(floor_div(start, width), floor_div(start + length, width))))
+    )
+    return (
+        events.withColumn("_bucket", floor_div("event_time", width))
+        .join(spans.select(*keys, "_bucket", start), [*keys, "_bucket"])
+        .where(F.col("event_time").between(start, start + length))
+        .select(*events.columns, start)
+    )
+
 
-    # A start this early reaches no second of the block, so it also stands for "nothing inherited".
-    expired = F.col("block") - length - 1
-    inheritable = F.sequence(expired, F.col("block") - 1)
-    outcomes = F.transform(inheritable, lambda start: F.aggregate("seconds", start, advance))
-    link = F.struct("block", expired.alias("expired"), outcomes.alias("outcomes"))
-    reaching_on = blocks.where(F.element_at("seconds", -1) + length >= F.col("block") + block)
+def _inherited_starts(blocks: DataFrame, keys: Sequence[str], width: int, block: int) -> DataFrame:
+    """For each block that a span might reach into, the start of the last span before it."""
+    reaching_on = blocks.where(F.element_at("seconds", -1) + width > F.col("block") + block)
+    link = F.struct("block", _last_start_by_inheritance(width, block).alias("outcomes"))
     chains = reaching_on.groupBy(*keys).agg(F.sort_array(F.collect_list(link)).alias("chain"))
 
-    def hand_on(start: Column, link: Column) -> Column:
-        return F.get(link["outcomes"], F.greatest(start - link["expired"], F.lit(0)).cast("int"))
+    def hand_on(handed: Column, link: Column) -> Column:
+        covered = F.greatest(F.element_at(handed, -1) + width - link["block"], F.lit(0))
+        return F.array_append(handed, F.get(link["outcomes"], covered.cast("int")))
 
-    handed = _fold_steps(chains, keys, "chain", F.lit(None).cast("long"), hand_on)
-    inherited = handed.select(*keys, (F.col("item.block") + block).alias("block"), F.col("state").alias("inherited"))
-    labelled = _fold_steps(
-        blocks.join(inherited, [*keys, "block"], "left"), keys, "seconds", F.coalesce("inherited", expired), advance
-    )
-    return labelled.select(*keys, F.col("item").alias("event_time"), F.col("state").alias("span_start"))
+    handed = F.slice(F.aggregate("chain", F.array(F.lit(None).cast("long")), hand_on), 2, F.size("chain"))
+    pairs = F.arrays_zip(F.col("chain.block").alias("block"), handed.alias("inherited"))
+    return chains.select(*keys, F.inline(pairs)).withColumn("block", F.col("block") + block)
 
 
-def _fold_steps(rows: DataFrame, keys: Sequence[str], items: str, initial: Column, step) -> DataFrame:
-    """Fold an array from the left and return one row per ``item`` with the ``state`` after it."""
-    states = F.aggregate(
-        items, F.array(initial), lambda done, item: F.array_append(done, step(F.element_at(done, -1), item))
-    )
-    paired = F.arrays_zip(F.col(items).alias("item"), F.slice(states, 2, F.size(items)).alias("state"))
-    return rows.select(*keys, F.inline(paired))
+def _last_start_by_inheritance(width: int, block: int) -> Column:
+    """A block's last span start if an inherited span covers its first 0, 1, ... ``width - 1`` seconds."""
+    begin = F.col("block")
+
+    def since_previous(second: Column, place: Column) -> Column:
+        return F.array_repeat(second, (second - F.coalesce(F.get("seconds", place - 1), begin - 1)).cast("int"))
+
+    def follow_all(next_event: Column) -> Column:
+        def jump(start: Column, _: Column) -> Column:
+            return F.coalesce(F.get(next_event, (start + width - begin).cast("int")), start)
+
+        jumps = F.sequence(F.lit(0), F.lit(block // width))
+        return F.transform(F.sequence(begin - width, begin - 1), lambda start: F.aggregate(jumps, start, jump))
+
+    # For every second of the block, the first event from then on. Passing it as an argument builds it only once.
+    next_event = F.flatten(F.transform("seconds", since_previous))
+    return F.transform(F.array(next_event), follow_all)[0]

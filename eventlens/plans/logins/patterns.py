@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import filled
 from eventlens.functions.epoch import MINUTE, utc_date
 from eventlens.operators.scan import OrderedScan, nearest
-from eventlens.operators.spans import span_starts
+from eventlens.operators.spans import with_span_start
 from eventlens.storage.scratch import materialize
 from eventlens.storage.tables import Table
 
@@ -66,9 +66,9 @@ def failures_in_bursts(login_log: DataFrame, span: int) -> DataFrame:
     failures = _failures_with_ending(login_log, "event_time")
     run_end = F.coalesce("ending.event_time", F.lit(_NEVER))
     failures = materialize(failures.select(*login_log.columns, run_end.alias("run_end")))
-    spans = span_starts(failures, _RUN, span).where(F.col("span_start") + span < F.col("run_end"))
-    opened = F.col("span_start").alias("first_fail_time")
-    return failures.join(spans, [*_RUN, "event_time"]).select(*login_log.columns, opened)
+    opened = F.col("span_start")
+    uncancelled = with_span_start(failures, _RUN, span).where(opened + span < F.col("run_end"))
+    return uncancelled.select(*login_log.columns, opened.alias("first_fail_time"))
 
 
 def failure_bursts(login_log: DataFrame, span: int, min_failures: int, *extras: Column) -> DataFrame:

@@ -10,6 +10,8 @@ from eventlens.operators.windows import with_event_timestamp
 from eventlens.sources.logs import Log
 from eventlens.streaming.outputs import MicroBatch, Outputs
 
+_POSITIVE_PARAMETERS = {"size", "slide", "top", "timeout", "within"}
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
@@ -34,8 +36,9 @@ class StreamJob(ABC):
 
     def __post_init__(self) -> None:
         for name, value in asdict(self).items():
-            if isinstance(value, int) and value < 0:
-                raise ValueError(f"{name} must not be negative")
+            least = 1 if name in _POSITIVE_PARAMETERS else 0
+            if isinstance(value, int) and value < least:
+                raise ValueError(f"{name} must be at least {least}")
 
     @abstractmethod
     def events(self, *logs: DataFrame) -> DataFrame:

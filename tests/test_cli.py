@@ -1,8 +1,10 @@
+import inspect
+
 import pytest
 
 from eventlens.catalog import BATCH_JOBS, STREAM_JOBS
 from eventlens.cli import build_parser, main
-from eventlens.sources.logs import AD_CLICKS
+from eventlens.sources.logs import AD_CLICKS, DATASETS
 from eventlens.storage.tables import read_table
 from tests.support import bag, deliver, deliver_lines, numbered
 
@@ -17,6 +19,18 @@ def test_every_command_describes_itself(capsys):
         assert "--output PATH" in capsys.readouterr().out
 
 
+def test_batch_jobs_name_their_inputs_after_known_tables():
+    for function in BATCH_JOBS.values():
+        assert set(inspect.getfullargspec(function).args) <= {*DATASETS, "events", "output"}
+
+
+@pytest.mark.parametrize("options", ["--lateness -1", "--drain", "--slide 0"])
+def test_senseless_parameters_are_refused_before_anything_is_written(tmp_path, options):
+    with pytest.raises(ValueError):
+        main(f"hot_items_job --input {tmp_path} --output {tmp_path}/out {options}".split())
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_stream_job_with_two_inputs_and_parameters(tmp_path, capsys):
     deliver_lines(tmp_path / "orders", "1,create,,90", "1,pay,abc123,100")
     deliver_lines(tmp_path / "receipts", "abc123,card,130")
@@ -30,6 +44,8 @@ def test_a_batch_result_is_published_as_a_table(spark, tmp_path):
     deliver(tmp_path / "in", AD_CLICKS, numbered([(1, ad, "north", "port", 5) for ad in (7, 8)]))
     main(f"screened_clicks --input {tmp_path}/in --output {tmp_path}/out --keys user_id --limit 1".split())
     assert bag(read_table(spark, f"{tmp_path}/out").select("ad_id")) == bag([(7,)])
+    main(f"export --input {tmp_path}/out --output {tmp_path}/export --sink json --label clean".split())
+    assert bag(spark.read.json(f"{tmp_path}/export").select("label", "ad_id")) == bag([("clean", 7)])
 
 
 def test_a_batch_job_reads_csv_and_writes_its_own_tables(spark, tmp_path):

@@ -15,7 +15,7 @@ from eventlens.operators.pagerank import pagerank
 from eventlens.operators.ranking import top_n
 from eventlens.operators.salting import with_group_totals
 from eventlens.operators.scan import OrderedScan, greatest, least, nearest, total
-from eventlens.operators.spans import span_starts
+from eventlens.operators.spans import with_span_start
 from eventlens.operators.windows import Sliding, sliding_counts, sliding_distinct, tumbling_counts
 from tests import brute_force
 from tests.support import bag, frame
@@ -138,15 +138,16 @@ def test_joins_in_time(spark, gap):
     assert matches(asof.all_matches) == bag((seq, other) for seq, others in close.items() for other in others)
 
 
-@pytest.mark.parametrize(("length", "block"), [(0, 5), (2, 5), (7, 1), (7, 3600)])
+@pytest.mark.parametrize(("length", "block"), [(0, 5), (2, 5), (2, 9), (4, 23), (7, 1), (7, 3600)])
 def test_spans_chain_across_blocks(spark, length, block):
     rows = [row for row in some_rows(500) if row[1]]
     expected, open_since = [], {}
-    for key, time in sorted({(row[1], row[3]) for row in rows}):
+    for key, time in sorted((row[1], row[3]) for row in rows):
         if key not in open_since or time > open_since[key] + length:
             open_since[key] = time
         expected.append((key, time, open_since[key]))
-    assert bag(span_starts(frame(spark, SCHEMA, rows), ["key"], length, block)) == bag(expected)
+    spans = with_span_start(frame(spark, SCHEMA, rows), ["key"], length, block)
+    assert bag(spans.select("key", "event_time", "span_start")) == bag(expected)
 
 
 @pytest.mark.parametrize("grace", [0, 3, 25])
@@ -203,7 +204,8 @@ def test_spread_labels_are_the_shortest(groups, sources):
 
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 10])
-def test_pagerank_with_and_without_broadcast(spark, broadcast_nodes):
+def test_pagerank_with_and_without_broadcast(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr("eventlens.operators.pagerank._LINKS_PER_TASK", 1)
     edges = frame(spark, "source bigint, target bigint, weight bigint", [(1, 2, 3), (1, 3, 1), (2, 3, 1)])
     ranks = sorted(pagerank(edges, damping=0.5, iterations=2, broadcast_nodes=broadcast_nodes).collect())
     assert [row[:2] for row in ranks] == [(1, 0), (2, 3), (3, 2)]

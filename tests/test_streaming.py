@@ -15,6 +15,7 @@ from eventlens.plans.orders.jobs import OrderNoticesJob, OrderTimeoutJob
 from eventlens.plans.payments.jobs import ReconciliationJob
 from eventlens.plans.traffic.jobs import BitmapVisitorsJob, HourlyTrafficJob, PageViewsJob
 from eventlens.sources.logs import BEHAVIOR, ORDERS, RECEIPTS
+from eventlens.storage.sinks import publish
 from eventlens.storage.tables import read_table
 from eventlens.streaming.engine import launch
 from eventlens.streaming.runner import JobRun, RunOptions, run
@@ -199,6 +200,12 @@ def test_state_is_not_reused_under_other_settings(feed):
             feed(job, mode=mode)
 
 
+def test_results_without_their_checkpoint_are_not_continued(spark, feed, tmp_path):
+    publish(spark.range(1), f"{tmp_path}/out/counts")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        feed(PageViewsJob(), view(0))
+
+
 @pytest.mark.parametrize("lateness", [None, 5])
 @pytest.mark.parametrize(("count", "windows"), [(tumbling_counts, 60), (sliding_counts, Sliding(60, 14))])
 def test_window_counts_accept_streams(spark, tmp_path, count, windows, lateness):
