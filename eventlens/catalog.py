@@ -15,7 +15,7 @@ from eventlens.plans.marketing import channels
 from eventlens.plans.marketing import jobs as marketing_jobs
 from eventlens.plans.orders import reports, status
 from eventlens.plans.orders import jobs as order_jobs
-from eventlens.plans.payments import audit, matching
+from eventlens.plans.payments import audit, delays, matching
 from eventlens.plans.payments import jobs as payment_jobs
 from eventlens.plans.risk import accounts, alerts
 from eventlens.plans.shopping import cart_model, journeys, recommendations, segments
@@ -69,6 +69,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "sliding_unique_visitors": visitors.sliding_unique_visitors,
     "page_views_dropping_late_rows": visitors.page_views_dropping_late_rows,
     "traffic_rollup": visitors.traffic_rollup,
+    "traffic_since_midnight": visitors.traffic_since_midnight,
     "visitor_retention": visitors.visitor_retention,
     "bitmap_size_undercount": visitors.bitmap_size_undercount,
     "upsert_window_counts": count_table.upsert_window_counts,
@@ -78,6 +79,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "category_traffic_forecast": forecast.forecast_category_traffic,
     "purchase_funnel": journeys.purchase_funnel,
     "ad_purchase_attribution": journeys.ad_purchase_attribution,
+    "ad_conversion": journeys.ad_conversion,
     "cart_purchase_model": cart_model.predict_cart_purchases,
     "item_recommendations": recommendations.recommend_items,
     "visitor_segments": segments.segment_visitors,
@@ -102,7 +104,8 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "daily_reconciliation_summary": matching.daily_reconciliation_summary,
     "order_settlement_ledger": audit.update_ledger,
     "duplicate_payments": audit.duplicate_payments,
-    "approx_payment_delay_quantiles": audit.payment_delay_quantiles,
+    "approx_payment_delay_quantiles": delays.delay_quantiles,
+    "provider_slowdowns": delays.provider_slowdowns,
     "routed_alert_feed": alerts.publish_alerts,
     "user_risk_profile": accounts.user_risk_profile,
     "shared_ip_account_rings": accounts.account_rings,

@@ -40,7 +40,6 @@ class ClickWarningsJob(SettledEventsJob):
     logs = (AD_CLICKS,)
     outputs = ("blacklist",)
 
-    lateness: int = 0
     keys: tuple[str, ...] = PER_AD
     limit: int = DAILY_LIMIT
     grace: int = 0

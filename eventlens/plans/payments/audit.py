@@ -7,7 +7,7 @@ from eventlens.functions import filled
 from eventlens.operators.asof import next_match
 from eventlens.operators.salting import with_group_totals
 from eventlens.plans.orders.status import PAY, TIMEOUT, final_status, order_times, type_is
-from eventlens.plans.payments.matching import EARLY, LATE, both_sides, has_transaction
+from eventlens.plans.payments.matching import EARLY, LATE, has_transaction
 from eventlens.storage.scratch import materialize
 from eventlens.storage.tables import Table
 
@@ -54,26 +54,3 @@ def duplicate_payments(order_log: DataFrame) -> DataFrame:
     pairs = with_group_totals(pairs, ["tx_id"], tx_order_count=F.count("*"))
     suspect = pairs.where(F.greatest("order_tx_count", "tx_order_count") > 1)
     return suspect.select("order_id", "tx_id", "order_tx_count", "tx_order_count", "pay_rows", "first_pay_time")
-
-
-def payment_delay_quantiles(
-    order_log: DataFrame, receipt_log: DataFrame, *, percents: tuple[int, ...] = (50, 90, 99), accuracy: int = 10_000
-) -> DataFrame:
-    """Per channel, how long a transaction's first receipt trails its first payment, within ``1 / accuracy`` in rank."""
-    is_receipt = F.col("is_receipt")
-    transactions = (
-        both_sides(order_log, receipt_log.where(has_transaction()))
-        .groupBy("tx_id")
-        .agg(
-            F.min(F.when(is_receipt, F.struct("event_time", "seq", "pay_channel"))).alias("receipt"),
-            F.min(F.when(~is_receipt, F.col("event_time"))).alias("pay_time"),
-        )
-        .where(filled("receipt", "pay_time"))
-    )
-    delays = F.percentile_approx(F.col("receipt.event_time") - F.col("pay_time"), [p / 100 for p in percents], accuracy)
-    return (
-        transactions.groupBy("receipt.pay_channel")
-        .agg(F.count("*").alias("transaction_count"), F.map_from_arrays(F.lit(list(percents)), delays).alias("delays"))
-        .select("*", F.explode("delays").alias("pct", "delay_seconds"))
-        .select("pay_channel", "pct", "transaction_count", "delay_seconds")
-    )

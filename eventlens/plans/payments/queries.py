@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.union import union_all
-from eventlens.plans.payments import audit, matching
+from eventlens.plans.payments import audit, delays, matching
 from eventlens.plans.payments.jobs import ReconciliationJob
 from eventlens.sources.logs import ORDERS, RECEIPTS
 from eventlens.storage.scratch import scratch_folder
@@ -57,7 +57,12 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of receipt delay per payment channel."""
-    return audit.payment_delay_quantiles(*_logs(spark, data_dir))
+    return delays.delay_quantiles(*_logs(spark, data_dir))
+
+
+def provider_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a payment channel's receipts came late far more often than usual."""
+    return delays.provider_slowdowns(*_logs(spark, data_dir))
 
 
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

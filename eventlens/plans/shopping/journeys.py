@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from eventlens.functions import filled
 from eventlens.functions.epoch import HOUR, MINUTE, floor_div
 from eventlens.operators.asof import last_match, next_match
+from eventlens.operators.union import union_all
 from eventlens.plans.activity import BUY, CART, VIEW, actions, did
+from eventlens.plans.ads.screening import DAILY_LIMIT, screened_clicks
+from eventlens.storage.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
 _SHOPPER_AND_ITEM = ["user_id", "item_id"]
@@ -96,3 +99,22 @@ def ad_purchase_attribution(behavior_log: DataFrame, ad_click_log: DataFrame, *,
         F.col("match.ad_id").alias("ad_id"),
         (F.col("event_time") - F.col("match.event_time")).alias("delay_seconds"),
     )
+
+
+def ad_conversion(
+    behavior_log: DataFrame, ad_click_log: DataFrame, *, within: int = HOUR, limit: int = DAILY_LIMIT
+) -> DataFrame:
+    """Per ad, its clicks and the purchases credited to them. Clicks over the daily limit neither count nor earn."""
+    clicks = ad_click_log.where(filled("ad_id")).select("seq", "user_id", "ad_id", "event_time")
+    passed = materialize(screened_clicks(clicks, limit=limit))
+    credited = ad_purchase_attribution(behavior_log, passed, within=within).where(filled("ad_id"))
+    return (
+        union_all(passed.select("ad_id"), credited.select("ad_id", F.col("user_id").alias("buyer")))
+        .groupBy("ad_id")
+        .agg(
+            F.count_if(F.col("buyer").isNull()).alias("click_count"),
+            F.count("buyer").alias("purchases"),
+            F.count_distinct("buyer").alias("buyers"),
+        )
+        .withColumn("purchases_per_click", F.col("purchases") / F.col("click_count"))
+    )

@@ -28,6 +28,11 @@ def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.ad_purchase_attribution(BEHAVIOR.load(spark, data_dir), AD_CLICKS.load(spark, data_dir))
 
 
+def ad_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per click for every ad, after screening."""
+    return journeys.ad_conversion(BEHAVIOR.load(spark, data_dir), AD_CLICKS.load(spark, data_dir))
+
+
 def cart_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's carts with their predicted chance of being bought."""
     return cart_model.predict_cart_purchases(BEHAVIOR.load(spark, data_dir), scratch_folder(spark, "carts"))

@@ -15,6 +15,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import OrderedScan, total
 from eventlens.operators.union import union_all
 from eventlens.plans.activity import views
+from eventlens.session import shuffle_width
 from eventlens.storage.scratch import materialize, materialize_measured
 from eventlens.storage.sinks import publish, publish_all
 
@@ -61,8 +62,11 @@ def contenders(model: TasteModel, history: DataFrame, count: int, blend: float)
     nothing further down can beat those. The shelf of all items covers the categories they never opened.
     """
     last, start = F.col("seen") + count - 1, F.col("start")
-    places = model.tastes.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_AT_ONCE)))).withColumn(
-        "place", F.explode(F.sequence(start, F.least(last, start + _PLACES_AT_ONCE - 1)))
+    places = (
+        model.tastes.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_AT_ONCE))))
+        # Listing the places in portions spreads a crawler that has seen most of the shop.
+        .repartition(shuffle_width(history.sparkSession), "user_id", "start")
+        .withColumn("place", F.explode(F.sequence(start, F.least(last, start + _PLACES_AT_ONCE - 1))))
     )
     own_taste = F.when(F.col("shelf") == _ALL_ITEMS, 0).otherwise(F.col("seen") * F.col("shelf_share"))
     scored = places.join(model.shelves, ["shelf", "place"]).select(

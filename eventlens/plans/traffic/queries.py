@@ -96,6 +96,11 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.traffic_rollup(BEHAVIOR.load(spark, data_dir))
 
 
+def traffic_since_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's views and visitors so far, hour by hour."""
+    return visitors.traffic_since_midnight(BEHAVIOR.load(spark, data_dir))
+
+
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's first-time visitors that returns on each later day."""
     return visitors.visitor_retention(BEHAVIOR.load(spark, data_dir))

@@ -53,18 +53,17 @@ def page_views_dropping_late_rows(behavior_log: DataFrame, *, size: int = HOUR,
     )
 
 
-def traffic_rollup(behavior_log: DataFrame) -> DataFrame:
-    """Views, visitors and first-time visitors per hour, per day and overall.
+def _hours_with_first_visits(behavior_log: DataFrame) -> DataFrame:
+    """Per ``hour``: its views, the users ``present``, and how many are there for the first time that day or ever.
 
-    Flagging each user's first hour of a day and of the log turns all distinct counts into sums.
+    Counting first appearances turns the distinct counts of all longer periods into sums.
     """
     hour, known = F.col("hour"), F.col("user_id").isNotNull()
-    previous = F.lag(hour).over(Window.partitionBy("user_id").orderBy(hour))
-    hours = (
+    return (
         views(behavior_log)
         .groupBy("user_id", floor_to("event_time", HOUR).alias("hour"))
         .agg(F.count("*").alias("views"))
-        .withColumn("previous", previous)
+        .withColumn("previous", F.lag(hour).over(Window.partitionBy("user_id").orderBy(hour)))
         .groupBy(hour)
         .agg(
             F.sum("views").alias("views"),
@@ -74,6 +73,21 @@ def traffic_rollup(behavior_log: DataFrame) -> DataFrame:
         )
     )
 
+
+def traffic_since_midnight(behavior_log: DataFrame) -> DataFrame:
+    """The day's views and exact visitors so far, at the end of each hour that has a view."""
+    so_far = Window.partitionBy(floor_to("hour", DAY)).orderBy("hour")
+    return _hours_with_first_visits(behavior_log).select(
+        window_end_ms("hour"),
+        F.sum("views").over(so_far).alias("views"),
+        F.sum("first_of_day").over(so_far).alias("visitors"),
+    )
+
+
+def traffic_rollup(behavior_log: DataFrame) -> DataFrame:
+    """Views, visitors and first-time visitors per hour, per day and overall."""
+    hours, hour = _hours_with_first_visits(behavior_log), F.col("hour")
+
     def period(grain: str, start: Column, visitors: str) -> Column:
         return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), F.col(visitors).alias("visitors"))
 

@@ -109,6 +109,10 @@ def _orders_and_receipts(dice: _Dice) -> tuple[list[tuple], list[tuple]]:
         for _ in range(dice.choice([0, 1, 1, 2])):
             received = max(0, paid + dice.choice([-6, -4, -3, 0, 5, 6, 500]))
             receipts.append((transaction, dice.word("card", "wallet"), received))
+    for number in range(80):
+        paid, delay = (50_000, 600) if number < 20 else (250_000, 1)
+        orders.append((1_000 + number, "pay", f"bank-{number}", paid))
+        receipts.append((f"bank-{number}", "bank", paid + delay))
     return orders + [(7, "pay", "t1", None)], receipts + [("t1", "card", None)]
 
 
