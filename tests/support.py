@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from unittest import mock
 
@@ -91,7 +92,7 @@ def worked_ahead(work, cases):
     pool = ThreadPoolExecutor(4)
     futures = {case: pool.submit(work, case) for case in cases}
     try:
-        yield lambda case: work(case) if futures[case].cancel() else futures[case].result()
+        yield cache(lambda case: work(case) if futures[case].cancel() else futures[case].result())
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -15,7 +15,28 @@ from eventlens.plans.shopping.recommendations import recommend_items
 from eventlens.plans.traffic.forecast import forecast_category_traffic
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, VERDICTS
 from eventlens.storage.tables import read_table
-from tests.support import bag, frame, log_frame, sql, stored
+from tests.support import bag, frame, log_frame, sql, stored, worked_ahead
+
+MODELS = {
+    "fraud": (score_clickers, [AD_CLICKS, VERDICTS]),
+    "carts": (predict_cart_purchases, [BEHAVIOR]),
+    "forecast": (forecast_category_traffic, [BEHAVIOR]),
+    "recommendations": (recommend_items, [BEHAVIOR]),
+    "segments": (segments.segment_visitors, [BEHAVIOR]),
+}
+
+
+@pytest.fixture(scope="module")
+def trained(spark, shop_dir, awkward_dir, tmp_path_factory):
+    """A model's result rows and output folder for one of the two sets of tables."""
+    folders = {(name, data): str(tmp_path_factory.mktemp(name)) for data in (shop_dir, awkward_dir) for name in MODELS}
+
+    def train(case):
+        job, inputs = MODELS[case[0]]
+        return job(*(table.load(spark, case[1]) for table in inputs), folders[case]).collect(), folders[case]
+
+    with worked_ahead(train, folders) as result:
+        yield lambda name, data_dir: result((name, data_dir))
 
 
 def roc_area(scores, labels):
@@ -38,7 +59,7 @@ def quality(spark, folder):
     return read_table(spark, f"{folder}/quality").first()
 
 
-def test_fraud_labels_and_splits(spark, data_dir, tmp_path):
+def test_fraud_labels_and_splits(trained, data_dir):
     expected = sql(
         data_dir,
         """
@@ -51,14 +72,14 @@ def test_fraud_labels_and_splits(spark, data_dir, tmp_path):
         WHERE user_id IS NOT NULL GROUP BY ALL
         """,
     )
-    rows = score_clickers(AD_CLICKS.load(spark, data_dir), VERDICTS.load(spark, data_dir), str(tmp_path)).collect()
+    rows, _ = trained("fraud", data_dir)
     assert bag(row[:4] for row in rows) == bag(expected)
     assert all(0 <= row.fraud_score <= 1 for row in rows)
 
 
-def test_fraud_scores_on_held_out_users(spark, shop_dir, tmp_path):
+def test_fraud_scores_on_held_out_users(spark, trained, shop_dir, tmp_path):
     clicks, verdicts = AD_CLICKS.load(spark, shop_dir), VERDICTS.load(spark, shop_dir)
-    rows = score_clickers(clicks, verdicts, str(tmp_path)).collect()
+    rows, folder = trained("fraud", shop_dir)
     held_out = [row for row in rows if row.data_split == "test"]
     frauds = [row.label == "fraud" for row in held_out]
     share = mean(row.label == "fraud" for row in rows if row.data_split == "train")
@@ -66,7 +87,7 @@ def test_fraud_scores_on_held_out_users(spark, shop_dir, tmp_path):
     error = mean((row.fraud_score - fraud) ** 2 for row, fraud in zip(held_out, frauds))
     assert area >= roc_area([row.click_count for row in held_out], frauds) - 0.05
     assert error < mean((share - fraud) ** 2 for fraud in frauds)
-    assert quality(spark, tmp_path) == pytest.approx((len(frauds), sum(frauds), error, area), abs=0.01)
+    assert quality(spark, folder) == pytest.approx((len(frauds), sum(frauds), error, area), abs=0.01)
 
     opposite = F.when(F.col("verdict") == "fraud", "genuine").when(F.col("verdict") == "genuine", "fraud")
     flipped = F.when(F.col("user_id").isin([row.user_id for row in held_out]), opposite).otherwise(F.col("verdict"))
@@ -76,8 +97,10 @@ def test_fraud_scores_on_held_out_users(spark, shop_dir, tmp_path):
 
 def test_fraud_scores_without_any_verdict(spark, tmp_path):
     clicks = log_frame(spark, AD_CLICKS, [(1, None, None, None, None), (None, 1, "north", "port", 5)])
+    (tmp_path / "model" / "v1").mkdir(parents=True)
     (row,) = score_clickers(clicks, frame(spark, VERDICTS.schema, []), str(tmp_path)).collect()
     assert row == (1, 1, None, "unlabelled", pytest.approx(0.5))
+    assert sorted(path.name for path in (tmp_path / "model").iterdir()) == ["v1", "v2"]
 
 
 def carts_by_day(data_dir):
@@ -98,10 +121,10 @@ def carts_by_day(data_dir):
     return [row[:-1] for row in rows if row[-1] < midnight], [row[:-1] for row in rows if row[-1] == midnight], midnight
 
 
-def test_cart_predictions_use_nothing_from_their_own_day(spark, data_dir, tmp_path):
+def test_cart_predictions_use_nothing_from_their_own_day(spark, trained, data_dir, tmp_path):
     _, held_out, midnight = carts_by_day(data_dir)
     log = BEHAVIOR.load(spark, data_dir)
-    rows = predict_cart_purchases(log, str(tmp_path)).collect()
+    rows, _ = trained("carts", data_dir)
     assert bag(row[:4] for row in rows) == bag(held_out)
     assert all(0 < row.probability < 1 for row in rows)
 
@@ -109,21 +132,21 @@ def test_cart_predictions_use_nothing_from_their_own_day(spark, data_dir, tmp_pa
     assert {r.cart_seq: r.probability for r in again} == pytest.approx({r.cart_seq: r.probability for r in rows})
 
 
-def test_cart_predictions_beat_the_base_rate(spark, shop_dir, tmp_path):
+def test_cart_predictions_beat_the_base_rate(spark, trained, shop_dir):
     earlier, _, _ = carts_by_day(shop_dir)
-    rows = predict_cart_purchases(BEHAVIOR.load(spark, shop_dir), str(tmp_path)).collect()
+    rows, folder = trained("carts", shop_dir)
     outcomes = [row.bought for row in rows]
     loss = log_loss([row.probability for row in rows], outcomes)
     assert loss < log_loss([mean(cart[-1] for cart in earlier)] * len(rows), outcomes)
-    assert quality(spark, tmp_path).log_loss == pytest.approx(loss)
+    assert quality(spark, folder).log_loss == pytest.approx(loss)
 
 
-def test_forecast_uses_nothing_from_its_own_day(spark, data_dir, tmp_path):
+def test_forecast_uses_nothing_from_its_own_day(spark, trained, data_dir, tmp_path):
     earlier, held_out, midnight = split_views(data_dir, "category_id")
     actual = Counter((view["category_id"], view["event_time"] // 3600 * 3600) for view in held_out)
     grid = {(view["category_id"], midnight + hour * 3600) for view in earlier for hour in range(24)}
     log = BEHAVIOR.load(spark, data_dir)
-    rows = forecast_category_traffic(log, str(tmp_path)).collect()
+    rows, _ = trained("forecast", data_dir)
     assert bag(row[:3] for row in rows) == bag((*cell, actual[cell]) for cell in grid)
     assert all(0 <= row.forecast_views < math.inf for row in rows)
 
@@ -131,14 +154,14 @@ def test_forecast_uses_nothing_from_its_own_day(spark, data_dir, tmp_path):
     assert {r[:2]: r.forecast_views for r in again} == pytest.approx({r[:2]: r.forecast_views for r in rows})
 
 
-def test_forecast_beats_a_flat_one(spark, shop_dir, tmp_path):
+def test_forecast_beats_a_flat_one(spark, trained, shop_dir):
     earlier, _, midnight = split_views(shop_dir, "category_id")
     recent = Counter(view["category_id"] for view in earlier if view["event_time"] >= midnight - 6 * 86_400)
-    rows = forecast_category_traffic(BEHAVIOR.load(spark, shop_dir), str(tmp_path)).collect()
+    rows, folder = trained("forecast", shop_dir)
     error = sum((row.forecast_views - row.actual_views) ** 2 for row in rows)
     flat_error = sum((recent[row.category_id] / 144 - row.actual_views) ** 2 for row in rows)
     assert error < flat_error
-    assert quality(spark, tmp_path) == pytest.approx((error, flat_error))
+    assert quality(spark, folder) == pytest.approx((error, flat_error))
 
 
 def items_seen(page_views):
@@ -148,12 +171,13 @@ def items_seen(page_views):
     return seen
 
 
-def test_recommendations_are_the_exact_best_unseen_items(spark, data_dir, tmp_path):
+def test_recommendations_are_the_exact_best_unseen_items(spark, trained, data_dir):
     seen = items_seen(split_views(data_dir, "user_id", "item_id")[0])
     lists = defaultdict(list)
-    for row in sorted(recommend_items(BEHAVIOR.load(spark, data_dir), str(tmp_path)).collect()):
+    rows, folder = trained("recommendations", data_dir)
+    for row in sorted(rows):
         lists[row.user_id].append(row)
-    home = dict(read_table(spark, f"{tmp_path}/model/shelves").groupBy("item_id").min("shelf").collect())
+    home = dict(read_table(spark, f"{folder}/model/shelves").groupBy("item_id").min("shelf").collect())
     viewers = Counter(item for items in seen.values() for item in items)
     shelf_viewers, all_viewers = Counter(home[item] for item in viewers.elements()), viewers.total()
     assert lists.keys() <= seen.keys()
@@ -167,20 +191,20 @@ def test_recommendations_are_the_exact_best_unseen_items(spark, data_dir, tmp_pa
         assert [scores.pop(row.item_id) for row in lists[user]] == pytest.approx(best)
 
 
-def test_recommendations_beat_the_most_viewed_items(spark, shop_dir, tmp_path):
+def test_recommendations_beat_the_most_viewed_items(spark, trained, shop_dir):
     seen, later = map(items_seen, split_views(shop_dir, "user_id", "item_id")[:2])
     viewers = Counter(item for items in seen.values() for item in items)
     popular = sorted(viewers, key=lambda item: (-viewers[item], item))
     baseline = sum(len(later[user].intersection([i for i in popular if i not in seen[user]][:10])) for user in seen)
-    rows = recommend_items(BEHAVIOR.load(spark, shop_dir), str(tmp_path)).collect()
+    rows, folder = trained("recommendations", shop_dir)
     hits = sum(row.item_id in later[row.user_id] for row in rows)
     assert hits > baseline
-    assert quality(spark, tmp_path) == (hits, baseline)
+    assert quality(spark, folder) == (hits, baseline)
 
 
-def test_segments_are_a_stable_clustering(spark, data_dir, tmp_path):
+def test_segments_are_a_stable_clustering(spark, trained, data_dir):
     log = BEHAVIOR.load(spark, data_dir)
-    rows = segments.segment_visitors(log, str(tmp_path)).collect()
+    rows, folder = trained("segments", data_dir)
     counts = ", ".join(f"count(*) FILTER (behavior = '{behavior}')" for behavior in ("pv", "cart", "fav", "buy"))
     expected = sql(data_dir, f"SELECT user_id, {counts} FROM behavior_log WHERE user_id IS NOT NULL GROUP BY ALL")
     assert bag(row[:5] for row in rows) == bag(expected)
@@ -189,7 +213,7 @@ def test_segments_are_a_stable_clustering(spark, data_dir, tmp_path):
     assert set(assigned) == set(range(5))
     means = np.array([points[assigned == segment].mean(axis=0) for segment in range(5)])
     assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == assigned).mean() >= 0.95
-    saved_centres = read_table(spark, f"{tmp_path}/centres")
+    saved_centres = read_table(spark, f"{folder}/centres")
     assert bag(segments.assign_segments(segments.activity_counts(log), saved_centres)) == bag(rows)
 
 
