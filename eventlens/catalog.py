@@ -83,6 +83,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "cart_purchase_model": cart_model.predict_cart_purchases,
     "item_recommendations": recommendations.recommend_items,
     "visitor_segments": segments.segment_visitors,
+    "apply_segments": segments.apply_segments,
     "channel_activity_share": channels.channel_activity_share,
     "channel_conversion": channels.channel_conversion,
     "approx_channel_overlap": channels.approx_channel_overlap,
@@ -93,6 +94,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "peak_click_hour_by_ad": peaks.peak_click_hour_by_ad,
     "blacklist_table_merge": blacklist.merge_blacklist,
     "click_fraud_classifier": fraud_model.score_clickers,
+    "apply_fraud_model": fraud_model.apply_fraud_model,
     "login_bursts_backfill": patterns.backfill_bursts,
     "login_anomaly_scores": anomalies.login_anomaly_scores,
     "order_timeouts_dropping_late_rows": status.timeouts_dropping_late_rows,

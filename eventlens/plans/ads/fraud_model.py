@@ -60,6 +60,12 @@ def score_clickers(ad_click_log: DataFrame, clicker_reviews: DataFrame, output:
     return scores
 
 
+def apply_fraud_model(ad_click_log: DataFrame, *, model: str) -> DataFrame:
+    """Score the clickers of a newer log with a saved ``model``. It should span as many days as the training log."""
+    scored = logistic.score(click_features(ad_click_log), FEATURES, model, "fraud_score")
+    return scored.select("user_id", "click_count", "fraud_score")
+
+
 def quality_report(scores: DataFrame) -> DataFrame:
     """One row on the held-out users: their number, mean squared error and area under the ROC curve.
 

@@ -9,6 +9,7 @@ from eventlens.functions import filled
 from eventlens.plans.activity import BUY, CART, FAVOUR, VIEW, did
 from eventlens.storage.scratch import materialize, materialize_measured
 from eventlens.storage.sinks import publish
+from eventlens.storage.tables import read_table
 
 _COUNTS = {"views": VIEW, "carts": CART, "favs": FAVOUR, "buys": BUY}
 _SEEDS = range(5)
@@ -53,6 +54,11 @@ def segment_visitors(behavior_log: DataFrame, output: str, *, segments: int = 5)
     return publish(assign_segments(users, centres), f"{output}/segments")
 
 
+def apply_segments(behavior_log: DataFrame, *, centres: str) -> DataFrame:
+    """Put the users of a newer log into the segments of a saved ``centres`` table."""
+    return assign_segments(activity_counts(behavior_log), read_table(behavior_log.sparkSession, centres))
+
+
 def _k_means(points: DataFrame, point_count: int, segments: int) -> list:
     # The parallel seeding can pick too few starting points out of a handful.
     seeding = "k-means||" if point_count > 20 * segments else "random"

@@ -99,11 +99,10 @@ class Table:
 
     def compact(self) -> None:
         """Fold the commits so far into one snapshot, which speeds up reading and changes no row."""
-        newest = self._visible()[-1]
-        description = self._describe(newest)
+        before = self.next_number()
+        rows, description = self.read(before), self._describe(self._visible(before)[-1])
         self.partition_by = description["partition_by"]
-        rows = self.read(before=newest.number + 1)
-        self._commit("snapshot", rows, newest.number, description["keys"], description["note"])
+        self._commit("snapshot", rows, before - 1, description["keys"], description["note"])
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs; a retention policy may delete them."""

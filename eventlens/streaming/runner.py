@@ -8,6 +8,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventlens.functions.epoch import END_OF_YEAR_9999
 from eventlens.sources.ingest import LineIngest
@@ -124,7 +125,11 @@ class JobRun:
             elif not summary.isEmpty():
                 self.job.publish(summary, batch)
             elif batch_id == 0:
-                batch.append(self.job.results(summary))
+                batch.append(self._empty_outputs())
+
+    def _empty_outputs(self) -> Outputs:
+        """Lets readers find the tables, with their columns, before the first result is due."""
+        return self.job.backfill(*(self.spark.range(0).to(StructType.fromDDL(log.schema)) for log in self.job.logs))
 
     def _open(self, log: Log, path: str) -> DataFrame:
         streaming = self.options.mode != "batch"

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans.ads.fraud_model import score_clickers
+from eventlens.plans.ads.fraud_model import apply_fraud_model, score_clickers
 from eventlens.plans.shopping import segments
 from eventlens.plans.shopping.cart_model import predict_cart_purchases
 from eventlens.plans.shopping.recommendations import recommend_items
@@ -95,6 +95,12 @@ def test_fraud_scores_on_held_out_users(spark, trained, shop_dir, tmp_path):
     assert {r.user_id: r.fraud_score for r in again} == pytest.approx({r.user_id: r.fraud_score for r in rows})
 
 
+def test_a_saved_fraud_model_gives_the_same_scores(spark, trained, shop_dir):
+    rows, folder = trained("fraud", shop_dir)
+    again = apply_fraud_model(AD_CLICKS.load(spark, shop_dir), model=f"{folder}/model/v1").collect()
+    assert {r.user_id: r.fraud_score for r in again} == pytest.approx({r.user_id: r.fraud_score for r in rows})
+
+
 def test_fraud_scores_without_any_verdict(spark, tmp_path):
     clicks = log_frame(spark, AD_CLICKS, [(1, None, None, None, None), (None, 1, "north", "port", 5)])
     (tmp_path / "model" / "v1").mkdir(parents=True)
@@ -213,8 +219,7 @@ def test_segments_are_a_stable_clustering(spark, trained, data_dir):
     assert set(assigned) == set(range(5))
     means = np.array([points[assigned == segment].mean(axis=0) for segment in range(5)])
     assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == assigned).mean() >= 0.95
-    saved_centres = read_table(spark, f"{folder}/centres")
-    assert bag(segments.assign_segments(segments.activity_counts(log), saved_centres)) == bag(rows)
+    assert bag(segments.apply_segments(log, centres=f"{folder}/centres")) == bag(rows)
 
 
 def test_fewer_kinds_of_user_than_segments(spark, tmp_path):

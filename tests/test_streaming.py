@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.windows import Sliding, sliding_counts, tumbling_counts
 from eventlens.plans.ads import queries as ads
-from eventlens.plans.ads.jobs import WallClockLimitJob
+from eventlens.plans.ads.jobs import CleanClicksJob, WallClockLimitJob
 from eventlens.plans.items.jobs import CorrectedItemViewsJob, HotItemsJob, RevisedHotItemsJob
 from eventlens.plans.logins.jobs import ConsecutiveFailuresJob
 from eventlens.plans.orders.jobs import OrderNoticesJob, OrderTimeoutJob
 from eventlens.plans.payments.jobs import ReconciliationJob
 from eventlens.plans.traffic.jobs import BitmapVisitorsJob, HourlyTrafficJob, PageViewsJob
-from eventlens.sources.logs import BEHAVIOR, ORDERS, RECEIPTS
+from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, ORDERS, RECEIPTS
 from eventlens.storage.sinks import publish
 from eventlens.storage.tables import read_table
 from eventlens.streaming.engine import launch
@@ -48,6 +48,11 @@ def test_a_live_hour_closes_and_then_drops_stragglers(feed):
     assert bag(feed(PageViewsJob(), view(6), view(7200))["counts"]) == bag([(3_600_000, 3), (7_200_000, 1)])
 
 
+def test_outputs_exist_with_their_columns_before_anything_has_settled(feed):
+    clicks = feed(CleanClicksJob(), (1, 7, "north", "port", 0))["clicks"]
+    assert (dict(clicks.dtypes), clicks.count()) == (AD_CLICKS.columns, 0)
+
+
 def test_draining_closes_open_windows_for_good(feed):
     assert bag(feed(PageViewsJob(), view(0), drain=True)["counts"]) == bag([(3_600_000, 1)])
     with pytest.raises(ValueError, match="was drained"):
