@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the file system that a bare path stands for."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -27,11 +31,7 @@ class Location:
         """The entries of this folder; none if it is missing."""
         if not self.exists():
             return []
-        # Joined on the JVM side, since a call per entry is slow in a folder with thousands of commits.
-        entries = self._system.listStatus(self._path)
-        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

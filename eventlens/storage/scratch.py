@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,7 @@ from eventlens.session import is_local
 from eventlens.storage.files import Location
 
 _scope: ContextVar[list[Location]] = ContextVar("scratch_scope")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -43,9 +45,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), session: Spar
 
     This cuts the lineage and tells Spark the real size, from which it decides whether to broadcast.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    stored = (session or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        Location(table.sparkSession, _folders.pop(table)).remove()
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
