@@ -1,14 +1,32 @@
 """Each corpus operator with its production settings, over the tables ``<name>.parquet`` of one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontamination, mixing, quality, simhash, token_counts, token_store
+from eventlens.llm import (
+    decontamination,
+    language,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    substrings,
+    token_counts,
+    token_store,
+    url_filter,
+)
 from eventlens.storage.scratch import scratch_folder
 
 END_ID = 2
 TOKEN_LIMIT = 1024
 SOURCE_MIX = mixing.Mix(weights=(5, 2, 1), share=1.0, max_copies=3)
+URL_RULES = (
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -34,12 +52,44 @@ def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(documents, quality.fit_references(documents))
 
 
+def redirect_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each page's URL, from the rules or from its aliases."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def string_kernel_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the ``held_out`` quarter."""
+    documents = read(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = language.identify_languages(documents, language.train_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def whole_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and whether it exceeds the context length."""
     counts = token_counts.count_tokens(read(spark, data_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def markov_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, with the number and a digest of those that have a known form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    documents, known = read(spark, data_dir), ("assign", "access", "hex")
+    model = secret_scan.train_randomness_model(secret_scan.bootstrap_samples(documents))
+    return secret_scan.scan_secrets(documents, model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def template_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold an item of the benchmark."""
     return decontamination.find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
@@ -56,3 +106,9 @@ def pareto_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     allocated = mixing.allocate_copies(read(spark, data_dir), SOURCE_MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return allocated.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of what is left."""
+    cleaned = substrings.remove_repeated_passages(read(spark, data_dir), window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
