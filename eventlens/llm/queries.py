@@ -1,5 +1,7 @@
 """Each corpus operator with its production settings, over the tables ``<name>.parquet`` of one folder."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def sql_definition(name: str) -> str:
+    """A result, or its exactly defined columns, restated in plain DuckDB SQL for readers and tests."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
+
+
 def store_and_verify(documents: DataFrame, path: str) -> DataFrame:
     """Write a token store, read it back, and give each document's place, length and CRC-32."""
     token_store.write_token_store(documents, path, end_id=END_ID)

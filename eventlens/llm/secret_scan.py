@@ -6,9 +6,9 @@ A long token is a secret if the first explains it far better than the second. Th
 
 import math
 import string
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,21 +42,25 @@ class RandomnessModel:
         return array_sum(F.transform(_transitions(token), lambda pair: F.get(table, pair)), "double")
 
 
-def train_randomness_model(samples: DataFrame, *, smoothing: float = 1.0) -> RandomnessModel:
-    """Count the transitions in all ``samples`` (``text``, ``is_random``), adding ``smoothing`` to each count.
+def train_randomness_model(samples: DataFrame, *, prior_weight: float = 20.0, noise: float = 0.02) -> RandomnessModel:
+    """Fit both chains to the transitions in all ``samples`` (``text``, ``is_random``).
+
+    What follows a rarely seen character is guessed from the chain's overall frequencies, which weigh as much as
+    ``prior_weight`` observations. A share ``noise`` of transitions is left to chance, so that no single pair decides.
 
     Rows with a null are ignored, and characters outside the `ALPHABET` interrupt a sample. Only the table of counts
     is collected. Without samples both chains are uniform, and no token looks random.
     """
     runs = samples.select("is_random", F.explode(matches(whole_text(), f"{_TOKEN_CHARACTER}+")).alias("run"))
     pairs = runs.select("is_random", F.explode(_transitions(F.col("run"))).alias("pair"))
-    counts = {(is_random, pair): n for is_random, pair, n in pairs.groupBy("is_random", "pair").count().collect()}
+    counts = Counter({(label, pair): n for label, pair, n in pairs.groupBy("is_random", "pair").count().collect()})
     codes, log_ratios = ALPHABET.encode(), [0.0] * _ASCII**2
-    for is_random, first in product((True, False), codes):
-        seen = {second: counts.get((is_random, first * _ASCII + second), 0) + smoothing for second in codes}
-        total = sum(seen.values())
-        for second, n in seen.items():
-            log_ratios[first * _ASCII + second] += math.log2(n / total) * (1 if is_random else -1)
+    for is_random, sign in ((True, 1), (False, -1)):
+        seen = [[counts[is_random, first * _ASCII + second] for second in codes] for first in codes]
+        overall = _shares([sum(column) + 1 for column in zip(*seen)])
+        for first, row in zip(codes, seen):
+            for second, share in zip(codes, _shares([n + prior_weight * usual for n, usual in zip(row, overall)])):
+                log_ratios[first * _ASCII + second] += sign * math.log2((1 - noise) * share + noise / len(codes))
     return RandomnessModel(log_ratios)
 
 
@@ -119,7 +123,8 @@ def scan_secrets(
         _spans(text, "hex", HEX_RUN),
         _spans(text, "random", rf"(?<![\w+/-])[\w+/-]{{{min_length},}}", looks_random),
     )
-    spans = F.transform(F.sort_array(found), lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end"))))
+    fields = ("kind", "start", "end")
+    spans = F.transform(F.sort_array(found), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
     return documents.select(doc_id(), once(spans).alias("spans"))
 
 
@@ -150,6 +155,11 @@ def _spans(text: Column, kind: str, pattern: str, passes: Callable[[Column], Col
     return let(F.transform(matches(text, pattern), tested), located)
 
 
+def _shares(amounts: list[float]) -> list[float]:
+    total = sum(amounts)
+    return [amount / total for amount in amounts]
+
+
 def _transitions(token: Column) -> Column:
     """A number for each pair of neighbouring characters of an ASCII token."""
     pairs = matches(token, "(?=(..))", 1)
