@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.epoch import floor_div
 from eventlens.operators.salting import with_group_totals
 from eventlens.session import shuffle_width
-from eventlens.storage.scratch import checkpoint_measured, materialize, materialize_measured
+from eventlens.storage.scratch import checkpoint_measured, materialize, materialize_measured, release
 
 BROADCAST_NODES = 1_000_000
 _LINKS_PER_TASK = 250_000
@@ -28,7 +28,7 @@ def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes:
     nodes, node_count = materialize_measured(ends.groupBy("node").agg(F.sum("weight").alias("weight_in")), F.count("*"))
 
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    base = 1 / max(node_count, 1)
+    base, outdated = 1 / max(node_count, 1), []
     own_inflow, share = F.coalesce("inflow", F.lit(0.0)), F.col("weight") / F.col("weight_out")
     # The base is applied after the aggregate, so that all iterations run the same generated code on the edges.
     parts = F.sum(own_inflow * share).alias("from_inflow"), F.sum(share).alias("per_base")
@@ -37,6 +37,8 @@ def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes:
             received = links_with(inflow.withColumnRenamed("node", "source")).groupBy("target").agg(*parts)
             flow = damping * (F.col("from_inflow") + base * F.col("per_base"))
             received, flowed = checkpoint_measured(received, F.sum(flow))
+            release(*outdated)
+            outdated = [received]
             inflow = received.select(F.col("target").alias("node"), flow.alias("inflow"))
             base = (1 - flowed) / node_count
     return nodes.join(inflow, "node", "left").select("node", "weight_in", (own_inflow + base).alias("score"))

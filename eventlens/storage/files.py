@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +59,17 @@ class Location:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def staged(self) -> Iterator[Location]:
+        """A new hidden folder to write to, which becomes this one by a single rename if the block succeeds."""
+        staging = Location(self.spark, f"{self.path.rpartition('/')[0]}/.writing-{uuid.uuid4().hex}")
+        try:
+            yield staging
+            staging.move_to(self)
+        except Exception:
+            staging.remove()
+            raise
+
     def move_to(self, target: Location) -> None:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}; is another writer running?")

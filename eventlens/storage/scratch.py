@@ -53,7 +53,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), session: Spar
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove scratch tables that `materialize` returned and that nothing will read again."""
+    """Remove scratch tables that this module returned and that nothing will read again."""
     for table in tables:
         Location(table.sparkSession, _folders.pop(table)).remove()
 
@@ -72,6 +72,7 @@ def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, ob
         context.setCheckpointDir(_shared_root(rows.sparkSession))
     observation = Observation()
     stored = rows.observe(observation, measure.alias("measure")).checkpoint()
+    _folders[stored] = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     return stored, observation.get["measure"]
 
 

@@ -1,6 +1,6 @@
 """Delivering results: as tables, as named routes, or in a format that another tool reads."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Literal
 
@@ -15,7 +15,10 @@ from eventlens.storage.tables import Table
 
 SinkFormat = Literal["parquet", "csv", "json", "console"]
 
-_OPTIONS = {"csv": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}}
+_OPTIONS = {
+    "csv": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "console": {"numRows": 2**31 - 1, "truncate": False},
+}
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -45,11 +48,22 @@ def split_routes(rows: DataFrame, main: str, sides: Mapping[str, Column]) -> dic
     return {name: routed.where(F.col("destination") == name).drop("destination") for name in (main, *sides)}
 
 
+def as_line(columns: Sequence[str]) -> Column:
+    """The values of a row, separated by commas."""
+    return F.concat_ws(",", *(F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in columns)).alias("line")
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print all rows of a single text column, fetching one partition at a time."""
+    for (line,) in lines.toLocalIterator():
+        print(line)
+
+
 def write_results(rows: DataFrame, path: str, sink: SinkFormat = "parquet", label: str | None = None) -> None:
-    """Write plain files to the new folder ``path``, or print the first rows. A ``label`` becomes the first column."""
+    """Write plain files to the new folder ``path``, or print every row. A ``label`` becomes the first column."""
     rows = _labelled(rows, "label", label)
     if sink == "console":
-        rows.show(truncate=False)
+        print_lines(rows.select(as_line(rows.columns)))
     else:
         rows.write.format(sink).options(**_OPTIONS.get(sink, {})).save(path)
 

@@ -1,24 +1,25 @@
 """Result tables: Parquet folders that change only by whole, numbered commits.
 
 A commit is written to a hidden folder and renamed into place, so readers never see half of one and
-nothing that is already stored is overwritten. ``batch=N`` adds or updates rows; ``snapshot=N``
+nothing that is already stored is overwritten. ``batch=N`` adds, updates or withdraws rows; ``snapshot=N``
 stands for the whole table up to N. Writing a number that is already there does nothing, which is
 what makes a repeated micro-batch harmless.
 """
 
 import json
 import re
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.storage.files import Location
 
+WITHDRAWN = "_withdrawn"
+
 _COMMIT_NAME = re.compile(r"(batch|snapshot)=(\d+)")
 _DESCRIPTION = "_commit.json"
 
@@ -65,13 +66,38 @@ class Table:
         schema, keys = StructType.fromJson(description["schema"]), description["keys"]
         snapshot, batches = (self._scan(commits, kind, schema) for kind in ("snapshot", "batch"))
         if keys and batches is not None:
-            newest = F.max("batch").over(Window.partitionBy(*keys))
-            batches = batches.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest"))
+            newest = batches.groupBy(F.struct(*keys).alias("_key")).agg(F.max("batch").alias("_newest"))
+            same_key = F.struct(*keys) == F.col("_key")
+            batches = batches.where(~F.col(WITHDRAWN))
+            batches = batches.join(newest, same_key & (F.col("batch") == F.col("_newest")), "left_semi")
             if snapshot is not None:
-                snapshot = snapshot.join(batches, [snapshot[k].eqNullSafe(batches[k]) for k in keys], "left_anti")
+                snapshot = snapshot.join(newest, same_key, "left_anti")
         parts = [part.select(*schema.names) for part in (snapshot, batches) if part is not None]
         return reduce(DataFrame.unionByName, parts)
 
+    def read_commit(self, number: int) -> DataFrame | None:
+        """The rows that were added or updated under ``number``; None if nothing was committed under it."""
+        for kind in ("batch", "snapshot"):
+            commit = Commit(number, kind)
+            if Location(self.spark, self._path(commit)).exists():
+                schema = StructType.fromJson(self._describe(commit)["schema"])
+                return self._scan([commit], kind, schema).where(~F.col(WITHDRAWN)).select(*schema.names)
+        return None
+
+    def changes(self, after: int = -1) -> DataFrame:
+        """What was written after commit ``after``, for consumers that follow the table.
+
+        Each row has its ``commit`` number and says whether its keys were `WITHDRAWN` instead of added or updated.
+        A snapshot counts with all of its rows, unless it only folds earlier commits.
+        """
+        stored = self._commits()
+        written = {commit.number: commit for commit in reversed(stored)}
+        schema = StructType.fromJson(self._describe(stored[-1])["schema"])
+        scans = {kind: self._scan(list(written.values()), kind, schema) for kind in ("snapshot", "batch")}
+        parts = [scan.withColumnRenamed(kind, "commit") for kind, scan in scans.items() if scan is not None]
+        feed = reduce(DataFrame.unionByName, parts).where(F.col("commit") > after)
+        return feed.select("commit", WITHDRAWN, *schema.names)
+
     def stream(self, schema: StructType | str) -> DataFrame:
         """The rows that are appended to the table, as a stream. The table need not exist yet."""
         return self.spark.readStream.schema(schema).parquet(f"{self.folder.path}/batch=*", recursiveFileLookup=True)
@@ -89,9 +115,18 @@ class Table:
         """Add rows."""
         self._commit("batch", rows, number, (), note)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], number: int | None = None) -> None:
-        """Put ``rows`` in place of all stored rows with the same ``keys`` and keep the rest."""
-        self._commit("batch" if self.exists(number) else "snapshot", rows, number, keys, None)
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], number: int | None = None, note: dict | None = None
+    ) -> None:
+        """Put ``rows`` in place of all stored rows with the same ``keys`` and keep the rest.
+
+        A row for which an optional column `WITHDRAWN` is true removes the stored rows and puts nothing in their place.
+        """
+        if self.exists(number):
+            self._commit("batch", rows, number, keys, note)
+        else:
+            standing = rows.where(~F.col(WITHDRAWN).eqNullSafe(True)) if WITHDRAWN in rows.columns else rows
+            self._commit("snapshot", standing.drop(WITHDRAWN), number, keys, note)
 
     def replace(self, rows: DataFrame, number: int | None = None, note: dict | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -121,21 +156,16 @@ class Table:
         target = Location(self.spark, self._path(commit))
         if target.exists():
             return
-        staging = self.folder / f".writing-{uuid.uuid4().hex}"
         clustered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         description = {
-            "schema": rows.schema.toNullable().jsonValue(),
+            "schema": rows.drop(WITHDRAWN).schema.toNullable().jsonValue(),
             "keys": list(keys),
             "partition_by": self.partition_by,
             "note": note or {},
         }
-        try:
+        with target.staged() as staging:
             clustered.write.partitionBy(*self.partition_by).parquet(staging.path)
             (staging / _DESCRIPTION).create_text(json.dumps(description))
-            staging.move_to(target)
-        except Exception:
-            staging.remove()
-            raise
         self._written.add(commit)
 
     def _commits(self) -> list[Commit]:
@@ -158,5 +188,6 @@ class Table:
         paths = [self._path(commit) for commit in commits if commit.kind == kind]
         if not paths:
             return None
-        numbered = StructType(list(schema.fields)).add(kind, "long")
-        return self.spark.read.schema(numbered).option("basePath", self.folder.path).parquet(*paths)
+        numbered = StructType(list(schema.fields)).add(WITHDRAWN, "boolean").add(kind, "long")
+        rows = self.spark.read.schema(numbered).option("basePath", self.folder.path).parquet(*paths)
+        return rows.withColumn(WITHDRAWN, F.col(WITHDRAWN).eqNullSafe(True))

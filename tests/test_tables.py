@@ -5,9 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from eventlens.storage.scratch import materialize, scratch_scope
+from eventlens.storage.scratch import materialize, release, scratch_scope
 from eventlens.storage.sinks import publish_routes, results_writer, split_routes, write_results
-from eventlens.storage.tables import Table, read_table
+from eventlens.storage.tables import WITHDRAWN, Table, read_table
 from eventlens.streaming.engine import launch
 from tests.support import bag, frame
 
@@ -63,6 +63,27 @@ def test_replacing_disturbs_neither_readers_nor_other_files(table, rows, tmp_pat
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_withdrawn_keys_leave_the_table_and_show_in_its_changes(table, rows):
+    table.upsert(rows(("a", 1), (None, 2)), ["key"])
+    table.upsert(rows((None, 2), ("b", 3)).withColumn(WITHDRAWN, F.isnull("key")), ["key"])
+    for _ in range(2):
+        assert bag(table.read()) == bag([("a", 1), ("b", 3)])
+        assert bag(table.changes(after=0)) == bag([(1, True, None, 2), (1, False, "b", 3)])
+        table.compact()
+
+
+def test_the_console_gets_every_row(spark, capsys):
+    write_results(spark.range(100).withColumn("none", F.lit(None)), "", "console", label="test")
+    assert capsys.readouterr().out.splitlines() == [f"test,{number},null" for number in range(100)]
+
+
+def test_released_scratch_tables_are_removed(rows):
+    stored = materialize(rows(("a", 1)))
+    file = Path(urlparse(stored.inputFiles()[0]).path)
+    release(stored)
+    assert not file.exists()
+
+
 def test_only_own_snapshots_are_dropped(spark, table, rows, tmp_path):
     Table(spark, str(tmp_path)).replace(rows(("earlier run", 0)))
     for number in range(1, 4):
