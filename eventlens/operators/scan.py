@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. `OrderedScan` gives the same answers
 but first cuts heavy keys into consecutive slices of about equal size. The window runs per slice,
-and what the other slices contribute comes from a summary with one row per slice. The rows are
-shuffled once, and keys of ordinary size are not cut at all.
+and what the other slices contribute comes from a summary with one row per slice. The source is read
+twice, to place the cuts and for the one shuffle, and keys of ordinary size are not cut at all.
 """
 
 from __future__ import annotations
@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from eventlens.functions import as_column
+from eventlens.operators.ranking import top_n
 from eventlens.session import shuffle_width
 
 MAX_SLICES = 32_768
 _SLICES_PER_TASK = 8
 _PROBES_PER_SLICE = 16
 _HEAVY_KEY_SLICES = 4
-_SLICE = "_slice"
+_PROBES_PER_LANE = 128
+_OVERDRAW = 4
+_SLICE, _HEAVY = "_slice", "_heavy"
 
 
 @dataclass(frozen=True)
@@ -73,25 +76,26 @@ def nearest(value: Column | str) -> Running:
 class OrderedScan:
     """Rows grouped by ``keys`` and sorted by the ``order`` columns, which should tell them apart.
 
-    Building one counts the rows and probes a bounded number of them to place the cuts. Results do not
-    depend on where the cuts fall.
+    Building one probes a bounded number of rows to place the cuts. Results do not depend on where the
+    cuts fall. All given columns may be shuffled, so leave out those that are not needed.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
         self._rows = rows
-        self._heavy: Column | None = None
+        self._is_cut = False
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         position = F.struct(key_hash.alias("key_hash"), *order)
         if cuts := _choose_cuts(rows, position):
-            self._heavy = key_hash.isin({cut["key_hash"] for cut in cuts})
-            self._rows = _with_slice(rows, F.when(self._heavy, position), cuts)
+            self._is_cut = True
+            heavy = key_hash.isin({cut["key_hash"] for cut in cuts})
+            self._rows = _shuffled_once(_with_slice(rows, F.when(heavy, position), cuts), [*keys, _SLICE])
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with all columns added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _HEAVY)
 
     def preceding(self, **columns: Running) -> OrderedScan:
         """Add columns folded over the key's rows strictly before each row."""
@@ -104,10 +108,10 @@ class OrderedScan:
     def around(self, preceding: dict[str, Running], following: dict[str, Running]) -> OrderedScan:
         """Add columns of both kinds, sharing one summary of the slices."""
         columns = preceding | {name: replace(run, looks_ahead=True) for name, run in following.items()}
-        groups = self._keys if self._heavy is None else [*self._keys, _SLICE]
+        groups = [*self._keys, _SLICE] if self._is_cut else self._keys
         near = {name: run.along(run.value, groups, self._order) for name, run in columns.items()}
         rows, far = self._rows.withColumns(near), dict.fromkeys(columns, F.lit(None))
-        if self._heavy is not None:
+        if self._is_cut:
             # Each cut has one slice of its key on either side, so this has at most 2 * MAX_SLICES rows.
             summary = F.broadcast(self._from_other_slices(columns))
             rows = rows.join(summary, F.struct(*groups) == F.col("_target"), "left")
@@ -119,7 +123,7 @@ class OrderedScan:
 
     def _from_other_slices(self, columns: dict[str, Running]) -> DataFrame:
         slices = (
-            self._rows.where(self._heavy)
+            self._rows.where(_HEAVY)
             .groupBy(*self._keys, _SLICE)
             .agg(*(run.of_slice(self._order).alias(name) for name, run in columns.items()))
         )
@@ -130,8 +134,8 @@ class OrderedScan:
 def _choose_cuts(rows: DataFrame, position: Column) -> list[dict]:
     """At most `MAX_SLICES` evenly spaced positions inside the heavy keys, in ascending order."""
     slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
-    share = min(1.0, slices * _PROBES_PER_SLICE / max(rows.count(), 1))
-    probes = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(position)).alias("probes"))
+    probes = _probe(rows, position, slices * _PROBES_PER_SLICE)
+    probes = probes.agg(F.sort_array(F.collect_list("position")).alias("probes"))
     reach = _HEAVY_KEY_SLICES * _PROBES_PER_SLICE
 
     def is_cut(probe: Column, place: Column) -> Column:
@@ -141,6 +145,31 @@ def _choose_cuts(rows: DataFrame, position: Column) -> list[dict]:
     return json.loads(probes.select(F.to_json(F.slice(F.filter("probes", is_cut), 1, MAX_SLICES))).first()[0])
 
 
+def _probe(rows: DataFrame, position: Column, count: int) -> DataFrame:
+    """The ``position`` of at most ``count`` random rows, in one pass and without knowing how many there are.
+
+    Row ``i`` of partition ``p`` shows that there are some ``i * p`` rows or more, so it goes on to compete only
+    if its draw could win among that many. The lowest draws win, in lanes so that no task sees all of them.
+    """
+    number = F.col("number")
+    known_rows = (F.shiftright(number, 33) + 1) * (number.bitwiseAND(2**33 - 1) + 1)
+    drawn = rows.select(position.alias("position"), F.monotonically_increasing_id().alias("number")).withColumns(
+        {"draw": F.rand(seed=0), "lane": F.pmod(F.xxhash64(number), F.lit(count // _PROBES_PER_LANE))}
+    )
+    contenders = drawn.where(F.col("draw") * known_rows < _OVERDRAW * count)
+    return top_n(contenders, ["lane"], ["draw"], _PROBES_PER_LANE, "place")
+
+
+def _shuffled_once(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """The rows dealt out by ``groups`` in a way that the scan and its summaries can share.
+
+    Spark reuses a shuffle only if it is the same for all readers. Packed into a struct and unpacked by a
+    generator, the other columns are neither pruned nor filtered differently for each.
+    """
+    packed = rows.select(*groups, F.struct(*rows.drop(*groups).columns).alias("_rest")).repartition(*groups)
+    return packed.select(*groups, F.inline(F.array("_rest"))).select(*rows.columns)
+
+
 def _with_slice(rows: DataFrame, position: Column, cuts: list[dict]) -> DataFrame:
     """Number each row by the cuts at or before its position: a binary search with one projection per level."""
     search = rows.select("*", position.alias("_position"), F.lit(0).alias("_passed"))
@@ -150,4 +179,5 @@ def _with_slice(rows: DataFrame, position: Column, cuts: list[dict]) -> DataFram
         beyond = F.when(F.get(pivots, F.col("_passed")) <= F.col("_position"), 1).otherwise(0)
         search = search.withColumn("_passed", F.col("_passed") * 2 + beyond)
     # Behind a generator, the optimizer cannot inline the levels into one expression of exponential size.
-    return search.select(*rows.columns, F.explode(F.array("_passed")).alias(_SLICE))
+    number = F.explode(F.array("_passed")).alias(_SLICE)
+    return search.select(*rows.columns, F.isnotnull("_position").alias(_HEAVY), number)

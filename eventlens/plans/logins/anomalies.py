@@ -26,14 +26,14 @@ def login_anomaly_scores(login_log: DataFrame, *, recent: int = 10 * MINUTE, hou
     by_address = OrderedScan(logins, ["user_id", "ip"], ["event_time", "seq"]).preceding(from_address=total(succeeded))
 
     # A failure is taken off the running count again by a second row, placed where it stops being recent.
-    expiries = logins.where(failed).select(
-        "user_id", "seq", (F.col("event_time") + recent).alias("event_time"), F.lit(False).alias("is_attempt")
-    )
-    timeline = by_address.rows.withColumn("is_attempt", F.lit(True)).unionByName(expiries, allowMissingColumns=True)
+    is_attempt = F.col("is_attempt")
+    entries = F.explode(F.when(failed, F.lit([True, False])).otherwise(F.lit([True])))
+    timeline = by_address.rows.withColumn("is_attempt", entries)
+    timeline = timeline.withColumn("event_time", F.col("event_time") + F.when(is_attempt, 0).otherwise(recent))
     per_part = {f"in_part_{part}": total(F.when(day_part == part, succeeded)) for part in range(_DAY_PARTS)}
     history = OrderedScan(timeline, ["user_id"], ["event_time", "is_attempt", "seq"]).preceding(
         earlier_successes=total(succeeded),
-        recent_failures=total(F.when(F.col("is_attempt"), failed.cast("long")).otherwise(-1)),
+        recent_failures=total(F.when(is_attempt, failed.cast("long")).otherwise(-1)),
         **per_part,
     )
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import filled
 from eventlens.functions.epoch import MINUTE
 from eventlens.operators.arrival import with_arrival_clock
-from eventlens.operators.asof import next_match
-from eventlens.operators.scan import OrderedScan, nearest
+from eventlens.operators.scan import OrderedScan, least, nearest
 from eventlens.storage.scratch import materialize
 
 TIMEOUT = 15 * MINUTE
@@ -78,13 +77,15 @@ def notices(times: DataFrame, timeout: int) -> DataFrame:
 
 def creates_with_pay(order_log: DataFrame, *, timeout: int = TIMEOUT) -> DataFrame:
     """Every create, repeated ones too, with the time of the first pay that is in time for it, else null."""
-    events = creates_and_pays(order_log)
-    creates, pays = (events.where(type_is(kind)).select("seq", "order_id", "event_time") for kind in (CREATE, PAY))
-    return next_match(creates, pays, ["order_id"], (0, timeout - 1)).select(
+    time = F.col("event_time")
+    events = creates_and_pays(order_log).select("seq", "order_id", time, type_is(PAY).alias("is_pay"))
+    scan = OrderedScan(events, ["order_id"], ["event_time", "is_pay", "seq"])
+    creates = scan.following(next_pay=least(F.when(F.col("is_pay"), time))).rows.where(~F.col("is_pay"))
+    return creates.select(
         F.col("seq").alias("create_seq"),
         "order_id",
-        F.col("event_time").alias("create_time"),
-        F.col("match.event_time").alias("pay_time"),
+        time.alias("create_time"),
+        F.when(F.col("next_pay") - time < timeout, F.col("next_pay")).alias("pay_time"),
     )
 
 

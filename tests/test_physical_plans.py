@@ -5,6 +5,10 @@ import re
 import pytest
 
 from eventlens.plans import query_functions
+from eventlens.plans.logins.anomalies import login_anomaly_scores
+from eventlens.plans.logins.patterns import failure_pairs
+from eventlens.plans.orders.status import creates_with_pay
+from eventlens.sources.logs import LOGINS, ORDERS
 
 
 @pytest.fixture
@@ -43,3 +47,19 @@ def test_the_ranking_reads_only_views_and_three_columns(plan_of):
 @pytest.mark.parametrize("name", ["hot_items", "click_fraud_warnings_per_user"])
 def test_groups_are_cut_to_size_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    ("analysis", "log", "passes"),
+    [(failure_pairs, LOGINS, 2), (creates_with_pay, ORDERS, 2), (login_anomaly_scores, LOGINS, 3)],
+)
+def test_how_often_scans_read_a_log_with_a_heavy_key(spark, awkward_dir, analysis, log, passes):
+    rows, delivered = log.load(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def metered(batches):
+        for batch in batches:
+            delivered.add(len(batch))
+            yield batch
+
+    analysis(rows.mapInArrow(metered, rows.schema)).collect()
+    assert delivered.value == passes * rows.count()
