@@ -1,11 +1,14 @@
 """A Bloom filter kept as a table, so that it is built by an aggregate and probed by a join.
 
 It is a split-block filter (Putze, Sanders and Singler, 2007): a member sets one bit in each word of
-one block, and every block is a row. No task ever holds the whole filter.
+one block, and every block is a row. No task ever holds the whole filter. When it is full, a larger
+generation is added and all are probed. Each is filled less than the one before, so their errors add up to a
+bounded rate however far the filter grows (Almeida et al., 2007).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,26 +17,40 @@ from pyspark.sql import functions as F
 
 WORDS = [f"word_{number}" for number in range(8)]
 
-# 16 bits per member, for about one false positive in a thousand at full capacity.
+# The first generation has 16 bits per member, for about one false positive in a thousand when full.
 _MEMBERS_PER_BLOCK = 32
+_TIGHTENING = 0.93
 
 
 @dataclass(frozen=True)
 class BloomLayout:
-    """Which block and bits stand for a member."""
+    """Which block and bits stand for a member, given the number of ``blocks`` in each generation."""
 
-    blocks: int
+    blocks: tuple[int, ...] = ()
 
-    @classmethod
-    def for_capacity(cls, members: int) -> BloomLayout:
-        return cls(members // _MEMBERS_PER_BLOCK + 1)
+    @property
+    def newest(self) -> int:
+        """The generation that takes new members."""
+        return len(self.blocks) - 1
 
-    def block(self, member: str) -> Column:
-        return F.pmod(F.xxhash64(member), F.lit(self.blocks))
+    @property
+    def most_bits(self) -> int:
+        """How many bits are set in the newest generation when it is full."""
+        fill = 1 - math.exp(-_MEMBERS_PER_BLOCK * _TIGHTENING**self.newest / 64)
+        return math.ceil(fill * self.blocks[-1] * len(WORDS) * 64)
+
+    def grown(self, members: int) -> BloomLayout:
+        """With one more generation, for at least so many members and at least twice as large as the last."""
+        needed = int(members / (_MEMBERS_PER_BLOCK * _TIGHTENING ** len(self.blocks))) + 1
+        return BloomLayout((*self.blocks, max(needed, 2 * max(self.blocks, default=0))))
+
+    def places(self, member: str) -> Column:
+        """The member's block in each generation."""
+        return F.array(*(F.pmod(F.xxhash64(member), F.lit(blocks)) for blocks in self.blocks))
 
     def bits(self, member: str) -> dict[str, Column]:
-        """The member's bit in each of the `WORDS`."""
-        digest = F.xxhash64(member, F.lit("bits"))
+        """The member's bit in each of the `WORDS` of the row's ``generation``."""
+        digest = F.xxhash64(member, "generation")
         places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(len(WORDS)))
         return {word: F.call_function("shiftleft", F.lit(1).cast("long"), place) for word, place in zip(WORDS, places)}
 

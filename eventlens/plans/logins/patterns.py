@@ -3,6 +3,8 @@
 Any event that is not a failure, whatever its type, ends a run of failures.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from eventlens.functions import filled
 from eventlens.functions.epoch import MINUTE, utc_date
 from eventlens.operators.scan import OrderedScan, nearest
 from eventlens.operators.spans import with_span_start
+from eventlens.operators.union import union_all
 from eventlens.storage.scratch import materialize
-from eventlens.storage.tables import Table
+from eventlens.storage.tables import WITHDRAWN, Table
 
 # The outcomes as the log spells them. They compare exactly.
 FAIL, SUCCESS = "fail", "success"
@@ -33,7 +36,7 @@ def failure_pairs(login_log: DataFrame, *, within: int = 2) -> DataFrame:
     """Every two failures that directly follow each other less than ``within`` seconds apart. Pairs may overlap."""
     following = F.struct(outcome_is(FAIL).alias("failed"), "event_time")
     return (
-        _histories(login_log)
+        _histories(login_log.select("seq", "user_id", "event_type", "event_time"))
         .following(next=nearest(following))
         .rows.where(outcome_is(FAIL) & F.col("next.failed") & (F.col("next.event_time") - F.col("event_time") < within))
         .select(
@@ -81,17 +84,29 @@ def failure_bursts(login_log: DataFrame, span: int, min_failures: int, *extras:
     )
 
 
-def backfill_bursts(login_log: DataFrame, output: str, *, span: int = MINUTE, min_failures: int = 5) -> DataFrame:
+def backfill_bursts(
+    login_log: DataFrame, output: str, *, span: int = MINUTE, min_failures: int = 5, days: tuple[str, ...] = ()
+) -> DataFrame:
     """Find bursts in stored history, store them in folders by ``burst_day`` and return that table.
 
-    Every day on which the log has a row is replaced, even if it now has no burst. Other days are kept.
+    The ``days`` that the run covers (as 2025-03-06) are replaced, even if they now have no burst. Rows of other
+    days only serve as context, and nothing is written for those days. Unless told, the run covers the days of
+    which the log has at least as many rows as the run that wrote them had, so a straggler cannot erase its day.
     """
+    table = Table(login_log.sparkSession, output, partition_by=["burst_day"])
+    per_day = attempts(login_log).groupBy(utc_date("event_time").cast("string")).count()
+    given, known = dict(per_day.collect()), table.note().get("rows", {})
+    complete = [day for day, count in given.items() if count >= known.get(day, 0)]
+    covered = [str(date.fromisoformat(day)) for day in days] or complete
+
     addresses = F.count_distinct(F.nullif("ip", F.lit(""))).alias("address_count")
     bursts = failure_bursts(login_log, span, min_failures, addresses)
     bursts = bursts.withColumn("burst_day", utc_date("first_fail_time"))
-    table = Table(login_log.sparkSession, output, partition_by=["burst_day"])
-    covered = login_log.select(utc_date("event_time").alias("burst_day")).distinct()
-    table.replace(bursts.unionByName(table.read(empty_like=bursts).join(covered, "burst_day", "left_anti")))
+    listed = F.lit(covered).cast("array<date>")
+    cleared = login_log.sparkSession.range(1).select(F.explode(listed).alias("burst_day"), F.lit(True).alias(WITHDRAWN))
+    note = {"rows": known | {day: given.get(day, 0) for day in covered}}
+    replacements = union_all(bursts.where(F.array_contains(listed, F.col("burst_day"))), cleared)
+    table.upsert(replacements, ["burst_day"], note=note)
     return table.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import filled
 from eventlens.operators.asof import next_match
 from eventlens.operators.salting import with_group_totals
-from eventlens.plans.orders.status import PAY, TIMEOUT, final_status, order_times, type_is
+from eventlens.plans.orders.status import PAY, TIMEOUT, creates_and_pays, final_status, order_times, type_is
 from eventlens.plans.payments.matching import EARLY, LATE, has_transaction
 from eventlens.storage.scratch import materialize
 from eventlens.storage.tables import Table
@@ -37,9 +37,19 @@ def update_ledger(
     early: int = EARLY,
     late: int = LATE,
 ) -> DataFrame:
-    """Upsert orders into the stored ledger and return it. The logs must hold all rows of the orders they mention."""
+    """Merge a load into the stored ledger and return that. An order's rows and receipt may come in any loads.
+
+    The rows that decide an entry are kept beside the ledger. Only the orders that the load mentions, or whose
+    transaction gets a receipt in it, are worked out and written again.
+    """
     ledger = Table(order_log.sparkSession, output)
-    ledger.upsert(settlement_ledger(order_log, receipt_log, timeout=timeout, early=early, late=late), ["order_id"])
+    orders, receipts = creates_and_pays(order_log), receipt_log.where(filled("event_time") & has_transaction())
+    all_orders = _with_earlier(orders, f"{output}/orders")
+    all_receipts = _with_earlier(receipts, f"{output}/receipts")
+    if ledger.exists():
+        confirmed = all_orders.where(has_transaction()).join(receipts, "tx_id", "left_semi")
+        all_orders = all_orders.join(orders.unionByName(confirmed), "order_id", "left_semi")
+    ledger.upsert(settlement_ledger(all_orders, all_receipts, timeout=timeout, early=early, late=late), ["order_id"])
     return ledger.read()
 
 
@@ -54,3 +64,10 @@ def duplicate_payments(order_log: DataFrame) -> DataFrame:
     pairs = with_group_totals(pairs, ["tx_id"], tx_order_count=F.count("*"))
     suspect = pairs.where(F.greatest("order_tx_count", "tx_order_count") > 1)
     return suspect.select("order_id", "tx_id", "order_tx_count", "tx_order_count", "pay_rows", "first_pay_time")
+
+
+def _with_earlier(rows: DataFrame, path: str) -> DataFrame:
+    """Add the rows to a table and return all that it holds. Rows that are given twice change no entry."""
+    table = Table(rows.sparkSession, path)
+    table.append(rows)
+    return table.read()

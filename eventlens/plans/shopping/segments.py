@@ -31,7 +31,7 @@ def learn_centres(users: DataFrame, segments: int) -> DataFrame:
     if point_count <= segments:
         found = [row.features for row in points.collect()]
     else:
-        found = _k_means(points, point_count, segments)
+        found = _k_means(points, segments)
     centres = sorted((list(map(float, centre)) for centre in found), key=sum)
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre")
     return users.sparkSession.range(1, numPartitions=1).select(listed)
@@ -59,11 +59,10 @@ def apply_segments(behavior_log: DataFrame, *, centres: str) -> DataFrame:
     return assign_segments(activity_counts(behavior_log), read_table(behavior_log.sparkSession, centres))
 
 
-def _k_means(points: DataFrame, point_count: int, segments: int) -> list:
-    # The parallel seeding can pick too few starting points out of a handful.
-    seeding = "k-means||" if point_count > 20 * segments else "random"
+def _k_means(points: DataFrame, segments: int) -> list:
+    """Five seeding steps, and if need be another seed, find enough starting points even among a handful."""
     for seed in _SEEDS:
-        model = KMeans(k=segments, initMode=seeding, weightCol="count", maxIter=100, tol=2e-3, seed=seed).fit(points)
+        model = KMeans(k=segments, initSteps=5, weightCol="count", maxIter=100, tol=2e-3, seed=seed).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model.clusterCenters()

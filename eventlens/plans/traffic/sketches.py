@@ -7,24 +7,29 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import HOUR, floor_to, utc_date
 from eventlens.operators.bloom import WORDS, BloomLayout
-from eventlens.operators.salting import group_in_parts
+from eventlens.operators.salting import group_in_parts, salted_join
+from eventlens.operators.union import union_all
 from eventlens.plans.activity import views
 from eventlens.storage.scratch import materialize_measured
 from eventlens.storage.tables import Table
 
+_BLOCK = ["generation", "block"]
+
 
 def store_visitor_sketches(behavior_log: DataFrame, output: str, *, precision: int = 14) -> DataFrame:
     """Store a HyperLogLog sketch for each hour and category of the log, and roll up all stored ones.
 
-    Give it whole hours: their earlier sketches are replaced and other hours are kept.
+    Loads may cut through hours, since each keeps its own sketches, but must not overlap. A sketch is stored under
+    a digest of its rows, so giving the same load again changes nothing.
     """
+    digest = F.bit_xor(F.xxhash64("seq", "user_id", "event_time")).alias("load")
     sketches = (
         views(behavior_log, "user_id", "category_id")
         .groupBy(floor_to("event_time", HOUR).alias("hour_start"), "category_id")
-        .agg(F.count("*").alias("views"), F.hll_sketch_agg("user_id", precision).alias("visitors"))
+        .agg(digest, F.count("*").alias("views"), F.hll_sketch_agg("user_id", precision).alias("visitors"))
     )
     table = Table(behavior_log.sparkSession, output)
-    table.upsert(sketches, ["hour_start", "category_id"])
+    table.upsert(sketches, ["hour_start", "category_id", "load"])
     return roll_up_sketches(table.read())
 
 
@@ -43,29 +48,45 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 def flag_returning_visitors(behavior_log: DataFrame, output: str, *, capacity: int | None = None) -> DataFrame:
     """Add the log's visitors to the Bloom filters at ``output`` and say who had been seen on an earlier day.
 
-    A returning visitor is always recognised; about one new visitor in a thousand is mistaken for one
-    at full ``capacity``. The first run fixes the capacity, by default at twice its number of visitors.
-    The table holds, per day, the blocks touched that day with all bits set up to then.
+    A returning visitor is always recognised, and at most about three new visitors in a thousand are mistaken for
+    one. The filter starts with room for ``capacity`` visitors, or twice those of the first load, and gains a
+    generation whenever a load would overfill it. The table holds, per day, the blocks touched that day with all bits
+    set up to then.
     """
     visits = views(behavior_log, "user_id").select(utc_date("event_time").alias("view_day"), "user_id").distinct()
     visits, user_count = materialize_measured(visits, F.approx_count_distinct("user_id"))
     table = Table(behavior_log.sparkSession, output)
-    layout = BloomLayout(**table.note()) if table.exists() else BloomLayout.for_capacity(capacity or 2 * user_count)
-    visits = visits.withColumn("block", layout.block("user_id"))
+    blocks = tuple(table.note().get("blocks", ()))
+    layout = BloomLayout(blocks) if blocks else BloomLayout().grown(capacity or 2 * user_count)
+    while _bits_set(record := _with_visits(table, visits, layout), layout.newest) > layout.most_bits:
+        layout = layout.grown(2 * user_count)
+    table.replace(record, note={"blocks": layout.blocks})
+
+    probes = visits.select("*", F.posexplode(layout.places("user_id")).alias(*_BLOCK))
+    # A small old generation is probed by every visitor, so only one row per block and day is sorted.
+    days = Window.partitionBy(*_BLOCK).orderBy(F.unix_date("view_day")).rangeBetween(Window.unboundedPreceding, -1)
+    asked = probes.select("view_day", *_BLOCK, F.lit(True).alias("asked")).distinct()
+    earlier = union_all(asked, table.read()).withColumns({word: F.bit_or(word).over(days) for word in WORDS})
+    judged = salted_join(probes, earlier.where("asked"), ["view_day", *_BLOCK]).groupBy("view_day", "user_id")
+    return judged.agg(F.bool_or(layout.contains("user_id")).alias("seen_before"))
+
 
-    days = Window.partitionBy("block").orderBy("view_day")
-    added = visits.withColumns(layout.bits("user_id")).drop("user_id")
-    record = (
+def _with_visits(table: Table, visits: DataFrame, layout: BloomLayout) -> DataFrame:
+    """The stored blocks, with the visits added to the newest generation."""
+    place = F.lit(layout.newest).alias("generation"), layout.places("user_id")[layout.newest].alias("block")
+    added = visits.select("*", *place).withColumns(layout.bits("user_id")).drop("user_id")
+    days = Window.partitionBy(*_BLOCK).orderBy("view_day")
+    return (
         added.unionByName(table.read(empty_like=added))
-        .groupBy("view_day", "block")
+        .groupBy("view_day", *_BLOCK)
         .agg(*(F.bit_or(word).alias(word) for word in WORDS))
         .withColumns({word: F.bit_or(word).over(days) for word in WORDS})
     )
-    table.replace(record, note={"blocks": layout.blocks})
 
-    earlier = table.read().withColumns({word: F.lag(word).over(days) for word in WORDS})
-    judged = visits.join(earlier, ["view_day", "block"])
-    return judged.select("view_day", "user_id", layout.contains("user_id").alias("seen_before"))
+
+def _bits_set(record: DataFrame, generation: int) -> int:
+    blocks = record.where(F.col("generation") == generation).groupBy("block")
+    return blocks.agg(F.max(sum(map(F.bit_count, WORDS))).alias("bits")).agg(F.sum("bits")).first()[0] or 0
 
 
 def approx_hot_items(behavior_log: DataFrame, *, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:

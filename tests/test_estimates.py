@@ -73,6 +73,24 @@ def test_sketches_of_separate_loads_combine(spark, tmp_path):
     assert bag(rollup.where("grain = 'total'")) == bag([("total", None, None, 4, 3)])
 
 
+def test_loads_that_cut_through_an_hour_lose_no_view(spark, tmp_path):
+    log = log_frame(spark, BEHAVIOR, [(user, 1, 1, "pv", 5) for user in (1, 2, 2, 3)])
+    for load in ("seq < 2", "seq >= 2", "seq < 2"):
+        rollup = sketches.store_visitor_sketches(log.where(load), str(tmp_path))
+    assert bag(rollup.where("grain = 'total'")) == bag([("total", None, None, 4, 3)])
+
+
+def test_the_visitor_filter_grows_with_its_loads(spark, tmp_path):
+    known = 0
+    for day, visitors in enumerate([10, 1_000, 1_200, 100_000]):
+        load = many_views(spark, visitors, event_time=F.lit(day * 86_400))
+        judged = sketches.flag_returning_visitors(load, str(tmp_path))
+        recognised = dict(judged.groupBy(F.col("user_id") < known).agg(F.count_if("seen_before")).collect())
+        assert recognised.get(True, 0) == known
+        assert recognised[False] <= 0.01 * (visitors - known) + 3
+        known = visitors
+
+
 def test_returning_visitors(rows_of, data_dir):
     visits = {(view["day"], view["user_id"]) for view in page_views(data_dir, "user_id")}
     first_day = {user: day for day, user in sorted(visits, reverse=True)}

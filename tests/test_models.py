@@ -222,6 +222,12 @@ def test_segments_are_a_stable_clustering(spark, trained, data_dir):
     assert bag(segments.apply_segments(log, centres=f"{folder}/centres")) == bag(rows)
 
 
+@pytest.mark.parametrize("kinds", [6, 50])
+def test_a_handful_of_kinds_of_user_fill_every_segment(spark, tmp_path, kinds):
+    log = log_frame(spark, BEHAVIOR, [(user, 1, 1, "pv", 0) for user in range(1, kinds + 1) for _ in range(user)])
+    assert {row.segment for row in segments.segment_visitors(log, str(tmp_path)).collect()} == set(range(5))
+
+
 def test_fewer_kinds_of_user_than_segments(spark, tmp_path):
     log = log_frame(spark, BEHAVIOR, [(1, 1, 1, "pv", 0), (2, None, None, "pv", None), (3, 1, 1, None, 0)])
     assigned = segments.segment_visitors(log, str(tmp_path)).select("user_id", "segment")

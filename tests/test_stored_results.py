@@ -48,7 +48,27 @@ def test_a_backfill_replaces_the_days_it_covers(spark, tmp_path):
     assert backfill_bursts(log, str(tmp_path), min_failures=2).count() == 2
     bursts = backfill_bursts(log.where("event_time < 86400"), str(tmp_path), min_failures=3)
     assert bag(bursts) == bag([(1, 86_400, 86_401, 2, 1, date(1970, 1, 2))])
-    assert all("/burst_day=1970-01-02/" in file for file in bursts.inputFiles())
+    assert [path.parent.name for path in tmp_path.glob("*/burst_day=1970-01-02")] == ["snapshot=0"]
+
+
+def test_a_straggler_does_not_erase_its_day_unless_that_day_is_named(spark, tmp_path):
+    log = log_frame(spark, LOGINS, [(1, "a", "fail", time) for time in (0, 1, 90_000, 90_001, 180_000, 180_001)])
+    before = bag(backfill_bursts(log, str(tmp_path), min_failures=2))
+    rerun = log.where("event_time BETWEEN 1 AND 90001")
+    assert bag(backfill_bursts(rerun, str(tmp_path), min_failures=2)) == before
+    assert [path.name for path in tmp_path.glob("batch=1/burst_day=*")] == ["burst_day=1970-01-02"]
+    named = backfill_bursts(rerun, str(tmp_path), min_failures=2, days=("1970-01-03",))
+    assert bag(named.select("first_fail_time")) == bag([(0,), (90_000,)])
+
+
+@pytest.mark.parametrize("arrivals", ["create pay receipt", "receipt pay create pay"])
+def test_the_ledger_joins_up_rows_from_separate_loads(spark, tmp_path, arrivals):
+    orders = log_frame(spark, ORDERS, [(1, "create", "", 0), (1, "pay", "t", 10)])
+    receipts = log_frame(spark, RECEIPTS, [("t", "card", 12)])
+    for kind in arrivals.split():
+        load = orders.where(orders.event_type == kind), receipts.limit(1 if kind == "receipt" else 0)
+        ledger = update_ledger(*load, str(tmp_path))
+    assert bag(ledger) == bag([(1, 0, 10, "t", 12, "card", "paid", True)])
 
 
 def test_the_ledger_updates_known_orders_and_keeps_the_rest(spark, tmp_path):
