@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import graph_steps
 from eventlens.operators.salting import with_group_totals
-from eventlens.storage.scratch import materialize, materialize_measured
+from eventlens.storage.scratch import materialize, release
 
 # The steps travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(graph_steps)
@@ -25,45 +25,19 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     stars = with_group_totals(memberships, ["group"], low=F.min("member"))
     links = stars.where(F.col("member") != F.col("low")).select(F.col("member").alias("high"), "low")
+    outdated = []
     while True:
         # Sorted, so that a repeated task contracts the same portions as the attempt that it replaces.
         shares = links.hint("rebalance", "high").sortWithinPartitions("high", "low")
         links = materialize(shares.mapInArrow(graph_steps.contract_links, "high long, low long").distinct())
+        release(*outdated)
         if _only_stars(links):
             break
-        links = _small_star(_large_star(links))
+        links, outdated = _small_star(_large_star(links)), [links]
     members = links.select(F.explode(F.array("high", "low")).alias("member"), F.col("low").alias("component"))
     return members.distinct()
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """``member``, ``hops`` and ``source`` for everyone reachable from the distinct members in ``sources``.
-
-    ``source`` is the smallest of the nearest ones. Groups must be of bounded size. They are spread over
-    tasks by component, so a component that fits one task is solved in a single iteration however long
-    its chains are. A larger one is split, and its labels advance by at least one hop per iteration.
-    """
-    labels = materialize(sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")))
-    linked = materialize(memberships.join(materialize(connected_components(memberships)), "member"))
-    improved = labels
-    while True:
-        unsettled = linked.join(improved, "member", "left_semi").select("component").distinct()
-        groups = (
-            linked.join(labels, "member", "left")
-            .groupBy("component", "group")
-            .agg(F.collect_list(F.struct("member", "hops", "source")).alias("members"))
-            .join(materialize(unsettled), "component", "left_semi")
-            .hint("rebalance", "component")
-            .sortWithinPartitions("component", "group")
-        )
-        spread = groups.select("members").mapInArrow(graph_steps.spread_labels, "member long, hops int, source long")
-        improved, changes = materialize_measured(spread, F.count("*"))
-        if not changes:
-            return labels
-        best = labels.unionByName(improved).groupBy("member").agg(F.min(F.struct("hops", "source")).alias("label"))
-        labels = materialize(best.select("member", "label.*"))
-
-
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
 

@@ -1,7 +1,5 @@
-"""Shortcuts that a task takes on its own share of a graph, a bounded number of Arrow batches at a time."""
+"""A shortcut that a task takes on its own share of a graph, a bounded number of Arrow batches at a time."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -26,30 +24,6 @@ def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"high": nodes[linked], "low": nodes[root][linked]})
 
 
-def spread_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass ``(hops, source)`` labels through groups of ``members`` and return the labels that improved."""
-    for portion in _portions(batches):
-        groups = portion["members"].to_pylist()
-        groups_of, given = defaultdict(list), {}
-        for number, group in enumerate(groups):
-            for entry in group:
-                groups_of[entry["member"]].append(number)
-                if entry["hops"] is not None:
-                    given[entry["member"]] = (entry["hops"], entry["source"])
-        queue = sorted((*label, member) for member, label in given.items())
-        improved = []
-        while queue:
-            hops, source, member = heapq.heappop(queue)
-            if member in groups_of and given.get(member) != (hops, source):
-                improved.append({"member": member, "hops": hops, "source": source})
-            for number in groups_of.pop(member, ()):
-                for entry in groups[number]:
-                    heapq.heappush(queue, (hops + 1, source, entry["member"]))
-                groups[number] = ()
-        schema = pa.schema({"member": pa.int64(), "hops": pa.int32(), "source": pa.int64()})
-        yield pa.RecordBatch.from_pylist(improved, schema)
-
-
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     while portion := list(islice(batches, _BATCHES_AT_ONCE)):
         yield pa.Table.from_batches(portion)

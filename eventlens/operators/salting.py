@@ -26,6 +26,17 @@ def group_in_parts(rows: DataFrame, *keys: Column | str) -> GroupedData:
     return rows.withColumn("_part", F.spark_partition_id() % _MOST_SALTS).groupBy(*keys, "_part")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads the ``rows`` of a heavy key, for a ``lookup`` with few rows per key.
+
+    A lookup row is sent only to the salt buckets that its key occupies, so light keys are not multiplied.
+    The rows should be distinct.
+    """
+    salted = rows.withColumn("_salt", salt(rows))
+    per_bucket = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(per_bucket, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` without one task per group.
 

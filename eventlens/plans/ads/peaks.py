@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import filled
-from eventlens.functions.epoch import HOUR, floor_div
+from eventlens.functions.epoch import HOUR
+from eventlens.operators.salting import salted_join
 from eventlens.operators.windows import Sliding, levels, stays_of
 
 
@@ -23,13 +24,10 @@ def peak_click_hour_by_ad(ad_click_log: DataFrame, *, size: int = HOUR, slide: i
             F.max("level").alias("peak_clicks"),
             windows.end_of(F.max_by("first", F.struct("level", -F.col("first")))).alias("peak_window_end"),
         )
-        # Joining on the period as well spreads the clicks of a popular ad.
-        .withColumn("period", F.explode(F.sequence(floor_div(end - size, size), floor_div(end - 1, size))))
     )
     in_peak = F.col("event_time").between(end - size, end - 1)
     return (
-        clicks.withColumn("period", floor_div("event_time", size))
-        .join(peaks, ["ad_id", "period"], "left")
+        salted_join(clicks.select("seq", "ad_id", "user_id", "event_time"), peaks, ["ad_id"], "left")
         .groupBy("ad_id")
         .agg(
             F.count("*").alias("click_count"),

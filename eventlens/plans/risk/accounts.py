@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import filled
-from eventlens.operators.graph import connected_components, nearest_sources
+from eventlens.operators.graph import connected_components
+from eventlens.operators.paths import nearest_sources
 from eventlens.operators.ranking import top_n
 from eventlens.operators.salting import with_group_totals
 from eventlens.operators.union import union_all

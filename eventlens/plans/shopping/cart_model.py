@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import DAY, HOUR, floor_to
 from eventlens.operators import logistic
+from eventlens.operators.salting import salted_join
 from eventlens.plans.shopping.journeys import carts_with_outcome
 from eventlens.storage.scratch import materialize, materialize_measured
 from eventlens.storage.sinks import publish
@@ -59,7 +60,7 @@ def with_track_records(carts: DataFrame, base_rate: float) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("lift"))), F.lit(0.0)).alias(name)
         for kind, name in enumerate(FEATURES)
     )
-    return mentions.join(lifts, ["kind", "subject", "day"]).groupBy(*carts.columns).agg(*features)
+    return salted_join(mentions, lifts, ["kind", "subject", "day"]).groupBy(*carts.columns).agg(*features)
 
 
 def _log_odds(probability: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import DAY, floor_to
 from eventlens.operators.ranking import top_n
+from eventlens.operators.salting import salted_join
 from eventlens.operators.scan import OrderedScan, total
 from eventlens.operators.union import union_all
 from eventlens.plans.activity import views
@@ -51,7 +52,8 @@ def train(history: DataFrame, folder: str) -> TasteModel:
         (viewers / (F.col("above") + viewers + F.col("below"))).alias("shelf_share"),
         (viewers / F.lit(all_viewers)).alias("overall_share"),
     )
-    tastes = history.join(placed, "item_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
+    shelved = salted_join(history.select(*_PAIR), placed.select("item_id", "shelf"), ["item_id"])
+    tastes = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     return TasteModel(**publish_all({"shelves": shelves, "tastes": tastes}, folder))
 
 
@@ -69,7 +71,7 @@ def contenders(model: TasteModel, history: DataFrame, count: int, blend: float)
         .withColumn("place", F.explode(F.sequence(start, F.least(last, start + _PLACES_AT_ONCE - 1))))
     )
     own_taste = F.when(F.col("shelf") == _ALL_ITEMS, 0).otherwise(F.col("seen") * F.col("shelf_share"))
-    scored = places.join(model.shelves, ["shelf", "place"]).select(
+    scored = salted_join(places, model.shelves, ["shelf", "place"]).select(
         *_PAIR, (own_taste + blend * F.col("overall_share")).alias("score"), "overall_share"
     )
     return (

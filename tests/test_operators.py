@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -9,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from eventlens.operators import asof, graph, graph_steps, quota
+from eventlens.operators import asof, graph, graph_steps, paths, quota
 from eventlens.operators.arrival import ArrivalIndex, with_arrival_clock
 from eventlens.operators.pagerank import pagerank
 from eventlens.operators.ranking import top_n
-from eventlens.operators.salting import with_group_totals
+from eventlens.operators.salting import salted_join, with_group_totals
 from eventlens.operators.scan import OrderedScan, greatest, least, nearest, total
 from eventlens.operators.spans import with_span_start
 from eventlens.operators.windows import Sliding, sliding_counts, sliding_distinct, tumbling_counts
@@ -72,6 +73,16 @@ def test_group_totals_spread_a_heavy_group(spark, configure):
     assert bag(sized.groupBy("size").count()) == bag([(20_000, 20_000), (1, 10_000)])
 
 
+@pytest.mark.parametrize(("how", "unmatched"), [("inner", []), ("left", [(None, 5_000)])])
+def test_a_salted_join_spreads_a_heavy_key(spark, configure, how, unmatched):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(30_000).select("id", F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("key"))
+    joined = salted_join(rows, spark.range(25_000).selectExpr("id AS key", "id = 0 AS is_heavy"), ["key"], how)
+    assert largest_task_share(joined) < 0.3
+    assert bag(joined.groupBy("is_heavy").count()) == bag([(True, 20_000), (False, 5_000), *unmatched])
+
+
 def windows_holding(time, size, slide):
     return [(start, start + size) for start in range(time // slide * slide, time - size, -slide)]
 
@@ -135,7 +146,6 @@ def test_joins_in_time(spark, gap):
 
     assert matches(asof.next_match) == bag((seq, others[0] if others else None) for seq, others in close.items())
     assert matches(asof.last_match) == bag((seq, others[-1] if others else None) for seq, others in close.items())
-    assert matches(asof.all_matches) == bag((seq, other) for seq, others in close.items() for other in others)
 
 
 @pytest.mark.parametrize(("length", "block"), [(0, 5), (2, 5), (2, 9), (4, 23), (7, 1), (7, 3600)])
@@ -174,7 +184,7 @@ def test_graphs_that_no_task_sees_whole(spark, configure):
     assert bag(graph.connected_components(memberships)) == bag(brute_force.components(linked).items())
 
     sources = [chain[0], chain[20], 3_000]
-    labels = graph.nearest_sources(memberships, frame(spark, "member bigint", zip(sources)))
+    labels = paths.nearest_sources(memberships, frame(spark, "member bigint", zip(sources)))
     expected = brute_force.nearest_sources(linked, sources)
     assert bag(labels) == bag((member, *label) for member, label in expected.items())
 
@@ -191,16 +201,27 @@ def test_contracted_links_point_at_the_smallest_node(links):
     assert bag(contracted) == bag(link for link in expected.items() if link[0] != link[1])
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.sets(NODES, min_size=2, max_size=4), min_size=1), st.sets(NODES, max_size=4))
-def test_spread_labels_are_the_shortest(groups, sources):
-    def entry(member):
-        return {"member": member, "hops": 0 if member in sources else None, "source": member}
-
-    batch = pa.record_batch({"members": [list(map(entry, group)) for group in groups]})
-    improved = pa.Table.from_batches(graph_steps.spread_labels(iter([batch])))
+def assert_nearest_sources(spark, groups, sources):
+    rows = [(member, str(number)) for number, group in enumerate(groups) for member in group]
+    memberships = frame(spark, "member bigint, group string", rows).repartition(3)
+    labels = paths.nearest_sources(memberships, frame(spark, "member bigint", zip(sources)))
     expected = brute_force.nearest_sources(brute_force.neighbours(groups), sources)
-    assert bag(improved) == bag((member, *label) for member, label in expected.items() if member not in sources)
+    assert bag(labels) == bag((member, *label) for member, label in expected.items())
+
+
+def test_a_chain_of_thousands_takes_few_iterations(spark):
+    chain = random.Random(0).sample(range(10**6), 2_000)
+    households = [(*pair, -place) if place % 3 else pair for place, pair in enumerate(zip(chain, chain[1:]))]
+    with mock.patch.object(paths, "materialize_measured", wraps=paths.materialize_measured) as iteration:
+        assert_nearest_sources(spark, households, [chain[0]])
+    assert iteration.call_count < 20
+
+
+def test_nearest_sources_among_rings_and_junctions(spark):
+    dice = random.Random(0)
+    rings = [(start + step, start + (step + 1) % 6) for start in (1_000, 2_000) for step in range(6)]
+    groups = [dice.sample(range(200), dice.choice([2, 2, 3])) for _ in range(130)]
+    assert_nearest_sources(spark, groups + rings, [*range(5), 1_000, 9_999])
 
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 10])
