@@ -28,6 +28,8 @@ _OPTION_HELP = {
     "files_per_batch": "the most files in one micro-batch",
     "interval": "keep running, with this many seconds between micro-batches",
     "drain": "the live input is finished: close all windows and waits, for good",
+    "print_to": "also print settled rows as labelled lines; this finishes a replay for good",
+    "labels": "OUTPUT=LABEL for other labels than the job's own, or OUTPUT= for none",
     "lateness": "seconds to wait for stragglers",
     "allowed_lateness": "seconds for which stragglers still correct a closed window",
     "size": "window length in seconds",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import filled
-from eventlens.functions.epoch import floor_div
 from eventlens.operators.scan import OrderedScan, greatest, nearest
 
 
@@ -38,22 +37,6 @@ def surrounding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return scan.rows.where(other.isNull()).select(*left.columns, F.col("before._right").alias("before"), "after")
 
 
-def all_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], gap: tuple[int, int]) -> DataFrame:
-    """One row per left row and right row ``match`` that is ``gap[0]`` to ``gap[1]`` seconds later.
-
-    A time bucket is part of the join key, which spreads a heavy key and compares close rows only.
-    """
-    width = 2 * (gap[1] - gap[0] + 1)
-    reachable = F.sequence(*(floor_div(F.col("event_time") + bound, width) for bound in gap))
-    candidates = right.select(*keys, floor_div("event_time", width).alias("_bucket"), F.struct("*").alias("match"))
-    return (
-        left.withColumn("_bucket", F.explode(reachable))
-        .join(candidates, [*keys, "_bucket"])
-        .where((F.col("match.event_time") - F.col("event_time")).between(*gap))
-        .select(*left.columns, "match")
-    )
-
-
 def _merged(left: DataFrame, right: DataFrame, keys: Sequence[str], shift: int, right_first: bool) -> OrderedScan:
     payload = F.struct(*(name for name in right.columns if name not in keys))
     probes = left.withColumns({"_time": F.col("event_time") + shift, "_goes_last": F.lit(right_first)})

@@ -24,7 +24,7 @@ _RESULT_OF_JOB = {
     "consecutive_login_failures_job": "consecutive_login_failures",
     "order_payment_status_job": "order_payment_status",
     "order_timeout_job": "order_timeout",
-    "payment_reconciliation_job": "payment_reconciliation",
+    "wall_clock_ad_clicks_job": "wall_clock_ad_clicks",
 }
 
 

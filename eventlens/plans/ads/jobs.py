@@ -1,6 +1,7 @@
 """Streaming click counts and click-limit checks."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 from eventlens.functions import filled
 from eventlens.functions.epoch import DAY, HOUR, floor_to, utc_date, utc_text
 from eventlens.operators.quota import first_of_day, unlimited, within_quota
-from eventlens.operators.windows import Sliding, sliding_counts
+from eventlens.operators.windows import Sliding
 from eventlens.plans.ads.screening import DAILY_LIMIT, PER_AD, as_warnings, click_warnings, warning_text
+from eventlens.session import side_by_side
 from eventlens.sources.logs import AD_CLICKS
 from eventlens.storage.scratch import materialize
-from eventlens.streaming.job import RunningTotalJob
+from eventlens.streaming.job import RunningTotalJob, tallied
+from eventlens.streaming.journal import Scope
 from eventlens.streaming.outputs import MicroBatch, Outputs
 from eventlens.streaming.sequences import SettledEventsJob
-from eventlens.streaming.sliding import SlidingCountJob, counts_from_panes
+from eventlens.streaming.sliding import SlidingCountJob, closed_windows, counts_from_panes, revise_counts
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -48,11 +51,19 @@ class ClickWarningsJob(SettledEventsJob):
     def wait(self) -> int:
         return 0
 
+    @property
+    def scope(self) -> Scope:
+        return Scope(self.keys, period=DAY)
+
     def events(self, ad_click_log: DataFrame) -> DataFrame:
         return ad_click_log.where(filled(*self.keys)).select(*dict.fromkeys(["seq", *PER_AD, *self.keys, "event_time"]))
 
     def results(self, summary: DataFrame) -> Outputs:
-        return {"blacklist": click_warnings(summary, keys=self.keys, limit=self.limit, grace=self.grace)}
+        return self.warnings(summary)
+
+    def warnings(self, clicks: DataFrame) -> Outputs:
+        """The blacklist for whole days of clicks."""
+        return {"blacklist": click_warnings(clicks, keys=self.keys, limit=self.limit, grace=self.grace)}
 
     def advance(self, settled: DataFrame, horizon: int, batch: MicroBatch) -> None:
         self._tally_and_warn(settled, horizon, batch)
@@ -95,8 +106,11 @@ class CleanClicksJob(ClickWarningsJob):
         return ad_click_log.select(*AD_CLICKS.columns)
 
     def results(self, summary: DataFrame) -> Outputs:
-        passed = within_quota(summary, self.keys, self.limit) if self.block else summary
-        return self.from_passed(passed) | super().results(summary)
+        return self.from_passed(self.passed(summary)) | self.warnings(summary)
+
+    def passed(self, clicks: DataFrame) -> DataFrame:
+        """What passes of whole days of clicks."""
+        return within_quota(clicks, self.keys, self.limit) if self.block else clicks
 
     def advance(self, settled: DataFrame, horizon: int, batch: MicroBatch) -> None:
         allowed = self._tally_and_warn(settled, horizon, batch).where(F.col("place") <= self.limit)
@@ -125,20 +139,26 @@ class ScreenedClicksJob(CleanClicksJob):
     def wait(self) -> int:
         return self.size
 
+    @property
+    def windows(self) -> Sliding:
+        return Sliding(self.size, self.slide)
+
     def events(self, ad_click_log: DataFrame) -> DataFrame:
         return ad_click_log.select(*dict.fromkeys(["seq", *PER_AD, *self.keys, "province", "event_time"]))
 
     def from_passed(self, passed: DataFrame) -> Outputs:
-        return _province_counts(sliding_counts(passed, Sliding(self.size, self.slide), ["province"]))
+        return _province_counts(counts_from_panes(passed, self.windows, ("province",)))
 
     def publish_passed(self, passed: DataFrame, horizon: int, batch: MicroBatch) -> None:
-        windows, carry = Sliding(self.size, self.slide), batch.carry("panes")
-        panes = passed.groupBy("province", floor_to("event_time", windows.pane).alias("event_time"))
-        panes = panes.agg(F.count("*").alias("event_count"))
-        panes = panes.unionByName(carry.rows(like=panes))
-        ended = horizon + 1
-        batch.append(_province_counts(counts_from_panes(panes, windows, ("province",), (carry.horizon(), ended))))
-        carry.save(panes.where(F.col("event_time") + self.size > ended), ended)
+        panes = tallied(passed.select("province", "event_time"), self.windows.pane)
+        batch.append(_province_counts(closed_windows(panes, self.windows, horizon + 1, batch.carry("panes"))))
+
+    def replay(self, events: DataFrame, batch: MicroBatch) -> None:
+        """A straggler can push a later click over the limit, so the counts take in losses as well as gains."""
+        clicks = batch.record("events", events, self.scope)
+        passed = clicks.map(lambda rows: self.passed(rows).select("province", "event_time"))
+        count = partial(revise_counts, passed, self.windows, "province", batch, _province_counts)
+        side_by_side(batch.folder.spark, [count, partial(batch.revise, clicks, self.warnings)])
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -151,10 +171,15 @@ class WallClockLimitJob(RunningTotalJob):
 
     logs = (AD_CLICKS,)
     outputs = ("blacklist",)
+    always_live = True
 
     keys: tuple[str, ...] = PER_AD
     limit: int = DAILY_LIMIT
 
+    @property
+    def scope(self) -> Scope:
+        return Scope(self.keys, period=None)
+
     def now(self) -> Column:
         """The micro-batch's start time, which Spark records and reuses if it repeats the batch."""
         return F.current_timestamp()
@@ -162,8 +187,8 @@ class WallClockLimitJob(RunningTotalJob):
     def events(self, ad_click_log: DataFrame) -> DataFrame:
         return ad_click_log.where(filled(*self.keys))
 
-    def timed(self, events: DataFrame) -> DataFrame:
-        return self.watermarked(events)
+    def backfill(self, ad_click_log: DataFrame) -> Outputs:
+        return self.results(self.summarise(self.watermarked(self.events(ad_click_log))))
 
     def watermarked(self, events: DataFrame) -> DataFrame:
         return events.withColumn("ts", self.now()).withWatermark("ts", f"{self.lateness} seconds")

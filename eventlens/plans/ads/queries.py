@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import DAY, floor_to
-from eventlens.plans.ads import blacklist, fraud_model, jobs, peaks, screening
-from eventlens.sources.logs import AD_CLICKS, VERDICTS
+from eventlens.plans.ads import blacklist, fraud_model, jobs, peaks, screening, wall_clock
+from eventlens.sources.logs import AD_CLICKS, CLICK_ARRIVALS, VERDICTS
 from eventlens.storage.scratch import scratch_folder
 from eventlens.storage.sinks import publish
 from eventlens.streaming.runner import replay
@@ -46,6 +46,11 @@ def click_blacklist_wall_clock_reset(spark: SparkSession, data_dir: str) -> Data
     return replay(spark, jobs.WallClockLimitJob(), data_dir)["blacklist"]
 
 
+def wall_clock_ad_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the click log at its recorded arrival times and return all and flagged clicks per province."""
+    return replay(spark, wall_clock.WallClockClicksJob(arrivals=CLICK_ARRIVALS.path(data_dir)), data_dir)["counts"]
+
+
 def screened_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of clicks within the daily limit."""
     return publish(screening.screened_clicks(AD_CLICKS.load(spark, data_dir)), scratch_folder(spark, "clicks"))

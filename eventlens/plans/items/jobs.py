@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import MINUTE
 from eventlens.plans.activity import views
-from eventlens.plans.items.rankings import SLIDE, TOP, as_view_counts, rank_items
+from eventlens.plans.items.rankings import SLIDE, TOP, as_view_counts, rank_items, ranking_reports
 from eventlens.sources.logs import BEHAVIOR
 from eventlens.storage.scratch import materialize_measured
 from eventlens.streaming.outputs import MicroBatch, Outputs
@@ -26,17 +26,26 @@ class _ItemViewsJob(SlidingCountJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class HotItemsJob(_ItemViewsJob):
-    """Publish the most viewed items of the last hour every five minutes, each ranking once and complete."""
-
+class _RankingJob(_ItemViewsJob):
     outputs = ("rankings",)
+    labels = {"rankings": ""}
+    keys_are_independent = False
 
-    lateness: int = MINUTE
     top: int = TOP
 
     def present(self, counts: DataFrame) -> Outputs:
         return {"rankings": rank_items(as_view_counts(counts), self.top)}
 
+    def lines(self, output: str, rows: DataFrame) -> DataFrame:
+        return ranking_reports(rows).orderBy("window_end_ms").select(F.col("report").alias("line"))
+
+
+@dataclass(frozen=True, kw_only=True)
+class HotItemsJob(_RankingJob):
+    """Publish the most viewed items of the last hour every five minutes, each ranking once and complete."""
+
+    lateness: int = MINUTE
+
 
 @dataclass(frozen=True, kw_only=True)
 class _CorrectingJob(_ItemViewsJob):
@@ -67,16 +76,9 @@ class CorrectedItemViewsJob(_CorrectingJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class RevisedHotItemsJob(_CorrectingJob):
+class RevisedHotItemsJob(_RankingJob, _CorrectingJob):
     """Publish a window's ranking as soon as it closes, and again in full whenever late views change it."""
 
-    outputs = ("rankings",)
-
-    top: int = TOP
-
-    def present(self, counts: DataFrame) -> Outputs:
-        return {"rankings": rank_items(as_view_counts(counts), self.top)}
-
     def write(self, outputs: Outputs, batch: MicroBatch) -> None:
         rankings, changed = self.changes(outputs["rankings"], "rankings", batch)
         batch.upsert({"rankings": rankings.join(changed, "window_end_ms", "left_semi")}, ["window_end_ms"])

@@ -1,5 +1,6 @@
 """Streaming alerts on failed logins."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.epoch import MINUTE
 from eventlens.plans.logins import patterns
 from eventlens.sources.logs import LOGINS
-from eventlens.streaming.job import StreamJob
+from eventlens.streaming.job import StreamJob, count_of, tallied
+from eventlens.streaming.journal import Scope
 from eventlens.streaming.outputs import Carry, Outputs
 from eventlens.streaming.sequences import DECIDED_AT, SequenceJob
 
@@ -21,6 +23,7 @@ PAIR_MESSAGE = "login fail"
 class _LoginPatternJob(SequenceJob):
     logs = (LOGINS,)
     outputs = ("warnings",)
+    subject = ("user_id",)
 
     def events(self, login_log: DataFrame) -> DataFrame:
         return patterns.attempts(login_log).select("seq", "user_id", "event_type", "event_time")
@@ -30,6 +33,8 @@ class _LoginPatternJob(SequenceJob):
 class FailureBurstsJob(_LoginPatternJob):
     """Warn when a user fails twice or more within two seconds and no other outcome follows in that time."""
 
+    chained = True
+
     span: int = 2
     min_failures: int = 2
 
@@ -71,7 +76,7 @@ class ConsecutiveFailuresJob(_LoginPatternJob):
 class SuccessAfterFailuresJob(_LoginPatternJob):
     """Warn when a run of failed logins ends in a success, a sign that the password was guessed."""
 
-    subject = ("user_id",)
+    fall_due_with_events = True
 
     within: int = MINUTE
     min_failures: int = 3
@@ -104,12 +109,20 @@ class AddressFailuresJob(StreamJob):
     slide: int = MINUTE
     min_accounts: int = 5
 
+    @property
+    def scope(self) -> Scope:
+        return Scope(("ip",), reach=self.size)
+
+    def condense(self, events: DataFrame) -> DataFrame:
+        return tallied(events, math.gcd(self.size, self.slide))
+
     def events(self, login_log: DataFrame) -> DataFrame:
         failures = patterns.attempts(login_log).where(patterns.outcome_is(patterns.FAIL) & (F.col("ip") != ""))
         return failures.select("ip", "user_id", "event_time")
 
     def summarise(self, events: DataFrame) -> DataFrame:
-        return events.groupBy(F.window("ts", f"{self.size} seconds", f"{self.slide} seconds"), "ip", "user_id").count()
+        window = F.window("ts", f"{self.size} seconds", f"{self.slide} seconds")
+        return events.groupBy(window, "ip", "user_id").agg(count_of(events).alias("count"))
 
     def results(self, summary: DataFrame) -> Outputs:
         addresses = summary.groupBy(F.unix_seconds("window.end").alias("window_end"), "ip").agg(

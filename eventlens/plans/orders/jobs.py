@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from eventlens.plans.orders import status
 from eventlens.sources.logs import ORDERS
 from eventlens.storage.scratch import materialize, materialize_measured
+from eventlens.streaming.journal import Revision, Scope
 from eventlens.streaming.outputs import MicroBatch, Outputs
 from eventlens.streaming.sequences import DECIDED_AT, SequenceJob, SettledEventsJob
+from eventlens.streaming.sliding import latest_time
 
-# The messages that consumers expect, spelling included. A timeout names its deadline in epoch milliseconds.
+# The messages and labels that consumers expect, spelling included. A timeout names its deadline in epoch milliseconds.
 PAID_MESSAGE = "payed success"
 TIMEOUT_MESSAGE = "time out %d"
+RESULT_LINE = "OrderResult(%d,%s)"
+RESULT_LABELS = {"paid": "payed", "timed_out": "time out "}
 
 _ANNOUNCED = "checkpoint/announced"
 
@@ -25,7 +29,9 @@ class OrderTimeoutJob(SequenceJob):
 
     logs = (ORDERS,)
     outputs = ("paid", "timed_out")
+    labels = RESULT_LABELS
     subject = ("order_id",)
+    fall_due_with_events = True
 
     timeout: int = status.TIMEOUT
 
@@ -50,6 +56,9 @@ class OrderTimeoutJob(SequenceJob):
         paid = F.col("pay_time").isNotNull()
         return {"paid": findings.where(paid), "timed_out": findings.where(~paid)}
 
+    def lines(self, output: str, rows: DataFrame) -> DataFrame:
+        return _result_lines(rows)
+
 
 @dataclass(frozen=True, kw_only=True)
 class _OrderLifecycleJob(SettledEventsJob):
@@ -68,6 +77,10 @@ class _OrderLifecycleJob(SettledEventsJob):
     def wait(self) -> int:
         return self.timeout - 1
 
+    @property
+    def scope(self) -> Scope:
+        return Scope(("order_id",), period=None)
+
     @abstractmethod
     def announce(self, changed: DataFrame, before: DataFrame, batch: MicroBatch) -> None:
         """Publish orders whose times are newly due, given the times that were announced ``before``."""
@@ -75,6 +88,9 @@ class _OrderLifecycleJob(SettledEventsJob):
     def events(self, order_log: DataFrame) -> DataFrame:
         return status.creates_and_pays(order_log).select("order_id", "event_type", "event_time")
 
+    def condense(self, events: DataFrame) -> DataFrame:
+        return events.groupBy("order_id", "event_type").agg(F.min("event_time").alias("event_time"))
+
     def advance(self, settled: DataFrame, horizon: int, batch: MicroBatch) -> None:
         carry = batch.carry("waiting")
         active = status.order_times(settled)
@@ -103,6 +119,9 @@ class OrderStatusJob(_OrderLifecycleJob):
     def announce(self, changed: DataFrame, before: DataFrame, batch: MicroBatch) -> None:
         batch.upsert(self._by_status(changed), ["order_id"])
 
+    def lines(self, output: str, rows: DataFrame) -> DataFrame:
+        return _result_lines(rows)
+
     def _by_status(self, times: DataFrame) -> Outputs:
         orders, paid = status.with_status(times, self.timeout), F.col("status") == status.PAID
         return {"paid": orders.where(paid), "exceptions": orders.where(~paid)}
@@ -110,9 +129,15 @@ class OrderStatusJob(_OrderLifecycleJob):
 
 @dataclass(frozen=True, kw_only=True)
 class OrderNoticesJob(_OrderLifecycleJob):
-    """Announce a timeout at the deadline and correct it if the payment still comes."""
+    """Announce a timeout at the deadline and correct it if the payment still comes.
+
+    In a replay, the timeout of an order whose deadline lies beyond the newest event is only ``provisional``. It joins
+    the ``history`` when the log reaches the deadline. A notice is withdrawn from there only if a straggler proves it
+    wrong. ``current`` has every order's latest notice, provisional or not.
+    """
 
     outputs = ("history", "current")
+    replay_outputs = ("provisional",)
 
     def results(self, summary: DataFrame) -> Outputs:
         return self._tables(status.notices(status.order_times(summary), self.timeout))
@@ -123,10 +148,35 @@ class OrderNoticesJob(_OrderLifecycleJob):
         batch.append({"history": tables["history"]})
         batch.upsert({"current": tables["current"]}, ["order_id"])
 
+    def replay(self, events: DataFrame, batch: MicroBatch) -> None:
+        carry = batch.carry("recent_creates")
+        fresh = materialize(self.condense(events), session=batch.folder.spark)
+        newest, reached = latest_time(fresh), carry.horizon()
+        horizon = reached if newest is None else max(reached, newest)
+        recent = carry.rows(like=fresh)
+        falls_due = F.col("event_time") + self.wait <= horizon
+        before, after = batch.record("events", fresh.union(recent.where(falls_due)), self.scope)
+        announced = None if before is None else self._notices(before, reached)
+        batch.revise(Revision(announced, self._notices(after, horizon)), self._by_certainty)
+        creates = fresh.where(status.type_is(status.CREATE)).union(recent)
+        carry.save(creates.where(~falls_due), horizon)
+
+    def _notices(self, events: DataFrame, horizon: int) -> DataFrame:
+        premature = (F.col("status") == status.TIMED_OUT) & (F.col("notice_time") - 1 > horizon)
+        return status.notices(status.order_times(events), self.timeout).withColumn("premature", premature)
+
+    def _by_certainty(self, notices: DataFrame) -> Outputs:
+        chosen = {"history": ~F.col("premature"), "provisional": F.col("premature"), "current": F.col("latest")}
+        return {name: notices.where(rows).drop("latest", "premature") for name, rows in chosen.items()}
+
     @staticmethod
     def _tables(notices: DataFrame) -> Outputs:
         return {"history": notices.drop("latest"), "current": notices.where("latest").drop("latest")}
 
 
+def _result_lines(rows: DataFrame) -> DataFrame:
+    return rows.select(F.format_string(RESULT_LINE, "order_id", "result_msg").alias("line"))
+
+
 def _earliest(times: DataFrame) -> DataFrame:
     return times.groupBy("order_id").agg(*(F.min(name).alias(name) for name in ("create_time", "pay_time")))

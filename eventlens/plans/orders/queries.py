@@ -8,7 +8,7 @@ from eventlens.plans.orders import jobs, reports, status
 from eventlens.sources.logs import ORDERS
 from eventlens.storage.scratch import scratch_folder
 from eventlens.storage.sinks import publish_routes, split_routes
-from eventlens.streaming.runner import replay
+from eventlens.streaming.runner import JobRun, RunOptions, replay
 
 
 def order_timeout_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,15 @@ def route_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order log and return the history of notices, corrected timeouts included."""
-    return replay(spark, jobs.OrderNoticesJob(), data_dir)["history"]
+    """Stream the order log and return all notices: the history, and the timeouts due after the end of the log."""
+    outputs = replay(spark, jobs.OrderNoticesJob(), data_dir)
+    return outputs["history"].unionByName(outputs["provisional"])
+
+
+def labelled_stream_printout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order log through the timeout check and return the labelled lines that it prints."""
+    output, options = scratch_folder(spark, "printout"), RunOptions(print_to="files")
+    return JobRun(spark, jobs.OrderTimeoutJob(), [ORDERS.path(data_dir)], output, options).start().printout.read()
 
 
 def order_timeouts_dropping_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

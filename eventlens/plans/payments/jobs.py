@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from eventlens.plans.payments import matching
 from eventlens.sources.logs import ORDERS, RECEIPTS
-from eventlens.streaming.outputs import Outputs
+from eventlens.streaming.outputs import Carry, Outputs
 from eventlens.streaming.sequences import DECIDED_AT, SequenceJob
 
 _STATUS_OF_OUTPUT = {
     "matched": matching.MATCHED,
     "unmatched_payments": matching.UNMATCHED_PAYMENT,
     "unmatched_receipts": matching.UNMATCHED_RECEIPT,
+    "replaced": matching.REPLACED,
 }
 
 
 @dataclass(frozen=True, kw_only=True)
 class ReconciliationJob(SequenceJob):
-    """Match payments with receipts that come from 3 seconds before to 5 after them, and report the rest."""
+    """Match payments one to one with receipts that come from 3 seconds before to 5 after, and report the rest."""
 
     logs = (ORDERS, RECEIPTS)
     outputs = tuple(_STATUS_OF_OUTPUT)
+    subject = ("tx_id",)
+    chained = True
 
     early: int = matching.EARLY
     late: int = matching.LATE
@@ -31,10 +34,6 @@ class ReconciliationJob(SequenceJob):
     def wait(self) -> int:
         return max(self.early, self.late)
 
-    @property
-    def memory(self) -> int:
-        return self.early + self.late
-
     def events(self, order_log: DataFrame, receipt_log: DataFrame) -> DataFrame:
         return matching.both_sides(order_log, receipt_log)
 
@@ -50,13 +49,17 @@ class ReconciliationJob(SequenceJob):
         return blank.withColumn("is_receipt", F.explode(F.lit([False, True])))
 
     def decide(self, events: DataFrame) -> DataFrame:
-        paid, received = F.col("pay_time"), F.col("receipt_time")
-        certain = (
-            F.when(received.isNull(), paid + self.late)
-            .when(paid.isNull(), received + self.early)
-            .otherwise(F.greatest(paid, received))
-        )
-        return matching.reconcile(events, self.early, self.late).withColumn(DECIDED_AT, certain)
+        return matching.reconcile(events, (self.early, self.late)).withColumnRenamed("ended_at", DECIDED_AT)
+
+    def remember(self, events: DataFrame, settled: DataFrame, horizon: int, carry: Carry) -> None:
+        """Exactly the rows that still wait: one that has been used up would be matched again."""
+        as_event = {
+            "seq": F.coalesce("pay_seq", "receipt_seq"),
+            "event_time": F.coalesce("pay_time", "receipt_time"),
+            "is_receipt": F.isnull("pay_time"),
+        }
+        waiting = self.decide(events).where(F.col(DECIDED_AT) > horizon).withColumns(as_event)
+        carry.save(waiting.select(*events.columns), horizon)
 
     def route(self, findings: DataFrame) -> Outputs:
         return {name: findings.where(F.col("status") == status) for name, status in _STATUS_OF_OUTPUT.items()}

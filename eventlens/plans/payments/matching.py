@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.functions.epoch import utc_date
-from eventlens.operators.asof import all_matches, surrounding
+from eventlens.operators.asof import surrounding
 from eventlens.operators.scan import OrderedScan, greatest, least, nearest
 from eventlens.operators.union import union_all
 
 EARLY, LATE = 3, 5
-MATCHED, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT = "matched", "unmatched_payment", "unmatched_receipt"
+MATCHED, REPLACED = "matched", "replaced"
+UNMATCHED_PAYMENT, UNMATCHED_RECEIPT = "unmatched_payment", "unmatched_receipt"
 
 _ORDER = ["event_time", "is_receipt", "seq"]
+_NEVER = 2**63 - 1
 
 
 def has_transaction() -> Column:
@@ -55,19 +57,48 @@ def with_timeliness(sides: DataFrame, early: int, late: int) -> DataFrame:
     return scan.rows.select(*sides.columns, has_counterpart, _any_in_time(gaps, early, late).alias("in_time"))
 
 
-def matched_pairs(sides: DataFrame, early: int, late: int) -> DataFrame:
-    """Every payment and receipt of one transaction whose gap is in time."""
-    pairs = all_matches(sides.where(~F.col("is_receipt")), sides.where("is_receipt"), ["tx_id"], (-early, late))
-    return _side_by_side(pairs, F.lit(MATCHED), F.struct(*sides.columns), F.col("match"))
+def reconcile(sides: DataFrame, waits: tuple[int, int] | None) -> DataFrame:
+    """Pair each row with the waiting row of the other side, using up both. Every row appears exactly once.
 
+    A row that finds none waits, replacing a waiting row of its own side: a receipt for ``waits[0]`` seconds and a
+    payment for ``waits[1]``, or both for ever. ``ended_at`` is the second in which the wait ended.
 
-def reconcile(sides: DataFrame, early: int, late: int) -> DataFrame:
-    """The matched pairs, and each payment and receipt that is in none of them."""
-    is_receipt, own = F.col("is_receipt"), F.struct(*sides.columns)
-    alone = with_timeliness(sides, early, late).where(~F.col("in_time"))
-    status = F.when(is_receipt, UNMATCHED_RECEIPT).otherwise(UNMATCHED_PAYMENT)
-    unmatched = _side_by_side(alone, status, F.when(~is_receipt, own), F.when(is_receipt, own))
-    return matched_pairs(sides, early, late).unionByName(unmatched)
+    That needs no step-by-step state. A transaction's rows fall into stretches in which the sides alternate in time.
+    Nothing of the other side is waiting when a stretch begins, so the rows that wait are those on its first row's side.
+    """
+    is_receipt, previous = F.col("is_receipt"), F.col("previous")
+    own = F.struct(*sides.drop("tx_id").columns)
+
+    def wait_ends(row: Column) -> Column:
+        return row.event_time + F.when(row.is_receipt, waits[0]).otherwise(waits[1]) if waits else F.lit(_NEVER)
+
+    def meets(earlier: Column, later: Column) -> Column:
+        return (has_transaction() & (later.event_time <= wait_ends(earlier))).eqNullSafe(True)
+
+    continues = (meets(previous, own) & (previous.is_receipt != is_receipt)).eqNullSafe(True)
+    begins_stretch = F.when(~continues, is_receipt)
+    waiting = (
+        OrderedScan(sides, ["tx_id"], _ORDER)
+        .around({"previous": nearest(F.struct(is_receipt, "event_time"))}, {"following": nearest(own)})
+        .preceding(stretch_side=nearest(begins_stretch))
+        .rows.where(F.coalesce(begins_stretch, "stretch_side") == is_receipt)
+        .withColumn("comer", F.when(meets(own, F.col("following")), F.col("following")))
+    )
+    comer = F.col("comer")
+    partner = F.when(comer.is_receipt != is_receipt, comer)
+    payment, receipt = F.when(is_receipt, partner).otherwise(own), F.when(is_receipt, own).otherwise(partner)
+    unmatched = F.when(is_receipt, UNMATCHED_RECEIPT).otherwise(UNMATCHED_PAYMENT)
+    return waiting.select(
+        F.when(comer.isNull(), unmatched).when(partner.isNull(), REPLACED).otherwise(MATCHED).alias("status"),
+        "tx_id",
+        payment.seq.alias("pay_seq"),
+        payment.order_id.alias("order_id"),
+        payment.event_time.alias("pay_time"),
+        receipt.seq.alias("receipt_seq"),
+        receipt.pay_channel.alias("pay_channel"),
+        receipt.event_time.alias("receipt_time"),
+        F.coalesce(comer.event_time, wait_ends(own)).alias("ended_at"),
+    )
 
 
 def unmatched_payments(
@@ -122,29 +153,12 @@ def daily_reconciliation_summary(
 def pair_one_to_one(order_log: DataFrame, receipt_log: DataFrame) -> DataFrame:
     """Pair each row with the waiting row of the other side, without a time limit.
 
-    A row that finds none waits, replacing a waiting row of its own side. That needs no step-by-step
-    state: a transaction's rows fall into stretches in which the sides alternate, nothing of the other
-    side is waiting when a stretch begins, and so the rows that wait are those on its first row's side.
+    A row that finds none waits, replacing a waiting row of its own side.
     """
-    is_receipt, following = F.col("is_receipt"), F.col("following")
-    own = F.struct("is_receipt", "seq", "event_time")
-    begins_stretch = F.when(F.coalesce("previous_side", is_receipt) == is_receipt, is_receipt)
-    waiting = (
-        OrderedScan(both_sides(order_log, receipt_log), ["tx_id"], _ORDER)
-        .preceding(previous_side=nearest(is_receipt))
-        .around({"stretch_side": nearest(begins_stretch)}, {"following": nearest(own)})
-        .rows.where(F.coalesce(begins_stretch, "stretch_side") == is_receipt)
-    )
-    partner = F.when(following.is_receipt != is_receipt, following)
-    payment, receipt = F.when(is_receipt, partner).otherwise(own), F.when(is_receipt, own).otherwise(partner)
-    waits_for_ever = following.isNull() | ~has_transaction().eqNullSafe(True)
-    return waiting.select(
-        F.when(waits_for_ever, "unmatched").when(partner.isNull(), "replaced").otherwise(MATCHED).alias("status"),
-        "tx_id",
-        payment.seq.alias("pay_seq"),
-        receipt.seq.alias("receipt_seq"),
-        (receipt.event_time - payment.event_time).alias("gap_seconds"),
-    )
+    status = F.when(F.col("status").isin(MATCHED, REPLACED), F.col("status")).otherwise("unmatched")
+    gap = F.col("receipt_time") - F.col("pay_time")
+    rows = reconcile(both_sides(order_log, receipt_log), waits=None)
+    return rows.select(status.alias("status"), "tx_id", "pay_seq", "receipt_seq", gap.alias("gap_seconds"))
 
 
 def _any_in_time(gaps: list[Column], early: int, late: int) -> Column:
@@ -163,19 +177,6 @@ def _out_of_time(own: DataFrame, others: DataFrame, sign: int, early: int, late:
     return alone.withColumn("closest", F.least(*candidates))
 
 
-def _side_by_side(rows: DataFrame, status: Column, payment: Column, receipt: Column) -> DataFrame:
-    return rows.select(
-        status.alias("status"),
-        "tx_id",
-        payment.seq.alias("pay_seq"),
-        payment.order_id.alias("order_id"),
-        payment.event_time.alias("pay_time"),
-        receipt.seq.alias("receipt_seq"),
-        receipt.pay_channel.alias("pay_channel"),
-        receipt.event_time.alias("receipt_time"),
-    )
-
-
 def _gap_and_reason(missing: str) -> tuple[Column, Column]:
     gap = F.col("closest.gap")
     reason = F.when(gap.isNull(), missing).when(gap < 0, "receipt_early").otherwise("receipt_late")

@@ -16,13 +16,14 @@ def payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both logs and return all three outputs: matched pairs, lone payments and lone receipts."""
+    """Stream both logs and return all four outputs: pairs, lone payments, lone receipts and replaced rows."""
     return union_all(*replay(spark, ReconciliationJob(), data_dir).values())
 
 
 def matched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched pairs, computed in one batch."""
-    return matching.matched_pairs(matching.both_sides(*_logs(spark, data_dir)), matching.EARLY, matching.LATE)
+    rows = matching.reconcile(matching.both_sides(*_logs(spark, data_dir)), (matching.EARLY, matching.LATE))
+    return rows.where(rows.status == matching.MATCHED).drop("ended_at")
 
 
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:

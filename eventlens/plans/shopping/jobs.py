@@ -11,6 +11,7 @@ from eventlens.plans.activity import BUY, CART
 from eventlens.plans.shopping import journeys
 from eventlens.sources.logs import BEHAVIOR
 from eventlens.streaming.job import StreamJob
+from eventlens.streaming.journal import Scope
 from eventlens.streaming.outputs import Outputs
 from eventlens.streaming.sequences import DECIDED_AT, SequenceJob
 
@@ -25,6 +26,10 @@ class SessionsJob(StreamJob):
     lateness: int = MINUTE
     gap: int = journeys.SESSION_GAP
 
+    @property
+    def scope(self) -> Scope:
+        return Scope(("user_id",), reach=self.gap, chained=True)
+
     def events(self, behavior_log: DataFrame) -> DataFrame:
         return behavior_log.where(filled("user_id")).select("user_id", "behavior", "event_time")
 
@@ -36,8 +41,8 @@ class SessionsJob(StreamJob):
     def results(self, summary: DataFrame) -> Outputs:
         return {"sessions": summary}
 
-    def backfill(self, behavior_log: DataFrame) -> Outputs:
-        return self.results(journeys.visitor_sessions(behavior_log, gap=self.gap))
+    def recompute(self, events: DataFrame) -> Outputs:
+        return self.results(journeys.visitor_sessions(events, gap=self.gap))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,6 +52,7 @@ class AbandonedCartsJob(SequenceJob):
     logs = (BEHAVIOR,)
     outputs = ("abandoned",)
     subject = ("user_id", "item_id")
+    fall_due_with_events = True
 
     lateness: int = MINUTE
     within: int = HOUR

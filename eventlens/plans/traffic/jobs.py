@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.epoch import HOUR
+from eventlens.functions.epoch import HOUR, floor_to, window_end_ms
 from eventlens.functions.offsets import BITMAP_SIZE_LOG2, OFFSET_BASE, bitmap_offset
 from eventlens.plans.activity import views
 from eventlens.sources.logs import BEHAVIOR
-from eventlens.streaming.job import RunningTotalJob, StreamJob
+from eventlens.streaming.job import RunningTotalJob, StreamJob, count_of, tallied
+from eventlens.streaming.journal import Scope
 from eventlens.streaming.outputs import MicroBatch, Outputs
 
 
@@ -20,6 +21,13 @@ class _HourlyJob(StreamJob):
 
     size: int = HOUR
 
+    @property
+    def scope(self) -> Scope:
+        return Scope(period=self.size)
+
+    def condense(self, events: DataFrame) -> DataFrame:
+        return tallied(events, self.size)
+
     def events(self, behavior_log: DataFrame) -> DataFrame:
         return views(behavior_log, "user_id").select("user_id", "event_time")
 
@@ -39,7 +47,7 @@ class PageViewsJob(_HourlyJob):
         return views(behavior_log).select("event_time")
 
     def summarise(self, events: DataFrame) -> DataFrame:
-        return events.groupBy(self.window()).agg(F.count("*").alias("views"))
+        return events.groupBy(self.window()).agg(count_of(events).alias("views"))
 
     def results(self, summary: DataFrame) -> Outputs:
         return {"counts": summary.select(self.window_end_ms(), "views")}
@@ -70,10 +78,14 @@ class BitmapVisitorsJob(_HourlyJob, RunningTotalJob):
     size_log2: int = BITMAP_SIZE_LOG2
     base: int = OFFSET_BASE
 
+    def events(self, behavior_log: DataFrame) -> DataFrame:
+        offset = bitmap_offset("user_id", self.size_log2, self.base)
+        return super().events(behavior_log).select(offset.alias("offset"), "event_time")
+
     def summarise(self, events: DataFrame) -> DataFrame:
         # On a stream this is the micro-batch's recorded start time, the same again if the batch is repeated.
         stamped = events.withColumn("batch_time", F.current_timestamp())
-        bits = stamped.groupBy(self.window(), bitmap_offset("user_id", self.size_log2, self.base).alias("offset"))
+        bits = stamped.groupBy(self.window(), "offset")
         touched = bits.agg((F.min("batch_time") == F.max("batch_time")).alias("newly_set"))
         return touched.select(self.window_end_ms(), "newly_set")
 
@@ -103,6 +115,16 @@ class EstimatedVisitorsJob(_HourlyJob):
     def results(self, summary: DataFrame) -> Outputs:
         return {"counts": summary.select(self.window_end_ms(), "views", "visitors_estimate")}
 
+    def condense(self, events: DataFrame) -> DataFrame:
+        hours = events.groupBy(floor_to("event_time", self.size).alias("event_time"))
+        return hours.agg(F.count("*").alias("views"), F.hll_sketch_agg("user_id", self.precision).alias("sketch"))
+
+    def recompute(self, events: DataFrame) -> Outputs:
+        sketches = events if "sketch" in events.columns else self.condense(events)
+        estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors_estimate")
+        hours = sketches.groupBy(window_end_ms("event_time", self.size))
+        return {"counts": hours.agg(F.sum("views").alias("views"), estimate)}
+
 
 @dataclass(frozen=True, kw_only=True)
 class HourlyTrafficJob(_HourlyJob):
@@ -116,7 +138,7 @@ class HourlyTrafficJob(_HourlyJob):
         return views(behavior_log).select("event_time", sides)
 
     def summarise(self, events: DataFrame) -> DataFrame:
-        return events.groupBy(self.window(), "is_user", "id").count()
+        return events.groupBy(self.window(), "is_user", "id").agg(count_of(events).alias("count"))
 
     def results(self, summary: DataFrame) -> Outputs:
         is_user, known, count = F.col("is_user"), F.col("id").isNotNull(), F.col("count")

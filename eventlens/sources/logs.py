@@ -79,7 +79,9 @@ LOGS = {log.label: log for log in (BEHAVIOR, MARKETING, AD_CLICKS, LOGINS, ORDER
 
 RAW_LINES = Dataset("raw_log_lines", "seq bigint, log_name string, file_name string, line_text string")
 VERDICTS = Dataset("clicker_reviews", "user_id bigint, verdict string, review_time bigint")
-DATASETS = {dataset.name: dataset for dataset in (*LOGS.values(), RAW_LINES, VERDICTS)}
+LOGIN_REVIEWS = Dataset("login_reviews", "seq bigint, verdict string, review_time bigint")
+CLICK_ARRIVALS = Dataset("ad_click_arrivals", "seq bigint, arrival_time_ms bigint")
+DATASETS = {dataset.name: dataset for dataset in (*LOGS.values(), RAW_LINES, VERDICTS, LOGIN_REVIEWS, CLICK_ARRIVALS)}
 
 
 def watchable(spark: SparkSession, path: str) -> str:

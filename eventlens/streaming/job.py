@@ -4,15 +4,31 @@ from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from eventlens.functions import filled
+from eventlens.functions.epoch import floor_to
 from eventlens.operators.windows import with_event_timestamp
 from eventlens.sources.logs import Log
+from eventlens.storage.sinks import as_line
+from eventlens.streaming.journal import Scope
 from eventlens.streaming.outputs import MicroBatch, Outputs
 
 _POSITIVE_PARAMETERS = {"size", "slide", "top", "timeout", "within"}
 
 
+def tallied(events: DataFrame, grain: int) -> DataFrame:
+    """Events that are equal but for their place within ``grain`` seconds, as one row with their ``event_count``."""
+    alike = events.groupBy(*events.drop("event_time").columns, floor_to("event_time", grain).alias("event_time"))
+    return alike.agg(F.count("*").alias("event_count"))
+
+
+def count_of(events: DataFrame) -> Column:
+    """The number of events in a group of single or `tallied` ones."""
+    return F.sum("event_count") if "event_count" in events.columns else F.count("*")
+
+
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
     """One streaming aggregation, finished by ordinary DataFrame code in ``foreachBatch``.
@@ -21,8 +37,8 @@ class StreamJob(ABC):
     cannot do, such as ranking or looking at neighbouring rows, happens afterwards in `results`.
 
     On live input a watermark trails the newest event by ``lateness`` seconds, and each micro-batch
-    publishes what has become final. A replay has no watermark, so it drops nothing whatever order
-    the stored rows are in, and each micro-batch publishes the complete result so far.
+    publishes what has become final. A replay drops nothing whatever order the stored rows are in. It
+    uses no state store, and each micro-batch revises the results in the `scope` of its rows.
     """
 
     logs: ClassVar[tuple[Log, ...]]
@@ -30,7 +46,9 @@ class StreamJob(ABC):
     uses_seq: ClassVar[bool] = False
     quarantines: ClassVar[bool] = False
     live_output_mode: ClassVar[str] = "append"
-    replay_output_mode: ClassVar[str] = "complete"
+    always_live: ClassVar[bool] = False
+    replay_outputs: ClassVar[tuple[str, ...]] = ()
+    labels: ClassVar[dict[str, str]] = {}
 
     lateness: int = 0
 
@@ -40,6 +58,11 @@ class StreamJob(ABC):
             if isinstance(value, int) and value < least:
                 raise ValueError(f"{name} must be at least {least}")
 
+    @property
+    @abstractmethod
+    def scope(self) -> Scope:
+        """Which events can share a result."""
+
     @abstractmethod
     def events(self, *logs: DataFrame) -> DataFrame:
         """The rows and columns that matter, with ``event_time`` in epoch seconds."""
@@ -52,10 +75,6 @@ class StreamJob(ABC):
     def results(self, summary: DataFrame) -> Outputs:
         """The named outputs for a finished part of the summary."""
 
-    def timed(self, events: DataFrame) -> DataFrame:
-        """Stored events with their timestamp."""
-        return with_event_timestamp(events)
-
     def watermarked(self, events: DataFrame) -> DataFrame:
         """Live events with their timestamp and watermark."""
         return with_event_timestamp(events, lateness=self.lateness)
@@ -68,17 +87,32 @@ class StreamJob(ABC):
         """Write what follows from the summary rows that one micro-batch closed or changed."""
         batch.append(self.results(summary))
 
+    def condense(self, events: DataFrame) -> DataFrame:
+        """What a replay must remember of some timed events."""
+        return events
+
+    def recompute(self, events: DataFrame) -> Outputs:
+        """The outputs if these timed events, single or condensed, were all there is."""
+        return self.results(self.summarise(with_event_timestamp(events)))
+
+    def replay(self, events: DataFrame, batch: MicroBatch) -> None:
+        """Bring the outputs up to date with one micro-batch of timed events, however old they are."""
+        batch.revise(batch.record("events", self.condense(events), self.scope), self.recompute)
+
     def backfill(self, *logs: DataFrame) -> Outputs:
-        """The outputs of a replay, computed from stored logs without a state store."""
-        return self.results(self.summarise(self.timed(self.events(*logs))))
+        """The outputs of a replay, computed from stored logs in one go."""
+        return self.recompute(self.events(*logs).where(filled("event_time")))
+
+    def lines(self, output: str, rows: DataFrame) -> DataFrame:
+        """Some rows of an output as text for printing, in the column ``line``."""
+        return rows.select(as_line(rows.columns))
 
 
 @dataclass(frozen=True, kw_only=True)
 class RunningTotalJob(StreamJob):
-    """Publishes totals as they change instead of when they are final, in a replay just as on live input."""
+    """Publishes totals as they change instead of when they are final."""
 
     live_output_mode = "update"
-    replay_output_mode = "update"
 
     def closing_events(self, blank: DataFrame) -> DataFrame:
         return blank.limit(0)

@@ -5,9 +5,12 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.session import side_by_side
-from eventlens.storage.tables import Table
+from eventlens.storage.tables import WITHDRAWN, Table
+from eventlens.streaming import journal
+from eventlens.streaming.journal import Revision, Scope
 
 Outputs = dict[str, DataFrame]
 
@@ -81,15 +84,40 @@ class MicroBatch:
     def upsert(self, outputs: Outputs, keys: list[str]) -> None:
         self.folder.write(outputs, partial(Table.upsert, keys=keys, number=self.number))
 
-    def replace(self, outputs: Outputs) -> None:
-        self.folder.write(outputs, partial(Table.replace, number=self.number))
+    def revise(self, rows: Revision, rule: Callable[[DataFrame], Outputs]) -> None:
+        """Add the results that ``rule`` gives only after this micro-batch, and withdraw those it gave only before."""
+        changes = rule(rows.after)
+        if rows.before is not None:
+            changes = {name: _difference(before, changes[name]) for name, before in rule(rows.before).items()}
+
+        def commit(table: Table, changed: DataFrame) -> None:
+            table.upsert(changed, changed.drop(WITHDRAWN).columns, self.number)
+
+        self.folder.write(changes, commit)
+
+    def record(self, name: str, rows: DataFrame, scope: Scope) -> Revision:
+        """Add rows to a journal and return the part of it that they touch."""
+        return journal.extend(self._tidy(f"checkpoint/journal/{name}"), self.number, rows, scope)
 
     def published(self, name: str, like: DataFrame) -> DataFrame:
-        """An output as the earlier micro-batches left it, compacted now and then so that it stays quick to read."""
+        """An output as the earlier micro-batches left it."""
+        return self._tidy(name).read(before=self.number, empty_like=like)
+
+    def carry(self, name: str) -> Carry:
+        return Carry(self.folder.table(f"checkpoint/carried/{name}"), self.number)
+
+    def _tidy(self, name: str) -> Table:
+        """A table that micro-batches read, compacted now and then so that it stays quick to open."""
         table = self.folder.table(name)
         if table.depth() > MAX_OUTPUT_DEPTH:
             table.compact()
-        return table.read(before=self.number, empty_like=like)
+        return table
 
-    def carry(self, name: str) -> Carry:
-        return Carry(self.folder.table(f"checkpoint/carried/{name}"), self.number)
+
+def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row whose number has changed: as often as it occurs now, or once as `WITHDRAWN`."""
+    sides = before.withColumn("_now", F.lit(False)).unionByName(after.withColumn("_now", F.lit(True)))
+    counts = sides.groupBy(*after.columns).agg(F.count_if("_now").alias("_copies"), F.count("*").alias("_both"))
+    copies = F.col("_copies").cast("int")
+    marks = F.explode(F.array_repeat(copies == 0, F.greatest(copies, F.lit(1))))
+    return counts.where(2 * copies != F.col("_both")).select(*after.columns, marks.alias(WITHDRAWN))

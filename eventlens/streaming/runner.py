@@ -1,7 +1,7 @@
 """Running a job from input paths to an output folder."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal, get_args
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from eventlens.functions import filled
 from eventlens.functions.epoch import END_OF_YEAR_9999
 from eventlens.sources.ingest import LineIngest
 from eventlens.sources.lines import parse_lines, read_lines, stream_lines
@@ -20,9 +21,11 @@ from eventlens.storage.tables import Table
 from eventlens.streaming.engine import launch, file_options
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.outputs import JobFolder, MicroBatch, Outputs
+from eventlens.streaming.printout import Printout
 
 Mode = Literal["replay", "live", "batch"]
 InputFormat = Literal["parquet", "csv", "lines"]
+PrintTarget = Literal["nowhere", "console", "files"]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -35,6 +38,9 @@ class RunOptions:
     ``quarantine``: set malformed lines aside instead of failing the run.
     ``interval``: seconds between micro-batches; without it the job stops once it has caught up.
     ``drain``: live input is finished, so close all windows and waits after catching up. This is final.
+    ``print_to``: also print settled rows as lines. In a replay any file could still change any row, so there
+    printing declares the input finished, which is final too.
+    ``labels``: ``output=label`` for outputs whose lines shall bear another label, or ``output=`` for none.
     """
 
     mode: Mode = "replay"
@@ -43,12 +49,18 @@ class RunOptions:
     files_per_batch: int | None = None
     interval: int | None = None
     drain: bool = False
+    print_to: PrintTarget = "nowhere"
+    labels: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.mode not in get_args(Mode) or self.input_format not in get_args(InputFormat):
             raise ValueError(f"unknown mode or input format: {self.mode}, {self.input_format}")
         if self.drain and (self.mode != "live" or self.interval is not None):
             raise ValueError("only a live job without an interval can be drained")
+        if self.print_to not in get_args(PrintTarget):
+            raise ValueError(f"cannot print to {self.print_to}")
+        if self.print_to != "nowhere" and self.mode == "replay" and self.interval is not None:
+            raise ValueError("nothing settles in a replay that keeps running; print from a live job")
 
 
 class JobRun:
@@ -70,6 +82,11 @@ class JobRun:
         self.folder = JobFolder(spark, str(output))
         self.options = options
         self.queries: list[StreamingQuery] = []
+        labels = {name: job.labels.get(name, name) for name in (*job.outputs, *job.replay_outputs)}
+        chosen = dict(label.partition("=")[::2] for label in options.labels)
+        if not chosen.keys() <= labels.keys():
+            raise ValueError(f"expected labels for some of {list(labels)}")
+        self.printout = Printout(spark, job, f"{output}/printout", labels | chosen, options.print_to == "console")
 
     def start(self) -> "JobRun":
         """Process the input. With an ``interval`` this returns at once and `queries` keep running."""
@@ -78,8 +95,9 @@ class JobRun:
         if self.options.mode == "batch":
             with scratch_scope():
                 self.folder.write(self.job.backfill(*logs), Table.replace)
-        elif self.options.mode == "replay":
-            self._stream(self.job.timed(self.job.events(*logs)))
+            self._print_tables()
+        elif self.options.mode == "replay" and not self.job.always_live:
+            self._replay(self.job.events(*logs))
         else:
             self._follow(self.job.events(*logs))
         return self
@@ -90,12 +108,22 @@ class JobRun:
 
     def tables(self) -> Outputs:
         """What the job's outputs hold now."""
-        tables = {name: self.folder.table(name) for name in self.job.outputs}
+        tables = {name: self.folder.table(name) for name in (*self.job.outputs, *self.job.replay_outputs)}
         return {name: table.read() for name, table in tables.items() if table.exists()}
 
-    @property
-    def _output_mode(self) -> str:
-        return self.job.live_output_mode if self.options.mode == "live" else self.job.replay_output_mode
+    def _replay(self, events: DataFrame) -> None:
+        finished = Location(self.spark, f"{self.folder.checkpoint}/finished")
+
+        def handle(arrived: DataFrame, batch_id: int) -> None:
+            if finished.exists():
+                raise ValueError(f"{self.folder.path} was printed and takes no further input; use a new folder")
+            with scratch_scope():
+                self.job.replay(arrived, MicroBatch(self.folder, batch_id))
+
+        self._launch(events.where(filled("event_time")), "append", handle)
+        if self.options.print_to != "nowhere" and not finished.exists():
+            finished.create_text("")
+        self._print_tables()
 
     def _follow(self, events: DataFrame) -> None:
         """Spark has no end of input for watermarks, so the job also watches a table in which draining puts one."""
@@ -110,7 +138,10 @@ class JobRun:
             self._stream(timed)
 
     def _stream(self, timed: DataFrame) -> None:
-        writer = self.job.summarise(timed).writeStream.outputMode(self._output_mode).foreachBatch(self._handle)
+        self._launch(self.job.summarise(timed), self.job.live_output_mode, self._handle)
+
+    def _launch(self, rows: DataFrame, output_mode: str, handle: Callable[[DataFrame, int], None]) -> None:
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
         writer = writer.option("checkpointLocation", f"{self.folder.checkpoint}/query")
         self.queries.append(launch(self.spark, writer, self.options.interval))
 
@@ -120,12 +151,18 @@ class JobRun:
             # Storing the rows runs the stateful step exactly once, however often the job reads them. It reads
             # them in the caller's session, since the stream's own has adaptive execution switched off.
             summary = materialize(summary, session=self.spark)
-            if self._output_mode == "complete":
-                batch.replace(self.job.results(summary))
-            elif not summary.isEmpty():
+            if not summary.isEmpty():
                 self.job.publish(summary, batch)
             elif batch_id == 0:
                 batch.append(self._empty_outputs())
+        for name in self.job.outputs if self.options.print_to != "nowhere" else ():
+            if (settled := self.folder.table(name).read_commit(batch_id)) is not None:
+                self.printout.emit(name, settled, batch_id)
+
+    def _print_tables(self) -> None:
+        if self.options.print_to != "nowhere":
+            for name, rows in self.tables().items():
+                self.printout.emit(name, rows, self.folder.table(name).next_number() - 1)
 
     def _empty_outputs(self) -> Outputs:
         """Lets readers find the tables, with their columns, before the first result is due."""

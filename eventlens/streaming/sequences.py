@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.windows import with_event_timestamp
 from eventlens.storage.scratch import materialize
 from eventlens.streaming.job import StreamJob
+from eventlens.streaming.journal import Scope
 from eventlens.streaming.outputs import Carry, MicroBatch, Outputs
 from eventlens.streaming.sliding import latest_time
 
@@ -19,7 +20,7 @@ _REMINDER = "reminder"
 
 @dataclass(frozen=True, kw_only=True)
 class SettledEventsJob(StreamJob):
-    """Holds events in Spark's state store until the watermark has passed their second.
+    """Holds live events in Spark's state store until the watermark has passed their second.
 
     They then come out in time order from one micro-batch to the next, and nothing older can follow.
     State is keyed by the whole event, so a busy account is spread like any other data.
@@ -52,8 +53,8 @@ class SettledEventsJob(StreamJob):
     def publish(self, summary: DataFrame, batch: MicroBatch) -> None:
         self.advance(summary.where(F.col(_REMINDER).isNull()).drop(_REMINDER), latest_time(summary), batch)
 
-    def backfill(self, *logs: DataFrame) -> Outputs:
-        return self.results(self.events(*logs).where(F.col("event_time").isNotNull()))
+    def recompute(self, events: DataFrame) -> Outputs:
+        return self.results(events)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -63,11 +64,18 @@ class SequenceJob(SettledEventsJob):
     The rule stamps each finding with the second at which it became certain. A micro-batch publishes
     the findings stamped since the previous one, so each appears exactly once.
 
-    If findings fall due only at an event or exactly `wait` after it, ``subject`` can name the key
-    that they are about. The rule then runs only for the keys for which one of the two is the case.
+    ``subject`` names the key that findings are about. If they ``fall_due_with_events``, at one or exactly
+    `wait` after it, a live micro-batch runs the rule only for the keys for which that is the case. In a
+    ``chained`` rule, the part that an event plays depends on the part of the one before it.
     """
 
-    subject: ClassVar[tuple[str, ...]] = ()
+    subject: ClassVar[tuple[str, ...]]
+    fall_due_with_events: ClassVar[bool] = False
+    chained: ClassVar[bool] = False
+
+    @property
+    def scope(self) -> Scope:
+        return Scope(self.subject, reach=self.memory, chained=self.chained)
 
     @property
     def memory(self) -> int:
@@ -94,7 +102,7 @@ class SequenceJob(SettledEventsJob):
         published_to = carry.horizon()
         carried = self._recent(carry.rows(like=settled), published_to)
         events = concerned = settled.unionByName(carried)
-        if self.subject:
+        if self.fall_due_with_events:
             waited = carried.where(F.col("event_time").between(published_to - self.wait + 1, horizon - self.wait))
             active = materialize(settled.unionByName(waited).select(*self.subject).distinct())
             concerned = events.join(active, active.columns, "left_semi")

@@ -1,6 +1,7 @@
 """Jobs that count in overlapping windows."""
 
 from abc import abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -8,16 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.epoch import HOUR, floor_to
-from eventlens.operators.windows import Sliding, sliding_counts, stays_of, window_totals, with_event_timestamp
-from eventlens.streaming.job import StreamJob
-from eventlens.streaming.outputs import MicroBatch, Outputs
+from eventlens.operators.windows import Sliding, stays_of, window_totals, with_event_timestamp
+from eventlens.streaming.job import StreamJob, tallied
+from eventlens.streaming.journal import Revision, Scope
+from eventlens.streaming.outputs import Carry, MicroBatch, Outputs
 
 
 def counts_from_panes(
     panes: DataFrame, windows: Sliding, keys: tuple[str, ...], ending: tuple[int, int] | None = None
 ) -> DataFrame:
-    """Window counts from rows that each stand for ``event_count`` events in the pane of ``event_time``."""
-    return window_totals(stays_of(panes, windows, keys, weight="event_count"), windows, keys, "event_count", ending)
+    """Window counts from rows that each stand for ``event_count`` events, or one, in the pane of ``event_time``."""
+    weight = "event_count" if "event_count" in panes.columns else None
+    return window_totals(stays_of(panes, windows, keys, weight=weight), windows, keys, "event_count", ending)
+
+
+def closed_windows(panes: DataFrame, windows: Sliding, ended_by: int, carry: Carry) -> DataFrame:
+    """Add a live micro-batch's `tallied` events to the carried ones, and count the windows that have newly ended."""
+    keys = tuple(panes.drop("event_time", "event_count").columns)
+    panes = panes.unionByName(carry.rows(like=panes))
+    carry.save(panes.where(F.col("event_time") + windows.size > ended_by), ended_by)
+    return counts_from_panes(panes, windows, keys, (carry.horizon(), ended_by))
+
+
+def revise_counts(
+    events: Revision, windows: Sliding, subject: str, batch: MicroBatch, present: Callable[[DataFrame], Outputs]
+) -> None:
+    """In a replay, revise the window counts of events that an earlier step has added or taken back.
+
+    Events are counted by all their columns, and ``present`` may combine the counts of one ``subject``.
+    """
+    keys = tuple(events.after.drop("event_time").columns)
+    in_panes = events.map(lambda rows: rows.withColumn("event_time", floor_to("event_time", windows.pane)))
+    panes = batch.record("panes", in_panes.net("event_count"), Scope((subject,), windows.size, reach=windows.size))
+    batch.revise(panes, lambda rows: present(counts_from_panes(rows, windows, keys)))
 
 
 def latest_time(rows: DataFrame) -> int:
@@ -34,6 +58,7 @@ class SlidingCountJob(StreamJob):
     """
 
     keys: ClassVar[tuple[str, ...]]
+    keys_are_independent: ClassVar[bool] = True
     live_output_mode = "update"
 
     size: int = HOUR
@@ -43,6 +68,10 @@ class SlidingCountJob(StreamJob):
     def windows(self) -> Sliding:
         return Sliding(self.size, self.slide)
 
+    @property
+    def scope(self) -> Scope:
+        return Scope(self.keys if self.keys_are_independent else (), period=self.size, reach=self.size)
+
     @property
     def correction_period(self) -> int:
         """For how many seconds a published window can still change."""
@@ -62,8 +91,11 @@ class SlidingCountJob(StreamJob):
     def results(self, summary: DataFrame) -> Outputs:
         return self.present(counts_from_panes(summary, self.windows, self.keys))
 
-    def backfill(self, *logs: DataFrame) -> Outputs:
-        return self.present(sliding_counts(self.events(*logs), self.windows, self.keys))
+    def condense(self, events: DataFrame) -> DataFrame:
+        return tallied(events, self.windows.pane)
+
+    def recompute(self, events: DataFrame) -> Outputs:
+        return self.results(events)
 
     def publish(self, summary: DataFrame, batch: MicroBatch) -> None:
         carry = batch.carry("panes")

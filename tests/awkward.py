@@ -60,7 +60,12 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     }
     logs["marketing_log"] += dice.choices(logs["marketing_log"][:20], k=60)
     verdicts = [(dice.choice(_IDS[1:]), dice.word("fraud", "genuine"), dice.time()) for _ in range(25)]
-    return logs | {"raw_log_lines": _raw_lines(dice, logs), "clicker_reviews": verdicts, "events": _events(dice)}
+    others = {"raw_log_lines": _raw_lines(dice, logs), "clicker_reviews": verdicts, "events": _events(dice)}
+    reviewed = dice.choices(logs["login_log"], k=600)
+    reviews = [(row[0], dice.word("takeover", "genuine"), dice.choice([None, 1, 1, 2])) for row in reviewed]
+    stamps = [None, 86_399_999, *[86_400_000] * 3]
+    arrivals = [(row[0], dice.choice(stamps)) for row in logs["ad_click_log"] if dice.random() < 0.95]
+    return logs | others | {"login_reviews": reviews, "ad_click_arrivals": arrivals}
 
 
 def _activity(dice: _Dice) -> list[tuple]:

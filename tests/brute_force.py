@@ -48,6 +48,32 @@ def one_to_one(orders: list[dict], receipts: list[dict]) -> list[tuple]:
     return result + [alone("unmatched", row) for row in waiting.values()]
 
 
+def reconciled(orders: list[dict], receipts: list[dict]) -> list[tuple]:
+    rows = [row | {"side": 0} for row in orders if row["tx_id"]] + [row | {"side": 1} for row in receipts]
+    timed = (row for row in rows if row["event_time"] is not None)
+    result, waiting, unmatched = [], {}, ("unmatched_payment", "unmatched_receipt")
+
+    def report(status, *parties):
+        sides = [(None, None, None)] * 2
+        for row in parties:
+            sides[row["side"]] = row["seq"], row[("order_id", "pay_channel")[row["side"]]], row["event_time"]
+        result.append((status, parties[0]["tx_id"], *sides[0], *sides[1]))
+
+    for row in sorted(timed, key=lambda row: (row["event_time"], row["side"], row["seq"])):
+        other = waiting.pop(row["tx_id"], None)
+        if other and (not row["tx_id"] or row["event_time"] - other["event_time"] > (5, 3)[other["side"]]):
+            report(unmatched[other["side"]], other)
+        elif other and other["side"] == row["side"]:
+            report("replaced", other)
+        elif other:
+            report("matched", other, row)
+            continue
+        waiting[row["tx_id"]] = row
+    for row in waiting.values():
+        report(unmatched[row["side"]], row)
+    return result
+
+
 def linked_accounts(logins: list[dict], gateway_users: int = 20) -> dict[int, set]:
     users_at = defaultdict(set)
     for row in logins:

@@ -13,6 +13,8 @@ QUERIES = [
     "login_failure_bursts_job",
     "login_bursts_backfill",
     "reconciliation_replay",
+    "payment_reconciliation_job",
+    "matched_payments",
     "shared_ip_account_rings",
     "blacklist_proximity",
     "item_navigation_rank",
@@ -47,6 +49,13 @@ def test_one_to_one_reconciliation(rows_of, data_dir):
     assert bag(rows_of("reconciliation_replay")) == bag(expected)
 
 
+def test_reconciliation_with_waits(rows_of, data_dir):
+    expected = brute_force.reconciled(stored(data_dir, "order_log"), stored(data_dir, "receipt_log"))
+    assert {row[0] for row in expected} == {"matched", "replaced", "unmatched_payment", "unmatched_receipt"}
+    assert bag(rows_of("payment_reconciliation_job")) == bag(expected)
+    assert bag(rows_of("matched_payments")) == bag(row for row in expected if row[0] == "matched")
+
+
 def test_account_rings(rows_of, data_dir):
     ring_of = brute_force.components(brute_force.linked_accounts(stored(data_dir, "login_log")))
     sizes = Counter(ring_of.values())

@@ -10,6 +10,7 @@ import pytest
 from eventlens.catalog import STREAM_JOBS
 from eventlens.plans.ads.jobs import ScreenedClicksJob, WallClockLimitJob
 from eventlens.plans.ads.screening import PER_USER
+from eventlens.plans.ads.wall_clock import WallClockClicksJob
 from eventlens.streaming.runner import run
 from tests import awkward
 from tests.support import bag, deliver, frame, worked_ahead
@@ -17,7 +18,7 @@ from tests.support import bag, deliver, frame, worked_ahead
 LATENESS = 3
 # Micro-batches end in the middle of busy stretches: an hour's end, an attack and a night of scripted clicks.
 BATCH_ENDS = [3_599, 10_801, 86_396, math.inf]
-JOBS = {name: job() for name, job in STREAM_JOBS.items() if job is not WallClockLimitJob}
+JOBS = {name: job() for name, job in STREAM_JOBS.items() if job not in (WallClockLimitJob, WallClockClicksJob)}
 JOBS["warning_only_screening"] = ScreenedClicksJob(keys=PER_USER, grace=1, block=False, slide=600)
 
 

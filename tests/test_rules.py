@@ -116,8 +116,16 @@ def test_the_deadline_itself_is_too_late(spark):
     )
 
 
-def test_receipts_match_from_three_seconds_before_to_five_after(spark):
+@pytest.mark.parametrize(
+    ("received", "outcomes"),
+    [
+        ([96, 106], [("unmatched_receipt", 96), ("unmatched_payment", None), ("unmatched_receipt", 106)]),
+        ([96, 97, 105], [("replaced", 96), ("matched", 97), ("unmatched_receipt", 105)]),
+        ([105, 105], [("matched", 105), ("unmatched_receipt", 105)]),
+    ],
+)
+def test_one_receipt_matches_from_three_seconds_before_to_five_after(spark, received, outcomes):
     orders = log_frame(spark, ORDERS, [(1, "refund", transaction, 100) for transaction in ("t", "", None)])
-    receipts = log_frame(spark, RECEIPTS, [("", "card", 100), *(("t", "card", time) for time in (96, 97, 105, 106))])
-    rows = matching.reconcile(matching.both_sides(orders, receipts), 3, 5).select("status", "receipt_time")
-    assert bag(rows) == bag([("matched", 97), ("matched", 105), *(("unmatched_receipt", t) for t in (96, 100, 106))])
+    receipts = log_frame(spark, RECEIPTS, [("", "card", 100)] * 2 + [("t", "card", time) for time in received])
+    rows = matching.reconcile(matching.both_sides(orders, receipts), (3, 5)).select("status", "receipt_time")
+    assert bag(rows) == bag(outcomes + [("unmatched_receipt", 100)] * 2)

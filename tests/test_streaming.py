@@ -1,6 +1,7 @@
 """When streaming jobs publish, what they do with stragglers, and how they resume."""
 
 from dataclasses import dataclass
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.windows import Sliding, sliding_counts, tumbling_counts
 from eventlens.plans.ads import queries as ads
 from eventlens.plans.ads.jobs import CleanClicksJob, WallClockLimitJob
+from eventlens.plans.ads.wall_clock import WallClockClicksJob
 from eventlens.plans.items.jobs import CorrectedItemViewsJob, HotItemsJob, RevisedHotItemsJob
 from eventlens.plans.logins.jobs import ConsecutiveFailuresJob
 from eventlens.plans.orders.jobs import OrderNoticesJob, OrderTimeoutJob
@@ -16,7 +18,7 @@ from eventlens.plans.payments.jobs import ReconciliationJob
 from eventlens.plans.traffic.jobs import BitmapVisitorsJob, HourlyTrafficJob, PageViewsJob
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, ORDERS, RECEIPTS
 from eventlens.storage.sinks import publish
-from eventlens.storage.tables import read_table
+from eventlens.storage.tables import Table, read_table
 from eventlens.streaming.engine import launch
 from eventlens.streaming.runner import JobRun, RunOptions, run
 from tests.support import bag, deliver, deliver_lines, interrupted_before, log_frame, numbered, sql
@@ -29,11 +31,11 @@ def feed(spark, tmp_path):
     """Deliver rows to a job with one input, start it, and stop it again when it has caught up."""
     delivered = []
 
-    def step(job, *rows, mode="live", drain=False):
+    def step(job, *rows, mode="live", **options):
         if rows:
             deliver(tmp_path / "in", job.logs[0], numbered(rows, len(delivered)))
             delivered.extend(rows)
-        return run(spark, job, [tmp_path / "in"], tmp_path / "out", mode=mode, drain=drain)
+        return run(spark, job, [tmp_path / "in"], tmp_path / "out", mode=mode, **options)
 
     return step
 
@@ -107,6 +109,46 @@ def test_a_timeout_is_announced_at_the_deadline_and_corrected_much_later(feed):
     assert bag(outputs["current"]) == bag([(1, 2, "paid_late", 10**8), (2, 1, "timed_out", 1802)])
 
 
+def test_a_replay_keeps_provisional_timeouts_out_of_the_history(spark, feed, tmp_path):
+    job = OrderNoticesJob()
+    outputs = feed(job, (6, "create", "", 0), (7, "create", "", 1000), (8, "create", "", 1000), mode="replay")
+    assert bag(outputs["history"]) == bag([(6, 1, "timed_out", 900)])
+    assert bag(outputs["provisional"]) == bag([(7, 1, "timed_out", 1900), (8, 1, "timed_out", 1900)])
+    outputs = feed(job, (7, "pay", "t", 1010), (6, "pay", "u", 1899), mode="replay")
+    notices = [(6, 2, "paid_late", 1899), (7, 1, "paid", 1010), (8, 1, "timed_out", 1900)]
+    assert bag(Table(spark, f"{tmp_path}/out/history").changes(after=0)) == bag((1, False, *row) for row in notices)
+    assert (bag(outputs["current"]), bag(outputs["provisional"])) == (bag(notices), bag([]))
+
+
+def printed(folder):
+    return sorted(line for file in folder.glob("out/printout/*/*/part-*") for line in file.read_text().splitlines())
+
+
+def test_a_live_job_prints_each_settled_row_once_with_its_label(feed, tmp_path):
+    job, options = OrderTimeoutJob(), {"print_to": "files", "labels": ("paid=",)}
+    feed(job, (1, "create", "", 0), (2, "create", "", 1), (1, "pay", "t", 10), (3, "pay", "t", 20), **options)
+    assert printed(tmp_path) == ["OrderResult(1,payed success)"]
+    with mock.patch.object(OrderTimeoutJob, "lines", side_effect=OSError), pytest.raises(StreamingQueryException):
+        feed(job, (3, "pay", "t", 5_000), **options)
+    feed(job, **options)
+    assert printed(tmp_path) == ["OrderResult(1,payed success)", "time out > OrderResult(2,time out 901000)"]
+
+
+def test_printing_finishes_a_replay(feed, tmp_path):
+    job = OrderTimeoutJob()
+    feed(job, (1, "create", "", 0), mode="replay")
+    for rows in ([(1, "pay", "t", 10)], []):
+        feed(job, *rows, mode="replay", print_to="files")
+        assert printed(tmp_path) == ["payed> OrderResult(1,payed success)"]
+    with pytest.raises(StreamingQueryException, match="no further input"):
+        feed(job, (2, "create", "", 0), mode="replay")
+
+
+def test_rankings_print_as_reports_while_the_job_runs(feed, capsys):
+    feed(HotItemsJob(size=300), view(0, item=4), view(1, item=4), view(2), view(360), print_to="console")
+    assert capsys.readouterr().out == "Time: 1970-01-01 00:05:00\nNo1: item=4 views=2\nNo2: item=1 views=1\n"
+
+
 @pytest.mark.parametrize(("mode", "table"), [("live", "timed_out"), ("live", "events"), ("replay", "timed_out")])
 def test_a_stop_between_two_writes_neither_loses_nor_doubles(feed, mode, table):
     job = OrderTimeoutJob()
@@ -129,7 +171,7 @@ def test_reconciliation_waits_for_the_slower_stream(spark, tmp_path):
     # Spark stores only the combined watermark, so after a restart it moves once both inputs have delivered.
     deliver(tmp_path / "orders", ORDERS, [(3, 4, "pay", "d", 9_001)])
     found = {name: [row.tx_id for row in rows.collect()] for name, rows in step().items()}
-    assert found == {"matched": ["a"], "unmatched_payments": ["b"], "unmatched_receipts": ["x"]}
+    assert found == {"matched": ["a"], "unmatched_payments": ["b"], "unmatched_receipts": ["x"], "replaced": []}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -148,6 +190,20 @@ def test_wall_clock_tallies_warn_once_and_reset_at_midnight(feed):
     assert clicks(2, now=86_401) == bag([(3, 86_400), (4, 172_800)])
 
 
+@dataclass(frozen=True, kw_only=True)
+class ClicksJobWithSettableClock(WallClockClicksJob):
+    now = LimitJobWithSettableClock.now
+
+
+def test_live_clicks_pass_from_the_wall_clock_check_into_the_counts(feed):
+    job = ClicksJobWithSettableClock(limit=1, size=10, slide=10)
+    feed(job, *[(1, 7, "north", "86399", 0)] * 2, *[(None, 7, "north", "86399", 0)] * 3)
+    outputs = feed(job, *[(1, 8, "north", "86399", 1)] * 2, *[(1, 9, "north", "86400", 12)] * 2, drain=True)
+    assert bag(outputs["blacklist"].select("user_id", "ad_id", "msg")) == bag([(1, 8, "Click over 1 times today.")])
+    counts = outputs["counts"].drop("province")
+    assert bag(counts) == bag([("1970-01-01 00:00:10", 7, 2), ("1970-01-01 00:00:20", 2, 0)])
+
+
 def test_a_wall_clock_replay_counts_all_history_as_one_day(spark, data_dir):
     expected = sql(
         data_dir,
