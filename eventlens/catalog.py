@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from eventlens.plans.ads import blacklist, fraud_model, peaks, screening
+from eventlens.plans.ads import blacklist, fraud_model, peaks, screening, wall_clock
 from eventlens.plans.ads import jobs as ad_jobs
 from eventlens.plans.ingest import disorder, file_load
 from eventlens.plans.items import lateness, navigation, rankings
 from eventlens.plans.items import jobs as item_jobs
-from eventlens.plans.logins import anomalies, patterns
+from eventlens.plans.logins import anomalies, backtest, patterns
 from eventlens.plans.logins import jobs as login_jobs
 from eventlens.plans.marketing import channels
 from eventlens.plans.marketing import jobs as marketing_jobs
@@ -18,7 +18,7 @@ from eventlens.plans.orders import jobs as order_jobs
 from eventlens.plans.payments import audit, delays, matching
 from eventlens.plans.payments import jobs as payment_jobs
 from eventlens.plans.risk import accounts, alerts
-from eventlens.plans.shopping import cart_model, journeys, recommendations, segments
+from eventlens.plans.shopping import baskets, cart_model, journeys, recommendations, segments
 from eventlens.plans.shopping import jobs as shopping_jobs
 from eventlens.plans.traffic import count_table, forecast, sketches, visitors
 from eventlens.plans.traffic import jobs as traffic_jobs
@@ -42,6 +42,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "clean_clicks_job": ad_jobs.CleanClicksJob,
     "click_fraud_warnings": ad_jobs.ClickWarningsJob,
     "click_blacklist_wall_clock_reset": ad_jobs.WallClockLimitJob,
+    "wall_clock_ad_clicks_job": wall_clock.WallClockClicksJob,
     "login_failure_bursts_job": login_jobs.FailureBurstsJob,
     "consecutive_login_failures_job": login_jobs.ConsecutiveFailuresJob,
     "login_success_after_failures": login_jobs.SuccessAfterFailuresJob,
@@ -82,6 +83,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "ad_conversion": journeys.ad_conversion,
     "cart_purchase_model": cart_model.predict_cart_purchases,
     "item_recommendations": recommendations.recommend_items,
+    "items_bought_together": baskets.items_bought_together,
     "visitor_segments": segments.segment_visitors,
     "apply_segments": segments.apply_segments,
     "channel_activity_share": channels.channel_activity_share,
@@ -96,6 +98,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "click_fraud_classifier": fraud_model.score_clickers,
     "apply_fraud_model": fraud_model.apply_fraud_model,
     "login_bursts_backfill": patterns.backfill_bursts,
+    "login_rule_backtest": backtest.backtest_rules,
     "login_anomaly_scores": anomalies.login_anomaly_scores,
     "order_timeouts_dropping_late_rows": status.timeouts_dropping_late_rows,
     "order_outcomes_by_hour": reports.order_outcomes_by_hour,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans.logins import anomalies, jobs, patterns
-from eventlens.sources.logs import LOGINS
+from eventlens.plans.logins import anomalies, backtest, jobs, patterns
+from eventlens.sources.logs import LOGIN_REVIEWS, LOGINS
 from eventlens.storage.scratch import scratch_folder
 from eventlens.streaming.runner import replay
 
@@ -43,6 +43,11 @@ def login_bursts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.backfill_bursts(LOGINS.load(spark, data_dir), scratch_folder(spark, "bursts"))
 
 
+def login_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sixteen settings of the failed-login warning fare on the reviewed logins."""
+    return backtest.backtest_rules(LOGINS.load(spark, data_dir), LOGIN_REVIEWS.load(spark, data_dir))
+
+
 def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every login scored by how unusual its address, hour and recent failures are for the account."""
     return anomalies.login_anomaly_scores(LOGINS.load(spark, data_dir))

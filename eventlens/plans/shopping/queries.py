@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans.shopping import cart_model, jobs, journeys, recommendations, segments
+from eventlens.plans.shopping import baskets, cart_model, jobs, journeys, recommendations, segments
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR
 from eventlens.storage.scratch import scratch_folder
 from eventlens.streaming.runner import replay
@@ -46,3 +46,8 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's activity counts and one of five learned segments."""
     return segments.segment_visitors(BEHAVIOR.load(spark, data_dir), scratch_folder(spark, "segments"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items that at least two users have both bought, with confidence and lift."""
+    return baskets.items_bought_together(BEHAVIOR.load(spark, data_dir))
