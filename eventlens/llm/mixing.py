@@ -166,7 +166,8 @@ def _sample_sizes(cells: DataFrame) -> DataFrame:
         owed = state.owed + band.due
         picks = F.least(F.greatest(F.floor(F.round(owed / band.typical, 6) + 0.5), F.lit(0)), band.candidates)
         settled = F.struct(band.band.alias("band"), band.candidates.alias("candidates"), picks.alias("picks"))
-        return F.struct((owed - picks * band.typical).alias("owed"), F.array_append(state.bands, settled).alias("bands"))
+        still_owed = owed - picks * band.typical
+        return F.struct(still_owed.alias("owed"), F.array_append(state.bands, settled).alias("bands"))
 
     start = constant({"owed": 0, "bands": []}, "owed double, bands array<struct<band:long,candidates:long,picks:long>>")
     largest_first = F.sort_array(F.collect_list(F.struct("band", "candidates", "due", "typical")), asc=False)

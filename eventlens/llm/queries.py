@@ -17,6 +17,7 @@ from eventlens.llm import (
     token_store,
     url_filter,
 )
+from eventlens.storage.files import Location
 from eventlens.storage.scratch import scratch_folder
 
 END_ID = 2
@@ -30,10 +31,15 @@ URL_RULES = (
     url_filter.Rule("block", "net", "/fr/"),
 )
 
+_SMALL_TABLE_BYTES = 64 * 2**20
+
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """One table of the folder. A small one in too few files to occupy all cores is dealt out among them."""
+    path, cores = f"{data_dir}/{table}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    is_narrow = Location(spark, path).size() <= _SMALL_TABLE_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def sql_definition(name: str) -> str:
@@ -61,7 +67,7 @@ def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redirect_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each page's URL, from the rules or from its aliases."""
-    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), url_filter.rule_table(spark, URL_RULES))
 
 
 def string_kernel_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def split_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
 
 
 def erase_phrases(documents: pa.Table, phrases: pa.Table) -> pa.Table:
-    """Stream a shard's documents through automata of its phrases, and cut out each one that has an earlier ``owner``."""
+    """Stream a shard's documents through automata of its phrases, cutting out those of an earlier ``owner``."""
     doc_ids = documents["doc_id"].to_pylist()
     texts = [b" ".join([b"", *text.encode().split(), b""]).decode() for text in documents["text"].to_pylist()]
     found: list[list[tuple[int, int]]] = [[] for _ in texts]

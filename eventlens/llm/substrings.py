@@ -104,7 +104,7 @@ def _joined(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
 def _with_words(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """The distinct stretches with their ``words``. A text is split once, however many stretches it has."""
     wanted = stretches.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
-    found = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("doc_id", "stretches", words(F.col("text")).alias("all"))
+    found = texts.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("all", words(F.col("text")))
     own = F.slice("all", F.col("start") + 1, F.col("windows") + (window - 1))
     listed = found.select("doc_id", "all", F.inline("stretches"))
     return listed.withColumn("words", own).drop("all").where(F.size("words") >= window)

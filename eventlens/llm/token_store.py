@@ -88,7 +88,8 @@ def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None =
         requests = shards.withColumn("frames", F.lit(None).cast("array<long>"))
     else:
         listed = _catalog(spark, folder.path).join(wanted.select(doc_id()), "doc_id", "left_semi")
-        requests = shards.join(listed.groupBy("file").agg(F.sort_array(F.collect_list("frame")).alias("frames")), "file")
+        frames = listed.groupBy("file").agg(F.sort_array(F.collect_list("frame")).alias("frames"))
+        requests = shards.join(frames, "file")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,16 +8,15 @@ blocked and passes no block on, so a portal that many dead pages redirect to doe
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import urls
-from eventlens.llm.columns import constant, let, once
+from eventlens.llm.columns import constant
 from eventlens.llm.components import components
+from eventlens.llm.frames import lookup_table
 from eventlens.storage.scratch import materialize
 
-MAX_RULES = 10_000
-
 
 class Rule(NamedTuple):
     """Fits ``host`` and all its subdomains if a URL's path starts with ``path``."""
@@ -27,10 +26,16 @@ class Rule(NamedTuple):
     path: str
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None) -> DataFrame:
+def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """A short list of rules as a table. A long one is better read from a file with the same columns."""
+    listed = constant([rule._asdict() for rule in rules], "array<struct<verdict:string,host:string,path:string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_via`` for every row of ``pages``.
 
-    The longest rule that fits a ``url`` decides; of equally long ones an allow wins, and then the last by name.
+    The longest `Rule` that fits a ``url`` decides; of equally long ones an allow wins, and then the last by name.
     Without one, a URL is blocked if an alias is, and ``blocked_via`` is the first such alias by name.
     Aliases come from the canonical link and the refresh tag in ``html``, from the customary spellings of an
     address (see `urls.customary`), and from ``redirects`` (``url``, ``location``), such as a crawler's log.
@@ -38,7 +43,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | N
     A URL that is null or has no ``://`` has an empty host and path and no aliases. Null or empty HTML and
     locations add no alias. Repeated rows each get a result row, and an empty table gives an empty result.
     """
-    url, html, address = F.col("url").cast("string"), F.col("html").cast("string"), F.col("address")
+    index = _RuleIndex(rules)
+    url, html = F.col("url").cast("string"), F.col("html").cast("string")
     links = F.array(urls.canonical_link(html), urls.refresh_link(html))
     parsed = materialize(
         pages.select(
@@ -49,46 +55,52 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | N
             F.transform(F.array_compact(links), lambda link: urls.resolve(url, link)).alias("targets"),
         )
     )
-    edges = parsed.select(address.alias("source"), F.explode_outer("targets").alias("target"))
+    edges = parsed.select(F.col("address").alias("source"), F.explode_outer("targets").alias("target"))
     if redirects is not None:
         edges = edges.union(redirects.select(urls.address(url), urls.resolve(url, F.col("location").cast("string"))))
 
-    ruled = parsed.withColumn("decision", once(_best_rule(address, rules)))
+    ruled = index.decide(parsed, "address")
     # A URL with a rule of its own does not look for an alias, and so stays out of the shuffle.
-    open_cases = ruled.where(F.isnull("decision")).join(_blocked_aliases(edges, rules), "address", "left")
+    open_cases = ruled.where(F.isnull("decision")).join(_blocked_aliases(edges, index), "address", "left")
     judged = open_cases.unionByName(ruled.where(F.isnotnull("decision")), allowMissingColumns=True)
     verdict = F.coalesce("decision.verdict", F.when(F.isnull("blocked_via"), "allow").otherwise("block"))
     return judged.select("page_id", "host", "path", "decision.rule", verdict.alias("verdict"), "blocked_via")
 
 
-def _blocked_aliases(edges: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+class _RuleIndex:
+    """The rules by host. A URL looks up as many endings of its own host as rule hosts have different depths."""
+
+    def __init__(self, rules: DataFrame):
+        host, path, verdict = urls.host(F.concat(F.lit("://"), "host")), F.col("path"), F.col("verdict")
+        name = F.concat(host, path)
+        entry = F.struct(F.length(name), verdict == "allow", name.alias("rule"), verdict, path)
+        valid = verdict.isin("allow", "block") & (host != "") & path.isNotNull()
+        depth = F.size(F.split(host, r"\."))
+        depths, invalid = rules.agg(F.collect_set(depth), F.count_if(~valid.eqNullSafe(True))).first()
+        if invalid:
+            raise ValueError("every rule needs a host, a path and the verdict allow or block")
+        self._depths = sorted(depths) or [1]
+        self._by_host = lookup_table(rules.groupBy(host.alias("ending")).agg(F.collect_set(entry).alias("entries")))
+
+    def decide(self, rows: DataFrame, address: str) -> DataFrame:
+        """Add the ``decision`` (``rule``, ``verdict``) on an address column; null if no rule fits."""
+        host, path = (F.regexp_extract(address, r"^([^/?]*)([^?]*)", part) for part in (1, 2))
+        best_here = F.array_max(F.filter("entries", lambda entry: path.startswith(entry.path)))
+        rows = rows.withColumn("decision", F.lit(None))
+        for depth in self._depths:
+            rows = rows.join(self._by_host, F.substring_index(host, ".", -depth) == F.col("ending"), "left")
+            rows = rows.withColumn("decision", F.greatest("decision", best_here)).drop("ending", "entries")
+        return rows
+
+
+def _blocked_aliases(edges: DataFrame, index: _RuleIndex) -> DataFrame:
     """Every ``address`` in a class that holds a blocked one, with that one as ``blocked_via``."""
-
-    def has_verdict(address: str, verdict: str) -> Column:
-        return _best_rule(F.col(address), rules).verdict.eqNullSafe(verdict)
-
-    source, target = F.col("source"), F.col("target")
+    source, target, verdict = F.col("source"), F.col("target"), F.col("decision.verdict")
     pairs = F.stack(F.lit(3), source, target, source, urls.customary(source), target, urls.customary(target))
-    edges = edges.select(pairs.alias("source", "target"))
-    classes = components(edges.where(~has_verdict("source", "allow") & ~has_verdict("target", "allow")))
-    blocked = classes.where(has_verdict("node", "block")).groupBy("component").agg(F.min("node").alias("blocked_via"))
-    aliases = classes.join(materialize(blocked), "component")
-    return aliases.select(F.col("node").alias("address"), "blocked_via")
-
-
-def _best_rule(address: Column, rules: Sequence[Rule]) -> Column:
-    """The ``rule`` and ``verdict`` for an address; null if no rule fits. The rules travel with the plan."""
-    if len(rules) > MAX_RULES or any(rule.verdict not in ("allow", "block") or not rule.host for rule in rules):
-        raise ValueError(f"expected at most {MAX_RULES} rules, each with a host and the verdict allow or block")
-    entries = [
-        {"suffix": f".{host.lower()}", "path": path, "rule": host.lower() + path, "verdict": verdict}
-        for verdict, host, path in rules
-    ]
-    entries.sort(key=lambda entry: (len(entry["rule"]), entry["verdict"] == "allow", entry["rule"]), reverse=True)
-    ranked = constant(entries, "array<struct<suffix:string,path:string,rule:string,verdict:string>>")
-
-    def first_fit(own: Column) -> Column:
-        return F.get(F.filter(ranked, lambda rule: own[0].endswith(rule.suffix) & own[1].startswith(rule.path)), 0)
-
-    url = F.concat(F.lit("://"), address)
-    return let(F.array(F.concat(F.lit("."), urls.host(url)), urls.path(url)), first_fit)
+    edges = edges.select(pairs.alias("source", "target")).where(source != target)
+    for end in edges.columns:
+        edges = index.decide(edges, end).where(~verdict.eqNullSafe("allow"))
+    classes = components(edges)
+    blocked = index.decide(classes, "node").where(verdict == "block")
+    first_blocked = materialize(blocked.groupBy("component").agg(F.min("node").alias("blocked_via")))
+    return classes.join(first_blocked, "component").select(F.col("node").alias("address"), "blocked_via")

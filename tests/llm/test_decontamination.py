@@ -13,7 +13,8 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Ann", "12", "kg", "3.5", "kg", "Bob", "Ann", "Bob")
 SHORT = "Which river flows through both old capitals?"
 PASSAGE = split(prose(1, 40))
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (None, " ".join(PASSAGE)), (4, "1 2 3 4 5 6 7 8 9"), (5, None), (6, "one")]
+FIGURES = "1 2 3 4 5 6 7 8 9"
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (None, " ".join(PASSAGE)), (4, FIGURES), (5, None), (6, "one")]
 
 # Each text with the item that it holds and whether its slots were filled anew.
 CASES = {
@@ -28,7 +29,7 @@ CASES = {
     SHORT.replace("both", "two"): None,
     " ".join(PASSAGE[14:27]): (None, False),
     " ".join(PASSAGE[14:26]): None,
-    "1 2 3 4 5 6 7 8 9": (4, False),
+    FIGURES: (4, False),
     "9 8 7 6 5 4 3 2 1": None,
 }
 

@@ -50,7 +50,8 @@ def test_sources_come_near_their_capped_targets(allocated):
     targets = shared_out(sizes, dict(zip(COUNTS, [5, 2, 1] * 3)))
     assert targets["B"] == 3 * sizes["B"]
     for name, rows in sources.items():
-        assert (len(rows), rows[0].source_size, rows[0].target) == (COUNTS[name], sizes[name], pytest.approx(targets[name]))
+        assert (len(rows), rows[0].source_size) == (COUNTS[name], sizes[name])
+        assert rows[0].target == pytest.approx(targets[name])
         assert sum(row.size * row.copies for row in rows) == pytest.approx(targets[name], rel=0.02)
         whole = targets[name] // sizes[name]
         assert {row.copies for row in rows} <= {whole, min(whole + 1, 3)}

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from eventlens.llm import queries
+from eventlens.llm.__main__ import main
 from tests.llm.test_secret_scan import known_spans
 from tests.llm.test_simhash import fingerprint
 from tests.support import bag, sql, stored
@@ -33,7 +34,8 @@ def test_query_equals_its_definition(spark, shop_dir, query, definition):
 
 def test_quality_verdicts_agree_with_the_labels(spark, shop_dir):
     judged = queries.divergence_quality(spark, shop_dir).join(queries.read(spark, shop_dir, "labels"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98
     assert kept[0] < 0.15
 
@@ -66,3 +68,10 @@ def test_secret_digests(spark, shop_dir, texts):
 def test_fingerprints_are_sixteen_hexadecimal_digits(spark, shop_dir, texts):
     groups = queries.simhash_groups(spark, shop_dir).select("doc_id", "fingerprint")
     assert bag(groups) == bag((doc_id, f"{fingerprint(text) % 2**64:016x}") for doc_id, text in texts.items())
+
+
+def test_a_report_can_be_written_from_the_command_line(spark, shop_dir, texts, tmp_path):
+    main(["whole_token_counts", shop_dir, f"{tmp_path}/counts"])
+    counts = spark.read.parquet(f"{tmp_path}/counts").collect()
+    assert {row.doc_id for row in counts} == texts.keys()
+    assert all(row.over_limit == (row.n_tokens > 1024) for row in counts)

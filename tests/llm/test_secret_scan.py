@@ -15,7 +15,7 @@ FORMS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
-PIECES = ["token", "API_KEY", "to\u212aen", "=", " : ", '"', " ", "\n", "🙂", "abc", "AKIA", "12345678", "0123456789abcdef"]
+PIECES = ["token", "API_KEY", "to\u212aen", "=", " : ", '"', " ", "\n", "🙂", "abc", "AKIA", "12345678", "09af" * 4]
 
 
 def known_spans(text):

@@ -20,7 +20,8 @@ def fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
     hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
-    return signed(sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes)))
+    votes = (np.count_nonzero(hashes & np.uint64(1 << bit)) for bit in range(64))
+    return signed(sum(1 << bit for bit, count in enumerate(votes) if 2 * count > len(hashes)))
 
 
 def classes(values, max_distance):

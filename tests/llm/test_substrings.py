@@ -23,7 +23,8 @@ def by_brute_force(rows, window):
 
 def patchwork(dice, source):
     cuts = [dice.randrange(len(source)) for _ in range(dice.randint(1, 3))]
-    return dice.choice([" ", "\n", " \t"]).join(word for cut in cuts for word in source[cut : cut + dice.randint(40, 130)])
+    space = dice.choice([" ", "\n", " \t"])
+    return space.join(word for cut in cuts for word in source[cut : cut + dice.randint(40, 130)])
 
 
 def test_fifty_word_windows_equal_brute_force(spark):
@@ -48,7 +49,7 @@ def test_crowded_vocabularies_equal_brute_force(spark, window, vocabulary):
 
 def test_spans_count_words_and_rows_without_an_id_are_left_alone(spark):
     rows = [(None, "a b c x y z"), (1, "a b c"), (2, "x y z a b c a b c ab c q a b c"), (None, "a b c")]
-    cleaned = {row.kept_text: row.removed for row in remove_repeated_passages(documents(spark, rows), window=3).collect()}
+    cleaned = dict(remove_repeated_passages(documents(spark, rows), window=3).select("kept_text", "removed").collect())
     assert cleaned == {"a b c x y z": [], "a b c": [], "x y z ab c q": [(3, 9), (12, 15)]}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import urls
 from eventlens.llm.queries import URL_RULES
-from eventlens.llm.url_filter import Rule, judge_urls
+from eventlens.llm.url_filter import Rule, judge_urls, rule_table
 from tests import brute_force
 from tests.support import bag, frame
 
@@ -16,6 +16,10 @@ PAGES = "page_id bigint, url string, html string"
 BLOCKED = "http://bad.net/es/page"
 
 
+def judge(pages, rules, redirects=None):
+    return judge_urls(pages, rule_table(pages.sparkSession, rules), redirects)
+
+
 def canonical(link):
     return f'<html><head><link rel="canonical" href="{link}"></head></html>'
 
@@ -35,7 +39,7 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     rows = [(None, url, None) for url in cases] * 2
     pages = frame(spark, PAGES, rows).selectExpr("*", "1 AS host", "2 AS address", "3 AS verdict")
-    judged = judge_urls(pages, URL_RULES).select("host", "path", "rule", "verdict")
+    judged = judge(pages, URL_RULES).select("host", "path", "rule", "verdict")
     assert bag(judged) == bag([*cases.values()] * 2)
 
 
@@ -54,7 +58,7 @@ def test_blocks_reach_aliases_but_not_through_an_explicit_allow(spark):
         (None, canonical(BLOCKED), "allow"),
     ]
     pages = frame(spark, PAGES, [(place, url, html) for place, (url, html, _) in enumerate(cases)])
-    judged = sorted(judge_urls(pages, URL_RULES).collect())
+    judged = sorted(judge(pages, URL_RULES).collect())
     assert [row.verdict for row in judged] == [verdict for *_, verdict in cases]
     assert (judged[1].rule, judged[1].blocked_via) == (None, "bad.net/es/page")
 
@@ -68,11 +72,18 @@ def test_a_redirect_log_with_chains_and_cycles_equals_a_graph_search(spark):
     blocked = brute_force.nearest_sources(linked, [place for place, host in enumerate(hosts) if host == "bad.net"])
     log = [(addresses[source], addresses[target]) for source, target in moves] + [(None, BLOCKED), (BLOCKED, None)]
     pages = frame(spark, PAGES, [(place, url, None) for place, url in enumerate(addresses)])
-    judged = judge_urls(pages, URL_RULES, frame(spark, "url string, location string", log))
+    judged = judge(pages, URL_RULES, frame(spark, "url string, location string", log))
     assert max(blocked.values())[0] > 3
     assert {row.page_id for row in judged.where("verdict = 'block'").collect()} == blocked.keys()
 
 
+def test_a_long_blocklist_beyond_the_broadcast_limit(spark, monkeypatch):
+    monkeypatch.setattr("eventlens.llm.frames.BROADCAST_BYTES", 0)
+    rules = spark.range(50_000).selectExpr("'block' AS verdict", "id || '.org' AS host", "'' AS path")
+    pages = frame(spark, PAGES, [(1, "http://a.49999.org", None), (2, "http://149999.org/", None)])
+    assert bag(judge_urls(pages, rules).select("page_id", "rule")) == bag([(1, "49999.org"), (2, None)])
+
+
 def test_links_resolve_as_in_a_browser(spark):
     base = "http://a.org/b/c/d?q"
     links = ["g", "./g/", "/g", "//h.org/x", "?y", "#s", "", "..", "../../../g", "g/./h/../i?x#y", "https://h.org/z"]
@@ -83,8 +94,8 @@ def test_links_resolve_as_in_a_browser(spark):
 
 def test_ties_empty_inputs_and_senseless_rules(spark):
     pages = frame(spark, PAGES, [(1, BLOCKED, None)])
-    assert judge_urls(pages, [Rule("block", "net", "/"), Rule("allow", "NET", "/")]).first().verdict == "allow"
-    assert judge_urls(pages, []).first().verdict == "allow"
-    assert judge_urls(pages.limit(0), URL_RULES).isEmpty()
+    assert judge(pages, [Rule("block", "net", "/"), Rule("allow", "NET", "/")]).first().verdict == "allow"
+    assert judge(pages, []).first().verdict == "allow"
+    assert judge(pages.limit(0), URL_RULES).isEmpty()
     with pytest.raises(ValueError):
-        judge_urls(pages, [Rule("deny", "net", "/")])
+        judge(pages, [Rule("deny", "net", "/")])
