@@ -63,6 +63,8 @@ def few_partitions(configure):
 @pytest.fixture(scope="session")
 def shop_dir():
     """The sample shop's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
