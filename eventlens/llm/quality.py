@@ -213,7 +213,7 @@ def _class_counts(text: Column) -> Column:
             return F.array(F.length(left))
         pattern, shortcut = steps[step]
         return let(
-            F.regexp_replace(shortcut(left) if shortcut else left, f"{pattern}{pattern}*", ""),
+            F.regexp_replace(shortcut(left) if shortcut else left, f"{pattern}+", ""),
             lambda rest: F.concat(F.array(F.length(left) - F.length(rest)), counts_from(step + 1, rest)),
         )
 

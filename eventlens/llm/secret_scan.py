@@ -26,6 +26,7 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+_OVERLAPPING_PIECES = "(?=(.{2,1025})).{1,1024}"
 _ASCII = 128
 _WORDS_PER_SAMPLE = 12
 
@@ -37,9 +38,13 @@ class RandomnessModel:
     log_ratios: list[float]
 
     def evidence(self, token: Column) -> Column:
-        """The log-likelihood ratio of a token made of the `ALPHABET`."""
+        """The log-likelihood ratio of a token made of the `ALPHABET`. An embedded blob is added up piece by piece."""
         table = constant(self.log_ratios, "array<double>")
-        return array_sum(F.transform(_transitions(token), lambda pair: F.get(table, pair)), "double")
+
+        def of_piece(piece: Column) -> Column:
+            return array_sum(F.transform(_transitions(piece), lambda pair: F.get(table, pair)), "double")
+
+        return array_sum(F.transform(matches(token, _OVERLAPPING_PIECES, 1), of_piece), "double")
 
 
 def train_randomness_model(samples: DataFrame, *, prior_weight: float = 20.0, noise: float = 0.02) -> RandomnessModel:

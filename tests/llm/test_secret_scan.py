@@ -6,7 +6,7 @@ import string
 
 import pytest
 
-from eventlens.llm.secret_scan import bootstrap_samples, scan_secrets, train_randomness_model
+from eventlens.llm.secret_scan import ALPHABET, RandomnessModel, bootstrap_samples, scan_secrets, train_randomness_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split, with_clashing_columns
 from tests.support import bag, frame
 
@@ -61,3 +61,12 @@ def test_ratios_are_smoothed_transition_frequencies(spark):
     model = train_randomness_model(samples.selectExpr("text", "label = 1 AS is_random"), prior_weight=1, noise=0)
     after_a = {second: 2 ** model.log_ratios[ord("a") * 128 + ord(second)] for second in "ac"}
     assert after_a == pytest.approx({"a": ((1 + 2 / 68) / 3) / ((1 + 2 / 67) / 2), "c": (1 / 68 / 3) / (1 / 67 / 2)})
+
+
+def test_every_transition_of_a_long_token_counts_once(spark):
+    dice = random.Random(2)
+    model = RandomnessModel([float(pair) for pair in range(128**2)])
+    tokens = ["".join(dice.choices(ALPHABET, k=size)) for size in (1, 2, 1_024, 1_025, 1_026, 50_000)]
+    rows = frame(spark, "token string", zip(tokens))
+    expected = [sum(ord(first) * 128 + ord(second) for first, second in zip(token, token[1:])) for token in tokens]
+    assert [row[0] for row in rows.select(model.evidence(rows.token)).collect()] == expected
