@@ -83,5 +83,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+    own = Location(spark, f"{tempfile.gettempdir()}/eventlens-{uuid.uuid4().hex}")
+    own.create_temporary()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()

@@ -93,6 +93,8 @@ class JobRun:
         self._check_settings()
         logs = [self._open(log, path) for log, path in self.inputs.items()]
         if self.options.mode == "batch":
+            if self.options.print_to == "files" and Location(self.spark, self.printout.path).exists():
+                raise ValueError(f"{self.printout.path} would get every line again; use a new folder")
             with scratch_scope():
                 self.folder.write(self.job.backfill(*logs), Table.replace)
             self._print_tables()
