@@ -29,6 +29,7 @@ _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _OVERLAPPING_PIECES = "(?=(.{2,1025})).{1,1024}"
 _ASCII = 128
 _WORDS_PER_SAMPLE = 12
+_SAMPLE_LANES = 8
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,15 @@ class RandomnessModel:
 
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a token made of the `ALPHABET`. An embedded blob is added up piece by piece."""
-        table = constant(self.log_ratios, "array<double>")
+        pieces = matches(token, _OVERLAPPING_PIECES, 1)
 
-        def of_piece(piece: Column) -> Column:
+        def of_piece(table: Column, piece: Column) -> Column:
             return array_sum(F.transform(_transitions(piece), lambda pair: F.get(table, pair)), "double")
 
-        return array_sum(F.transform(matches(token, _OVERLAPPING_PIECES, 1), of_piece), "double")
+        return let(
+            constant(self.log_ratios, "array<double>"),
+            lambda table: array_sum(F.transform(pieces, lambda piece: of_piece(table, piece)), "double"),
+        )
 
 
 def train_randomness_model(samples: DataFrame, *, prior_weight: float = 20.0, noise: float = 0.02) -> RandomnessModel:
@@ -75,7 +79,8 @@ def bootstrap_samples(documents: DataFrame, *, texts: int = 1000) -> DataFrame:
     Neighbouring words, joined in the usual naming styles, stand for identifiers in the corpus's own languages.
     Their digests, in the usual encodings of keys, stand for random strings.
     """
-    sample = sample_texts(documents.select(F.lit("all").alias("label"), whole_text().alias("text")), texts)
+    lane = F.pmod(F.xxhash64(doc_id()), F.lit(_SAMPLE_LANES)).alias("label")
+    sample = sample_texts(documents.select(lane, whole_text().alias("text")), texts // _SAMPLE_LANES)
     found = sample.select(once(matches(F.col("text"), r"(?<![A-Za-z0-9])[A-Za-z]{2,24}(?![A-Za-z0-9])")).alias("words"))
     starts = F.when(F.size("words") >= 3, F.sequence(F.lit(1), F.size("words") - 2, F.lit(_WORDS_PER_SAMPLE)))
     phrases = found.select("words", F.explode(starts).alias("start")).select(
