@@ -5,6 +5,7 @@ from datetime import date
 from eventlens.plans.ads import screening
 from eventlens.plans.ingest.disorder import audit_all_logs
 from eventlens.plans.items import rankings
+from eventlens.plans.logins.anomalies import login_anomaly_scores
 from eventlens.plans.logins.backtest import backtest_rules
 from eventlens.plans.marketing import channels
 from eventlens.plans.orders import reports
@@ -168,3 +169,11 @@ def test_bulk_buyers_count_like_anyone_else(spark, monkeypatch):
     pairs = [(1, 2, 2, 1.0, 2.5), (2, 1, 2, 1.0, 2.5)]
     pairs += [row for item in (4, 5) for row in [(3, item, 2, 0.5, 1.25), (item, 3, 2, 1.0, 1.25)]]
     assert bag(baskets.items_bought_together(log, bulk_items=4)) == bag(pairs)
+
+
+def test_reviewed_takeovers_mostly_outscore_genuine_logins(spark, shop_dir):
+    reviewed = login_anomaly_scores(LOGINS.load(spark, shop_dir)).join(LOGIN_REVIEWS.load(spark, shop_dir), "seq")
+    rows = reviewed.select("verdict", "anomaly_score").collect()
+    attacks, genuine = ([score for verdict, score in rows if verdict == kind] for kind in ("takeover", "genuine"))
+    wins = sum((one > other) + (one == other) / 2 for one in attacks for other in genuine)
+    assert wins > 0.75 * len(attacks) * len(genuine)
