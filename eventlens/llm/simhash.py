@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from eventlens.llm.columns import array_sum, constant, places, whole_text, window_at, words
 from eventlens.llm.components import components
 from eventlens.llm.frames import ROW_KEY, join_on, lookup_table, packed, row_key, short_lived_shuffles
-from eventlens.storage.scratch import materialize, release
+from eventlens.operators.union import union_all
+from eventlens.session import shuffle_width
+from eventlens.storage.scratch import materialize, materialize_measured, release
 
 BITS = 64
 _LANE_BITS = 32
+_MASKS_PER_TASK = 4_000_000
 
 
 def simhash_groups(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -82,8 +85,8 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return tallies.select(*ROW_KEY, "rows", array_sum(F.transform("votes", majority)).alias("fingerprint"))
 
 
-def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs ``(source, target)`` of the distinct values in ``fingerprint`` that connect all close ones.
+def close_pairs(values: DataFrame, max_distance: int, passes: int = 2) -> DataFrame:
+    """Pairs ``(source, target)`` of the values in the column ``fingerprint`` that connect all close ones.
 
     Each value emits its ball: all variants within half the distance, rounded down. An odd distance needs one
     more flip from one side. Of an odd number of differing bits one side has over half set, so that outer shell
@@ -91,19 +94,35 @@ def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
 
     All values that meet on a variant are close to any one whose ball holds it. They are therefore paired with
     the smallest such value alone, which connects the same values as all pairs would.
-    """
-    if not 0 <= max_distance <= 6:
-        raise ValueError("max_distance must be from 0 to 6, since balls grow steeply with it")
-    own, flips, half = F.col("fingerprint"), F.col("flips"), max_distance // 2
 
-    def variants(radius: int) -> DataFrame:
-        flipped = distinct.select(own, F.explode(constant(_flip_masks(radius), "array<long>")).alias("flips"))
+    Variants outweigh the texts, so they are shuffled in several ``passes``, each taking its share of the disk.
+    """
+    if not 0 <= max_distance <= 6 or passes < 1:
+        raise ValueError("max_distance must be from 0 to 6, since balls grow steeply with it, and passes at least 1")
+    spark, half = values.sparkSession, max_distance // 2
+    masks = _flip_masks(max_distance - half)
+    variant, flips = F.col("variant"), F.get(constant(masks, "array<long>"), F.col("mask"))
+    distinct, count = materialize_measured(values.select("fingerprint").distinct(), F.count("*"))
+    # A fixed width, since these few rows become many, and a task's share of the balls must fit in memory.
+    width = max(shuffle_width(spark), count * len(masks) // (passes * _MASKS_PER_TASK))
+
+    def variants(radius: int, share: int) -> DataFrame:
+        """Each variant with the number of the ``mask`` that made it, which is far shorter than its origin."""
+        own, numbers = F.col("fingerprint"), places(F.lit(len(_flip_masks(radius))))
+        flipped = distinct.repartition(width).withColumn("mask", F.explode(numbers))
         needed = flipped.where((F.bit_count(flips) <= half) | (own.bitwiseAND(flips) == flips))
-        return needed.select(own.bitwiseXOR(flips).alias("variant"), own)
-
-    hosts = variants(half).repartition("variant").groupBy("variant").agg(F.min(own).alias("target"))
-    met = variants(max_distance - half).join(hosts.hint("shuffle_hash"), "variant").where(own != F.col("target"))
-    pairs = met.select(own.alias("source"), "target").distinct()
+        made = needed.select(own.bitwiseXOR(flips).alias("variant"), "mask")
+        return made.where(F.pmod(F.xxhash64(variant), F.lit(passes)) == share).repartition(width, variant)
+
+    def meetings(share: int) -> DataFrame:
+        origin = variant.bitwiseXOR(flips)
+        hosts = variants(half, share).groupBy(variant).agg(F.min(origin).alias("target"))
+        met = variants(max_distance - half, share).join(hosts.hint("shuffle_hash"), "variant")
+        return materialize(met.select(origin.alias("source"), "target").where("source <> target").distinct())
+
+    with short_lived_shuffles(spark):
+        pairs = union_all(*map(meetings, range(passes))).distinct()
+    release(distinct)
     return pairs.where(F.bit_count(F.col("source").bitwiseXOR(F.col("target"))) <= max_distance)
 
 
@@ -111,10 +130,7 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -
     """Each row's key and fingerprint, with the key of its group's first row as ``keeper``."""
     with short_lived_shuffles(documents.sparkSession):
         prints = materialize(fingerprints(documents, shingle_words))
-        # Spread by number, since adaptive execution would merge what is small before it is multiplied.
-        width = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        distinct = prints.select("fingerprint").distinct().repartition(width, F.xxhash64("fingerprint"))
-        linked = components(close_pairs(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+        linked = components(close_pairs(prints, max_distance)).withColumnRenamed("node", "fingerprint")
         members = prints.join(linked, "fingerprint", "left")
         members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
         release(prints)
