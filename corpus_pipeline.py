@@ -8,13 +8,15 @@ given, whatever these are called, and each turns an empty table into an empty on
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens import build_session
 from eventlens.llm import decontamination, mixing, quality, simhash
 from eventlens.llm.queries import SOURCE_MIX, read, store_and_verify
-from eventlens.storage.scratch import materialize, release, scratch_folder
+from eventlens.storage.files import Location
+from eventlens.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,21 +54,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages, each to the Parquet table that the one before it left in shared storage."""
-    (_, first), *middle, (_, last) = STAGES
-    docs = materialize(first(spark, read(spark, sf_dir), sf_dir))
-    for _, stage in middle:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(before)
-    listing = materialize(last(spark, docs, sf_dir, output))
-    release(docs)
-    return listing
+    """Apply all stages, each to the Parquet table that the one before it left, and return the last one's listing.
+
+    A stage's result is ``<stage>/rows`` in ``output`` or a scratch folder, and the tokens are ``token_output/store``.
+    A stage's folder appears only when it is complete, so a run with the same ``output`` resumes after the last one.
+    """
+    folder = Location(spark, output or scratch_folder(spark, "corpus"))
+    docs = read(spark, sf_dir)
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            with scratch_scope(), (folder / name).staged() as staging:
+                bound = partial(stage, output=f"{staging.path}/store") if stage is write_tokens else stage
+                bound(spark, docs, sf_dir).write.parquet(f"{staging.path}/rows")
+        docs = spark.read.parquet(f"{folder.path}/{name}/rows")
+    return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a store of training tokens.")
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the token store")
+    parser.add_argument("output", help="folder for the results of this corpus; an interrupted run resumes in it")
     arguments = parser.parse_args()
     stored = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
     stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
