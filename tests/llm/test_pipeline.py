@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,10 +36,14 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
         assert bag(docs.select("doc_id", "text", "lang", "source")) == bag(expected)
 
 
-def test_the_store_holds_the_mix_of_clean_documents(spark, tmp_path):
-    folder, output = data_folder(tmp_path, CLEAN + JUNK + COPIES + LEAKS), str(tmp_path / "tokens")
-    listing = corpus_pipeline.run(spark, folder, output)
-    stored, tokenizer = read_token_store(spark, output).collect(), build_tokenizer(read_tokenizer())
+def test_a_resumed_run_stores_the_mix_of_clean_documents(spark, tmp_path):
+    folder, output = data_folder(tmp_path, CLEAN + JUNK + COPIES + LEAKS), str(tmp_path / "out")
+    with mock.patch("eventlens.llm.token_store.read_token_store", side_effect=OSError), pytest.raises(OSError):
+        corpus_pipeline.run(spark, folder, output)
+    with mock.patch("eventlens.llm.mixing.mix_documents", side_effect=AssertionError("already done")):
+        listing = corpus_pipeline.run(spark, folder, output)
+    stored = read_token_store(spark, f"{output}/token_output/store").collect()
+    tokenizer = build_tokenizer(read_tokenizer())
     assert bag(listing) == bag((*row[:3], zlib.crc32(row.token_ids)) for row in stored)
     assert Counter(CLEAN[row.doc_id][3] for row in stored) == {"a": 50, None: 20}
     for row in stored:
