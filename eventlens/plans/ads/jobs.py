@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import filled
-from eventlens.functions.epoch import DAY, HOUR, floor_to, utc_date, utc_text
+from eventlens.functions.epoch import DAY, HOUR, utc_date, utc_text
 from eventlens.operators.quota import first_of_day, unlimited, within_quota
 from eventlens.operators.windows import Sliding
 from eventlens.plans.ads.screening import DAILY_LIMIT, PER_AD, as_warnings, click_warnings, warning_text
