@@ -154,23 +154,35 @@ def _share_out(rows: DataFrame, keys: list[str], budget: Column, weight: Column,
 def _sample_sizes(cells: DataFrame) -> DataFrame:
     """Each band's ``candidates`` and how many ``picks`` it gets.
 
-    That is the sum of its chances, rounded. Bands of smaller documents make up for the words that rounding cost.
+    That is the sum of its chances, rounded. Bands of smaller documents make up for the words that rounding cost,
+    by giving up what is due to them or adding their spare words. If they cannot, the rounding that misses less wins.
     """
     bands = cells.groupBy(*_BAND).agg(
         F.sum("members").alias("candidates"),
         F.sum("portion").alias("due"),
+        F.sum(F.col("words") - F.col("portion")).alias("spare"),
         (F.sum("portion") / F.sum(F.col("members") * F.col("inclusion"))).alias("typical"),
     )
+    smaller = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    leeway = {f"later_{name}": F.coalesce(F.sum(name).over(smaller), F.lit(0.0)) for name in ("due", "spare")}
+    bands = bands.withColumns(leeway)
 
     def settle(state: Column, band: Column) -> Column:
         owed = state.owed + band.due
-        picks = F.least(F.greatest(F.floor(F.round(owed / band.typical, 6) + 0.5), F.lit(0)), band.candidates)
+
+        def option(rounding: int) -> Column:
+            picks = F.least(F.greatest(F.floor(owed / band.typical) + rounding, F.lit(0)), band.candidates)
+            rest = owed - picks * band.typical
+            miss = F.greatest(-rest - band.later_due, rest - band.later_spare, F.lit(0.0))
+            return F.struct(F.round(miss, 3).alias("miss"), F.round(F.abs(rest), 3).alias("rest"), picks.alias("picks"))
+
+        picks = F.least(option(0), option(1)).picks
         settled = F.struct(band.band.alias("band"), band.candidates.alias("candidates"), picks.alias("picks"))
         still_owed = owed - picks * band.typical
         return F.struct(still_owed.alias("owed"), F.array_append(state.bands, settled).alias("bands"))
 
     start = constant({"owed": 0, "bands": []}, "owed double, bands array<struct<band:long,candidates:long,picks:long>>")
-    largest_first = F.sort_array(F.collect_list(F.struct("band", "candidates", "due", "typical")), asc=False)
+    largest_first = F.sort_array(F.collect_list(F.struct("band", "candidates", "due", "typical", *leeway)), asc=False)
     settled = bands.groupBy("source").agg(F.aggregate(largest_first, start, settle).bands.alias("bands"))
     return settled.select("source", F.inline("bands"))
 

@@ -92,6 +92,16 @@ def test_chances_follow_priorities_and_the_sample_has_a_fixed_size(spark):
     assert counts == {0: pytest.approx(200, abs=35), 1: pytest.approx(400, abs=35), 2: 1_000, 3: 0}
 
 
+@pytest.mark.parametrize(
+    ("sizes", "target"),
+    [([2_000, 400, 300, 250, 200, 150, 100, 60, 30, 10], 1_400), ([1_000, 8, 4, 2, 1], 1_005)],
+)
+def test_a_dominant_document_is_taken_only_if_it_fits_the_target(spark, sizes, target):
+    mix = Mix(weights=(1,), share=target / sum(sizes))
+    taken = allocate_copies(documents(spark, ["w " * size for size in sizes]), mix).collect()
+    assert sum(row.size * row.copies for row in taken) == pytest.approx(target, rel=0.01)
+
+
 def test_unweighted_sources_repeated_rows_and_a_budget_beyond_all_caps(spark):
     given = documents(spark, [(1, "a b"), (1, "a b"), (None, "c")]).union(documents(spark, [(2, "d")], source="other"))
     taken = allocate_copies(given, Mix(weights={"web": 1}, share=100)).select("doc_id", "target", "copies")
