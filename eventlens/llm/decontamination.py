@@ -3,6 +3,9 @@
 Texts become templates: lower-case words with typed placeholders. Windows of the benchmark's templates are joined
 to those of the documents by hash, and the hits at one offset form an alignment. It counts if it is long enough and
 fills its slots consistently, that is if "Ann ... Ann ... Bob" became "Eve ... Eve ... Tom" and not three strangers.
+
+A text is read word by word and, where that differs, once more with "Mary Ann" or "twenty-five" as a single token.
+A value can thus be replaced by a longer or shorter one, while a wrong guess at where it ends hides no match.
 """
 
 from dataclasses import dataclass
@@ -32,8 +35,17 @@ SENTENCE_OPENERS = """
     that the their then there these they this to we what when where which while who why with you
 """.split()
 
-_TOKEN = r"\p{L}+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°]"
+# Abbreviated titles, which belong to the name that follows them.
+TITLES = "Mr Mrs Ms Dr Prof".split()
+
+_DIGITS = r"[0-9]++(?:[.,][0-9]+)*+"
+_TOKEN = rf"\p{{L}}+|{_DIGITS}|[$€£¥%°]"
 _NAME = r"^\p{Lu}.*\p{Ll}"
+_NUMBER_PART = rf"(?:{_DIGITS}|(?i:{'|'.join(NUMBER_WORDS)})(?!\p{{L}}))"
+_LONG_NUMBER = rf"{_NUMBER_PART}(?:(?:(?<=hundred|thousand) and |[ /:-]){_NUMBER_PART}){{1,7}}"
+_NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})(?!\p{{L}}))\p{{L}}++"
+_LONG_NAME = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.|{_NAME_PART})(?:[ -]{_NAME_PART}){{1,3}}"
+_LONG_VALUE = f"{_LONG_NUMBER}|{_LONG_NAME}"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -85,18 +97,25 @@ def shape(token: Column) -> Column:
     units = [*UNIT_SIGNS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS)]
     listed = F.when(token.isin(spellings(NUMBER_WORDS)), "<number>").otherwise("<unit>")
     starts_small, starts_with_digit = (token >= "a") & (token < "{"), (token < ":") & (token >= "0")
+    has_parts = token.contains(" ") | token.contains("-")
     return (
         F.when(token.isin(spellings(NUMBER_WORDS + units)), listed)
-        .when(starts_with_digit, "<number>")
+        .when(starts_with_digit | (has_parts & token.rlike(f"^{_LONG_NUMBER}")), "<number>")
         .when(~starts_small & ~token.isin(spellings(SENTENCE_OPENERS)) & token.rlike(_NAME), "<name>")
         .otherwise(F.lower(token))
     )
 
 
+def _readings(text: Column) -> Column:
+    """A row with the ``tokens`` of each ``reading``: word by word and, if it differs, with long values kept whole."""
+    both = F.array(matches(text, _TOKEN), matches(text, f"(?! )(?:{_LONG_VALUE}|{_TOKEN})"))
+    return F.posexplode(F.array_distinct(both)).alias("reading", "tokens")
+
+
 def _windows(tokenized: DataFrame, sizes: Column, longest: int) -> DataFrame:
     """One row for each window of ``tokens`` that has one of the ``sizes``, keeping the other columns.
 
-    It has the window's ``size`` and ``start``, the ``key`` of its template, and its slots' ``values`` joined by spaces.
+    It has the window's ``size`` and ``start``, the ``key`` of its template, and its slots' ``values`` joined by bars.
     """
     tokens, shapes, size, start = map(F.col, ("tokens", "shapes", "size", "start"))
     placed = (
@@ -107,15 +126,15 @@ def _windows(tokenized: DataFrame, sizes: Column, longest: int) -> DataFrame:
     run = [F.when(size > step, item) for step, item in enumerate(window_at(shapes, start, longest))]
     placeholders = [F.xxhash64(F.lit(name)) for name in ("<number>", "<unit>", "<name>")]
     values = (F.when(item.isin(*placeholders), token) for item, token in zip(run, window_at(tokens, start, longest)))
-    described = {"key": F.xxhash64(*run), "values": F.lower(F.concat_ws(" ", *values))}
+    described = {"key": F.xxhash64(*run), "values": F.lower(F.concat_ws("|", *values))}
     return placed.withColumns(described).drop("tokens", "shapes")
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of every item, as written, in lower case and in upper case."""
     spellings = F.explode(F.array(whole_text(), F.lower(whole_text()), F.upper(whole_text())))
-    items = benchmark.select("item_id", spellings.alias("text")).withColumn("tokens", matches(F.col("text"), _TOKEN))
-    about = F.xxhash64("text").alias("spelling"), F.size("tokens").alias("item_tokens")
+    items = benchmark.select("item_id", spellings.alias("text")).select("item_id", _readings(F.col("text")))
+    about = F.xxhash64("tokens").alias("spelling"), F.size("tokens").alias("item_tokens")
     items = items.select("item_id", "tokens", *about).where(F.col("item_tokens") >= matching.min_fixed_words)
     windows = _windows(items.distinct(), F.array(F.least("item_tokens", F.lit(matching.window))), matching.window)
     return windows.withColumnsRenamed({"start": "item_start", "values": "item_values"})
@@ -125,15 +144,15 @@ def _alignments(documents: DataFrame, benchmark: DataFrame, matching: Matching)
     """The alignments that count. Each gathers at most one entry per window of its item."""
     index = lookup_table(_index(benchmark, matching))
     sizes = F.lit(sorted(index.agg(F.collect_set("size")).first()[0])).cast("array<int>")
-    tokenized = documents.select(*row_key(), matches(whole_text(), _TOKEN).alias("tokens"))
+    tokenized = documents.select(*row_key(), _readings(whole_text()))
     hits = _windows(tokenized, sizes, matching.window).drop("size").join(index, "key")
 
-    originals, found = (matches(F.col(name), "[^ ]+") for name in ("item_values", "values"))
+    originals, found = (matches(F.col(name), "[^|]+") for name in ("item_values", "values"))
     unchanged = F.col("values") == F.col("item_values")
     telling = hits.where(unchanged | (F.col("size") - F.size(originals) >= matching.min_fixed_words))
     offset = (F.col("start") - F.col("item_start")).alias("offset")
     slots = F.collect_set(F.arrays_zip(originals.alias("original"), found.alias("found")))
-    aligned = telling.groupBy(*ROW_KEY, "item_id", "spelling", "item_tokens", "size", offset).agg(
+    aligned = telling.groupBy(*ROW_KEY, "reading", "item_id", "spelling", "item_tokens", "size", offset).agg(
         covered(F.collect_set("item_start"), F.col("size")).alias("matched_tokens"),
         covered(F.collect_set(F.when(unchanged, F.col("item_start"))), F.col("size")).alias("verbatim_tokens"),
         F.array_distinct(F.flatten(slots)).alias("slots"),

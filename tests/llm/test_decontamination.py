@@ -49,6 +49,22 @@ def test_items_are_found_verbatim_or_consistently_refilled(spark, monkeypatch, c
     assert bag(found.select("doc_id", "item_id", "reparameterised")) == bag(expected)
 
 
+def test_values_may_be_replaced_by_longer_or_shorter_ones(spark):
+    lending, cycling = "{} lends {} books to {} and then {} keeps {} of them", "{} cycles {} miles to visit {} at home"
+    benchmark = [(1, lending.format("Ann", 9, "Bob", "Bob", 2)), (2, cycling.format("Mary Lou", "forty-two", "Dr. Fox"))]
+    cases = {
+        lending.format("Mary Lou", "twenty-five", "Mr. Fox", "Mr. Fox", "3/4"): (1, True),
+        lending.format("Eve", "one hundred and five", "Jean-Luc Noir", "Jean-Luc Noir", 7): (1, True),
+        lending.format("Mary Lou", "twenty-five", "Tom Fox", "Tom Hill", 7): None,
+        cycling.format("If Eve", 3, "Tom"): (2, True),
+        f"Exercise {benchmark[1][1]}": (2, False),
+        "Long Title " * 20_000 + "one 2 " * 20_000: None,
+    }
+    found = find_contamination(documents(spark, list(cases)), frame(spark, "item_id bigint, text string", benchmark))
+    expected = [(doc_id, *outcome, 1.0) for doc_id, outcome in enumerate(cases.values()) if outcome]
+    assert bag(found.select("doc_id", "item_id", "reparameterised", "coverage")) == bag(expected)
+
+
 def test_a_part_at_the_end_of_a_long_text_is_measured(spark, items):
     row = (7, f"{prose(9, 100_000)} so {' '.join(PASSAGE[20:])}")
     assert bag(find_contamination(documents(spark, [row, row]), items)) == bag([(7, None, 20, 0.5, False)])
