@@ -33,6 +33,7 @@ def cut_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(owners[first]),
+                "text_hash": rows["text_hash"].take(owners[first]),
                 "start": starts[first].astype(np.int32),
                 "windows": windows.astype(np.int32),
                 "digest": sequence.digests(places[first], windows + window - 1),
@@ -48,6 +49,7 @@ def split_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(owners),
+                "text_hash": rows["text_hash"].take(owners),
                 "start": (rows["start"].to_numpy()[owners] + places - bounds[owners]).astype(np.int32),
                 "windows": np.ones(len(places), np.int32),
                 "digest": sequence.digests(places, window),
@@ -73,6 +75,7 @@ def erase_phrases(documents: pa.Table, phrases: pa.Table) -> pa.Table:
             "n_removed": pa.array([sum(end - start for start, end in spans) for spans in removed], pa.int64()),
             "removed": pa.array(removed, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
             "kept_text": pa.array(kept, pa.string()),
+            "copies": documents["copies"],
         }
     )
 

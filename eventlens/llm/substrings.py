@@ -17,14 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm import substring_steps as steps
-from eventlens.llm.columns import doc_id, whole_text, words
-from eventlens.llm.frames import short_lived_shuffles
-from eventlens.storage.scratch import materialize, release
+from eventlens.llm.columns import places, whole_text, words
+from eventlens.llm.frames import ROW_KEY, join_on, lookup_table, row_key, short_lived_shuffles
+from eventlens.storage.scratch import materialize, materialize_measured, release
 
-_STRETCH = "doc_id long, start int, windows int, digest long"
+_STRETCH = "doc_id long, text_hash long, start int, windows int, digest long"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string"
-_PASSAGE = ["owner", "start", "windows"]
+_OWNER = ["owner", "owner_hash"]
+_PASSAGE = [*_OWNER, "start", "windows"]
 _PASSAGE_WINDOWS = 1024
+_ROW_OVERHEAD_BYTES = 64
 
 
 def remove_repeated_passages(documents: DataFrame, *, window: int = 50, shard_bytes: int = 2 * 2**20) -> DataFrame:
@@ -34,41 +36,53 @@ def remove_repeated_passages(documents: DataFrame, *, window: int = 50, shard_by
     as that was given. ``removed`` lists spans of word numbers, end excluded, and ``kept_text`` joins the other words
     by single spaces. A shard holds about ``shard_bytes`` of text.
 
-    A null text has no words. Repeats within a document stay, and so do those between rows with the same id; such
-    rows should be copies, and each gets the same result. A row without an id neither loses words nor takes any
-    from others. An empty table gives an empty result.
+    A null text has no words. Repeats within a document stay, and so do those between rows with the same id.
+    Each such row is judged by its own text, and all of them count as earlier for greater ids. A row without an id
+    neither loses words nor takes any from others. An empty table gives an empty result.
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be at least 1")
-    texts = documents.select(doc_id(), whole_text().alias("text"))
-    shards = (texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // shard_bytes + 1
-
-    def shard_of(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard")
-
     with short_lived_shuffles(documents.sparkSession):
+        texts, size = _distinct_texts(documents)
         borrowed = _borrowed_passages(texts.where(F.isnotnull("doc_id")), window)
-        lent = borrowed.select(F.col("owner").alias("doc_id"), "start", "windows")
-        quotes = _with_words(lent, texts, window).select(
-            F.col("doc_id").alias("owner"), "start", "windows", F.concat_ws(" ", "words").alias("phrase")
-        )
-        quotes = materialize(quotes)
-    phrases = borrowed.select(shard_of(F.col("doc_id")), *_PASSAGE).distinct().join(quotes, _PASSAGE)
-    dealt = texts.select("*", shard_of(F.coalesce("doc_id", F.xxhash64("text"))))
+        lent = _with_words(borrowed.select(*_PASSAGE).toDF(*ROW_KEY, "start", "windows"), texts, window)
+        quotes = lent.select(*ROW_KEY, "start", "windows", F.concat_ws(" ", "words"))
+        quotes = materialize(quotes.toDF(*_PASSAGE, "phrase"))
+    shard = F.pmod(F.xxhash64(*ROW_KEY), F.lit(size // shard_bytes + 1)).alias("shard")
+    phrases = borrowed.select(shard, *_PASSAGE).distinct().join(quotes, _PASSAGE)
+    dealt = texts.select(shard, "doc_id", "text", "copies")
     together = dealt.groupBy("shard").cogroup(phrases.select("shard", "owner", "phrase").groupBy("shard"))
-    return together.applyInArrow(steps.erase_phrases, _RESULT)
+    cleaned = together.applyInArrow(steps.erase_phrases, f"{_RESULT}, copies long")
+    return cleaned.withColumn("copies", F.explode(places(F.col("copies")))).drop("copies")
+
+
+def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, int]:
+    """The ``text`` and number of ``copies`` for each row key, and the bytes that these rows take.
+
+    Only the texts of repeated rows are shuffled for this. Folded into one, they cannot overfill a shard.
+    """
+    texts = documents.select(*row_key(), whole_text().alias("text"))
+    counts = texts.groupBy(*ROW_KEY).agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("bytes"))
+    counts, size = materialize_measured(counts, F.sum(F.col("bytes") + _ROW_OVERHEAD_BYTES))
+    repeated = lookup_table(counts.where(F.col("copies") > 1).drop("bytes"))
+    release(counts)
+    distinct = texts.withColumn("copies", F.lit(1).cast("long"))
+    if not repeated.isEmpty():
+        folded = materialize(join_on(texts, repeated, ROW_KEY).distinct())
+        distinct = join_on(distinct, repeated, ROW_KEY, "left_anti").unionByName(folded)
+    return distinct, size or 0
 
 
 def _borrowed_passages(texts: DataFrame, window: int) -> DataFrame:
-    """For each ``doc_id``, passages of earlier owners that together hold all of its repeated windows."""
-    hashed = texts.select("doc_id", _hashes(words(F.col("text"))))
+    """For each row key, passages of earlier owners that together hold all of its repeated windows."""
+    hashed = texts.select(*ROW_KEY, _hashes(words(F.col("text"))))
     stretches = materialize(hashed.mapInArrow(partial(steps.cut_stretches, window=window), f"{_STRETCH}, anchor long"))
     candidates = _sharing_an_anchor(stretches)
     release(stretches)
     traced = _with_owners(candidates)
     contested = _sharing_an_anchor(traced.where(F.col("owner") == F.col("doc_id")))
 
-    hashed = _with_words(contested, texts, window).select("doc_id", "start", _hashes(F.col("words")))
+    hashed = _with_words(contested, texts, window).select(*ROW_KEY, "start", _hashes(F.col("words")))
     windows = materialize(hashed.mapInArrow(partial(steps.split_stretches, window=window), _STRETCH))
     traced_windows = _with_owners(windows)
     release(candidates, contested, windows)
@@ -88,8 +102,9 @@ def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
 
 
 def _with_owners(stretches: DataFrame) -> DataFrame:
-    """Add the first document that has the same stretch as ``owner``, and its place there as ``owner_start``."""
-    first = F.min(F.struct(F.col("doc_id").alias("owner"), F.col("start").alias("owner_start"))).alias("first")
+    """Add the key of the first row that has the same stretch as `_OWNER`, and its place there as ``owner_start``."""
+    owner = (F.col(own).alias(name) for own, name in zip(ROW_KEY, _OWNER))
+    first = F.min(F.struct(*owner, F.col("start").alias("owner_start"))).alias("first")
     return _joined(stretches, stretches.groupBy("digest").agg(first).select("digest", "first.*"), "digest")
 
 
@@ -103,27 +118,26 @@ def _joined(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
 
 def _with_words(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """The distinct stretches with their ``words``. A text is split once, however many stretches it has."""
-    wanted = stretches.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
-    found = texts.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("all", words(F.col("text")))
+    wanted = stretches.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
+    found = texts.join(wanted.hint("shuffle_hash"), list(ROW_KEY)).withColumn("all", words(F.col("text")))
     own = F.slice("all", F.col("start") + 1, F.col("windows") + (window - 1))
-    listed = found.select("doc_id", "all", F.inline("stretches"))
-    return listed.withColumn("words", own).drop("all").where(F.size("words") >= window)
+    return found.select(*ROW_KEY, "all", F.inline("stretches")).withColumn("words", own).drop("all")
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
     """Merge borrowed stretches that follow each other in both documents, up to about `_PASSAGE_WINDOWS` windows."""
     borrowed = stretches.where(F.col("owner") < F.col("doc_id")).select(
-        "doc_id",
-        "owner",
+        *ROW_KEY,
+        *_OWNER,
         (F.col("start") - F.col("owner_start")).alias("shift"),
         F.floor(F.col("owner_start") / _PASSAGE_WINDOWS).alias("block"),
         "owner_start",
         "windows",
     )
-    alignment = ["doc_id", "owner", "shift", "block"]
+    alignment = [*ROW_KEY, *_OWNER, "shift", "block"]
     passed = F.sum("windows").over(Window.partitionBy(*alignment).orderBy("owner_start")) - F.col("windows")
-    runs = borrowed.repartition("doc_id").distinct().withColumn("skipped", F.col("owner_start") - passed)
+    runs = borrowed.repartition(*ROW_KEY).distinct().withColumn("skipped", F.col("owner_start") - passed)
     merged = runs.groupBy(*alignment, "skipped").agg(
         F.min("owner_start").alias("start"), F.sum("windows").cast("int").alias("windows")
     )
-    return merged.select("doc_id", *_PASSAGE)
+    return merged.select(*ROW_KEY, *_PASSAGE)

@@ -47,6 +47,28 @@ def test_crowded_vocabularies_equal_brute_force(spark, window, vocabulary):
     assert bag(cleaned.drop("removed")) == bag(by_brute_force(rows, window))
 
 
+def test_different_texts_under_one_id_are_not_spliced_together(spark):
+    first, second, other = (prose(seed, 240) for seed in range(3))
+    shared, more_shared = prose(3, 240), prose(4, 240)
+    rows = [(1, f"{first} {shared} {other}"), (1, f"{other} {shared} {second}"), (2, f"{first} {shared} {second}")]
+    rows += [(doc_id, text.replace(shared, more_shared).upper()) for doc_id, (_, text) in zip([4, 4, 3], rows)]
+    assert bag(remove_repeated_passages(documents(spark, rows)).drop("removed")) == bag(by_brute_force(rows, 50))
+
+
+def test_neither_a_dominant_id_nor_a_dominant_row_overfills_a_shard(spark, monkeypatch):
+    erase_phrases, shard_bytes = substring_steps.erase_phrases, 10_000
+
+    def within_bounds(shard: pa.Table, phrases: pa.Table) -> pa.Table:
+        if shard["text"].nbytes > 3 * shard_bytes:
+            raise MemoryError(f"a shard holds {len(shard)} rows")
+        return erase_phrases(shard, phrases)
+
+    monkeypatch.setattr(substring_steps, "erase_phrases", within_bounds)
+    rows = [(7, prose(seed, 60)) for seed in range(200)] + [(8, prose(0, 60))] * 200 + [(1, prose(1, 60))]
+    cleaned = remove_repeated_passages(documents(spark, rows), shard_bytes=shard_bytes)
+    assert bag(cleaned.drop("removed")) == bag(by_brute_force(rows, 50))
+
+
 def test_spans_count_words_and_rows_without_an_id_are_left_alone(spark):
     rows = [(None, "a b c x y z"), (1, "a b c"), (2, "x y z a b c a b c ab c q a b c"), (None, "a b c")]
     cleaned = dict(remove_repeated_passages(documents(spark, rows), window=3).select("kept_text", "removed").collect())
@@ -56,7 +78,8 @@ def test_spans_count_words_and_rows_without_an_id_are_left_alone(spark):
 def test_phrases_beyond_one_automaton_are_all_found(monkeypatch):
     monkeypatch.setattr(substring_steps, "_AUTOMATON_CHARACTERS", 5)
     phrases = pa.table({"phrase": ["a b", "c d", "c d", "e f", "g h"], "owner": [1, 9, 2, 3, 5]})
-    cleaned = substring_steps.erase_phrases(pa.table({"doc_id": [5], "text": ["a b 1 c d 2 e f 3 g h"]}), phrases)
+    shard = pa.table({"doc_id": [5], "text": ["a b 1 c d 2 e f 3 g h"], "copies": [1]})
+    cleaned = substring_steps.erase_phrases(shard, phrases)
     assert cleaned["kept_text"].to_pylist() == ["1 2 3 g h"]
 
 
