@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.columns import covered, matches, whole_text, window_at, window_starts
+from eventlens.llm.columns import covered, let, matches, whole_text, window_at, window_starts
 from eventlens.llm.frames import ROW_KEY, join_on, lookup_table, packed, row_key
 
 # Numbers that questions spell out.
@@ -41,8 +41,11 @@ TITLES = "Mr Mrs Ms Dr Prof".split()
 _DIGITS = r"[0-9]++(?:[.,][0-9]+)*+"
 _TOKEN = rf"\p{{L}}+|{_DIGITS}|[$€£¥%°]"
 _NAME = r"^\p{Lu}.*\p{Ll}"
-_NUMBER_PART = rf"(?:{_DIGITS}|(?i:{'|'.join(NUMBER_WORDS)})(?!\p{{L}}))"
-_LONG_NUMBER = rf"{_NUMBER_PART}(?:(?:(?<=hundred|thousand) and |[ /:-]){_NUMBER_PART}){{1,7}}"
+# A look at their first three letters spares most words the comparison with every number word.
+_NUMBER_START = "".join(f"[{''.join(sorted({word[place] for word in NUMBER_WORDS}))}]" for place in range(3))
+_NUMBER_PART = rf"(?:{_DIGITS}|(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?!\p{{L}}))"
+_JOINER = "[ /:-]"
+_LONG_NUMBER = rf"{_NUMBER_PART}(?:(?:(?<=hundred|thousand) and |{_JOINER}){_NUMBER_PART}){{1,7}}"
 _NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})(?!\p{{L}}))\p{{L}}++"
 _LONG_NAME = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.|{_NAME_PART})(?:[ -]{_NAME_PART}){{1,3}}"
 _LONG_VALUE = f"{_LONG_NUMBER}|{_LONG_NAME}"
@@ -107,9 +110,13 @@ def shape(token: Column) -> Column:
 
 
 def _readings(text: Column) -> Column:
-    """A row with the ``tokens`` of each ``reading``: word by word and, if it differs, with long values kept whole."""
-    both = F.array(matches(text, _TOKEN), matches(text, f"(?! )(?:{_LONG_VALUE}|{_TOKEN})"))
-    return F.posexplode(F.array_distinct(both)).alias("reading", "tokens")
+    """A row with the ``tokens`` of each ``reading``: with long values kept whole and, if it has any, word by word."""
+
+    def readings(tokens: Column) -> Column:
+        has_long_value = F.concat_ws("", tokens).rlike(_JOINER)
+        return F.when(has_long_value, F.array(tokens, matches(text, _TOKEN))).otherwise(F.array(tokens))
+
+    return F.posexplode(let(matches(text, f"(?! )(?:{_LONG_VALUE}|{_TOKEN})"), readings)).alias("reading", "tokens")
 
 
 def _windows(tokenized: DataFrame, sizes: Column, longest: int) -> DataFrame:
