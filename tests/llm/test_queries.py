@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +58,12 @@ def test_exactly_the_documents_that_quote_the_benchmark_are_reported(spark, shop
     assert bag(queries.template_contamination(spark, shop_dir).select("doc_id", "item_id")) == bag(expected)
 
 
+def test_even_sources_of_ten_documents_come_near_their_targets(spark, shop_dir):
+    mixed = queries.pareto_source_mix(spark, str(Path(shop_dir).with_name("sf0.001")))
+    for _, target, taken in mixed.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.05)
+
+
 def test_secret_digests(spark, shop_dir, texts):
     for row in queries.markov_secret_scan(spark, shop_dir).collect():
         spans = [":".join(map(str, span)) for span in known_spans(texts[row.doc_id])]
