@@ -12,8 +12,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.columns import array_sum, constant, places, whole_text, window_at, words
+from eventlens.llm.columns import array_sum, constant, places, window_at, words
 from eventlens.llm.components import components
+from eventlens.llm.folding import fold
 from eventlens.llm.frames import ROW_KEY, join_on, lookup_table, packed, row_key, short_lived_shuffles
 from eventlens.operators.union import union_all
 from eventlens.session import shuffle_width
@@ -35,8 +36,9 @@ def simhash_groups(documents: DataFrame, *, shingle_words: int = 3, max_distance
     row. A row without an id links others but names no group; a group of only such rows has a null id.
     An empty table gives an empty result.
     """
-    grouped = _with_keepers(documents, shingle_words, max_distance).withColumn("copy", F.explode(places(F.col("rows"))))
-    return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    folded = fold(documents)
+    groups = _with_keepers(folded.texts, shingle_words, max_distance)
+    return folded.unfold(groups.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "copies"))
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -45,8 +47,8 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_di
     Ties between rows with one id go to the smaller hash of the text, and then to the smaller row as JSON.
     """
     stays = F.struct(*ROW_KEY) == F.struct(*(F.col("keeper")[name].alias(name) for name in ROW_KEY))
-    verdicts = _with_keepers(documents, shingle_words, max_distance)
-    exceptions = lookup_table(verdicts.where(~stays | (F.col("rows") > 1)).select(*ROW_KEY, stays.alias("stays")))
+    verdicts = _with_keepers(fold(documents).texts, shingle_words, max_distance)
+    exceptions = lookup_table(verdicts.where(~stays | (F.col("copies") > 1)).select(*ROW_KEY, stays.alias("stays")))
     rows = packed(documents, *row_key())
     kept = join_on(rows, exceptions, ROW_KEY, "left_anti").select("row")
     repeated = exceptions.where("stays")
@@ -56,33 +58,32 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_di
     return kept.select("row.*")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``fingerprint`` for each row key, and the number of ``rows`` that have the key.
+def fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The row key, ``copies`` and ``fingerprint`` of each of the folded ``texts``.
 
-    Shingles are added up in the task that reads them. Each sum counts two bits, one in either half of a long.
+    Shingles are added up in the task that reads them. Each sum counts two bits, one in either half of a long,
+    which has room for the shingles of the longest text that Spark can hold.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
     found, start = F.col("words"), F.col("start")
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     starts = F.sequence(F.lit(0), F.greatest(F.size(found) - shingle_words, F.lit(0)))
     digest = F.when(F.size(found) > 0, F.xxhash64(F.concat_ws(" ", *window_at(found, start, shingle_words))))
     shingles = (
-        documents.select(*row_key(), words(lowered).alias("words"))
+        texts.select(*ROW_KEY, "copies", words(lowered).alias("words"))
         .withColumn("start", F.explode(starts))
-        .select(*ROW_KEY, start, digest.otherwise(0).alias("digest"))
+        .select(*ROW_KEY, "copies", digest.otherwise(0).alias("digest"))
     )
     lanes = (F.sum(F.shiftright("digest", bit).bitwiseAND(2**_LANE_BITS + 1)) for bit in range(_LANE_BITS))
-    tallies = shingles.groupBy(*ROW_KEY).agg(
-        F.array(*lanes).alias("votes"), F.count("*").alias("shingles"), F.count_if(start == 0).alias("rows")
-    )
+    tallies = shingles.groupBy(*ROW_KEY, "copies").agg(F.array(*lanes).alias("votes"), F.count("*").alias("shingles"))
 
     def majority(votes: Column, bit: Column) -> Column:
         halves = votes.bitwiseAND(2**_LANE_BITS - 1), F.shiftright(votes, _LANE_BITS)
         low, high = ((2 * count > F.col("shingles")).cast("long") for count in halves)
         return F.call_function("shiftleft", F.shiftleft(high, _LANE_BITS) + low, bit)
 
-    return tallies.select(*ROW_KEY, "rows", array_sum(F.transform("votes", majority)).alias("fingerprint"))
+    return tallies.select(*ROW_KEY, "copies", array_sum(F.transform("votes", majority)).alias("fingerprint"))
 
 
 def close_pairs(values: DataFrame, max_distance: int, passes: int = 2) -> DataFrame:
@@ -126,10 +127,10 @@ def close_pairs(values: DataFrame, max_distance: int, passes: int = 2) -> DataFr
     return pairs.where(F.bit_count(F.col("source").bitwiseXOR(F.col("target"))) <= max_distance)
 
 
-def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's key and fingerprint, with the key of its group's first row as ``keeper``."""
-    with short_lived_shuffles(documents.sparkSession):
-        prints = materialize(fingerprints(documents, shingle_words))
+def _with_keepers(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The `fingerprints`, each with the key of its group's first row as ``keeper``."""
+    with short_lived_shuffles(texts.sparkSession):
+        prints = materialize(fingerprints(texts, shingle_words))
         linked = components(close_pairs(prints, max_distance)).withColumnRenamed("node", "fingerprint")
         members = prints.join(linked, "fingerprint", "left")
         members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))

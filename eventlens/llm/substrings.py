@@ -17,16 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm import substring_steps as steps
-from eventlens.llm.columns import places, whole_text, words
-from eventlens.llm.frames import ROW_KEY, join_on, lookup_table, row_key, short_lived_shuffles
-from eventlens.storage.scratch import materialize, materialize_measured, release
+from eventlens.llm.columns import words
+from eventlens.llm.folding import fold
+from eventlens.llm.frames import ROW_KEY, short_lived_shuffles
+from eventlens.storage.scratch import materialize, release
 
 _STRETCH = "doc_id long, text_hash long, start int, windows int, digest long"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string"
 _OWNER = ["owner", "owner_hash"]
 _PASSAGE = [*_OWNER, "start", "windows"]
 _PASSAGE_WINDOWS = 1024
-_ROW_OVERHEAD_BYTES = 64
 
 
 def remove_repeated_passages(documents: DataFrame, *, window: int = 50, shard_bytes: int = 2 * 2**20) -> DataFrame:
@@ -43,34 +43,17 @@ def remove_repeated_passages(documents: DataFrame, *, window: int = 50, shard_by
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be at least 1")
     with short_lived_shuffles(documents.sparkSession):
-        texts, size = _distinct_texts(documents)
+        folded = fold(documents)
+        texts = folded.texts
         borrowed = _borrowed_passages(texts.where(F.isnotnull("doc_id")), window)
         lent = _with_words(borrowed.select(*_PASSAGE).toDF(*ROW_KEY, "start", "windows"), texts, window)
         quotes = lent.select(*ROW_KEY, "start", "windows", F.concat_ws(" ", "words"))
         quotes = materialize(quotes.toDF(*_PASSAGE, "phrase"))
-    shard = F.pmod(F.xxhash64(*ROW_KEY), F.lit(size // shard_bytes + 1)).alias("shard")
+    shard = F.pmod(F.xxhash64(*ROW_KEY), F.lit(folded.size // shard_bytes + 1)).alias("shard")
     phrases = borrowed.select(shard, *_PASSAGE).distinct().join(quotes, _PASSAGE)
     dealt = texts.select(shard, "doc_id", "text", "copies")
     together = dealt.groupBy("shard").cogroup(phrases.select("shard", "owner", "phrase").groupBy("shard"))
-    cleaned = together.applyInArrow(steps.erase_phrases, f"{_RESULT}, copies long")
-    return cleaned.withColumn("copies", F.explode(places(F.col("copies")))).drop("copies")
-
-
-def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, int]:
-    """The ``text`` and number of ``copies`` for each row key, and the bytes that these rows take.
-
-    Only the texts of repeated rows are shuffled for this. Folded into one, they cannot overfill a shard.
-    """
-    texts = documents.select(*row_key(), whole_text().alias("text"))
-    counts = texts.groupBy(*ROW_KEY).agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("bytes"))
-    counts, size = materialize_measured(counts, F.sum(F.col("bytes") + _ROW_OVERHEAD_BYTES))
-    repeated = lookup_table(counts.where(F.col("copies") > 1).drop("bytes"))
-    release(counts)
-    distinct = texts.withColumn("copies", F.lit(1).cast("long"))
-    if not repeated.isEmpty():
-        folded = materialize(join_on(texts, repeated, ROW_KEY).distinct())
-        distinct = join_on(distinct, repeated, ROW_KEY, "left_anti").unionByName(folded)
-    return distinct, size or 0
+    return folded.unfold(together.applyInArrow(steps.erase_phrases, f"{_RESULT}, copies long"))
 
 
 def _borrowed_passages(texts: DataFrame, window: int) -> DataFrame:
