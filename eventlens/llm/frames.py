@@ -46,11 +46,12 @@ def packed(documents: DataFrame, *columns: Column) -> DataFrame:
 def sample_texts(labelled: DataFrame, size: int) -> DataFrame:
     """At most ``size`` different values of ``text`` for each ``label``, with the ``draw`` that chose them.
 
-    The draw is a hash of the text, so reruns agree. Rows are thinned out before they are shuffled.
+    The draw is a hash of the text, so reruns agree. Before they are shuffled, rows are thinned out to somewhat more
+    than ``size`` different texts, so a label that is mostly copies still gets its full sample.
     """
-    counts = lookup_table(labelled.groupBy("label").agg(F.count("*").alias("available")))
+    counts = lookup_table(labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("available")))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
-    thinned = join_on(labelled, counts, ["label"]).where(draw * F.col("available") < size)
+    thinned = join_on(labelled, counts, ["label"]).where(draw * F.col("available") < 1.5 * size + 32)
     distinct = thinned.select("label", "text", draw.alias("draw")).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
     return distinct.withColumn("place", place).where(F.col("place") <= size).drop("place")

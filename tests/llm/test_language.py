@@ -73,4 +73,11 @@ def test_samples_are_bounded_for_each_label_and_repeatable(spark):
     sample = bag(sample_texts(rows, 100).drop("draw"))
     assert sample == bag(sample_texts(rows.repartition(7), 100).drop("draw"))
     assert sum(label is None for label, _ in sample) == 3
-    assert 70 <= sum(label == "big" for label, _ in sample) <= 100
+    assert sum(label == "big" for label, _ in sample) == 100
+
+
+def test_copies_do_not_shrink_a_sample(spark):
+    rows = spark.range(50_000).selectExpr("'en' AS label", "string(least(id, 999)) AS text")
+    sample = sample_texts(rows, 100).collect()
+    assert len(sample) == 100
+    assert bag(sample) == bag(sample_texts(rows.distinct(), 100))
