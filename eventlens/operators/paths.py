@@ -3,6 +3,9 @@
 A search that takes one link per iteration needs as many iterations as the longest chain has links. So chains are
 first shortened by pointer doubling. The search then hops from junction to junction and joins only its frontier.
 Groups are nodes like their members, so the members of a group are never paired up.
+
+Every join here is hinted to shuffle. Both of its sides grow with the graph, yet their compressed files look small
+enough to broadcast, which would send them through the driver again in every iteration.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +35,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         offers = parts[-1]
         for _ in range(_JUNCTIONS_AT_ONCE):
             offers = _best_of(offers, _passed_on(offers, shortcuts))
-        known = union_all(*parts).toDF("known_node", "known_label")
+        known = union_all(*parts).toDF("known_node", "known_label").hint("merge")
         no_better = (F.col("node") == F.col("known_node")) & (F.col("label") >= F.col("known_label"))
         frontier, size = materialize_measured(offers.join(known, no_better, "left_anti"), F.count("*"))
         if not size:
@@ -56,7 +59,9 @@ def _best_of(*labels: DataFrame) -> DataFrame:
 
 def _passed_on(labels: DataFrame, shortcuts: DataFrame) -> DataFrame:
     further = F.struct((F.col("label.length") + F.col("length")).alias("length"), "label.source")
-    return shortcuts.join(labels.withColumnRenamed("node", "end"), "end").select("node", further.alias("label"))
+    # A node has one label, so the hashed side is spread evenly, and the shortcuts are not sorted at every step.
+    reached = labels.withColumnRenamed("node", "end").hint("shuffle_hash")
+    return shortcuts.join(reached, "end").select("node", further.alias("label"))
 
 
 def _shortcuts(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -66,19 +71,20 @@ def _shortcuts(links: DataFrame, sources: DataFrame) -> DataFrame:
     that is ``onward`` bound takes over the walk that starts where it stands, which doubles its length. Walks round a
     ring without a junction never end, so the doubling stops when no walk has newly ended.
     """
+    sources = sources.hint("merge")
     marked = links.join(sources.withColumn("is_source", F.lit(True)), "node", "left")
-    marked = with_group_totals(marked, ["node"], degree=F.count("*"))
+    marked = with_group_totals(marked.hint("merge"), ["node"], degree=F.count("*"))
     leads_on = F.when((F.col("degree") > 1) | F.col("is_source"), F.col("node"))
     ways = F.count(leads_on).alias("ways"), F.min(leads_on).alias("one"), F.max(leads_on).alias("other")
     passages = marked.groupBy("next").agg(*ways).where(F.col("ways") == 2)
     passages = passages.join(sources.toDF("next"), "next", "left_anti")
     onward = F.when(F.col("node") == F.col("one"), F.col("other")).when(F.col("node") == F.col("other"), F.col("one"))
-    walks = links.join(passages, "next", "left").select(
+    walks = links.join(passages.hint("merge"), "next", "left").select(
         "node", "next", F.col("next").alias("end"), onward.alias("onward"), F.lit(1).alias("length")
     )
     walks, under_way = materialize_measured(walks, F.count("onward"))
     while under_way:
-        rest = walks.toDF("end", "onward", "far_end", "far_onward", "far_length")
+        rest = walks.toDF("end", "onward", "far_end", "far_onward", "far_length").hint("merge")
         doubled = walks.join(rest, ["end", "onward"]).select(
             "node", "next", "far_end", "far_onward", F.col("length") + F.col("far_length")
         )

@@ -231,3 +231,8 @@ def test_pagerank_with_and_without_broadcast(spark, monkeypatch, broadcast_nodes
     ranks = sorted(pagerank(edges, damping=0.5, iterations=2, broadcast_nodes=broadcast_nodes).collect())
     assert [row[:2] for row in ranks] == [(1, 0), (2, 3), (3, 2)]
     assert [row.score * 432 for row in ranks] == pytest.approx([103, 139, 190])
+
+
+def test_nearest_sources_sends_no_table_through_the_driver(spark, configure):
+    configure("spark.sql.maxBroadcastTableSize", "1b")
+    assert_nearest_sources(spark, [*zip(range(12), range(1, 13)), (6, 20, 21)], [0, 21])
