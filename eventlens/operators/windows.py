@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.functions.epoch import epoch_seconds, floor_div, floor_to
-from eventlens.session import shuffle_width
+from eventlens.session import shuffle_width, source_bytes
 
 _MOST_COLUMNS = 24
+_UNFOLDED_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,16 @@ def sliding_counts(
     *,
     time: str = "event_time",
     lateness: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
-    """Like `tumbling_counts`, for windows that overlap. The slide need not divide the size."""
+    """Like `tumbling_counts`, for windows that overlap. The slide need not divide the size.
+
+    On a table, ``spread`` is as in `window_totals`.
+    """
     if events.isStreaming:
         return _stream_sliding_counts(with_event_timestamp(events, time, lateness), windows, keys, lateness is not None)
     events, aliases = _with_key_aliases(events, keys)
-    totals = window_totals(stays_of(events, windows, aliases, time=time), windows, aliases, "event_count")
+    totals = window_totals(stays_of(events, windows, aliases, time=time), windows, aliases, "event_count", spread=spread)
     return totals.withColumnsRenamed(dict(zip(aliases, keys)))
 
 
@@ -137,20 +142,30 @@ def sliding_distinct(
 
 
 def window_totals(
-    stays: DataFrame, windows: Sliding, keys: Sequence[str], name: str, ending: tuple[int, int] | None = None
+    stays: DataFrame,
+    windows: Sliding,
+    keys: Sequence[str],
+    name: str,
+    ending: tuple[int, int] | None = None,
+    *,
+    spread: bool = False,
 ) -> DataFrame:
     """The total ``weight`` of the stays in each window, per key, as column ``name``.
 
-    With ``ending``, only windows with ``ending[0] < end <= ending[1]`` are computed.
+    With ``ending``, only windows with ``ending[0] < end <= ending[1]`` are computed. Set ``spread`` if the
+    totals will be ranked or sorted: they are then made in tasks of a bounded size, which costs a large input one
+    more shuffle.
     """
     if ending:
         before, last = map(windows.last_ended_by, ending)
         stays = stays.withColumn("first", F.greatest("first", F.lit(before + 1)))
         stays = stays.withColumn("last", F.least("last", F.lit(last)))
+    tasks = source_bytes(stays) * windows.overlap // _UNFOLDED_BYTES_PER_TASK + 1 if spread else 1
     if windows.overlap <= _MOST_COLUMNS:
-        totals = _totals_in_columns(stays, windows, keys)
+        totals = _totals_in_columns(stays, windows, keys, tasks)
     else:
-        totals = levels(stays, windows, keys).withColumn("number", F.explode(F.sequence("first", "last")))
+        stretches = _in_ranges(levels(stays, windows, keys), tasks, "first", *keys)
+        totals = stretches.withColumn("number", F.explode(F.sequence("first", "last")))
     return totals.select(
         (F.col("number") * windows.slide).alias("window_start"),
         windows.end_of(F.col("number")).alias("window_end"),
@@ -203,18 +218,30 @@ def _with_key_aliases(events: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     return events.withColumns(aliases), list(aliases)
 
 
-def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
+def _in_ranges(compact: DataFrame, tasks: int, *order: str) -> DataFrame:
+    """Deal out rows that are about to become one row per window, if they are too many for one task.
+
+    Spark sizes tasks by the compressed bytes that they read, which says little about the rows that they make.
+    Ranges are even however the rows crowd in time, and leave each task few windows to pick its best rows from.
+    """
+    return compact.repartitionByRange(tasks, *order) if tasks > 1 else compact
+
+
+def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int) -> DataFrame:
     """For short blocks: one row per key and block with a sum for each window, in one shuffle and without a sort."""
     length, block = windows.overlap, F.col("block")
     own_block = floor_to("first", length)
     sums = {f"_{place}": F.expr(f"sum(if({place} BETWEEN first AND last, weight, 0))") for place in range(length)}
-    return (
+    blocks = (
         stays.where(F.col("first") <= F.col("last"))
         .withColumn("block", F.explode(F.array(own_block, own_block + length)))
         .where(block <= F.col("last"))
         .withColumns({bound: F.col(bound) - block for bound in ("first", "last")})
         .groupBy(*keys, block)
         .agg(*(value.alias(name) for name, value in sums.items()))
+    )
+    return (
+        _in_ranges(blocks, tasks, "block", *keys)
         .select(*keys, block, F.posexplode(F.array(*sums)).alias("place", "level"))
         .where(F.col("level") > 0)
         .withColumn("number", block + F.col("place"))

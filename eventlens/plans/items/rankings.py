@@ -40,7 +40,7 @@ def hot_items_by_category(
 ) -> DataFrame:
     """The most viewed items per window and category. A view counts in the category on its own row."""
     keys = ["category_id", "item_id"]
-    counts = sliding_counts(views(behavior_log, *keys), Sliding(size, slide), keys)
+    counts = sliding_counts(views(behavior_log, *keys), Sliding(size, slide), keys, spread=True)
     return rank_items(as_view_counts(counts), top, within=("category_id",))
 
 

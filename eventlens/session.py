@@ -6,10 +6,12 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def build_session(name: str = "eventlens", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the active session or start one. Master, memory and cores come from ``spark-submit``."""
@@ -28,6 +30,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` come from, without reading them. Those of unknown size add nothing."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task of this session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
