@@ -21,8 +21,12 @@ def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes:
     A score is what flowed in along edges plus a base that is equal for all nodes. The base holds the
     random jumps and whatever nodes without edges give away, which is exactly what did not flow. Each
     iteration is thus one join and one aggregate, checkpointed to keep the lineage short.
+
+    Broadcast scores pass through the driver anew in every iteration, so ``broadcast_nodes`` limits their
+    number over all iterations together. Beyond it, scores only move between executors.
     """
-    links = with_group_totals(materialize(edges), ["source"], weight_out=F.sum("weight"), links_out=F.count("*"))
+    edges = materialize(edges).hint("merge")
+    links = with_group_totals(edges, ["source"], weight_out=F.sum("weight"), links_out=F.count("*"))
     links, link_count = materialize_measured(links, F.count("*"))
     ends = links.select(F.stack(F.lit(2), "source", F.lit(0).cast("long"), "target", "weight").alias("node", "weight"))
     nodes, node_count = materialize_measured(ends.groupBy("node").agg(F.sum("weight").alias("weight_in")), F.count("*"))
@@ -32,7 +36,7 @@ def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes:
     own_inflow, share = F.coalesce("inflow", F.lit(0.0)), F.col("weight") / F.col("weight_out")
     # The base is applied after the aggregate, so that all iterations run the same generated code on the edges.
     parts = F.sum(own_inflow * share).alias("from_inflow"), F.sum(share).alias("per_base")
-    with _laid_out(links, link_count, few_nodes=node_count <= broadcast_nodes) as links_with:
+    with _laid_out(links, link_count, few_nodes=node_count * iterations <= broadcast_nodes) as links_with:
         for _ in range(iterations if node_count else 0):
             received = links_with(inflow.withColumnRenamed("node", "source")).groupBy("target").agg(*parts)
             flow = damping * (F.col("from_inflow") + base * F.col("per_base"))
@@ -41,7 +45,8 @@ def pagerank(edges: DataFrame, damping: float, iterations: int, broadcast_nodes:
             outdated = [received]
             inflow = received.select(F.col("target").alias("node"), flow.alias("inflow"))
             base = (1 - flowed) / node_count
-    return nodes.join(inflow, "node", "left").select("node", "weight_in", (own_inflow + base).alias("score"))
+    scored = nodes.join(inflow.hint("merge"), "node", "left")
+    return scored.select("node", "weight_in", (own_inflow + base).alias("score"))
 
 
 @contextmanager
@@ -51,9 +56,9 @@ def _laid_out(links: DataFrame, link_count: int, few_nodes: bool) -> Iterator[Ca
     Few nodes are broadcast to links laid out by target, so the iterations shuffle nothing. Otherwise the
     links are laid out by source, those of a hub in several pieces that each get a copy of its row.
     """
-    width = shuffle_width(links.sparkSession)
+    width = min(link_count // _LINKS_PER_TASK + 1, shuffle_width(links.sparkSession))
     if few_nodes:
-        placed = links.repartition(min(link_count // _LINKS_PER_TASK + 1, width), "target").persist()
+        placed = links.repartition(width, "target").persist()
 
         def join(senders: DataFrame) -> DataFrame:
             return placed.join(F.broadcast(senders), "source", "left")
@@ -64,7 +69,8 @@ def _laid_out(links: DataFrame, link_count: int, few_nodes: bool) -> Iterator[Ca
         placed = cut.repartition(width, *pieces.columns).persist()
 
         def join(senders: DataFrame) -> DataFrame:
-            return placed.join(pieces.join(senders, "source").hint("shuffle_hash"), pieces.columns, "left")
+            per_piece = pieces.join(senders.hint("shuffle_hash"), "source")
+            return placed.join(per_piece.hint("shuffle_hash"), pieces.columns, "left")
 
     try:
         yield join

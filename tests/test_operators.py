@@ -236,3 +236,12 @@ def test_pagerank_with_and_without_broadcast(spark, monkeypatch, broadcast_nodes
 def test_nearest_sources_sends_no_table_through_the_driver(spark, configure):
     configure("spark.sql.maxBroadcastTableSize", "1b")
     assert_nearest_sources(spark, [*zip(range(12), range(1, 13)), (6, 20, 21)], [0, 21])
+
+
+def test_pagerank_limits_the_broadcast_scores_of_all_iterations_together(spark, configure):
+    edges = frame(spark, "source bigint, target bigint, weight bigint", [(1, 2, 3), (1, 3, 1), (2, 3, 1)])
+    expected = sorted(pagerank(edges, damping=0.5, iterations=4, broadcast_nodes=12).collect())
+    configure("spark.sql.maxBroadcastTableSize", "1b")
+    ranks = sorted(pagerank(edges, damping=0.5, iterations=4, broadcast_nodes=11).collect())
+    assert [row[:2] for row in ranks] == [row[:2] for row in expected]
+    assert [row.score for row in ranks] == pytest.approx([row.score for row in expected], rel=1e-12)
