@@ -108,18 +108,23 @@ def stays_of(
 
 
 def sliding_distinct(
-    events: DataFrame, member: str, windows: Sliding, keys: Sequence[str] = (), *, time: str = "event_time"
+    events: DataFrame,
+    member: str,
+    windows: Sliding,
+    keys: Sequence[str] = (),
+    *,
+    time: str = "event_time",
+    spread: bool = False,
 ) -> DataFrame:
     """The exact number of distinct ``member`` values per window and key, as ``members``.
 
     Within a block of `Sliding.overlap` windows, a member is present in a leading stretch (kept there
     by earlier events) and in a trailing one. So two numbers per member and block say it all, and they
-    aggregate before the shuffle however active the member is.
+    aggregate before they meet in one task however active the member is. ``spread`` is as in `window_totals`.
     """
     if windows.size % windows.slide:
         raise ValueError("the slide must divide the window size")
-    length = windows.overlap
-    first = windows.first_holding(epoch_seconds(events, time))
+    length, first = windows.overlap, F.col("first")
     block = floor_to(first, length)
     next_block = block + length
     presence = F.array(
@@ -127,18 +132,16 @@ def sliding_distinct(
         F.struct(next_block.alias("block"), (first + length - 1).alias("until"), (next_block + length).alias("since")),
     )
     events, aliases = _with_key_aliases(events, keys)
-    per_member = (
-        events.where(filled(time, member))
-        .select(*aliases, F.col(member).alias("member"), F.inline(presence))
-        .groupBy(*aliases, "member", "block")
-        .agg(F.max("until").alias("until"), F.min("since").alias("since"))
+    sightings = events.where(filled(time, member)).select(
+        *aliases, F.col(member).alias("member"), windows.first_holding(epoch_seconds(events, time)).alias("first")
     )
+    per_member = _presence_by_block(sightings, [*aliases, "member"], presence, task_count(sightings, windows, spread))
     stretches = F.array(
         F.struct(F.col("block").alias("first"), F.least("until", F.col("since") - 1).alias("last")),
         F.struct(F.col("since").alias("first"), (F.col("block") + length - 1).alias("last")),
     )
     stays = per_member.select(*aliases, F.inline(stretches), F.lit(1).alias("weight"))
-    return window_totals(stays, windows, aliases, "members").withColumnsRenamed(dict(zip(aliases, keys)))
+    return window_totals(stays, windows, aliases, "members", spread=spread).withColumnsRenamed(dict(zip(aliases, keys)))
 
 
 def window_totals(
@@ -160,7 +163,7 @@ def window_totals(
         before, last = map(windows.last_ended_by, ending)
         stays = stays.withColumn("first", F.greatest("first", F.lit(before + 1)))
         stays = stays.withColumn("last", F.least("last", F.lit(last)))
-    tasks = source_bytes(stays) * windows.overlap // _UNFOLDED_BYTES_PER_TASK + 1 if spread else 1
+    tasks = task_count(stays, windows, spread)
     if windows.overlap <= _MOST_COLUMNS:
         totals = _totals_in_columns(stays, windows, keys, tasks)
     else:
@@ -212,6 +215,22 @@ def levels(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame
     )
 
 
+def task_count(rows: DataFrame, windows: Sliding, spread: bool) -> int:
+    """Over how many tasks to ``spread`` the windows of these rows. At 1, the choice is left to Spark."""
+    return source_bytes(rows) * windows.overlap // _UNFOLDED_BYTES_PER_TASK + 1 if spread else 1
+
+
+def _presence_by_block(sightings: DataFrame, keys: Sequence[str], presence: Column, tasks: int) -> DataFrame:
+    """The ``presence`` of all sightings, merged per key and block."""
+    bounds = F.max("until").alias("until"), F.min("since").alias("since")
+    if tasks == 1:
+        return sightings.select(*keys, F.inline(presence)).groupBy(*keys, "block").agg(*bounds)
+    # Nothing is merged ahead of a shuffle of chosen width, so a heavy key is first merged in one part per input task.
+    parts = sightings.withColumn("part", F.spark_partition_id()).repartition(tasks, *keys, "part")
+    parts = parts.select(*keys, "part", F.inline(presence)).groupBy(*keys, "part", "block").agg(*bounds)
+    return parts.repartition(tasks, *keys, "block").groupBy(*keys, "block").agg(*bounds)
+
+
 def _with_key_aliases(events: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Give the caller's keys names that cannot clash with the working columns."""
     aliases = {f"_key_{place}": F.col(key) for place, key in enumerate(keys)}

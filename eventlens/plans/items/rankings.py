@@ -48,7 +48,7 @@ def hot_items_by_visitors(
     behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE, top: int = TOP
 ) -> DataFrame:
     """The items with most distinct viewers per window, which reloading a page cannot inflate."""
-    viewers = sliding_distinct(views(behavior_log, "item_id"), "user_id", Sliding(size, slide), ["item_id"])
+    viewers = sliding_distinct(views(behavior_log, "item_id"), "user_id", Sliding(size, slide), ["item_id"], spread=True)
     return rank_items(viewers.select(_end_ms(), "item_id", F.col("members").alias("visitors")), top, by="visitors")
 
 

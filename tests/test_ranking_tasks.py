@@ -1,6 +1,7 @@
 """A task sorts all the window counts that it ranks, so their number must not grow with the log."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tests.support import bag, numbered, sql, write_tables
 
 RANKINGS = [
     "hot_items_by_category",
+    "hot_items_by_visitors",
 ]
 
 
@@ -56,3 +58,12 @@ def test_windows_with_a_short_slide_are_ranked_in_small_tasks_too(spark, tmp_pat
     expected = bag(rankings.hot_items_by_category(of_unknown_size, slide=60))
     assert bag(rankings.hot_items_by_category(log, slide=60)) == expected
     assert fullest_tasks[1] < fullest_tasks[0] / 2
+
+
+def test_a_larger_log_has_its_visitors_told_apart_in_more_tasks(spark, tmp_path_factory, fullest_tasks, capsys):
+    fewest = []
+    for count in (1_000, 5_000):
+        rankings.hot_items_by_visitors(BEHAVIOR.load(spark, busy_hour(tmp_path_factory.mktemp("log"), count))).explain()
+        widths = re.findall(r"hashpartitioning\([^)]*member[^)]*, (\d+)\)", capsys.readouterr().out)
+        fewest.append(min(map(int, widths)))
+    assert fewest[1] > 3 * fewest[0]
