@@ -25,14 +25,17 @@ def rank_items(scores: DataFrame, top: int, by: str = "views", within: tuple[str
     return top_n(scores, groups, [F.desc(by), "item_id"], top, "item_rank").select(*groups, "item_rank", "item_id", by)
 
 
-def item_view_counts(behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE) -> DataFrame:
-    """Views of every item in every sliding window."""
-    return as_view_counts(sliding_counts(views(behavior_log, "item_id"), Sliding(size, slide), ["item_id"]))
+def item_view_counts(
+    behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE, spread: bool = False
+) -> DataFrame:
+    """Views of every item in every sliding window. ``spread`` makes them in tasks small enough to rank."""
+    counts = sliding_counts(views(behavior_log, "item_id"), Sliding(size, slide), ["item_id"], spread=spread)
+    return as_view_counts(counts)
 
 
 def hot_items(behavior_log: DataFrame, *, size: int = HOUR, slide: int = SLIDE, top: int = TOP) -> DataFrame:
     """The most viewed items of every sliding window."""
-    return rank_items(item_view_counts(behavior_log, size=size, slide=slide), top)
+    return rank_items(item_view_counts(behavior_log, size=size, slide=slide, spread=True), top)
 
 
 def hot_items_by_category(

@@ -16,6 +16,7 @@ from tests.support import bag, numbered, sql, write_tables
 RANKINGS = [
     "hot_items_by_category",
     "hot_items_by_visitors",
+    "hot_item_streaks",
 ]
 
 
