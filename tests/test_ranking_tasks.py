@@ -17,6 +17,7 @@ RANKINGS = [
     "hot_items_by_category",
     "hot_items_by_visitors",
     "hot_item_streaks",
+    "hot_items",
 ]
 
 
