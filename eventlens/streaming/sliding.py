@@ -8,19 +8,28 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.epoch import HOUR, floor_to
-from eventlens.operators.windows import Sliding, stays_of, window_totals, with_event_timestamp
+from eventlens.functions.epoch import HOUR, floor_div, floor_to
+from eventlens.operators.windows import Sliding, stays_of, task_count, window_totals, with_event_timestamp
 from eventlens.streaming.job import StreamJob, tallied
 from eventlens.streaming.journal import Revision, Scope
 from eventlens.streaming.outputs import Carry, MicroBatch, Outputs
 
 
 def counts_from_panes(
-    panes: DataFrame, windows: Sliding, keys: tuple[str, ...], ending: tuple[int, int] | None = None
+    panes: DataFrame,
+    windows: Sliding,
+    keys: tuple[str, ...],
+    ending: tuple[int, int] | None = None,
+    *,
+    spread: bool = False,
 ) -> DataFrame:
     """Window counts from rows that each stand for ``event_count`` events, or one, in the pane of ``event_time``."""
     weight = "event_count" if "event_count" in panes.columns else None
-    return window_totals(stays_of(panes, windows, keys, weight=weight), windows, keys, "event_count", ending)
+    if weight and (tasks := task_count(panes, windows, spread)) > 1:
+        # Stored tallies are so dense that one input split holds more groups than a task should add up.
+        panes = panes.repartition(tasks, *keys, floor_div("event_time", windows.size))
+    stays = stays_of(panes, windows, keys, weight=weight)
+    return window_totals(stays, windows, keys, "event_count", ending, spread=spread)
 
 
 def closed_windows(panes: DataFrame, windows: Sliding, ended_by: int, carry: Carry) -> DataFrame:
@@ -89,7 +98,7 @@ class SlidingCountJob(StreamJob):
         return panes.agg(F.max("event_time").alias("event_time"), F.count("*").alias("event_count")).drop("window")
 
     def results(self, summary: DataFrame) -> Outputs:
-        return self.present(counts_from_panes(summary, self.windows, self.keys))
+        return self.present(self._window_counts(summary))
 
     def condense(self, events: DataFrame) -> DataFrame:
         return tallied(events, self.windows.pane)
@@ -110,8 +119,12 @@ class SlidingCountJob(StreamJob):
         )
         ending = (published_to - self.correction_period, horizon)
         if self.windows.last_ended_by(ending[0]) < self.windows.last_ended_by(horizon):
-            self.write(self.present(counts_from_panes(panes, self.windows, self.keys, ending)), batch)
+            self.write(self.present(self._window_counts(panes, ending)), batch)
         carry.save(panes.where(F.col("event_time") > horizon - reach), horizon, additions=summary)
 
     def write(self, outputs: Outputs, batch: MicroBatch) -> None:
         batch.append(outputs)
+
+    def _window_counts(self, panes: DataFrame, ending: tuple[int, int] | None = None) -> DataFrame:
+        """Window counts, spread if `present` is going to compare those of different keys."""
+        return counts_from_panes(panes, self.windows, self.keys, ending, spread=not self.keys_are_independent)

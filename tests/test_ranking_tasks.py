@@ -18,6 +18,7 @@ RANKINGS = [
     "hot_items_by_visitors",
     "hot_item_streaks",
     "hot_items",
+    "hot_items_job",
 ]
 
 
