@@ -48,7 +48,7 @@ def ranking_revisions(
     The first revision appears when the window closes. Another follows for each second of the
     lateness period in which stragglers change the ranked items, their order or their counts.
     """
-    on_time, late = _split_by_arrival(behavior_log, Sliding(size, slide), allowed_lateness)
+    on_time, late = _split_by_arrival(behavior_log, Sliding(size, slide), allowed_lateness, spread=True)
     # Counts only grow, so an item that neither led at the close nor gained afterwards is never ranked.
     contenders = rank_items(on_time, top).drop("item_rank").unionByName(on_time.join(late, _KEY, "left_semi"))
     gains = materialize(contenders.distinct().withColumn("delay", F.lit(_AT_CLOSE)).unionByName(late))
@@ -78,7 +78,9 @@ def ranking_revisions(
     )
 
 
-def _split_by_arrival(behavior_log: DataFrame, windows: Sliding, allowed_lateness: int) -> tuple[DataFrame, DataFrame]:
+def _split_by_arrival(
+    behavior_log: DataFrame, windows: Sliding, allowed_lateness: int, *, spread: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The ``views`` per window and item at its close, and those accepted ``delay`` seconds after it."""
     arrivals = ArrivalIndex(behavior_log)
     marked = arrivals.mark_overdue(views(behavior_log, "item_id").select("seq", "item_id", "event_time"), windows.pane)
@@ -89,7 +91,7 @@ def _split_by_arrival(behavior_log: DataFrame, windows: Sliding, allowed_latenes
 
     punctual = stays_of(marked.where(~F.col("overdue")), windows, ["item_id"])
     stays = punctual.unionByName(stragglers.withColumn("first", first_open).drop("clock"))
-    on_time = as_view_counts(window_totals(stays, windows, ["item_id"], "event_count"))
+    on_time = as_view_counts(window_totals(stays, windows, ["item_id"], "event_count", spread=spread))
 
     first, last = F.greatest("first", windows.first_holding(clock - allowed_lateness)), F.least("last", first_open - 1)
     late = (

@@ -19,6 +19,7 @@ RANKINGS = [
     "hot_item_streaks",
     "hot_items",
     "hot_items_job",
+    "hot_items_live_revisions",
 ]
 
 
