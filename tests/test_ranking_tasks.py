@@ -20,6 +20,7 @@ RANKINGS = [
     "hot_items",
     "hot_items_job",
     "hot_items_live_revisions",
+    "hot_items_report",
 ]
 
 
