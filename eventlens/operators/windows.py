@@ -156,8 +156,8 @@ def window_totals(
     """The total ``weight`` of the stays in each window, per key, as column ``name``.
 
     With ``ending``, only windows with ``ending[0] < end <= ending[1]`` are computed. Set ``spread`` if the
-    totals will be ranked or sorted: they are then made in tasks of a bounded size, which costs a large input one
-    more shuffle.
+    totals will be ranked or sorted: they are then added up and made in tasks of a bounded size, which costs a large
+    input one more shuffle.
     """
     if ending:
         before, last = map(windows.last_ended_by, ending)
@@ -167,7 +167,7 @@ def window_totals(
     if windows.overlap <= _MOST_COLUMNS:
         totals = _totals_in_columns(stays, windows, keys, tasks)
     else:
-        stretches = _in_ranges(levels(stays, windows, keys), tasks, "first", *keys)
+        stretches = _in_ranges(levels(stays, windows, keys, tasks), tasks, "first", *keys)
         totals = stretches.withColumn("number", F.explode(F.sequence("first", "last")))
     return totals.select(
         (F.col("number") * windows.slide).alias("window_start"),
@@ -177,11 +177,12 @@ def window_totals(
     )
 
 
-def levels(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
+def levels(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int = 1) -> DataFrame:
     """Window totals in compact form: windows ``first`` to ``last`` of a key all have the total ``level``.
 
     This is a running sum over the points where stays begin and end. It restarts with every block, and a
     stay that crosses into the next block begins again there, so a sort never sees more than one block.
+    ``tasks`` is as `task_count` gives it.
     """
     length = windows.overlap
     first, last, weight = F.col("first"), F.col("last"), F.col("weight")
@@ -197,14 +198,12 @@ def levels(stays: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame
     )
     along = Window.partitionBy(*keys, "block").orderBy("at")
     return (
-        stays.where(first <= last)
-        .groupBy(*keys, first, last)
-        .agg(F.sum(weight).alias("weight"))
+        _merged(stays.where(first <= last), keys, tasks)
         .select(*keys, F.inline(steps))
         .where(F.col("change").isNotNull())
         .withColumn("block", floor_to("at", length))
         # A fixed width, since these few rows become many and must not be merged into one task.
-        .repartition(shuffle_width(stays.sparkSession), *keys, "block")
+        .repartition(max(tasks, shuffle_width(stays.sparkSession)), *keys, "block")
         .select(
             *keys,
             F.col("at").alias("first"),
@@ -237,6 +236,18 @@ def _with_key_aliases(events: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     return events.withColumns(aliases), list(aliases)
 
 
+def _merged(stays: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Equal stays as one, with their total weight.
+
+    Several ``tasks`` merge only those from the same input task, so the rows of a heavy key do not meet in one.
+    """
+    alike = [*keys, "first", "last"]
+    if tasks > 1:
+        alike.append("part")
+        stays = stays.withColumn("part", F.spark_partition_id()).repartition(tasks, *alike)
+    return stays.groupBy(*alike).agg(F.sum("weight").alias("weight")).select(*keys, "first", "last", "weight")
+
+
 def _in_ranges(compact: DataFrame, tasks: int, *order: str) -> DataFrame:
     """Deal out rows that are about to become one row per window, if they are too many for one task.
 
@@ -247,20 +258,24 @@ def _in_ranges(compact: DataFrame, tasks: int, *order: str) -> DataFrame:
 
 
 def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int) -> DataFrame:
-    """For short blocks: one row per key and block with a sum for each window, in one shuffle and without a sort."""
+    """For short blocks: one row per key and block with a sum for each window, made without a sort.
+
+    A task holds all the sums that it makes, so several ``tasks`` are dealt their ranges before they add up.
+    """
     length, block = windows.overlap, F.col("block")
     own_block = floor_to("first", length)
     sums = {f"_{place}": F.expr(f"sum(if({place} BETWEEN first AND last, weight, 0))") for place in range(length)}
-    blocks = (
-        stays.where(F.col("first") <= F.col("last"))
+    stays = stays.where(F.col("first") <= F.col("last"))
+    in_blocks = (
+        (_merged(stays, keys, tasks) if tasks > 1 else stays)
         .withColumn("block", F.explode(F.array(own_block, own_block + length)))
         .where(block <= F.col("last"))
         .withColumns({bound: F.col(bound) - block for bound in ("first", "last")})
-        .groupBy(*keys, block)
-        .agg(*(value.alias(name) for name, value in sums.items()))
     )
     return (
-        _in_ranges(blocks, tasks, "block", *keys)
+        _in_ranges(in_blocks, tasks, "block", *keys)
+        .groupBy(*keys, block)
+        .agg(*(value.alias(name) for name, value in sums.items()))
         .select(*keys, block, F.posexplode(F.array(*sums)).alias("place", "level"))
         .where(F.col("level") > 0)
         .withColumn("number", block + F.col("place"))

@@ -46,6 +46,17 @@ def busy_hour(folder, count):
     return write_tables(folder, {"behavior_log": numbered(views)})
 
 
+def fewest_adding_tasks(plan):
+    """The width of the narrowest shuffle that feeds a sum. A sum straight over the input counts as 1."""
+    width, widths = 1, []
+    for step in reversed(plan.splitlines()):
+        if shuffle := re.search(r"Exchange \w+\(.*, (\d+)\), ", step):
+            width = int(shuffle[1])
+        elif re.search(r"HashAggregate.*sum\(", step):
+            widths.append(width)
+    return min(widths)
+
+
 @pytest.mark.parametrize("name", RANKINGS)
 def test_a_larger_log_is_ranked_in_tasks_of_the_same_size(spark, tmp_path_factory, fullest_tasks, name):
     fullest = []
@@ -72,3 +83,27 @@ def test_a_larger_log_has_its_visitors_told_apart_in_more_tasks(spark, tmp_path_
         widths = re.findall(r"hashpartitioning\([^)]*member[^)]*, (\d+)\)", capsys.readouterr().out)
         fewest.append(min(map(int, widths)))
     assert fewest[1] > 3 * fewest[0]
+
+
+@pytest.mark.parametrize("slide", [300, 60])
+def test_a_larger_log_has_its_views_added_up_in_more_tasks(spark, tmp_path_factory, monkeypatch, capsys, slide):
+    monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**17)
+    fewest = []
+    for count in (1_000, 5_000):
+        log = BEHAVIOR.load(spark, busy_hour(tmp_path_factory.mktemp("log"), count))
+        rankings.hot_items(log, slide=slide).explain()
+        fewest.append(fewest_adding_tasks(capsys.readouterr().out))
+    assert fewest[1] > 3 * fewest[0]
+
+
+@pytest.mark.parametrize("slide", [300, 420, 60])
+def test_spread_counts_add_up_the_parts_of_heavy_and_null_keys(spark, tmp_path, monkeypatch, slide):
+    monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**15)
+    # Views made up for the test. Most are of one item in one second.
+    views = [(1, 7, 0, "pv", 7_200)] * 900 + [(1, time % 9 or None, 0, "pv", time) for time in range(0, 9_000, 100)]
+    log = BEHAVIOR.load(spark, write_tables(tmp_path, {"behavior_log": numbered(views)})).repartition(4)
+    hour = windows.Sliding(3_600, slide)
+    assert windows.task_count(log, hour, spread=True) > 1
+    expected = log.groupBy(F.window(F.timestamp_seconds("event_time"), "1 hour", f"{slide} seconds"), "item_id").count()
+    expected = expected.select(F.unix_seconds("window.start"), F.unix_seconds("window.end"), "item_id", "count")
+    assert bag(windows.sliding_counts(log, hour, ["item_id"], spread=True)) == bag(expected)
