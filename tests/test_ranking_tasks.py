@@ -11,6 +11,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.plans import query_functions, sql_definitions
 from eventlens.plans.items import rankings
 from eventlens.sources.logs import BEHAVIOR
+from eventlens.storage.scratch import materialize
 from tests.support import bag, numbered, sql, write_tables
 
 RANKINGS = [
@@ -107,3 +108,17 @@ def test_spread_counts_add_up_the_parts_of_heavy_and_null_keys(spark, tmp_path,
     expected = log.groupBy(F.window(F.timestamp_seconds("event_time"), "1 hour", f"{slide} seconds"), "item_id").count()
     expected = expected.select(F.unix_seconds("window.start"), F.unix_seconds("window.end"), "item_id", "count")
     assert bag(windows.sliding_counts(log, hour, ["item_id"], spread=True)) == bag(expected)
+
+
+def test_the_report_of_a_larger_log_is_added_up_in_more_tasks(spark, tmp_path_factory, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(rankings, "materialize", explained)
+    monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**17)
+    fewest = []
+    for count in (1_000, 5_000):
+        query_functions()["hot_items_report"](spark, busy_hour(tmp_path_factory.mktemp("log"), count))
+        fewest.append(fewest_adding_tasks(capsys.readouterr().out))
+    assert fewest[1] > 3 * fewest[0]
