hot_items_by_visitors: shuffle the views of light items once

Symptom: Ranking items by distinct viewers shuffled about seven times the size of the log.
Evidence: On 0.03 GB, every view went through four shuffles (217 MB written, 273 MB read) that only very heavy items need, and was doubled after the first.
Fix: Deal views out once by day and item, then tell viewers apart and add up in the same task. Heavy items, found by a sample and at most 10,000, keep the stepwise path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 751 -> 564 s, shuffle 2.67 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.79 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 218 -> 178 MB; at 6 GB of input CPU 3610 -> 2192 s, shuffle 16.22 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 4.73 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 757 -> 470 s, shuffle 2.32 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.76 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 185 -> 160 MB.

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlens.session import shuffle_width
+from eventlens.storage.scratch import materialize
 
 _SALTS_PER_TASK = 4
 _MOST_SALTS = 1024
+_HEAVY_ROWS = 100_000
+_PROBES_PER_HEAVY_KEY = 100
+_MOST_HEAVY_KEYS = 10_000
 
 
 def salt(rows: DataFrame) -> Column:
@@ -26,6 +30,21 @@ def group_in_parts(rows: DataFrame, *keys: Column | str) -> GroupedData:
     return rows.withColumn("_part", F.spark_partition_id() % _MOST_SALTS).groupBy(*keys, "_part")
 
 
+def split_heavy(rows: DataFrame, keys: Sequence[str], period: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of light keys, and those of heavy keys, which have too many in some ``period`` to send to one task.
+
+    A sample finds the heavy keys, and only the `_MOST_HEAVY_KEYS` heaviest count, which bounds the broadcast. They
+    are stored, so each key is on exactly one side, with all its rows, however often the sides are read.
+    """
+    key = F.xxhash64(F.struct(*keys))
+    probes = rows.sample(_PROBES_PER_HEAVY_KEY / _HEAVY_ROWS, seed=0)
+    crowded = probes.groupBy(key.alias("_heavy"), period).count().where(F.col("count") >= _PROBES_PER_HEAVY_KEY)
+    heaviest = crowded.groupBy("_heavy").agg(F.max("count").alias("count")).orderBy(F.desc("count"))
+    heavy = F.broadcast(materialize(heaviest.limit(_MOST_HEAVY_KEYS).select("_heavy")))
+    listed = key == F.col("_heavy")
+    return rows.join(heavy, listed, "left_anti"), rows.join(heavy, listed, "left_semi")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that spreads the ``rows`` of a heavy key, for a ``lookup`` with few rows per key.
 

@@ -3,7 +3,8 @@
 ``F.window`` copies a row into every window that holds it: 720 times for an hour sliding by five
 seconds. On tables these operators instead describe a row by its *stay*, the numbers
 (``start / slide``) of the ``first`` and ``last`` window that hold it, and add up stays block by block.
-A block is as many windows as the longest stay, so a row is copied twice at most.
+A block is as many windows as the longest stay, so a row is copied twice at most. A *span* is a run of
+many blocks: few stays cross into the next one, so rows that are dealt out by span are hardly copied at all.
 """
 
 import math
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import filled
 from eventlens.functions.epoch import epoch_seconds, floor_div, floor_to
+from eventlens.operators.salting import split_heavy
 from eventlens.session import shuffle_width, source_bytes
 
 _MOST_COLUMNS = 24
+_BLOCKS_PER_SPAN = 24
 _UNFOLDED_BYTES_PER_TASK = 32 * 2**20
 
 
@@ -118,30 +121,31 @@ def sliding_distinct(
 ) -> DataFrame:
     """The exact number of distinct ``member`` values per window and key, as ``members``.
 
-    Within a block of `Sliding.overlap` windows, a member is present in a leading stretch (kept there
-    by earlier events) and in a trailing one. So two numbers per member and block say it all, and they
-    aggregate before they meet in one task however active the member is. ``spread`` is as in `window_totals`.
+    A member's sightings become stays that do not overlap, which can then be added up. ``spread`` is as in
+    `window_totals`. It reads a large input up to four times, so that the rows of light keys are shuffled only once.
     """
     if windows.size % windows.slide:
         raise ValueError("the slide must divide the window size")
-    length, first = windows.overlap, F.col("first")
-    block = floor_to(first, length)
-    next_block = block + length
-    presence = F.array(
-        F.struct(block.alias("block"), (block - 1).alias("until"), first.alias("since")),
-        F.struct(next_block.alias("block"), (first + length - 1).alias("until"), (next_block + length).alias("since")),
-    )
     events, aliases = _with_key_aliases(events, keys)
     sightings = events.where(filled(time, member)).select(
         *aliases, F.col(member).alias("member"), windows.first_holding(epoch_seconds(events, time)).alias("first")
     )
-    per_member = _presence_by_block(sightings, [*aliases, "member"], presence, task_count(sightings, windows, spread))
-    stretches = F.array(
-        F.struct(F.col("block").alias("first"), F.least("until", F.col("since") - 1).alias("last")),
-        F.struct(F.col("since").alias("first"), (F.col("block") + length - 1).alias("last")),
-    )
-    stays = per_member.select(*aliases, F.inline(stretches), F.lit(1).alias("weight"))
-    return window_totals(stays, windows, aliases, "members", spread=spread).withColumnsRenamed(dict(zip(aliases, keys)))
+    tasks = task_count(sightings, windows, spread)
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return window_totals(_stays_by_block(rows, windows, aliases, tasks), windows, aliases, "members", spread=spread)
+
+    def by_span(rows: DataFrame) -> DataFrame:
+        # The same tasks sort the sightings and add them up, so each is dealt half as many.
+        stays = _stays_by_span(rows, windows, aliases, 2 * tasks)
+        return window_totals(stays, windows, [*aliases, "span"], "members").drop("span")
+
+    if tasks > 1 and windows.overlap <= _MOST_COLUMNS:
+        light, heavy = split_heavy(sightings, aliases, _span(windows))
+        totals = by_span(light).unionByName(by_block(heavy))
+    else:
+        totals = by_block(sightings)
+    return totals.withColumnsRenamed(dict(zip(aliases, keys)))
 
 
 def window_totals(
@@ -219,6 +223,38 @@ def task_count(rows: DataFrame, windows: Sliding, spread: bool) -> int:
     return source_bytes(rows) * windows.overlap // _UNFOLDED_BYTES_PER_TASK + 1 if spread else 1
 
 
+def _stays_by_span(sightings: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Each member's stays without overlap, for keys whose sightings in a ``span`` fit one task.
+
+    A sighting adds only the windows that the one before it did not reach.
+    """
+    stays = sightings.withColumns({"last": F.col("first") + windows.overlap - 1, "weight": F.lit(1)})
+    reached = F.lag("last").over(Window.partitionBy("member", *keys, "span").orderBy("first", "last"))
+    return _in_spans(stays, windows, keys, tasks).withColumn("first", F.greatest("first", reached + 1))
+
+
+def _stays_by_block(sightings: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Each member's stays without overlap, for keys of any weight.
+
+    Within a block of `Sliding.overlap` windows, a member is present in a leading stretch (kept there
+    by earlier events) and in a trailing one. So two numbers per member and block say it all, and they
+    aggregate before they meet in one task however active the member is.
+    """
+    length, first = windows.overlap, F.col("first")
+    block = floor_to(first, length)
+    next_block = block + length
+    presence = F.array(
+        F.struct(block.alias("block"), (block - 1).alias("until"), first.alias("since")),
+        F.struct(next_block.alias("block"), (first + length - 1).alias("until"), (next_block + length).alias("since")),
+    )
+    per_member = _presence_by_block(sightings, [*keys, "member"], presence, tasks)
+    stretches = F.array(
+        F.struct(F.col("block").alias("first"), F.least("until", F.col("since") - 1).alias("last")),
+        F.struct(F.col("since").alias("first"), (F.col("block") + length - 1).alias("last")),
+    )
+    return per_member.select(*keys, F.inline(stretches), F.lit(1).alias("weight"))
+
+
 def _presence_by_block(sightings: DataFrame, keys: Sequence[str], presence: Column, tasks: int) -> DataFrame:
     """The ``presence`` of all sightings, merged per key and block."""
     bounds = F.max("until").alias("until"), F.min("since").alias("since")
@@ -248,7 +284,7 @@ def _merged(stays: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return stays.groupBy(*alike).agg(F.sum("weight").alias("weight")).select(*keys, "first", "last", "weight")
 
 
-def _in_ranges(compact: DataFrame, tasks: int, *order: str) -> DataFrame:
+def _in_ranges(compact: DataFrame, tasks: int, *order: Column | str) -> DataFrame:
     """Deal out rows that are about to become one row per window, if they are too many for one task.
 
     Spark sizes tasks by the compressed bytes that they read, which says little about the rows that they make.
@@ -257,6 +293,23 @@ def _in_ranges(compact: DataFrame, tasks: int, *order: str) -> DataFrame:
     return compact.repartitionByRange(tasks, *order) if tasks > 1 else compact
 
 
+def _span(windows: Sliding) -> Column:
+    """The span in which a stay begins, as the number of its first window."""
+    return floor_to("first", windows.overlap * _BLOCKS_PER_SPAN)
+
+
+def _in_spans(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Cut the stays, none of them empty, where a ``span`` ends, and deal out those of a key and span to one task.
+
+    Steps that group by at least the keys and ``span`` need no further shuffle.
+    """
+    length, span, start = windows.overlap * _BLOCKS_PER_SPAN, _span(windows), F.col("span")
+    pieces = stays.withColumn("span", F.explode(F.sequence(span, "last", F.lit(length))))
+    pieces = pieces.withColumns({"first": F.greatest("first", start), "last": F.least("last", start + length - 1)})
+    # The span of a piece follows from its first window, so that column need not be shuffled.
+    return _in_ranges(pieces.drop("span"), tasks, span, *keys).withColumn("span", span)
+
+
 def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int) -> DataFrame:
     """For short blocks: one row per key and block with a sum for each window, made without a sort.
 
