hot_items_job: shuffle the tallied views once to rank them

Symptom: The streaming ranking shuffled nearly three times the size of the log.
Evidence: On 0.03 GB, 1.6 million tallies were shuffled to be merged although none were equal (18 MB, read twice), then doubled and shuffled again (33 MB).
Fix: Deal the tallies out once by day and item, and copy them into their hours only after that shuffle. Only those of heavy items are merged first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 609 -> 466 s, shuffle 1.06 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2678 -> 1623 s, shuffle 6.21 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.97 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 524 -> 423 s, shuffle 0.91 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.43 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -156,12 +156,14 @@ def window_totals(
     ending: tuple[int, int] | None = None,
     *,
     spread: bool = False,
+    reread: bool = False,
 ) -> DataFrame:
     """The total ``weight`` of the stays in each window, per key, as column ``name``.
 
     With ``ending``, only windows with ``ending[0] < end <= ending[1]`` are computed. Set ``spread`` if the
     totals will be ranked or sorted: they are then added up and made in tasks of a bounded size, which costs a large
-    input one more shuffle.
+    input one more shuffle. Also set ``reread`` if the stays are cheap to read up to four times: with short blocks,
+    only those of heavy keys then take that shuffle.
     """
     if ending:
         before, last = map(windows.last_ended_by, ending)
@@ -169,7 +171,7 @@ def window_totals(
         stays = stays.withColumn("last", F.least("last", F.lit(last)))
     tasks = task_count(stays, windows, spread)
     if windows.overlap <= _MOST_COLUMNS:
-        totals = _totals_in_columns(stays, windows, keys, tasks)
+        totals = _totals_in_columns(stays, windows, keys, tasks, reread)
     else:
         stretches = _in_ranges(levels(stays, windows, keys, tasks), tasks, "first", *keys)
         totals = stretches.withColumn("number", F.explode(F.sequence("first", "last")))
@@ -310,7 +312,7 @@ def _in_spans(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: in
     return _in_ranges(pieces.drop("span"), tasks, span, *keys).withColumn("span", span)
 
 
-def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int) -> DataFrame:
+def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int, reread: bool) -> DataFrame:
     """For short blocks: one row per key and block with a sum for each window, made without a sort.
 
     A task holds all the sums that it makes, so several ``tasks`` are dealt their ranges before they add up.
@@ -318,16 +320,18 @@ def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str],
     length, block = windows.overlap, F.col("block")
     own_block = floor_to("first", length)
     sums = {f"_{place}": F.expr(f"sum(if({place} BETWEEN first AND last, weight, 0))") for place in range(length)}
-    stays = stays.where(F.col("first") <= F.col("last"))
-    in_blocks = (
-        (_merged(stays, keys, tasks) if tasks > 1 else stays)
-        .withColumn("block", F.explode(F.array(own_block, own_block + length)))
+    stays = stays.where(F.col("first") <= F.col("last")).select(*keys, "first", "last", "weight")
+    groups = [*keys, block]
+    if tasks > 1:
+        light, heavy = split_heavy(stays, keys, _span(windows)) if reread else (stays.limit(0), stays)
+        # Ranges are even in stays but less so in the windows that those unfold to, so leave some room.
+        stays = _in_spans(light.unionByName(_merged(heavy, keys, tasks)), windows, keys, math.ceil(1.5 * tasks))
+        groups.append("span")
+    return (
+        stays.withColumn("block", F.explode(F.array(own_block, own_block + length)))
         .where(block <= F.col("last"))
         .withColumns({bound: F.col(bound) - block for bound in ("first", "last")})
-    )
-    return (
-        _in_ranges(in_blocks, tasks, "block", *keys)
-        .groupBy(*keys, block)
+        .groupBy(*groups)
         .agg(*(value.alias(name) for name, value in sums.items()))
         .select(*keys, block, F.posexplode(F.array(*sums)).alias("place", "level"))
         .where(F.col("level") > 0)

@@ -26,7 +26,8 @@ def counts_from_panes(
     """Window counts from rows that each stand for ``event_count`` events, or one, in the pane of ``event_time``."""
     weight = "event_count" if "event_count" in panes.columns else None
     stays = stays_of(panes, windows, keys, weight=weight)
-    return window_totals(stays, windows, keys, "event_count", ending, spread=spread)
+    # Tallies come from stored tables, while single events may be parsed from text each time they are read.
+    return window_totals(stays, windows, keys, "event_count", ending, spread=spread, reread=weight is not None)
 
 
 def closed_windows(panes: DataFrame, windows: Sliding, ended_by: int, carry: Carry) -> DataFrame:

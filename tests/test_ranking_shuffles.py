@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 from eventlens.functions.epoch import DAY, HOUR
 from eventlens.operators import salting, windows
 from eventlens.plans import query_functions, sql_definitions
+from eventlens.plans.items.jobs import HotItemsJob
+from eventlens.plans.items.rankings import rank_items
 from eventlens.sources.logs import BEHAVIOR
-from tests.support import bag, frame, numbered, sql, write_tables
+from eventlens.streaming.runner import run
+from tests.support import bag, deliver, frame, numbered, sql, write_tables
 
+RANKINGS = ["hot_items_by_visitors", "hot_items_job"]
 VIEWS = 20_000
 
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
-    """Makes small logs take the way of large ones."""
-    monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**20)
+    """Makes small logs, and their still smaller journals, take the way of large ones."""
+    monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**19)
 
 
 @pytest.fixture
@@ -37,6 +41,7 @@ def fullest_ranges(monkeypatch):
         return dealt
 
     monkeypatch.setattr(windows, "_in_ranges", metered)
+    monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**16)
     return sizes
 
 
@@ -90,18 +95,31 @@ def per_window(log, sliding, keys, measure):
     return totals.select(F.unix_seconds("window.start"), F.unix_seconds("window.end"), *keys, "total")
 
 
-@pytest.mark.parametrize(("name", "times"), [("hot_items_by_visitors", 1)])
+@pytest.mark.parametrize(("name", "times"), [("hot_items_by_visitors", 1), ("hot_items_job", 3)])
 def test_how_often_a_view_is_shuffled(spark, long_tail_dir, name, times):
+    """A replay also tallies the views and files them by day in its journal."""
     assert 0.9 * times * VIEWS < shuffled_rows(spark, name, long_tail_dir) < (times + 0.4) * VIEWS
 
 
-@pytest.mark.parametrize("name", ["hot_items_by_visitors"])
+@pytest.mark.parametrize("name", RANKINGS)
 def test_the_views_of_a_heavy_item_do_not_meet_in_one_task(spark, rush_dir, heavy_from_100_rows, fullest_ranges, name):
     assert bag(query_functions()[name](spark, rush_dir)) == bag(sql(rush_dir, sql_definitions()[name]))
     assert 0 < max(fullest_ranges) < 2_000
 
 
-@pytest.mark.parametrize("name", ["hot_items_by_visitors"])
+@pytest.mark.parametrize("mode", ["replay", "batch"])
+def test_the_job_ranks_nulls_and_repeats_across_spans(spark, tmp_path, odd_dir, heavy_from_100_rows, monkeypatch, mode):
+    monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**16)
+    job, log = HotItemsJob(), BEHAVIOR.load(spark, odd_dir)
+    rows = log.collect()
+    for half in (rows[::2], rows[1::2]):
+        deliver(tmp_path / "in", BEHAVIOR, half)
+        outputs = run(spark, job, [tmp_path / "in"], tmp_path / "out", mode=mode)
+    counts = per_window(log, job.windows, ["item_id"], F.count("item_id")).toDF("start", "end", "item_id", "views")
+    assert bag(outputs["rankings"]) == bag(rank_items(counts.withColumn("window_end_ms", F.col("end") * 1000), 3))
+
+
+@pytest.mark.parametrize("name", RANKINGS)
 def test_a_large_log_without_views_has_no_ranking(spark, tmp_path, name):
     # Purchases made up for the test.
     data_dir = write_tables(tmp_path, {"behavior_log": numbered((n, n, 0, "buy", n) for n in range(VIEWS))})
