hot_item_streaks: merge views ahead only for heavy items

Symptom: The ranking behind the streaks shuffled more than the size of the log.
Evidence: On 0.03 GB, all views were shuffled to be merged (18 MB, read twice), and the merged rows still took 18 MB in the next shuffle. Only heavy items need that merge.
Fix: Ranked sliding counts send light items straight to the task that adds them up. Unmerged views unfold less evenly, so they get twice the ranges, unless that alone would make Spark buffer the shuffle in memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 520 -> 400 s, shuffle 0.55 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.52 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 180 -> 141 MB; at 6 GB of input CPU 2163 -> 1403 s, shuffle 3.77 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 3.13 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 488 -> 374 s, shuffle 0.48 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.50 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 180 -> 123 MB.

@@ -88,12 +88,13 @@ def sliding_counts(
 ) -> DataFrame:
     """Like `tumbling_counts`, for windows that overlap. The slide need not divide the size.
 
-    On a table, ``spread`` is as in `window_totals`.
+    On a table, ``spread`` is as in `window_totals` with ``reread``, so store events that are costly to make.
     """
     if events.isStreaming:
         return _stream_sliding_counts(with_event_timestamp(events, time, lateness), windows, keys, lateness is not None)
     events, aliases = _with_key_aliases(events, keys)
-    totals = window_totals(stays_of(events, windows, aliases, time=time), windows, aliases, "event_count", spread=spread)
+    stays = stays_of(events, windows, aliases, time=time)
+    totals = window_totals(stays, windows, aliases, "event_count", spread=spread, reread=True)
     return totals.withColumnsRenamed(dict(zip(aliases, keys)))
 
 
@@ -136,8 +137,7 @@ def sliding_distinct(
         return window_totals(_stays_by_block(rows, windows, aliases, tasks), windows, aliases, "members", spread=spread)
 
     def by_span(rows: DataFrame) -> DataFrame:
-        # The same tasks sort the sightings and add them up, so each is dealt half as many.
-        stays = _stays_by_span(rows, windows, aliases, 2 * tasks)
+        stays = _stays_by_span(rows, windows, aliases, tasks)
         return window_totals(stays, windows, [*aliases, "span"], "members").drop("span")
 
     if tasks > 1 and windows.overlap <= _MOST_COLUMNS:
@@ -309,7 +309,17 @@ def _in_spans(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: in
     pieces = stays.withColumn("span", F.explode(F.sequence(span, "last", F.lit(length))))
     pieces = pieces.withColumns({"first": F.greatest("first", start), "last": F.least("last", start + length - 1)})
     # The span of a piece follows from its first window, so that column need not be shuffled.
-    return _in_ranges(pieces.drop("span"), tasks, span, *keys).withColumn("span", span)
+    dealt = _in_ranges(pieces.drop("span"), _range_count(stays, tasks), span, *keys)
+    return dealt.withColumn("span", span)
+
+
+def _range_count(stays: DataFrame, tasks: int) -> int:
+    """Twice the ``tasks``, since stays that were not merged unfold less evenly and may have to be sorted first.
+
+    Beyond a certain width Spark buffers a shuffle's input in memory, so the doubling alone never crosses that.
+    """
+    unbuffered = int(stays.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(2 * tasks, unbuffered) if tasks <= unbuffered else 2 * tasks
 
 
 def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str], tasks: int, reread: bool) -> DataFrame:
@@ -321,22 +331,28 @@ def _totals_in_columns(stays: DataFrame, windows: Sliding, keys: Sequence[str],
     own_block = floor_to("first", length)
     sums = {f"_{place}": F.expr(f"sum(if({place} BETWEEN first AND last, weight, 0))") for place in range(length)}
     stays = stays.where(F.col("first") <= F.col("last")).select(*keys, "first", "last", "weight")
-    groups = [*keys, block]
-    if tasks > 1:
-        light, heavy = split_heavy(stays, keys, _span(windows)) if reread else (stays.limit(0), stays)
-        # Ranges are even in stays but less so in the windows that those unfold to, so leave some room.
-        stays = _in_spans(light.unionByName(_merged(heavy, keys, tasks)), windows, keys, math.ceil(1.5 * tasks))
-        groups.append("span")
-    return (
-        stays.withColumn("block", F.explode(F.array(own_block, own_block + length)))
-        .where(block <= F.col("last"))
-        .withColumns({bound: F.col(bound) - block for bound in ("first", "last")})
-        .groupBy(*groups)
-        .agg(*(value.alias(name) for name, value in sums.items()))
-        .select(*keys, block, F.posexplode(F.array(*sums)).alias("place", "level"))
-        .where(F.col("level") > 0)
-        .withColumn("number", block + F.col("place"))
-    )
+
+    def add_up(rows: DataFrame, *within: str) -> DataFrame:
+        return (
+            rows.withColumn("block", F.explode(F.array(own_block, own_block + length)))
+            .where(block <= F.col("last"))
+            .withColumns({bound: F.col(bound) - block for bound in ("first", "last")})
+            .groupBy(*keys, *within, block)
+            .agg(*(value.alias(name) for name, value in sums.items()))
+            .select(*keys, block, F.posexplode(F.array(*sums)).alias("place", "level"))
+            .where(F.col("level") > 0)
+            .withColumn("number", block + F.col("place"))
+        )
+
+    def by_span(rows: DataFrame) -> DataFrame:
+        return add_up(_in_spans(rows, windows, keys, tasks), "span")
+
+    if tasks == 1:
+        return add_up(stays)
+    if not reread:
+        return by_span(_merged(stays, keys, tasks))
+    light, heavy = split_heavy(stays, keys, _span(windows))
+    return by_span(light).unionByName(by_span(_merged(heavy, keys, tasks)))
 
 
 def _stream_sliding_counts(stamped: DataFrame, windows: Sliding, keys: Sequence[str], watermarked: bool) -> DataFrame:

@@ -1,6 +1,7 @@
 """A large ranking shuffles most views once, and the views of a heavy item still do not meet in one task."""
 
 import random
+import re
 import uuid
 
 import pytest
@@ -15,7 +16,7 @@ from eventlens.sources.logs import BEHAVIOR
 from eventlens.streaming.runner import run
 from tests.support import bag, deliver, frame, numbered, sql, write_tables
 
-RANKINGS = ["hot_items_by_visitors", "hot_items_job"]
+RANKINGS = ["hot_items_by_visitors", "hot_items_job", "hot_item_streaks"]
 VIEWS = 20_000
 
 
@@ -95,7 +96,9 @@ def per_window(log, sliding, keys, measure):
     return totals.select(F.unix_seconds("window.start"), F.unix_seconds("window.end"), *keys, "total")
 
 
-@pytest.mark.parametrize(("name", "times"), [("hot_items_by_visitors", 1), ("hot_items_job", 3)])
+@pytest.mark.parametrize(
+    ("name", "times"), [("hot_items_by_visitors", 1), ("hot_items_job", 3), ("hot_item_streaks", 1)]
+)
 def test_how_often_a_view_is_shuffled(spark, long_tail_dir, name, times):
     """A replay also tallies the views and files them by day in its journal."""
     assert 0.9 * times * VIEWS < shuffled_rows(spark, name, long_tail_dir) < (times + 0.4) * VIEWS
@@ -107,6 +110,14 @@ def test_the_views_of_a_heavy_item_do_not_meet_in_one_task(spark, rush_dir, heav
     assert 0 < max(fullest_ranges) < 2_000
 
 
+@pytest.mark.parametrize(("tasks", "widest"), [(50, 100), (120, 200), (300, 600)])
+@pytest.mark.parametrize("name", ["hot_items_by_visitors", "hot_item_streaks"])
+def test_spare_tasks_do_not_force_a_buffered_shuffle(spark, long_tail_dir, monkeypatch, capsys, name, tasks, widest):
+    monkeypatch.setattr(windows, "task_count", lambda rows, sliding, spread: tasks if spread else 1)
+    query_functions()[name](spark, long_tail_dir).explain()
+    assert max(map(int, re.findall(r"rangepartitioning\(.*, (\d+)\), ", capsys.readouterr().out))) == widest
+
+
 @pytest.mark.parametrize("mode", ["replay", "batch"])
 def test_the_job_ranks_nulls_and_repeats_across_spans(spark, tmp_path, odd_dir, heavy_from_100_rows, monkeypatch, mode):
     monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**16)
@@ -144,6 +155,22 @@ def test_members_count_once_across_spans(spark, odd_dir, heavy_from_100_rows, mo
     assert bag(windows.sliding_distinct(log, "user_id", sliding, keys, spread=True)) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("size", "slide", "keys"),
+    [(HOUR, 300, ["item_id"]), (HOUR, 420, ["category_id", "item_id"]), (HOUR, 300, []), (300, 450, ["item_id"])],
+)
+def test_events_count_once_across_spans(spark, odd_dir, heavy_from_100_rows, monkeypatch, size, slide, keys):
+    log, sliding = BEHAVIOR.load(spark, odd_dir), windows.Sliding(size, slide)
+    monkeypatch.setattr(windows, "_UNFOLDED_BYTES_PER_TASK", 2**14 * sliding.overlap)
+    assert windows.task_count(log, sliding, spread=True) > 1
+    columns = ", ".join(["start", f"start + {size}", *keys])
+    expected = f"""
+        SELECT {columns}, count(*) FROM behavior_log, range({-500 * slide}, {500 * slide}, {slide}) AS starts(start)
+        WHERE start <= event_time AND event_time < start + {size} GROUP BY ALL
+    """
+    assert bag(windows.sliding_counts(log, sliding, keys, spread=True)) == bag(sql(odd_dir, expected))
+
+
 def test_only_the_heaviest_keys_are_set_apart_and_no_row_is_lost(spark, heavy_from_100_rows, monkeypatch):
     monkeypatch.setattr(salting, "_MOST_HEAVY_KEYS", 2)
     heaviest = [(None, 0)] * 300 + [(1, 0)] * 200 + [(1, 1)]
